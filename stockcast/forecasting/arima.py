@@ -13,7 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockcast.forecasting.batches import fit_per_series
-from stockcast.functions.series import array_mean, array_sum, differences, drop_first, let, running
+from stockcast.functions.series import (
+    array_mean,
+    differences,
+    drop_first,
+    let,
+    running_totals,
+    sum_of_squares,
+)
 
 KPSS_CRITICAL_VALUE = 0.463  # At the 5% level.
 MAX_ORDER = 3
@@ -44,22 +51,18 @@ def kpss_lags(units: Column) -> Column:
 def kpss_statistic(units: Column) -> Column:
     """The KPSS statistic for a stable level (Kwiatkowski et al., 1992); null if constant."""
 
-    def statistic(deviations: Column) -> Column:
-        def lagged_products(lag: Column) -> Column:
-            later = drop_first(deviations, lag)
-            return array_sum(F.transform(later, lambda value, week: value * deviations[week]))
+    def statistic(totals: Column) -> Column:
+        # Weighing autocovariances down linearly equals squaring moving sums of that width, and a
+        # moving sum is a difference of running totals, which are 0 before and after the series.
+        width = kpss_lags(units) + 1
+        delayed = F.concat(F.array_repeat(F.lit(0.0), width), totals)
+        moving = F.zip_with(totals, delayed, lambda now, then: F.coalesce(now, F.lit(0.0)) - then)
+        return F.try_divide(sum_of_squares(totals) * width, F.size(units) * sum_of_squares(moving))
 
-        lags = kpss_lags(deviations)
-        long_run = F.transform(
-            F.sequence(-lags, lags),
-            lambda lag: (1 - F.abs(lag) / (lags + 1)) * lagged_products(F.abs(lag)),
-        )
-        totals = running(deviations, F.lit(0.0), lambda so_far, value: so_far + value)
-        drift = array_sum(F.transform(totals, lambda so_far: so_far * so_far))
-        return F.try_divide(drift, F.size(deviations) * array_sum(long_run))
-
-    centred = let(array_mean(units), lambda mean: F.transform(units, lambda value: value - mean))
-    return F.when(F.array_min(units) < F.array_max(units), let(centred, statistic))
+    means = F.array_repeat(array_mean(units), F.array_size(units))
+    deviations = F.zip_with(units, means, lambda value, mean: value - mean)
+    varies = F.array_min(units) < F.array_max(units)
+    return F.when(varies, let(running_totals(deviations, F.lit(0.0)), statistic))
 
 
 def differencing_order(statistic: Column) -> Column:
@@ -72,22 +75,21 @@ def arima(units: Column, steps: int) -> Column:
 
     ``ar``, ``ma`` and ``last_errors`` list the latest lag first.
     """
-    order = differencing_order(let(units, kpss_statistic))
-    stable = F.when(order == 1, let(units, differences)).otherwise(units)
+    order = differencing_order(kpss_statistic(units))
+    stable = F.when(order == 1, differences(units)).otherwise(units)
     fit = fit_per_series(
         partial(_fit, steps=steps), _RESULT, stable, order, min_length=2 * MAX_ORDER + 2
     )
 
     def in_units(model: Column) -> Column:
-        path = running(model.predictions, F.element_at(units, -1), lambda last, step: last + step)
+        path = running_totals(model.predictions, F.element_at(units, -1))
         predictions = F.when(model.d == 1, drop_first(path, 1)).otherwise(model.predictions)
         return model.withField("predictions", predictions)
 
     return let(fit, in_units)
 
 
-def _fit(series: np.ndarray, differenced: np.ndarray, steps: int) -> dict[str, object]:
-    values = np.stack(series)
+def _fit(values: np.ndarray, differenced: np.ndarray, steps: int) -> dict[str, object]:
     orders, model = _search_orders(values)
     ar, ma, mean = _split(model)
     errors = _errors(values, model)

@@ -11,24 +11,19 @@ from pyspark.sql import functions as F
 from stockcast.sources.schemas import Schema, ddl
 
 # Series that a solver handles at once: enough to amortise NumPy calls, few enough for the cache.
-SERIES_PER_BLOCK = 192
+SERIES_PER_BLOCK = 400
 
 Solver = Callable[..., Mapping[str, Sequence]]
 
 
 def fit_per_series(
-    solver: Solver,
-    result: Schema,
-    values: Column,
-    *extras: Column,
-    min_length: int = 1,
-    equal_lengths: bool = True,
+    solver: Solver, result: Schema, values: Column, *extras: Column, min_length: int = 1
 ) -> Column:
     """Apply a vectorised solver to an array column, giving a struct of the ``result`` fields.
 
-    The solver gets a block of series, and the matching entries of each of the ``extras``. It
-    returns one entry per series for each field. All fields are null for a series that is null,
-    too short or not finite, and for one that the solver fails on; the others are unaffected.
+    The solver gets equally long series as the rows of a matrix, and the same rows of each of the
+    ``extras``. It returns one entry per series for each field. All fields are null for a series
+    that is null, too short or not finite, and for one that the solver fails on.
     """
     fields = list(result)
 
@@ -36,7 +31,7 @@ def fit_per_series(
     def fit(*columns: pd.Series) -> pd.DataFrame:
         inputs = [column.to_numpy() for column in columns]
         fitted = [(None,) * len(fields)] * len(inputs[0])
-        for block in _blocks(inputs[0], min_length, equal_lengths):
+        for block in _blocks(inputs[0], min_length):
             for position, record in _solve(solver, fields, inputs, block):
                 fitted[position] = record
         return pd.DataFrame(fitted, columns=fields, dtype=object)
@@ -45,11 +40,11 @@ def fit_per_series(
     return fit.asNondeterministic()(values, *extras)
 
 
-def _blocks(series: np.ndarray, min_length: int, equal_lengths: bool) -> Iterator[np.ndarray]:
+def _blocks(series: np.ndarray, min_length: int) -> Iterator[np.ndarray]:
     groups: dict[int, list[int]] = {}
     for position, values in enumerate(series):
         if values is not None and len(values) >= min_length and np.isfinite(values).all():
-            groups.setdefault(len(values) if equal_lengths else 0, []).append(position)
+            groups.setdefault(len(values), []).append(position)
     for positions in groups.values():
         yield from np.array_split(positions, math.ceil(len(positions) / SERIES_PER_BLOCK))
 
@@ -59,7 +54,7 @@ def _solve(
 ) -> Iterator[tuple[int, tuple]]:
     try:
         with np.errstate(all="ignore"):
-            fitted = solver(*(column[block] for column in inputs))
+            fitted = solver(*(np.stack(column[block]) for column in inputs))
     except (ArithmeticError, np.linalg.LinAlgError):
         # Halve the block until the series at fault stands alone.
         for half in np.array_split(block, 2) if len(block) > 1 else ():

@@ -2,10 +2,9 @@
 
 A product has a few dozen training rows, far too few for a distributed learner, so Spark
 distributes the products instead. Inside a task, the trees of a whole block of products grow
-together, one level at a time.
+together, one level at a time. Arrays of feature values are indexed by feature, product and week.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,19 +23,13 @@ FEATURE_SHARE = 0.8
 L2_PENALTY = 1.0
 SEED = 42
 
-# Splits are searched on residuals scaled to whole numbers up to this size. Their sums are exact,
+# Splits are searched on residuals scaled to whole numbers of this width. Their sums are exact,
 # so a product gets the same trees whichever products share its block.
-_RESIDUAL_SCALE = 2**20
+_RESIDUAL_BITS = 19
+_RESIDUAL_ZERO = 1 << (_RESIDUAL_BITS - 1)
 _RESULT = {"predictions": "array<double>", "train_mse": "double"}
 
 
-class _Rows(NamedTuple):
-    """The feature rows of a block: ``values[feature, row]`` and the product that owns each row."""
-
-    values: np.ndarray
-    owner: np.ndarray
-
-
 class _Level(NamedTuple):
     """The splits of one tree level. Node ``n`` has the children ``2n`` and ``2n + 1``.
 
@@ -46,22 +39,22 @@ class _Level(NamedTuple):
     feature: np.ndarray
     threshold: np.ndarray
 
-    def descend(self, node: np.ndarray, rows: _Rows) -> np.ndarray:
-        value = rows.values.take(self.feature.take(node) * len(node) + np.arange(len(node)))
-        return 2 * node + (value > self.threshold.take(node))
+    def descend(self, node: np.ndarray, values: np.ndarray) -> np.ndarray:
+        cell = (self.feature * node.size)[node] + np.arange(node.size).reshape(node.shape)
+        return 2 * node + (values.ravel()[cell] > self.threshold[node])
 
 
 class _Forest(NamedTuple):
     base: np.ndarray
     trees: list[tuple[list[_Level], np.ndarray]]
 
-    def predict(self, rows: _Rows) -> np.ndarray:
-        prediction = self.base[rows.owner]
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        prediction = self.base
         for levels, leaves in self.trees:
-            node = rows.owner
+            node = _roots(values)
             for level in levels:
-                node = level.descend(node, rows)
-            prediction += leaves[node]
+                node = level.descend(node, values)
+            prediction = prediction + leaves[node]
         return prediction
 
 
@@ -81,122 +74,149 @@ def recursive_boosted_trees(units: Column, features: Column, ahead: Column) -> C
     return _per_product(_fit_and_feed_back, units, features, ahead)
 
 
+def draw_for_trees(size: int, share: float, stream: int) -> np.ndarray:
+    """For each tree, the positions of the rows or features that it may use."""
+    shuffled = np.random.default_rng([SEED, stream]).random((TREES, size)).argsort(axis=1)
+    return np.sort(shuffled[:, : max(1, round(share * size))])
+
+
 def _per_product(solver: Solver, units: Column, features: Column, ahead: Column) -> Column:
     inputs = (units, F.flatten(features), F.flatten(ahead))
-    return fit_per_series(solver, _RESULT, *inputs, min_length=WARMUP_WEEKS + 1, equal_lengths=False)
+    return fit_per_series(solver, _RESULT, *inputs, min_length=WARMUP_WEEKS + 1)
 
 
-def _fit_and_predict(series: np.ndarray, features: np.ndarray, ahead: np.ndarray) -> dict:
-    forest, train_mse, width = _boost(series, features)
-    predictions = forest.predict(_stack(ahead, width)).reshape(len(series), -1)
-    return {"predictions": predictions, "train_mse": train_mse}
+def _fit_and_predict(units: np.ndarray, features: np.ndarray, ahead: np.ndarray) -> dict:
+    forest, train_mse, future = _fit(units, features, ahead)
+    return {"predictions": forest.predict(future), "train_mse": train_mse}
 
 
-def _fit_and_feed_back(series: np.ndarray, features: np.ndarray, ahead: np.ndarray) -> dict:
-    forest, train_mse, width = _boost(series, features)
-    predictions = np.empty((len(series), 0))
-    for week in np.stack(ahead).reshape(len(series), -1, width).swapaxes(0, 1):
-        lags = np.array([_lag_features(np.append(*parts)) for parts in zip(series, predictions)])
-        rows = _stack(np.hstack([lags, week[:, lags.shape[1] :]]), width)
-        predictions = np.column_stack([predictions, forest.predict(rows)])
-    return {"predictions": predictions, "train_mse": train_mse}
+def _fit_and_feed_back(units: np.ndarray, features: np.ndarray, ahead: np.ndarray) -> dict:
+    forest, train_mse, future = _fit(units, features, ahead)
+    steps = future.shape[2]
+    for week in np.split(future, steps, axis=2):
+        lags = _lag_features(units)
+        week[: len(lags), :, 0] = lags
+        units = np.hstack([units, forest.predict(week.copy())])
+    return {"predictions": units[:, -steps:], "train_mse": train_mse}
 
 
-def _lag_features(units: np.ndarray) -> list[float]:
+def _lag_features(units: np.ndarray) -> list[np.ndarray]:
     """The lag features of the week that follows ``units``."""
-    weights = [decay(span) ** np.arange(len(units)) for span in EWM_SPANS]
-    smoothed = [(units[::-1] * weight).sum() / weight.sum() for weight in weights]
-    return smoothed + [units[-weeks:].sum() / weeks for weeks in ROLLING_WEEKS]
+    weights = [decay(span) ** np.arange(units.shape[1])[::-1] for span in EWM_SPANS]
+    smoothed = [np.average(units, axis=1, weights=weight) for weight in weights]
+    return smoothed + [units[:, -weeks:].mean(axis=1) for weeks in ROLLING_WEEKS]
 
 
-def _stack(flat_rows: Sequence[np.ndarray], width: int) -> _Rows:
+def _fit(
+    units: np.ndarray, features: np.ndarray, ahead: np.ndarray
+) -> tuple[_Forest, np.ndarray, np.ndarray]:
+    """Return the models of a block, their training errors and the feature values ahead."""
+    target = units[:, WARMUP_WEEKS:]
+    (products, weeks), width = target.shape, features.size // target.size
     # Single precision keeps rounding noise in the features from passing for a difference.
-    values = np.concatenate(flat_rows).reshape(-1, width).T.astype(np.float32, order="C")
-    owner = np.repeat(np.arange(len(flat_rows)), [len(rows) // width for rows in flat_rows])
-    return _Rows(values, owner)
-
-
-def _boost(series: np.ndarray, features: np.ndarray) -> tuple[_Forest, np.ndarray, int]:
-    """Return the models of a block, their training errors and the number of features."""
-    target = np.concatenate([units[WARMUP_WEEKS:] for units in series])
-    width = sum(map(len, features)) // len(target)
-    rows = _stack(features, width)
-    sizes = np.bincount(rows.owner)
-    starts = sizes.cumsum() - sizes
-    by_value = np.stack([np.lexsort((column, rows.owner)) for column in rows.values])
-    sorted_values = np.take_along_axis(rows.values, by_value, axis=1)
-    draws = {size: _draw(size, ROW_SHARE, stream=0) for size in set(sizes)}
-    row_draws = np.hstack([draws[size] for size in sizes])
-
-    forest = _Forest(np.bincount(rows.owner, target) / sizes, [])
-    residual = target - forest.base[rows.owner]
-    for drawn, drawn_features in zip(row_draws, _draw(width, FEATURE_SHARE, stream=1), strict=True):
-        largest = np.maximum.reduceat(np.abs(residual), starts) + np.finfo(float).tiny
-        scaled = np.rint(residual / largest[rows.owner] * _RESIDUAL_SCALE).astype(np.int32)
-        order, values = by_value[drawn_features], sorted_values[drawn_features]
-        picked = _positions(drawn.take(order))
-        node, levels = rows.owner, []
-        while picked.size and len(levels) < DEPTH:
-            order, values = order.take(picked), values.take(picked)
-            feature, threshold = _best_splits(
-                node.take(order[0]), values, scaled.take(order), len(sizes) << len(levels)
-            )
-            levels.append(_Level(np.flatnonzero(drawn_features).take(feature), threshold))
-            is_split = np.isfinite(threshold).take(node.take(order[0]))
-            node = levels[-1].descend(node, rows)
-            if len(levels) < DEPTH:
-                # Left children first, then right ones: nodes stay together and sorted by value.
-                right = (node & 1).astype(bool).take(order)
-                picked = np.hstack([_positions(is_split & ~right), _positions(is_split & right)])
-        leaf_count = len(sizes) << len(levels)
-        sums, counts = (np.bincount(node, x, leaf_count) for x in (residual * drawn, drawn))
+    values, future = (
+        flat.reshape(products, -1, width).transpose(2, 0, 1).astype(np.float32, order="C")
+        for flat in (features, ahead)
+    )
+    grower = _TreeGrower(values)
+    forest = _Forest(target.mean(axis=1, keepdims=True), [])
+    residual = target - forest.base
+    draws = (draw_for_trees(weeks, ROW_SHARE, 0), draw_for_trees(width, FEATURE_SHARE, 1))
+    for rows, columns in zip(*draws, strict=True):
+        drawn = residual.take(rows, axis=1)
+        levels, leaf = grower.grow(rows, columns, drawn)
+        drawn_leaf = leaf.take(rows, axis=1).ravel()
+        sums, counts = (np.bincount(drawn_leaf, x, products << DEPTH) for x in (drawn.ravel(), None))
         leaves = LEARNING_RATE * sums / (counts + L2_PENALTY)
         forest.trees.append((levels, leaves))
-        residual -= leaves.take(node)
-    return forest, np.bincount(rows.owner, residual**2) / sizes, width
-
+        residual -= leaves[leaf]
+    return forest, (residual**2).mean(axis=1), future
 
-def _draw(size: int, share: float, stream: int) -> np.ndarray:
-    """For each tree, which of ``size`` items it may use."""
-    mask = np.arange(size) < max(1, round(share * size))
-    return np.random.default_rng([SEED, stream]).permuted(np.tile(mask, (TREES, 1)), axis=1)
 
+class _TreeGrower:
+    """Grows one tree for each product of a block by exact greedy search.
 
-def _positions(mask: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(mask).reshape(len(mask), -1)
-
+    A sort key packs a row's node, the rank of its feature value and its residual. One sort of
+    whole numbers then lines up the residuals of every node in the order of every feature.
+    """
 
-def _best_splits(
-    node: np.ndarray, values: np.ndarray, residuals: np.ndarray, node_count: int
+    def __init__(self, values: np.ndarray) -> None:
+        self.values, self.by_rank = values, np.sort(values).astype(float)
+        self.rank_bits = values.shape[2].bit_length()
+        self.key_type = np.int32 if DEPTH + self.rank_bits + _RESIDUAL_BITS <= 32 else np.int64
+        ranks = (values[..., None] > values[..., None, :]).sum(axis=3, dtype=self.key_type)
+        self.rank_keys = ranks << _RESIDUAL_BITS
+
+    def grow(
+        self, rows: np.ndarray, columns: np.ndarray, residual: np.ndarray
+    ) -> tuple[list[_Level], np.ndarray]:
+        """Fit the residuals of the drawn rows. Return the levels and the leaf of every row."""
+        largest = np.abs(residual).max(axis=1, keepdims=True) + np.finfo(float).tiny
+        # With even numbers, a split and its mirror image score exactly the same.
+        whole = 2 * np.rint(residual / largest * (_RESIDUAL_ZERO // 2 - 1)).astype(self.key_type)
+        keys = self.rank_keys[columns].take(rows, axis=2) | (whole + _RESIDUAL_ZERO)
+        node, levels = _roots(self.values), []
+        for depth in range(DEPTH):
+            in_tree = node.take(rows, axis=1).astype(self.key_type) & _low_bits(depth)
+            lined_up = keys | (in_tree << (self.rank_bits + _RESIDUAL_BITS))
+            lined_up.sort()
+            levels.append(self._split(lined_up, depth, columns))
+            node = levels[-1].descend(node, self.values)
+        return levels, node
+
+    def _split(self, lined_up: np.ndarray, depth: int, columns: np.ndarray) -> _Level:
+        _, products, weeks = self.values.shape
+        residual = lined_up & _low_bits(_RESIDUAL_BITS)
+        residual -= _RESIDUAL_ZERO
+        lined_up >>= _RESIDUAL_BITS
+        node = ((np.arange(products)[:, None] << depth) + (lined_up[0] >> self.rank_bits)).ravel()
+        ranks = lined_up.reshape(len(columns), -1)
+        column, cut = _best_cuts(node, ranks, residual.reshape(ranks.shape))
+
+        split, feature, cell = node[cut], columns[column], column * len(node) + cut
+        either_side = ranks.take([cell, cell + 1]) & _low_bits(self.rank_bits)
+        below, above = self.by_rank.take((feature * products + (split >> depth)) * weeks + either_side)
+        level = _Level(np.zeros(products << depth, int), np.full(products << depth, np.inf))
+        level.feature[split], level.threshold[split] = feature, (below + above) / 2
+        return level
+
+
+def _best_cuts(
+    node: np.ndarray, ranks: np.ndarray, residual: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Find each node's best feature and threshold.
+    """For each node worth splitting, the feature's line and the last position on the left side.
 
-    ``values`` and ``residuals`` have one line per feature, grouped by node and sorted by value.
+    Ties go to the smaller left side, then to the first feature. ``residual`` is overwritten.
     """
-    ends = np.flatnonzero(np.append(node[1:] != node[:-1], True))
-    sizes = np.diff(ends, prepend=-1)
-    starts = ends - sizes + 1
-    group = np.repeat(np.arange(len(ends)), sizes)
+    edges = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
+    starts, ends, sizes = edges[:-1], edges[1:] - 1, edges[1:] - edges[:-1]
     # The running sum may wrap around, but differences within a node are still exact.
-    running = residuals.cumsum(axis=1, dtype=np.int32)
-    before = running[0].take(starts) - residuals[0].take(starts)
-    total = (running[0].take(ends) - before).astype(float)
+    running = residual.cumsum(axis=1, out=residual)
+    before = np.zeros(len(ends), running.dtype)
+    before[1:] = running[0][ends[:-1]]
+    total = (running[0][ends] - before).astype(float)
 
     # A split gains by how far the left side's sum departs from its fair share of the total.
-    weight = sizes + 2 * L2_PENALTY
-    share = (np.arange(len(node)) - (starts - 1 - L2_PENALTY).take(group)) / weight.take(group)
-    running -= before.take(group) + (share * total.take(group)).astype(np.int32)
+    left = np.arange(len(node), dtype=float) + (1 + L2_PENALTY - starts).repeat(sizes)
+    both = (sizes + 2 * L2_PENALTY).repeat(sizes)
+    fair = np.rint(total.repeat(sizes) * left / both).astype(running.dtype)
+    running -= before.repeat(sizes) + fair
     departure = np.abs(running, out=running)
-    departure[:, :-1] *= values[:, :-1] < values[:, 1:]
-    score = departure.max(axis=0).astype(float) ** 2 / (share * (1 - share))
+    departure.ravel()[:-1] *= ranks.ravel()[:-1] < ranks.ravel()[1:]
+    score = np.square(departure.max(axis=0), dtype=float) / (left * (both - left))
     score[ends] = 0
 
     best = np.maximum.reduceat(score, starts)
-    best[best <= total**2 / (sizes + L2_PENALTY)] = -1
-    winners = np.flatnonzero(score == best.take(group))
-    cut = winners[np.diff(group.take(winners), prepend=-1) > 0]
-    column = departure.take(cut, axis=1).argmax(axis=0)
-    feature, threshold = np.zeros(node_count, int), np.full(node_count, np.inf)
-    feature[node[cut]] = column
-    threshold[node[cut]] = (values[column, cut].astype(float) + values[column, cut + 1]) / 2
-    return feature, threshold
+    best[best <= (total / (sizes + 2 * L2_PENALTY)) ** 2 / (sizes + L2_PENALTY)] = -1
+    tied = np.flatnonzero(score == best.repeat(sizes))
+    cut = tied[node[tied] > np.append(-1, node[tied])[:-1]]
+    return departure.take(cut, axis=1).argmax(axis=0), cut
+
+
+def _roots(values: np.ndarray) -> np.ndarray:
+    _, products, weeks = values.shape
+    return np.arange(products)[:, None].repeat(weeks, axis=1)
+
+
+def _low_bits(count: int) -> int:
+    return (1 << count) - 1

@@ -35,8 +35,7 @@ def holt_winters(units: Column, steps: int, period: int) -> Column:
     return fit_per_series(solver, _RESULT, units, min_length=2 * period)
 
 
-def _fit(series: np.ndarray, steps: int, period: int) -> dict[str, np.ndarray]:
-    units = np.stack(series)
+def _fit(units: np.ndarray, steps: int, period: int) -> dict[str, np.ndarray]:
     weeks = units.shape[1]
     # Level and season together absorb at most the whole error, and beta needs alpha to matter.
     grid = np.array(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import without_noise
-from stockcast.functions.series import array_mean, array_sum, let
+from stockcast.functions.series import array_mean, array_sum, let, sum_of_squares
 from stockcast.operators.panel import require_history
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
@@ -118,4 +118,4 @@ def _centres(members: DataFrame, width: int) -> list[Row]:
 
 
 def _length(vector: Column) -> Column:
-    return F.sqrt(array_sum(F.transform(vector, lambda value: value * value)))
+    return F.sqrt(sum_of_squares(vector))

@@ -97,7 +97,7 @@ def fit_smoothing_weight(series: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def _search_weights(series: np.ndarray, default: float) -> dict[str, np.ndarray]:
     weights = np.array([*SMOOTHING_WEIGHTS, default])
-    weeks = np.stack(series).T[..., None]
+    weeks = series.T[..., None]
     level, sse = weeks[0], np.zeros((len(series), len(weights)))
     for units in weeks:
         sse += (units - level) ** 2

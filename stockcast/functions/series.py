@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import without_noise
 
+Step = Callable[[Column, Column], Column]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
@@ -21,6 +23,11 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda running, value: running + value)
 
 
+def sum_of_squares(values: Column) -> Column:
+    """The sum of the squares of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda running, value: running + value * value)
+
+
 def array_mean(values: Column) -> Column:
     """The mean of an array of doubles; null if it is empty."""
     return F.try_divide(array_sum(values), F.size(values))
@@ -43,16 +50,12 @@ def drop_first(values: Column, count: Column | int) -> Column:
 
 def differences(values: Column) -> Column:
     """The change from each element to the next."""
-    return F.transform(drop_first(values, 1), lambda value, before: value - values[before])
+    return F.zip_with(drop_first(values, 1), drop_last(values, 1), lambda now, then: now - then)
 
 
-def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Fold an array and keep every state: ``start``, then one more for each element."""
-    return F.aggregate(
-        values,
-        F.array(start),
-        lambda states, value: F.array_append(states, step(F.element_at(states, -1), value)),
-    )
+def running_totals(values: Column, start: Column) -> Column:
+    """``start``, then its sum with each longer prefix of the array."""
+    return _scan(values, start, lambda so_far, value: so_far + value)
 
 
 def tail_mean(values: Column, weeks: int) -> Column:
@@ -67,23 +70,37 @@ def smoothed_level(values: Column, weight: float) -> Column:
 
 def smoothed_levels(values: Column, weight: float) -> Column:
     """The exponentially smoothed level after each element."""
-    return running(drop_first(values, 1), values[0], _move_towards(weight))
+    return _scan(drop_first(values, 1), values[0], _move_towards(weight))
 
 
 def mean_squared_error(predicted: Column, actual: Column) -> Column:
     """The mean squared difference of two equally long arrays."""
-    return _mean_loss(F.zip_with(predicted, actual, lambda p, a: (p - a) * (p - a)))
+    return _mean_loss(predicted, actual, lambda guess, truth: (guess - truth) * (guess - truth))
 
 
 def mean_absolute_error(predicted: Column, actual: Column) -> Column:
     """The mean absolute difference of two equally long arrays."""
-    return _mean_loss(F.zip_with(predicted, actual, lambda p, a: F.abs(p - a)))
+    return _mean_loss(predicted, actual, lambda guess, truth: F.abs(guess - truth))
 
 
-def _mean_loss(losses: Column) -> Column:
-    return let(let(losses, array_mean), lambda mean: without_noise(mean))
+def _mean_loss(predicted: Column, actual: Column, loss: Step) -> Column:
+    return F.aggregate(
+        F.zip_with(predicted, actual, loss),
+        F.lit(0.0),
+        lambda running, value: running + value,
+        lambda summed: without_noise(summed / F.size(actual)),
+    )
+
+
+def _scan(values: Column, start: Column, step: Step) -> Column:
+    """Fold an array and keep every state: ``start``, then one more for each element."""
+    return F.aggregate(
+        values,
+        F.array(start),
+        lambda states, value: F.array_append(states, step(F.element_at(states, -1), value)),
+    )
 
 
-def _move_towards(weight: float) -> Callable[[Column, Column], Column]:
+def _move_towards(weight: float) -> Step:
     # In this form a constant series keeps its value exactly.
     return lambda level, value: level + weight * (value - level)
