@@ -30,12 +30,12 @@ def forecast_slow_movers(
         return F.coalesce(old + weight * (new - old), new)
 
     def absorb(so_far: Column, demand: Column) -> Column:
-        gap = weeks_between(so_far.week, demand.key)
-        return state(demand.key, smooth(so_far.size, demand.value), smooth(so_far.interval, gap))
+        gap = weeks_between(so_far.week, demand.week_start)
+        return state(demand.week_start, smooth(so_far.size, demand.units), smooth(so_far.interval, gap))
 
     unknown = F.lit(None).cast("double")
     start = state(add_weeks("since.history", -1), unknown, unknown)
-    demands = F.sort_array(F.filter(F.map_entries("units"), lambda week: week.value > 0))
+    demands = F.filter("sales", lambda week: week.units > 0)
     return (
         products.withColumn("since", since)
         .where(~is_fast_mover() & (F.col("last_sale_week") >= F.col("since.rotation")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockcast.forecasting.models import ALL_MODELS, MOVING_AVERAGE, Model, Problem
 from stockcast.functions.numbers import NOISE, published_quantity, round_half_even
-from stockcast.functions.series import drop_last, mean_squared_error, tail_mean, take_last
+from stockcast.functions.series import drop_last, mean_squared_error, take_last
 from stockcast.functions.weeks import add_weeks
 from stockcast.operators.features import with_feature_rows
 from stockcast.operators.panel import holdout_split, series_weeks, spread_series

@@ -30,6 +30,19 @@ def weeks_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.datediff(later, earlier) / 7).cast("int")
 
 
+def count_recent_weeks(weeks_ago: str, lookback: int) -> Column:
+    """An aggregate: the number of different weeks, of the latest and the ``lookback`` before it.
+
+    Each week sets a bit, so this needs neither one row per week nor a distinct count's shuffle.
+    """
+    words = [
+        f"bit_count(bit_or(IF({weeks_ago} BETWEEN {first} AND {min(first + 63, lookback)}, "
+        f"shiftleft(1L, {weeks_ago} - {first}), 0L)))"
+        for first in range(0, lookback + 1, 64)
+    ]
+    return F.expr(f"bigint({' + '.join(words)})")
+
+
 def week_calendar(first: Column, last: Column) -> Column:
     """An array of all Mondays from ``first`` to ``last``, both included."""
     offsets = F.sequence(F.lit(0), weeks_between(first, last))

@@ -22,26 +22,24 @@ UNITS_AND_CUSTOMERS = ("units", "customers")
 # A minute or two of model fitting, which is all that a lost task costs.
 SERIES_PER_TASK = 10_000
 
+_SERIES_KEYS = ("product_id", "cls", "first_sale_week", "first_week", "last_week")
+
 
 def sales_by_week(
     weekly: DataFrame, measures: Sequence[str], lookback: int, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One row per product: class, first and last sale, and a map of week to value per measure.
+    """One row per product: its class, its first and last sale, and its ``sales`` week by week.
 
-    The maps reach back ``lookback`` weeks. ``weekly`` is weekly sales with ``weeks_ago``.
+    ``sales`` lists ``week_start`` and the measures of each week with a sale, oldest first, and
+    reaches back ``lookback`` weeks. ``weekly`` is weekly sales with ``weeks_ago``.
     """
     age = F.col("weeks_ago")
-    by_week = [
-        F.map_from_entries(
-            F.collect_list(F.when(age <= lookback, F.struct("week_start", measure)))
-        ).alias(measure)
-        for measure in measures
-    ]
+    sale = F.when(age <= lookback, F.struct("week_start", *measures))
     return weekly.groupBy("product_id").agg(
         classify_rotation(F.count_if(age <= settings.rotation_lookback), settings).alias("cls"),
         F.min("week_start").alias("first_sale_week"),
         F.max("week_start").alias("last_sale_week"),
-        *by_week,
+        F.sort_array(F.collect_list(sale)).alias("sales"),
     )
 
 
@@ -60,14 +58,10 @@ def collect_series(
     last = F.max("last_sale_week")
     first = F.greatest(F.min("first_sale_week"), add_weeks(last, -settings.forecast_lookback))
     span = fast.agg(F.struct(first.alias("first_week"), last.alias("last_week"))).scalar()
-    calendar = week_calendar(F.col("span.first_week"), F.col("span.last_week"))
-    return fast.withColumn("span", span).select(
-        "product_id",
-        "cls",
-        "first_sale_week",
-        "span.first_week",
-        "span.last_week",
-        *[_fill_gaps(F.col(measure), calendar).alias(measure) for measure in measures],
+    return (
+        fast.withColumn("span", span)
+        .selectExpr("*", "span.*", "filter(sales, s -> s.week_start >= span.first_week) AS sold")
+        .select(*_SERIES_KEYS, *map(_with_zeros, measures))
     )
 
 
@@ -126,8 +120,17 @@ def holdout_split(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def _fill_gaps(by_week: Column, calendar: Column) -> Column:
-    return F.transform(calendar, lambda week: F.coalesce(by_week[week], F.lit(0)))
+def _with_zeros(measure: str) -> Column:
+    """Put a run of zeros before each week in ``sold``, and another after the last of them."""
+    return F.expr(f"""
+        concat(
+            flatten(transform(sold, (sale, i) -> array_append(
+                array_repeat(0, int(datediff(
+                    sale.week_start, coalesce(get(sold, i - 1).week_start + 7, first_week)) / 7)),
+                sale.{measure}))),
+            array_repeat(0, int(datediff(last_week, greatest(last_sale_week, first_week - 7)) / 7))
+        ) AS {measure}
+    """)
 
 
 def _measures(series: DataFrame) -> list[str]:

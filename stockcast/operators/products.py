@@ -51,22 +51,20 @@ def has_usable_labels() -> Column:
     return code & description
 
 
-def attach_product_labels(
-    rows: DataFrame, master: DataFrame, keep_unlabelled: bool = True
-) -> DataFrame:
+def attach_product_labels(rows: DataFrame, master: DataFrame, how: str = "left") -> DataFrame:
     """Add ``code`` and ``description``, repeating a row for each master row of its product.
 
-    The master does not enforce unique ids, so one id can hold a large part of it. Spark splits
-    such a key only in an inner join of two freshly shuffled sides. That is why ``rows`` is
-    stored first, and why products without labels are appended rather than outer-joined.
+    The master does not enforce unique ids, so one id can hold a large part of it. Each row is
+    therefore sent to the partitions of the master that hold its product, and joined there, which
+    keeps any one join key down to the size of a partition.
     """
-    rows = materialize(rows)
-    labels = master.select("product_id", F.col("default_code").alias("code"), "description")
-    labelled = rows.join(labels, "product_id")
-    if not keep_unlabelled:
-        return labelled
-    unlabelled = rows.join(master.select("product_id").distinct(), "product_id", "left_anti")
-    return labelled.unionByName(unlabelled, allowMissingColumns=True)
+    labels = materialize(
+        master.selectExpr(
+            "product_id", "spark_partition_id() AS part", "default_code AS code", "description"
+        )
+    )
+    parts = labels.select("product_id", "part").distinct()
+    return rows.join(parts, "product_id", how).join(labels, parts.columns, how).drop("part")
 
 
 def _rejections(settings: Settings) -> dict[str, Column]:

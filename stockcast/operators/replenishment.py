@@ -1,6 +1,6 @@
 """What to do about stock: what lies dead, what runs short, and what to order.
 
-``master`` is the cleaned product master and ``weekly`` is weekly sales with ``weeks_ago``. Every
+``master`` is the cleaned product master and ``sales`` is as in the rotation module. Every
 input is reduced to one row per join key first, so repeated ids neither skew nor multiply a join.
 """
 
@@ -26,7 +26,7 @@ from stockcast.storage import materialize
 GRAINS = ("vendor_class", "vendor", "class", "total")
 
 
-def dead_stock(weekly: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def dead_stock(sales: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stock that hardly sells, with how long it has been idle and where most of it lies."""
     fullest = (
         stock_positions(inventory.where(F.isnotnull("wh_id")))
@@ -37,7 +37,7 @@ def dead_stock(weekly: DataFrame, inventory: DataFrame, settings: Settings = DEF
         )
     )
     return (
-        join_stock_rotation(rotation_stats(weekly, settings), inventory)
+        join_stock_rotation(rotation_stats(sales, settings), inventory)
         .where(is_dead_stock(settings))
         .select("product_id", "stock", "reserved_quantity", "last_sale_week", "idle_weeks")
         .join(fullest, "product_id", "left")
@@ -45,7 +45,7 @@ def dead_stock(weekly: DataFrame, inventory: DataFrame, settings: Settings = DEF
 
 
 def fast_mover_cover(
-    master: DataFrame, weekly: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS
+    master: DataFrame, sales: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The weeks that each fast mover's free stock lasts, and whether a new order comes in time."""
     lead_times = master.groupBy("product_id").agg(F.max("sale_delay").alias("lead_days"))
@@ -60,7 +60,7 @@ def fast_mover_cover(
         otherwise="covered",
     )
     return (
-        join_stock_rotation(recent_rotation(weekly, settings), inventory)
+        join_stock_rotation(recent_rotation(sales, settings), inventory)
         .where(is_fast_mover())
         .select("product_id", "cls", sold, "stock", available)
         .join(lead_times, "product_id", "left")
@@ -136,7 +136,7 @@ def forecast_by_warehouse(
 
 
 def vendor_class_rollup(
-    master: DataFrame, weekly: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS
+    master: DataFrame, sales: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stock, recent sales, dead products and stock-outs by vendor and class, with subtotals."""
     vendors = master.groupBy("product_id").agg(F.min("vendor_id").alias("vendor_id"))
@@ -149,7 +149,7 @@ def vendor_class_rollup(
     }
     grain = F.lit(list(GRAINS))[F.grouping_id()]
     return (
-        join_stock_rotation(recent_rotation(weekly, settings), inventory)
+        join_stock_rotation(recent_rotation(sales, settings), inventory)
         .join(vendors, "product_id", "left")
         .withColumns({"is_dead": is_dead_stock(settings), "is_out": is_stockout(settings)})
         .cube("vendor_id", "cls")

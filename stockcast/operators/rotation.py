@@ -1,7 +1,7 @@
 """Rotation classes: how regularly a product sells, set against its stock.
 
 A class counts weeks with a sale, not revenue, and a week whose returns cancel its sales still
-counts. ``weekly`` is weekly sales with ``weeks_ago`` throughout.
+counts. ``sales`` is either weekly sales with ``weeks_ago`` or, saving a shuffle, ``line_sales``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import round_half_even
 from stockcast.functions.rules import first_match
+from stockcast.functions.weeks import count_recent_weeks
 from stockcast.operators.sales import trailing_weeks
 from stockcast.operators.stock import POSITION_KEY, consolidate_stock, is_stocked, stock_positions
 from stockcast.settings import DEFAULTS, Settings
@@ -42,41 +43,33 @@ def is_stockout(settings: Settings = DEFAULTS) -> Column:
     return is_fast_mover() & ~is_stocked(settings)
 
 
-def rotation_stats(weekly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Class and recent sales of every product in ``weekly``, with its last sale and order count.
+def rotation_stats(sales: DataFrame, settings: Settings = DEFAULTS, *extras: Column) -> DataFrame:
+    """Class and recent sales of every product in ``sales``, with its last sale and order count.
 
     ``total_units`` is null for a product without a sale in the window. ``avg_weekly`` divides by
-    the lookback, one less than the weeks in the window, as the reports always have.
+    the lookback, one less than the weeks in the window, as the reports always have. ``extras``
+    are further aggregates to compute per product.
     """
-    recent = F.col("weeks_ago") <= settings.rotation_lookback
-    active_weeks = F.count_if(recent)
-    total_units = F.sum(F.when(recent, F.col("units")))
-    return weekly.groupBy("product_id").agg(
-        active_weeks.alias("active_weeks"),
-        total_units.alias("total_units"),
-        round_half_even(total_units / settings.rotation_lookback, 1).alias("avg_weekly"),
-        classify_rotation(active_weeks, settings).alias("cls"),
+    lookback = settings.rotation_lookback
+    totals = sales.groupBy("product_id").agg(
+        count_recent_weeks("weeks_ago", lookback).alias("active_weeks"),
+        F.sum(F.when(F.col("weeks_ago") <= lookback, F.col("units"))).alias("total_units"),
         F.max("week_start").alias("last_sale_week"),
         F.min("weeks_ago").alias("idle_weeks"),
         F.sum("order_count").alias("order_count"),
-        F.sum("customers").alias("customer_weeks"),
+        *extras,
+    )
+    return totals.withColumns(
+        {
+            "avg_weekly": round_half_even(F.col("total_units") / lookback, 1),
+            "cls": classify_rotation(F.col("active_weeks"), settings),
+        }
     )
 
 
-def recent_rotation(weekly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def recent_rotation(sales: DataFrame, settings: Settings = DEFAULTS, *extras: Column) -> DataFrame:
     """``rotation_stats`` over the rotation window alone, so for recently sold products only."""
-    return rotation_stats(trailing_weeks(weekly, settings.rotation_lookback), settings)
-
-
-def fast_movers(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ids of the fast movers, from sales rows of any grain that have ``weeks_ago``."""
-    return (
-        trailing_weeks(sales, settings.rotation_lookback)
-        .groupBy("product_id")
-        .agg(classify_rotation(F.count_distinct("week_start"), settings).alias("cls"))
-        .where(is_fast_mover())
-        .select("product_id")
-    )
+    return rotation_stats(trailing_weeks(sales, settings.rotation_lookback), settings, *extras)
 
 
 def join_stock_rotation(rotation: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -90,17 +83,17 @@ def join_stock_rotation(rotation: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def stocked_or_moving(
-    weekly: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS
+    sales: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The products worth watching: all that are stocked, and fast movers whatever their stock."""
-    products = join_stock_rotation(rotation_stats(weekly, settings), inventory)
+    products = join_stock_rotation(rotation_stats(sales, settings), inventory)
     return products.where(is_stocked(settings) | is_fast_mover())
 
 
-def stockouts(weekly: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def stockouts(sales: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The fast movers that have run out."""
     return (
-        join_stock_rotation(recent_rotation(weekly, settings), inventory)
+        join_stock_rotation(recent_rotation(sales, settings), inventory)
         .where(is_stockout(settings))
         .select("product_id", "cls", "active_weeks", "avg_weekly", "stock", "last_sale_week")
     )
@@ -117,7 +110,7 @@ def warehouse_rotation(
         trailing_weeks(lines, settings.rotation_lookback)
         .groupingSets([POSITION_KEY, ["product_id"]], *POSITION_KEY)
         .agg(
-            F.count_distinct("week_start").alias("active_weeks"),
+            count_recent_weeks("weeks_ago", settings.rotation_lookback).alias("active_weeks"),
             F.sum("product_qty").alias("total_units"),
         )
     )

@@ -24,7 +24,7 @@ FIRST_VALUES = ("mov_id", "wh_id", "customer_id")
 
 def is_sale() -> Column:
     """Whether a move names an order, a customer and a product, unlike receipts and transfers."""
-    return F.isnotnull("so") & F.isnotnull("customer_id") & F.isnotnull("product_id")
+    return F.expr("so IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL")
 
 
 def line_parts(movements: DataFrame) -> DataFrame:
@@ -32,11 +32,9 @@ def line_parts(movements: DataFrame) -> DataFrame:
 
     Each of the ``FIRST_VALUES`` gets a ``<name>_row`` column that tells where it came from.
     """
-    origins = [
-        F.when(F.isnotnull(name), F.col("src_row")).alias(f"{name}_row") for name in FIRST_VALUES
-    ]
-    return movements.where(is_sale()).select(
-        *LINE_KEY, *FIRST_VALUES, *origins, "product_qty", "move_date", F.lit(1).alias("moves")
+    origins = [f"IF({name} IS NOT NULL, src_row, NULL) AS {name}_row" for name in FIRST_VALUES]
+    return movements.where(is_sale()).selectExpr(
+        *LINE_KEY, *FIRST_VALUES, *origins, "product_qty", "move_date", "1 AS moves"
     )
 
 
@@ -46,14 +44,14 @@ def combine_line_parts(parts: DataFrame, *extras: Column) -> DataFrame:
     The result is itself a part, so stored lines and new moves combine in any order.
     ``extras`` are further aggregates to compute per line.
     """
-    return parts.groupBy(*LINE_KEY).agg(
-        *[F.min_by(name, f"{name}_row").alias(name) for name in FIRST_VALUES],
-        *[F.min(f"{name}_row").alias(f"{name}_row") for name in FIRST_VALUES],
-        total("product_qty").alias("product_qty"),
-        F.max("move_date").alias("move_date"),
-        F.sum("moves").alias("moves"),
-        *extras,
-    )
+    combined = [
+        *[f"min_by({name}, {name}_row) AS {name}" for name in FIRST_VALUES],
+        *[f"min({name}_row) AS {name}_row" for name in FIRST_VALUES],
+        "coalesce(sum(product_qty), 0) AS product_qty",
+        "max(move_date) AS move_date",
+        "sum(moves) AS moves",
+    ]
+    return parts.groupBy(*LINE_KEY).agg(*map(F.expr, combined), *extras)
 
 
 def line_week(settings: Settings = DEFAULTS) -> Column:
@@ -111,6 +109,11 @@ def aged_order_lines(movements: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return with_weeks_ago(lines, latest_sales_week(movements, settings))
 
 
+def line_sales(lines: DataFrame) -> DataFrame:
+    """Order lines under the column names of weekly sales, for operators that only add them up."""
+    return lines.selectExpr("*", "product_qty AS units", "1 AS order_count")
+
+
 def aged_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly sales with ``weeks_ago``, for a single reader."""
     weekly = weekly_sales(consolidate_order_lines(movements, settings))

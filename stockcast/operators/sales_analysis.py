@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.weeks import week_calendar, weeks_between
+from stockcast.functions.weeks import count_recent_weeks, week_calendar, weeks_between
 from stockcast.operators.sales import trailing_weeks
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
@@ -83,7 +83,10 @@ def customer_reach(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     per_customer = (
         trailing_weeks(lines, settings.rotation_lookback)
         .groupBy("product_id", "customer_id")
-        .agg(F.count("*").alias("lines"), F.count_distinct("week_start").alias("weeks"))
+        .agg(
+            F.count("*").alias("lines"),
+            count_recent_weeks("weeks_ago", settings.rotation_lookback).alias("weeks"),
+        )
     )
     return per_customer.groupBy("product_id").agg(
         F.count("*").alias("customers"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators.panel import UNITS, collect_series
 from stockcast.operators.products import clean_products
-from stockcast.operators.sales import aged_order_lines, aged_weekly_sales
+from stockcast.operators.sales import aged_order_lines, aged_weekly_sales, line_sales
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.sources.tables import read_table
 
@@ -32,6 +32,10 @@ class Inputs:
         """Order lines with ``weeks_ago``."""
         return aged_order_lines(self.table("movements"), self.settings)
 
+    def sales(self) -> DataFrame:
+        """Order lines with ``weeks_ago``, in the form that the rotation operators add up."""
+        return line_sales(self.lines())
+
     def weekly(self) -> DataFrame:
         """Weekly sales with ``weeks_ago``."""
         return aged_weekly_sales(self.table("movements"), self.settings)

@@ -56,7 +56,7 @@ def rotation_classes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Class A to D for every recently sold product."""
-    classes = rotation.recent_rotation(Inputs(spark, data_dir, settings).weekly(), settings)
+    classes = rotation.recent_rotation(Inputs(spark, data_dir, settings).sales(), settings)
     return classes.select("product_id", "active_weeks", "total_units", "avg_weekly", "cls")
 
 

@@ -18,7 +18,7 @@ def stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stock that hardly sells, how long it has been idle and where most of it lies."""
     inputs = Inputs(spark, data_dir, settings)
-    return replenishment.dead_stock(inputs.weekly(), inputs.table("inventory"), settings)
+    return replenishment.dead_stock(inputs.sales(), inputs.table("inventory"), settings)
 
 
 def fast_mover_cover(
@@ -27,7 +27,7 @@ def fast_mover_cover(
     """Weeks of stock per fast mover, and which run out before a new order could arrive."""
     inputs = Inputs(spark, data_dir, settings)
     return replenishment.fast_mover_cover(
-        inputs.master(), inputs.weekly(), inputs.table("inventory"), settings
+        inputs.master(), inputs.sales(), inputs.table("inventory"), settings
     )
 
 
@@ -67,7 +67,7 @@ def vendor_class_rollup(
     """Stock, sales, dead products and stock-outs by vendor and class, with subtotals."""
     inputs = Inputs(spark, data_dir, settings)
     return replenishment.vendor_class_rollup(
-        inputs.master(), inputs.weekly(), inputs.table("inventory"), settings
+        inputs.master(), inputs.sales(), inputs.table("inventory"), settings
     )
 
 
@@ -94,8 +94,8 @@ def rotation_changes(
     inputs = Inputs(spark, data_dir, settings)
 
     def report(movements: DataFrame, inventory: DataFrame) -> DataFrame:
-        weekly = sales.aged_weekly_sales(movements, settings)
-        return rotation.stocked_or_moving(weekly, inventory, settings)
+        sold = sales.line_sales(sales.aged_order_lines(movements, settings))
+        return rotation.stocked_or_moving(sold, inventory, settings)
 
     moves = inputs.table("movements")
     last_weeks_moves = sales.movements_before(moves, sales.latest_sales_week(moves, settings))

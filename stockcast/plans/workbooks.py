@@ -11,6 +11,7 @@ from stockcast.plans.reports import write_reports
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.sources import workbooks
 from stockcast.sources.csv_reports import ROTATION
+from stockcast.sources.schemas import in_file_order
 from stockcast.sources.tables import replace_table
 from stockcast.storage import materialize, output_dir
 
@@ -24,7 +25,7 @@ def refresh_reports_from_workbooks(
     _quarantine(workbooks.file_statuses(decoded), out_dir)
     written = write_reports(
         workbooks.sheet_rows(decoded, "products"),
-        workbooks.in_file_order(workbooks.sheet_rows(decoded, "movements")),
+        in_file_order(workbooks.sheet_rows(decoded, "movements")),
         workbooks.sheet_rows(decoded, "inventory"),
         out_dir,
         settings,

@@ -1,6 +1,6 @@
 """The business rules that every job shares."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 # Texts that appear in the published reports.
 REVIEW_LABEL = "REVISAR"
@@ -8,6 +8,9 @@ WAREHOUSE_PREFIX = "Almacén "
 HISTORY_KIND = "historico"
 FORECAST_KIND = "forecast"
 
+# No window is longer than ten years, which bounds the size of a product's series.
+MAX_WEEKS = 520
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -55,6 +58,13 @@ class Settings:
     season_weeks: int = 13
     legacy: bool = False
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            if field.type is int and not 1 <= getattr(self, field.name) <= MAX_WEEKS:
+                raise ValueError(f"{field.name} must lie between 1 and {MAX_WEEKS}")
+        if not self.class_c_weeks <= self.class_b_weeks <= self.class_a_weeks:
+            raise ValueError("A better class cannot need fewer weeks than a worse one")
+
     @property
     def min_series_weeks(self) -> int:
         """The shortest series that can be backtested."""

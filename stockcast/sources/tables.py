@@ -11,11 +11,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow the Parquet files of ``table`` that arrive in ``folder``."""
+    """Follow the files that arrive in the folder ``<data_dir>/<table>.parquet``."""
     reader = spark.readStream.schema(ddl(TABLES[table]))
-    return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), table)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return conform(reader.parquet(f"{data_dir}/{table}.parquet"), table)
 
 
 def replace_table(frame: DataFrame, out_dir: str, table: str) -> DataFrame:

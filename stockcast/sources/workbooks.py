@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockcast.sources import xlsx
-from stockcast.sources.schemas import INVENTORY, MOVEMENTS, PRODUCTS, Schema
+from stockcast.sources.schemas import INVENTORY, MOVEMENTS, PRODUCTS, ROW_ORIGIN, Schema
 from stockcast.sources.tables import read_table
 from stockcast.storage import list_files, materialize
 
@@ -27,7 +27,6 @@ SHEETS: Mapping[str, Schema] = {
     "movements": {name: kind for name, kind in MOVEMENTS.items() if name != "src_row"},
     "inventory": INVENTORY,
 }
-ROW_ORIGIN: Schema = {"file_id": "bigint", "sheet_row": "int"}
 FILE_STATUS: Schema = {
     "file_id": "bigint",
     "file_name": "string",
@@ -118,11 +117,6 @@ def sheet_rows(decoded: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def in_file_order(movements: DataFrame) -> DataFrame:
-    """Give moves from ``sheet_rows`` the ``src_row`` that decides which of them come first."""
-    return movements.withColumn("src_row", F.struct(*ROW_ORIGIN))
-
-
 def _as_workbooks(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     number = F.regexp_extract(name, _FILE_NAME, 2).try_cast("bigint")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockcast.operators.workbook_checks import control_totals
 from stockcast.sources import workbooks
 from stockcast.sources.batch_tables import BatchTable
+from stockcast.sources.schemas import ROW_ORIGIN
 from stockcast.streaming.runner import start
 
 
@@ -14,7 +15,7 @@ class WorkbookLoader:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.tables = {
-            kind: BatchTable(spark, f"{path}/{kind}", {**workbooks.ROW_ORIGIN, **columns})
+            kind: BatchTable(spark, f"{path}/{kind}", {**ROW_ORIGIN, **columns})
             for kind, columns in workbooks.SHEETS.items()
         }
         self.files = BatchTable(spark, f"{path}/files", workbooks.FILE_STATUS)

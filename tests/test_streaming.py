@@ -19,13 +19,13 @@ class Feed:
 
     def __init__(self, spark, folder, table, follow):
         self.spark, self.folder, self.table, self.follow = spark, folder, table, follow
-        (folder / "drop").mkdir()
+        (folder / f"{table}.parquet").mkdir()
 
     def deliver(self, *deliveries):
-        drop = self.folder / "drop"
+        drop = self.folder / f"{self.table}.parquet"
         for rows in deliveries:
             pq.write_table(tables.arrow(self.table, rows), drop / f"{len(list(drop.iterdir()))}")
-        stream = stream_table(self.spark, str(drop), self.table, files_per_batch=1)
+        stream = stream_table(self.spark, str(self.folder), self.table, files_per_batch=1)
         self.follow(stream, str(self.folder)).awaitTermination()
 
     def deliver_in_disorder(self, rows):
