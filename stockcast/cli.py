@@ -98,6 +98,10 @@ def _parser() -> argparse.ArgumentParser:
             rules.add_argument(flag, action="store_true")
         else:
             rules.add_argument(
-                flag, type=field.type, default=field.default, metavar="N", help="default %(default)s"
+                flag,
+                type=field.type,
+                default=field.default,
+                metavar="N",
+                help="default %(default)s",
             )
     return parser

@@ -1,8 +1,7 @@
 """Non-seasonal ARIMA with automatic orders (Hyndman and Khandakar, 2008).
 
-Spark tests each series for a stable level, differences it if it has none and sums the predictions
-back up. The solver in between searches the ARMA orders stepwise by AIC and estimates each
-candidate by conditional least squares.
+Spark tests each series for a stable level, which decides whether it is differenced. The solver
+then searches the ARMA orders stepwise by AIC, estimating each by conditional least squares.
 """
 
 from functools import partial
@@ -13,14 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockcast.forecasting.batches import fit_per_series
-from stockcast.functions.series import (
-    array_mean,
-    differences,
-    drop_first,
-    let,
-    running_totals,
-    sum_of_squares,
-)
+from stockcast.functions.series import array_mean, let, running_totals, sum_of_squares
 
 KPSS_CRITICAL_VALUE = 0.463  # At the 5% level.
 MAX_ORDER = 3
@@ -62,7 +54,7 @@ def kpss_statistic(units: Column) -> Column:
     means = F.array_repeat(array_mean(units), F.array_size(units))
     deviations = F.zip_with(units, means, lambda value, mean: value - mean)
     varies = F.array_min(units) < F.array_max(units)
-    return F.when(varies, let(running_totals(deviations, F.lit(0.0)), statistic))
+    return F.when(varies, let(running_totals(deviations), statistic))
 
 
 def differencing_order(statistic: Column) -> Column:
@@ -76,20 +68,12 @@ def arima(units: Column, steps: int) -> Column:
     ``ar``, ``ma`` and ``last_errors`` list the latest lag first.
     """
     order = differencing_order(kpss_statistic(units))
-    stable = F.when(order == 1, differences(units)).otherwise(units)
-    fit = fit_per_series(
-        partial(_fit, steps=steps), _RESULT, stable, order, min_length=2 * MAX_ORDER + 2
-    )
+    solver = partial(_fit, steps=steps)
+    return fit_per_series(solver, _RESULT, units, order, min_length=2 * MAX_ORDER + 2)
 
-    def in_units(model: Column) -> Column:
-        path = running_totals(model.predictions, F.element_at(units, -1))
-        predictions = F.when(model.d == 1, drop_first(path, 1)).otherwise(model.predictions)
-        return model.withField("predictions", predictions)
 
-    return let(fit, in_units)
-
-
-def _fit(values: np.ndarray, differenced: np.ndarray, steps: int) -> dict[str, object]:
+def _fit(units: np.ndarray, d: int, steps: int) -> dict[str, object]:
+    values = np.diff(units, d)
     orders, model = _search_orders(values)
     ar, ma, mean = _split(model)
     errors = _errors(values, model)
@@ -100,17 +84,17 @@ def _fit(values: np.ndarray, differenced: np.ndarray, steps: int) -> dict[str, o
         predictions.append(mean + expected)
         recent_values = np.hstack([expected, recent_values[:, :-1]])
         recent_errors = np.hstack([np.zeros_like(expected), recent_errors[:, :-1]])
-    p, q, _ = orders.T
+    ahead, (p, q, _) = np.hstack(predictions), orders.T
     return {
         "p": p,
-        "d": differenced.astype(int),
+        "d": np.full(len(units), d),
         "q": q,
         "intercept": mean[:, 0] * (1 - ar.sum(axis=1)),
         "ar": [row[:order] for row, order in zip(ar, p, strict=True)],
         "ma": [row[:order] for row, order in zip(ma, q, strict=True)],
         "last_errors": [row[:order] for row, order in zip(last_errors, q, strict=True)],
         "error_variance": (errors**2).mean(axis=1),
-        "predictions": np.hstack(predictions),
+        "predictions": units[:, -1:] + ahead.cumsum(axis=1) if d else ahead,
     }
 
 
@@ -155,7 +139,8 @@ def _estimate(values: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.nd
         trial = model[moving] + _step(*(x[moving] for x in (values, model, errors, free, damping)))
         ar, ma, _ = _split(trial)
         trial_errors = _errors(values[moving], trial)
-        trial_sse = np.where(_is_stable(ar) & _is_stable(-ma), (trial_errors**2).sum(axis=1), np.inf)
+        admissible = _is_stable(ar) & _is_stable(-ma)
+        trial_sse = np.where(admissible, (trial_errors**2).sum(axis=1), np.inf)
         better = trial_sse < sse[moving]
         settled = np.abs(trial_sse - sse[moving]) <= _TOLERANCE * sse[moving]
         for kept, tried in ((model, trial), (errors, trial_errors), (sse, trial_sse)):

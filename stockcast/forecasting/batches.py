@@ -21,9 +21,10 @@ def fit_per_series(
 ) -> Column:
     """Apply a vectorised solver to an array column, giving a struct of the ``result`` fields.
 
-    The solver gets equally long series as the rows of a matrix, and the same rows of each of the
-    ``extras``. It returns one entry per series for each field. All fields are null for a series
-    that is null, too short or not finite, and for one that the solver fails on.
+    The solver gets a block of equally long series as the rows of a matrix. Of the ``extras``, it
+    gets an array column the same way, and any other column as one value that the block shares.
+    It returns one entry per series for each field. All fields are null for a series that is null,
+    too short or not finite, and for one that the solver fails on.
     """
     fields = list(result)
 
@@ -31,7 +32,7 @@ def fit_per_series(
     def fit(*columns: pd.Series) -> pd.DataFrame:
         inputs = [column.to_numpy() for column in columns]
         fitted = [(None,) * len(fields)] * len(inputs[0])
-        for block in _blocks(inputs[0], min_length):
+        for block in _blocks(inputs, min_length):
             for position, record in _solve(solver, fields, inputs, block):
                 fitted[position] = record
         return pd.DataFrame(fitted, columns=fields, dtype=object)
@@ -40,11 +41,11 @@ def fit_per_series(
     return fit.asNondeterministic()(values, *extras)
 
 
-def _blocks(series: np.ndarray, min_length: int) -> Iterator[np.ndarray]:
-    groups: dict[int, list[int]] = {}
-    for position, values in enumerate(series):
+def _blocks(inputs: Sequence[np.ndarray], min_length: int) -> Iterator[np.ndarray]:
+    groups: dict[tuple, list[int]] = {}
+    for position, (values, *extras) in enumerate(zip(*inputs, strict=True)):
         if values is not None and len(values) >= min_length and np.isfinite(values).all():
-            groups.setdefault(len(values), []).append(position)
+            groups.setdefault((len(values), *filter(np.isscalar, extras)), []).append(position)
     for positions in groups.values():
         yield from np.array_split(positions, math.ceil(len(positions) / SERIES_PER_BLOCK))
 
@@ -52,9 +53,11 @@ def _blocks(series: np.ndarray, min_length: int) -> Iterator[np.ndarray]:
 def _solve(
     solver: Solver, fields: Sequence[str], inputs: Sequence[np.ndarray], block: np.ndarray
 ) -> Iterator[tuple[int, tuple]]:
+    parts = (column[block] for column in inputs)
+    arguments = [part[0] if np.isscalar(part[0]) else np.stack(part) for part in parts]
     try:
         with np.errstate(all="ignore"):
-            fitted = solver(*(np.stack(column[block]) for column in inputs))
+            fitted = solver(*arguments)
     except (ArithmeticError, np.linalg.LinAlgError):
         # Halve the block until the series at fault stands alone.
         for half in np.array_split(block, 2) if len(block) > 1 else ():

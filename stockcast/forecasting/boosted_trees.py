@@ -126,7 +126,8 @@ def _fit(
         drawn = residual.take(rows, axis=1)
         levels, leaf = grower.grow(rows, columns, drawn)
         drawn_leaf = leaf.take(rows, axis=1).ravel()
-        sums, counts = (np.bincount(drawn_leaf, x, products << DEPTH) for x in (drawn.ravel(), None))
+        sums = np.bincount(drawn_leaf, drawn.ravel(), minlength=products << DEPTH)
+        counts = np.bincount(drawn_leaf, minlength=products << DEPTH)
         leaves = LEARNING_RATE * sums / (counts + L2_PENALTY)
         forest.trees.append((levels, leaves))
         residual -= leaves[leaf]
@@ -175,7 +176,8 @@ class _TreeGrower:
 
         split, feature, cell = node[cut], columns[column], column * len(node) + cut
         either_side = ranks.take([cell, cell + 1]) & _low_bits(self.rank_bits)
-        below, above = self.by_rank.take((feature * products + (split >> depth)) * weeks + either_side)
+        first_rank = (feature * products + (split >> depth)) * weeks
+        below, above = self.by_rank.take(first_rank + either_side)
         level = _Level(np.zeros(products << depth, int), np.full(products << depth, np.inf))
         level.feature[split], level.threshold[split] = feature, (below + above) / 2
         return level

@@ -12,13 +12,13 @@ from stockcast.functions.series import (
     drop_first,
     mean_absolute_error,
     mean_squared_error,
+    moving_averages,
     smoothed_levels,
-    tail_mean,
 )
 from stockcast.functions.weeks import add_weeks
 from stockcast.operators import sales
 from stockcast.operators.features import ADVANCE_FEATURES, with_feature_rows
-from stockcast.operators.panel import collect_series, holdout_split, require_history, spread_series
+from stockcast.operators.panel import collect_series, holdout_split, require_history
 from stockcast.settings import DEFAULTS, Settings
 
 
@@ -43,10 +43,7 @@ def rolling_origin_backtest(series: DataFrame, settings: Settings = DEFAULTS) ->
     """
     units, first = F.col("units"), settings.min_training_weeks
     origins = F.size(units) - (first - 1) - settings.horizon
-    averages = F.transform(
-        F.sequence(F.lit(first), origins + (first - 1)),
-        lambda origin: tail_mean(F.slice(units, 1, origin), settings.average_weeks),
-    )
+    averages = F.slice(moving_averages(units, settings.average_weeks), first, origins)
     levels = F.slice(smoothed_levels(units, settings.smoothing_weight), first, origins)
     by_model = F.create_map(F.lit(MOVING_AVERAGE.name), averages, F.lit(SMOOTHING.name), levels)
     predicted, actual = F.col("predicted"), F.slice(units, F.col("step") + first, origins)
@@ -99,14 +96,15 @@ def blind_tree_backtest(series: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """Predict the holdout with each product's trees, using nothing that happened during it."""
     problem = backtest_problem(settings)
     fit = recursive_boosted_trees(problem.units, problem.features, problem.ahead)
-    featured = with_feature_rows(spread_series(series), ADVANCE_FEATURES)
+    featured = with_feature_rows(series, ADVANCE_FEATURES)
     weeks = F.arrays_zip(F.col("holdout").alias("units"), "prediction")
     unpredicted = F.array().cast("array<double>")
     return (
         holdout_split(featured, settings)
         .withColumn("prediction", F.coalesce(fit.predictions, unpredicted))
         .select("product_id", "holdout_week", F.posexplode_outer(weeks).alias("step", "week"))
-        .select("product_id", add_weeks("holdout_week", F.col("step")).alias("week_start"), "week.*")
+        .withColumn("week_start", add_weeks("holdout_week", F.col("step")))
+        .select("product_id", "week_start", "week.*")
     )
 
 

@@ -31,7 +31,8 @@ def forecast_slow_movers(
 
     def absorb(so_far: Column, demand: Column) -> Column:
         gap = weeks_between(so_far.week, demand.week_start)
-        return state(demand.week_start, smooth(so_far.size, demand.units), smooth(so_far.interval, gap))
+        size, interval = smooth(so_far.size, demand.units), smooth(so_far.interval, gap)
+        return state(demand.week_start, size, interval)
 
     unknown = F.lit(None).cast("double")
     start = state(add_weeks("since.history", -1), unknown, unknown)

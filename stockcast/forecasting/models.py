@@ -37,14 +37,12 @@ class Model:
     Attributes:
         name: Its label in the reports.
         predict: Builds the array of raw predictions, which is null where the fit fails.
-        is_costly: Whether it runs a solver, so that series must be spread out first.
         uses_features: Whether it reads the feature rows.
         safety_floor: The least it may forecast, as a share of the recent weekly mean.
     """
 
     name: str
     predict: Callable[[Problem, Settings], Column]
-    is_costly: bool = False
     uses_features: bool = False
     safety_floor: float | None = None
 
@@ -78,9 +76,9 @@ def _boosted_trees(problem: Problem, _: Settings) -> Column:
 
 MOVING_AVERAGE = Model("MA", _moving_average)
 SMOOTHING = Model("EWM", _smoothing)
-HOLT_WINTERS = Model("HW", _holt_winters, is_costly=True)
-ARIMA = Model("ARIMA", _arima, is_costly=True)
-BOOSTED_TREES = Model("XGB", _boosted_trees, is_costly=True, uses_features=True, safety_floor=0.5)
+HOLT_WINTERS = Model("HW", _holt_winters)
+ARIMA = Model("ARIMA", _arima)
+BOOSTED_TREES = Model("XGB", _boosted_trees, uses_features=True, safety_floor=0.5)
 
 # The order breaks ties between equal scores.
 CHEAP_MODELS = (MOVING_AVERAGE, SMOOTHING)

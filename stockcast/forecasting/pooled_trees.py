@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.numbers import NOISE, clamp_non_negative
 from stockcast.functions.weeks import add_weeks
 from stockcast.operators.features import CALENDAR_FEATURES, LAG_FEATURES, demand_features
-from stockcast.operators.panel import require_history, spread_series, to_panel
+from stockcast.operators.panel import require_history, to_panel
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
 
@@ -30,7 +30,7 @@ def pooled_tree_backtest(series: DataFrame, settings: Settings = DEFAULTS) -> Da
     Quantities are divided by the product's typical size in the training weeks, so that large
     and small products teach the same lesson. ``baseline`` is the four-week moving average.
     """
-    eligible = require_history(spread_series(series), settings.min_series_weeks)
+    eligible = require_history(series, settings.min_series_weeks)
     is_training = F.col("week_start") <= add_weeks("last_week", -settings.holdout_weeks)
     training_square = F.when(is_training, F.col("units") ** 2 + F.col(_ANCHOR) ** 2)
     size = F.sqrt(F.avg(training_square).over(Window.partitionBy("product_id")))

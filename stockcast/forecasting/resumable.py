@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from stockcast.forecasting.models import ALL_MODELS, Model
 from stockcast.forecasting.tournament import forecast_demand
+from stockcast.operators.panel import fitting_tasks, require_history
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.sources.batch_tables import BatchTable
-from stockcast.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -48,25 +48,27 @@ def save_forecasts(
         raise ValueError(f"chunks must lie between 1 and {MAX_CHUNKS}")
     table = BatchTable(series.sparkSession, path, SAVED_FORECAST)
     saved = table.batches()
-    starts = table.read(saved).groupBy("product_id").agg(F.min("week_start").alias("saved_from"))
-    products = materialize(series.join(starts, "product_id", "left"))
+    done = table.read(saved).groupBy("product_id").agg(F.min("week_start").alias("saved_from"))
+    products = require_history(series, settings.min_series_weeks).join(done, "product_id", "left")
     is_pending, slot = F.isnull("saved_from"), F.xxhash64("product_id")
-    low, high, is_stale = products.agg(
+    count, low, high, is_stale = products.agg(
+        F.count_if(is_pending),
         F.min(F.when(is_pending, slot)),
         F.max(F.when(is_pending, slot)),
         F.bool_or(F.datediff("saved_from", "last_week") != 7),
     ).first()
     if is_stale:
         raise ValueError(f"{path} holds the forecast of another week; save to a new table")
-    if low is None:
+    if count == 0:
         return table.read()
 
     pending = products.where(is_pending).drop("saved_from")
     run_no = max(saved, default=0) // MAX_CHUNKS + 1
+    tasks = fitting_tasks(series.sparkSession, count // chunks)
     edges = [low + (high + 1 - low) * chunk // chunks for chunk in range(chunks + 1)]
     for chunk in range(chunks)[:stop_after]:
         share = pending.where(slot.between(edges[chunk], edges[chunk + 1] - 1))
-        rows = forecast_demand(share, models, settings).withColumn("run_no", F.lit(run_no))
-        table.append(rows, run_no * MAX_CHUNKS + chunk)
+        rows = forecast_demand(share.repartition(tasks, "product_id"), models, settings)
+        table.append(rows.withColumn("run_no", F.lit(run_no)), run_no * MAX_CHUNKS + chunk)
         logger.info("Run %d saved chunk %d of %d", run_no, chunk + 1, chunks)
     return table.read()

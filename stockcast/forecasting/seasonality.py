@@ -2,10 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.numbers import without_noise
+from stockcast.functions.numbers import round_half_even, without_noise
 from stockcast.functions.series import array_mean, array_sum, let, sum_of_squares
 from stockcast.operators.panel import require_history
 from stockcast.settings import DEFAULTS, Settings
@@ -28,13 +28,12 @@ def seasonal_effects(series: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     units, period = F.col("units"), settings.season_weeks
     before, after = period // 2, (period - 1) // 2
 
+    def deviation(week: Column) -> Column:
+        return units[week] - array_sum(F.slice(units, week - (before - 1), period)) / period
+
     def deviations(phase: Column) -> Column:
-        weeks = F.filter(
-            F.sequence(phase, F.size(units) - 1 - after, F.lit(period)), lambda week: week >= before
-        )
-        return F.transform(
-            weeks, lambda week: units[week] - array_sum(F.slice(units, week - before + 1, period)) / period
-        )
+        weeks = F.sequence(phase, F.size(units) - (after + 1), F.lit(period))
+        return F.transform(F.filter(weeks, lambda week: week >= before), deviation)
 
     def centred(means: Column) -> Column:
         return let(
@@ -69,30 +68,28 @@ def cluster_demand_shapes(
     Products without any season are left out. Clusters are numbered from 1 in order of their
     smallest product id, and ``distance`` is measured to the mean shape of the cluster.
     """
-    effects = materialize(seasonal_effects(series, settings).select("product_id", "effect"))
     shape = let(
         _length(F.col("effect")),
-        lambda length: F.transform("effect", lambda value: F.round(value / length, SHAPE_DIGITS)),
-    )
-    shapes = materialize(
-        effects.where(F.array_max("effect") > F.array_min("effect"))
-        .select("product_id", shape.alias("shape"))
-        .repartition("product_id")
-        .sortWithinPartitions("product_id")
-    )
-    members, centres = _divide(shapes, clusters, settings.season_weeks)
-    numbered = series.sparkSession.createDataFrame(
-        [(row.cluster, number, row.centre) for number, row in enumerate(centres, start=1)],
-        "cluster int, cluster_id int, centre array<double>",
+        lambda length: F.transform(
+            "effect", lambda value: round_half_even(F.try_divide(value, length), SHAPE_DIGITS)
+        ),
     )
+    # The starting centres are drawn by position, so a fixed order makes the result repeatable.
+    effects = seasonal_effects(series.sortWithinPartitions("product_id"), settings)
+    shapes = materialize(effects.select("product_id", shape.alias("shape")))
+    seasonal = shapes.where("shape[0] IS NOT NULL")
+    members, centres = _divide(seasonal, clusters, settings.season_weeks)
+    # One row per cluster, so it is safe to number them in one task and to broadcast them.
+    number = F.row_number().over(Window.orderBy("first_product"))
+    numbered = centres.withColumn("cluster_id", number)
     offset = F.zip_with("shape", "centre", lambda own, mean: own - mean)
     return members.join(F.broadcast(numbered), "cluster").select(
         "product_id", "cluster_id", _length(offset).alias("distance")
     )
 
 
-def _divide(shapes: DataFrame, clusters: int, width: int) -> tuple[DataFrame, list[Row]]:
-    """Add a ``cluster`` to every shape, and describe the clusters in order of first product."""
+def _divide(shapes: DataFrame, clusters: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """Add a ``cluster`` to every shape, and describe the clusters."""
     few = [row.shape for row in shapes.select("shape").distinct().take(clusters + 1)]
     if len(few) <= clusters or clusters == 1:
         own = [F.when(F.col("shape") == F.lit(shape), i) for i, shape in enumerate(few[:clusters])]
@@ -106,15 +103,15 @@ def _divide(shapes: DataFrame, clusters: int, width: int) -> tuple[DataFrame, li
     for seed in _SEEDS:
         members = learner.setSeed(seed).fit(points).transform(points)
         centres = _centres(members, width)
-        if len(centres) == clusters:
+        if centres.count() == clusters:
             break
     return members, centres
 
 
-def _centres(members: DataFrame, width: int) -> list[Row]:
-    centre = F.array(*[F.avg(F.col("shape")[week]) for week in range(width)])
-    rows = members.groupBy("cluster").agg(F.min("product_id").alias("first"), centre.alias("centre"))
-    return sorted(rows.collect(), key=lambda row: row.first)
+def _centres(members: DataFrame, width: int) -> DataFrame:
+    means = ", ".join(f"avg(shape[{week}])" for week in range(width))
+    figures = (F.min("product_id").alias("first_product"), F.expr(f"array({means}) AS centre"))
+    return materialize(members.groupBy("cluster").agg(*figures))
 
 
 def _length(vector: Column) -> Column:

@@ -13,7 +13,7 @@ from stockcast.forecasting.holt_winters import holt_winters
 from stockcast.forecasting.models import BOOSTED_TREES, Model
 from stockcast.forecasting.tournament import backtest, forecast_problem, future_weeks, prepare
 from stockcast.functions.numbers import published_quantity, without_noise
-from stockcast.operators.panel import require_history, spread_series
+from stockcast.operators.panel import require_history
 from stockcast.settings import DEFAULTS, Settings
 
 SMOOTHING_WEIGHTS = tuple(step / 100 for step in range(1, 100))
@@ -35,7 +35,7 @@ def forecast_holt_winters(series: DataFrame, settings: Settings = DEFAULTS) -> D
     """The fitted weights, starting state and predictions of every series of two seasons or more."""
     fit = holt_winters(F.col("units"), settings.horizon, settings.season_weeks)
     return (
-        require_history(spread_series(series), 2 * settings.season_weeks)
+        require_history(series, 2 * settings.season_weeks)
         .withColumn("fit", fit)
         .select("product_id", "last_week", "fit.*")
     )
@@ -56,7 +56,7 @@ def differencing_orders(series: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def forecast_arima(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The chosen orders, coefficients and predictions of every series."""
     return (
-        require_history(spread_series(series), settings.min_series_weeks)
+        require_history(series, settings.min_series_weeks)
         .withColumn("fit", arima(F.col("units"), settings.horizon))
         .select("product_id", "fit.*")
     )

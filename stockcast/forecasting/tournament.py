@@ -19,14 +19,12 @@ from stockcast.functions.numbers import NOISE, published_quantity, round_half_ev
 from stockcast.functions.series import drop_last, mean_squared_error, take_last
 from stockcast.functions.weeks import add_weeks
 from stockcast.operators.features import with_feature_rows
-from stockcast.operators.panel import holdout_split, series_weeks, spread_series
+from stockcast.operators.panel import group_by_length, holdout_split, require_history, series_weeks
 from stockcast.settings import DEFAULTS, Settings
 
 
 def prepare(series: DataFrame, models: Sequence[Model], settings: Settings = DEFAULTS) -> DataFrame:
     """Give the series that are long enough everything that ``models`` need."""
-    if any(model.is_costly for model in models):
-        series = spread_series(series)
     if any(model.uses_features for model in models):
         series = with_feature_rows(series)
     return holdout_split(series, settings)
@@ -118,7 +116,8 @@ def forecast_any_length(
         F.lit(MOVING_AVERAGE.name).alias("model"),
         F.lit(True).alias("used_fallback"),
     )
-    return forecast_demand(series, models, settings).unionByName(unscored, allowMissingColumns=True)
+    long = group_by_length(require_history(series, settings.min_series_weeks))
+    return forecast_demand(long, models, settings).unionByName(unscored, allowMissingColumns=True)
 
 
 def future_weeks(series: DataFrame, predictions: Column) -> DataFrame:

@@ -48,14 +48,9 @@ def drop_first(values: Column, count: Column | int) -> Column:
     return F.slice(values, count + 1, F.array_size(values))
 
 
-def differences(values: Column) -> Column:
-    """The change from each element to the next."""
-    return F.zip_with(drop_first(values, 1), drop_last(values, 1), lambda now, then: now - then)
-
-
-def running_totals(values: Column, start: Column) -> Column:
-    """``start``, then its sum with each longer prefix of the array."""
-    return _scan(values, start, lambda so_far, value: so_far + value)
+def running_totals(values: Column) -> Column:
+    """0, then the sum up to each element."""
+    return _scan(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def tail_mean(values: Column, weeks: int) -> Column:
@@ -63,6 +58,16 @@ def tail_mean(values: Column, weeks: int) -> Column:
     return array_mean(take_last(values, weeks))
 
 
+def moving_averages(values: Column, weeks: int) -> Column:
+    """The ``tail_mean`` after each element."""
+
+    def mean_up_to(_: Column, index: Column) -> Column:
+        count = F.least(index + 1, F.lit(weeks))
+        return array_sum(F.slice(values, index + 2 - count, count)) / count
+
+    return F.transform(values, mean_up_to)
+
+
 def smoothed_level(values: Column, weight: float) -> Column:
     """The exponentially smoothed level after the last element, started at the first."""
     return F.aggregate(values, values[0], _move_towards(weight))

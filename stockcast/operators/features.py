@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockcast.functions.series import drop_first
-from stockcast.operators.panel import UNITS_AND_CUSTOMERS, to_panel
+from stockcast.operators.panel import SERIES_ID, UNITS_AND_CUSTOMERS, to_panel
 
 EWM_SPANS = (4, 8, 16)
 ROLLING_WEEKS = (4, 8)
@@ -27,25 +27,29 @@ def decay(span: int) -> float:
     return (span - 1) / (span + 1)
 
 
-def lagged_ewma(span: int) -> Column:
+def lagged_ewma(span: int, in_time: WindowSpec) -> Column:
     """The exponentially weighted mean of ``units`` over all earlier weeks of a product."""
     # Weights that grow with the week number have the same ratios as weights that decay with age,
     # and they let two running sums do the work.
     weight = F.pow(F.lit(decay(span)), -F.col("week_no"))
-    earlier = _by_week().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     return F.sum(F.col("units") * weight).over(earlier) / F.sum(weight).over(earlier)
 
 
-def lagged_rolling_mean(weeks: int) -> Column:
+def lagged_rolling_mean(weeks: int, in_time: WindowSpec) -> Column:
     """The mean of ``units`` over the previous ``weeks`` weeks; null until that many exist."""
-    mean = F.avg("units").over(_by_week().rowsBetween(-weeks, -1))
+    mean = F.avg("units").over(in_time.rowsBetween(-weeks, -1))
     return F.when(F.col("week_no") > weeks, mean)
 
 
 def add_features(panel: DataFrame) -> DataFrame:
     """Add ``week_no``, counted from 1 per product, and the lag and calendar features."""
-    lags = [*map(lagged_ewma, EWM_SPANS), *map(lagged_rolling_mean, ROLLING_WEEKS)]
-    return panel.withColumn("week_no", F.row_number().over(_by_week())).withColumns(
+    in_time = Window.partitionBy(*SERIES_ID).orderBy("week_start")
+    lags = [
+        *[lagged_ewma(span, in_time) for span in EWM_SPANS],
+        *[lagged_rolling_mean(weeks, in_time) for weeks in ROLLING_WEEKS],
+    ]
+    return panel.withColumn("week_no", F.row_number().over(in_time)).withColumns(
         {
             **dict(zip(LAG_FEATURES, lags, strict=True)),
             "iso_week": F.weekofyear("week_start"),
@@ -76,7 +80,3 @@ def with_feature_rows(series: DataFrame, names: Sequence[str] = ALL_FEATURES) ->
             drop_first(F.col("weeks.features"), WARMUP_WEEKS).alias("features"),
         )
     )
-
-
-def _by_week() -> WindowSpec:
-    return Window.partitionBy("product_id").orderBy("week_start")

@@ -27,7 +27,8 @@ def attach_latest_marker(rows: DataFrame, position: str, markers: DataFrame) ->
         return (F.col(name) if is_number else F.unix_date(F.col(name).cast("date"))).cast("double")
 
     spans = materialize(markers.withColumn("until", F.lead("since").over(Window.orderBy("since"))))
-    count, low, high = spans.agg(F.count("*"), F.min(on_axis("since")), F.max(on_axis("since"))).first()
+    start = on_axis("since")
+    count, low, high = spans.agg(F.count("*"), F.min(start), F.max(start)).first()
     edges = (F.lit(low or 0.0), F.lit(math.nextafter((high or 0.0) + 1, math.inf)))
 
     def bin_of(name: str) -> Column:

@@ -8,7 +8,7 @@ lookback bounds every array, so the work grows with the catalogue and not with a
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.series import drop_first, drop_last, tail_mean, take_last
@@ -17,6 +17,7 @@ from stockcast.operators.rotation import classify_rotation, is_fast_mover
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
 
+SERIES_ID = ("first_week", "product_id")
 UNITS = ("units",)
 UNITS_AND_CUSTOMERS = ("units", "customers")
 # A minute or two of model fitting, which is all that a lost task costs.
@@ -51,28 +52,36 @@ def collect_series(
     All series span the same weeks: up to the latest sale of any fast mover, and back to their
     earliest sale or the forecast lookback, whichever is nearer. Ask for ``customers`` only when
     it is needed, because counting them costs a shuffle of the order lines.
+
+    The result is partitioned by product, in tasks sized for model fitting.
     """
     # The last week lies inside the rotation window, so no older sale can be part of a series.
     reach = settings.rotation_lookback + settings.forecast_lookback
     fast = materialize(sales_by_week(weekly, measures, reach, settings).where(is_fast_mover()))
     last = F.max("last_sale_week")
     first = F.greatest(F.min("first_sale_week"), add_weeks(last, -settings.forecast_lookback))
-    span = fast.agg(F.struct(first.alias("first_week"), last.alias("last_week"))).scalar()
+    products, *span = fast.agg(F.count("*"), first, last).first()
+    first_week, last_week = (F.lit(week).cast("date") for week in span)
     return (
-        fast.withColumn("span", span)
-        .selectExpr("*", "span.*", "filter(sales, s -> s.week_start >= span.first_week) AS sold")
+        fast.repartition(fitting_tasks(fast.sparkSession, products), "product_id")
+        .withColumns({"first_week": first_week, "last_week": last_week})
+        .withColumn("sold", F.expr("filter(sales, sale -> sale.week_start >= first_week)"))
         .select(*_SERIES_KEYS, *map(_with_zeros, measures))
     )
 
 
-def spread_series(series: DataFrame) -> DataFrame:
-    """Partition a series table by product, sized by the work ahead instead of by bytes.
+def fitting_tasks(spark: SparkSession, products: int) -> int:
+    """The number of tasks in which to fit so many series.
 
-    Left alone, Spark would merge these small but expensive rows into a few tasks.
+    Going by bytes, Spark would merge these small but expensive rows into a few tasks.
     """
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(series.count() / (cores * SERIES_PER_TASK)))
-    return series.repartition(cores * waves, "product_id")
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(products / (cores * SERIES_PER_TASK)))
+
+
+def group_by_length(series: DataFrame) -> DataFrame:
+    """Bring series of equal length into the same tasks, where the solvers fit them together."""
+    return series.repartitionByRange(fitting_tasks(series.sparkSession, series.count()), *SERIES_ID)
 
 
 def to_panel(series: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class ProductMaster:
 
     def merge(self, revisions: DataFrame, batch_id: int) -> None:
         """Apply a batch of revisions. Only the products that it names are written."""
-        standing = self._winners.read(matching=revisions.select("product_id").distinct())
+        standing = self._winners.read(matching=revisions.select("product_id"))
         self._winners.upsert(latest_revisions(revisions.unionByName(standing)), batch_id)
 
     def catch_up(self, revisions: DataFrame, last_rev_id: int) -> None:
@@ -76,12 +76,13 @@ def parameter_history(revisions: DataFrame) -> DataFrame:
     starts = rows.withColumn("before", F.lag("terms").over(in_slice)).where(
         ~F.col("terms").eqNullSafe(F.col("before"))
     )
+    version_no = F.col("earlier_versions") + F.row_number().over(in_slice)
     return (
         starts.join(_link_slices(starts), ["product_id", "slice"])
         .where(F.isnotnull("before") | ~F.col("carries_on"))
         .select(
             "product_id",
-            (F.col("earlier_versions") + F.row_number().over(in_slice)).cast("int").alias("version_no"),
+            version_no.cast("int").alias("version_no"),
             "rev_id",
             "terms.*",
             F.col("exported_at").alias("valid_from"),

@@ -10,7 +10,6 @@ the distance to the latest week with a sale, and later operators filter on that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.numbers import total
 from stockcast.functions.weeks import legacy_week_start, week_start, weeks_between
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
@@ -81,7 +80,7 @@ def weekly_sales(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*WEEK_KEY).agg(
         F.sum("product_qty").alias("units"),
         F.count_distinct("customer_id").alias("customers"),
-        F.count("*").alias("order_count"),
+        F.count("product_qty").alias("order_count"),
     )
 
 

@@ -40,7 +40,8 @@ class SalesStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.lines = KeyedTable(spark, f"{path}/order_lines", STORED_LINE, (*LINE_KEY, "week_start"))
+        line_key = (*LINE_KEY, "week_start")
+        self.lines = KeyedTable(spark, f"{path}/order_lines", STORED_LINE, line_key)
         self.weekly = KeyedTable(spark, f"{path}/weekly_sales", STORED_WEEK, WEEK_KEY)
 
     def merge(self, movements: DataFrame, batch_id: int) -> None:
@@ -58,7 +59,7 @@ class SalesStore:
         self.merge(movements.where(self.lines.pending("src_row", last_row)), last_row)
 
     def recent_weeks(self, lookback: int) -> DataFrame:
-        """The weekly sales of the latest week and the ``lookback`` before it, with ``weeks_ago``."""
+        """Weekly sales of the latest week and the ``lookback`` before it, with ``weeks_ago``."""
         # Lines only ever move to later weeks, so the latest week on record still has sales.
         latest = F.lit(self.weekly.highest("week_start")).cast("date")
         recent = self.weekly.read().where(F.col("week_start") >= add_weeks(latest, -lookback))
@@ -90,7 +91,7 @@ class SalesStore:
     def _revised_lines(self, movements: DataFrame) -> DataFrame:
         """The new state of each line in the batch, and a deletion under any week that it left."""
         arrived = line_parts(movements)
-        stored = self.lines.read(matching=arrived.select(*LINE_KEY).distinct())
+        stored = self.lines.read(matching=arrived.select(*LINE_KEY))
         stored = stored.withColumn("was_stored", F.lit(True))
         lines = combine_line_parts(
             arrived.unionByName(stored, allowMissingColumns=True),
@@ -105,6 +106,7 @@ class SalesStore:
         )
 
     def _revised_weeks(self, batch_id: int) -> DataFrame:
-        touched = self.lines.changes(batch_id).select(*WEEK_KEY).dropna().distinct()
-        fresh = weekly_sales(self.lines.read(matching=touched, as_of=batch_id))
-        return touched.join(fresh, list(WEEK_KEY), "left").withColumn("deleted", F.isnull("units"))
+        touched = self.lines.changes(batch_id).select(*WEEK_KEY)
+        # Deleted lines count for nothing, but they make a week that was emptied show up.
+        lines = self.lines.read(matching=touched, as_of=batch_id, deleted=True)
+        return weekly_sales(lines).withColumn("deleted", F.col("order_count") == 0)

@@ -35,9 +35,10 @@ def control_totals(statuses: DataFrame, tables: Mapping[str, DataFrame]) -> Data
 
 
 def check_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Each file's status, its ``data_rows`` if it is good, and the first file it is a ``copy_of``."""
+    """Each file's status, its ``data_rows`` if it is good, and the file it is a ``copy_of``."""
     decoded = decode_workbooks(workbooks)
-    files = control_totals(file_statuses(decoded), {kind: sheet_rows(decoded, kind) for kind in SHEETS})
+    tables = {kind: sheet_rows(decoded, kind) for kind in SHEETS}
+    files = control_totals(file_statuses(decoded), tables)
     digests = materialize(workbooks.select(*FILE_KEY, F.sha2("file_bytes", 256).alias("digest")))
     # Stored on its own, so that Spark can split the join if one file was sent very many times.
     resent = materialize(

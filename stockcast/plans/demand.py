@@ -17,7 +17,7 @@ def demand_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def demand_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The eight features per product and week on which the tree model learns."""
     series = Inputs(spark, data_dir, settings).series(panel.UNITS_AND_CUSTOMERS)
-    rows = features.demand_features(panel.to_panel(panel.spread_series(series)))
+    rows = features.demand_features(panel.to_panel(series))
     return rows.select("product_id", "week_start", "units", *features.ALL_FEATURES)
 
 

@@ -11,7 +11,8 @@ from stockcast.settings import DEFAULTS, Settings
 
 def order_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One dated line per sales order and product."""
-    return Inputs(spark, data_dir, settings).lines().select(
+    lines = Inputs(spark, data_dir, settings).lines()
+    return lines.select(
         *LINE_KEY,
         *FIRST_VALUES,
         "product_qty",

@@ -19,7 +19,7 @@ from stockcast.storage import materialize, output_dir
 def refresh_reports_from_workbooks(
     spark: SparkSession, folder: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replace all five reports from a folder of workbooks; return the rotation report as written."""
+    """Replace all five reports from a folder of workbooks; return the written rotation report."""
     out_dir = output_dir(spark, out_dir)
     decoded = workbooks.decode_workbooks(workbooks.scan_workbooks(spark, folder))
     _quarantine(workbooks.file_statuses(decoded), out_dir)

@@ -8,7 +8,7 @@ and gets written again. A table has one writer at a time and any number of reade
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.sources.schemas import Schema, ddl
@@ -70,6 +70,7 @@ class KeyedTable:
         self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
         self._columns = list(schema)
         self._key = key
+        self._values = [name for name in schema if name not in key]
         self._snapshot_every = snapshot_every
 
     def last_batch(self) -> int | None:
@@ -78,7 +79,8 @@ class KeyedTable:
 
     def batches_after(self, batch_id: int | None) -> list[int]:
         """The numbers of the batches that follow ``batch_id``; all of them for ``None``."""
-        return [number for number in self._changes.batches() if batch_id is None or number > batch_id]
+        numbers = self._changes.batches()
+        return numbers if batch_id is None else [number for number in numbers if number > batch_id]
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether the table already reflects a batch. Batch numbers must rise."""
@@ -91,7 +93,7 @@ class KeyedTable:
         return number <= batch_id if done is None else (number > done) & (number <= batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows`` by key. A row with a true ``deleted`` column removes its key."""
+        """Insert or replace ``rows`` by key. A row whose ``deleted`` is true removes its key."""
         if self.has_applied(batch_id):
             return
         self._changes.append(self._stamp(rows, batch_id), batch_id)
@@ -102,20 +104,23 @@ class KeyedTable:
         """The rows that one batch wrote, with their ``deleted`` flag."""
         return self._changes.read([batch_id]).drop("batch_id")
 
-    def read(self, matching: DataFrame | None = None, as_of: float = math.inf) -> DataFrame:
+    def read(
+        self, matching: DataFrame | None = None, as_of: float = math.inf, deleted: bool = False
+    ) -> DataFrame:
         """The table as it was after batch ``as_of``.
 
         ``matching`` holds values of some of the key columns. Only their rows are returned, and
-        the others are dropped before versions are compared.
+        the others are dropped before versions are compared. With ``deleted``, removed keys are
+        returned too, with null in all other columns.
         """
         snapshot, later = self._parts(as_of)
         rows = self._versions(snapshot, later)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(snapshot) + len(later) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch_id"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where("NOT deleted").select(*self._columns)
+            newest = [f"max_by({name}, batch_id) AS {name}" for name in (*self._values, "deleted")]
+            rows = rows.groupBy(*self._key).agg(*map(F.expr, newest))
+        return (rows if deleted else rows.where("NOT deleted")).select(*self._columns)
 
     def highest(self, column: str) -> object:
         """The largest value of a column in any version of any row, found without a shuffle."""
@@ -129,7 +134,8 @@ class KeyedTable:
         covered = max(snapshot, default=-math.inf)
         return snapshot, [number for number in self._changes.batches() if covered < number <= as_of]
 
-    @staticmethod
-    def _stamp(rows: DataFrame, batch_id: int) -> DataFrame:
-        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        return rows.withColumns({"deleted": deleted, "batch_id": F.lit(batch_id)})
+    def _stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if "deleted" not in rows.columns:
+            return rows.selectExpr("*", "false AS deleted", f"{batch_id} AS batch_id")
+        values = [f"IF(deleted, NULL, {name}) AS {name}" for name in self._values]
+        return rows.selectExpr(*self._key, *values, "deleted", f"{batch_id} AS batch_id")

@@ -40,6 +40,7 @@ WORKBOOKS: Schema = {
 }
 # Where a row that was loaded from a workbook stood.
 ROW_ORIGIN: Schema = {"file_id": "bigint", "sheet_row": "int"}
+_MAX_SHEET_ROWS = 2**20
 
 TABLES: Mapping[str, Schema] = {
     "products": PRODUCTS,
@@ -62,8 +63,8 @@ def ddl(schema: Schema) -> str:
 
 def in_file_order(movements: DataFrame) -> DataFrame:
     """Give moves from workbooks a ``src_row`` that follows their file and then their sheet row."""
-    # A sheet has 2**20 rows at most.
-    return movements.selectExpr("*", "CAST(file_id AS decimal(19)) * 1048576 + sheet_row AS src_row")
+    src_row = f"CAST(file_id AS decimal(19)) * {_MAX_SHEET_ROWS} + sheet_row AS src_row"
+    return movements.selectExpr("*", src_row)
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:

@@ -11,16 +11,19 @@ from collections.abc import Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockcast.sources import xlsx
 from stockcast.sources.schemas import INVENTORY, MOVEMENTS, PRODUCTS, ROW_ORIGIN, Schema
 from stockcast.sources.tables import read_table
-from stockcast.storage import list_files, materialize
+from stockcast.storage import list_files, stage
 
-OK, UNKNOWN_KIND, UNREADABLE, MISSING_COLUMNS = "ok", "unknown_kind", "unreadable", "missing_columns"
+OK = "ok"
+UNKNOWN_KIND = "unknown_kind"
+UNREADABLE = "unreadable"
+MISSING_COLUMNS = "missing_columns"
 
 SHEETS: Mapping[str, Schema] = {
     "products": PRODUCTS,
@@ -51,18 +54,19 @@ _DECODED = pa.schema(
         "missing_headers": pa.string(),
         "uses_1904": pa.bool_(),
         "sheet_row": pa.int32(),
-        "cells": pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()})),
+        **dict.fromkeys(SHEETS, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))),
     }
 )
 _ROWS_PER_BATCH = 10_000
 # The first and last second of the years 1 to 9999, counted from 1899-12-30.
-_SECONDS_RANGE = (-693_593 * 86_400, 2_958_466 * 86_400 - 1)
+_FIRST_SECOND, _LAST_SECOND = -693_593 * 86_400, 2_958_466 * 86_400 - 1
 _DAYS_TO_1904 = 1462
 
 
 def read_workbooks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``workbooks`` table, which holds whole files, spread over all cores for decoding."""
-    workbooks, cores = read_table(spark, data_dir, "workbooks"), spark.sparkContext.defaultParallelism
+    workbooks = read_table(spark, data_dir, "workbooks")
+    cores = spark.sparkContext.defaultParallelism
     if workbooks.rdd.getNumPartitions() >= cores:
         return workbooks
     return workbooks.repartition(cores, "file_id")
@@ -93,28 +97,27 @@ def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     """Open every file once and store the outcome, for ``sheet_rows`` and ``file_statuses``.
 
-    The outcome has a row without cells for each file, and one for each sheet row of a good file.
+    The outcome has a status row for each file, and a row of cells for each sheet row of a good
+    file. Each kind of sheet keeps its cells in a column of its own, so readers skip the others.
     """
-    return materialize(workbooks.mapInArrow(_decode_batches, from_arrow_schema(_DECODED)))
+    return stage(workbooks.mapInArrow(_decode_batches, from_arrow_schema(_DECODED)))
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:
     """One row per file, with its status and any headers that it lacks."""
-    return decoded.where(F.isnull("cells")).select(*FILE_STATUS)
+    return decoded.where(F.isnotnull("status")).select(*FILE_STATUS)
 
 
 def sheet_rows(decoded: DataFrame, kind: str) -> DataFrame:
     """The typed rows of all good files of one kind, each with the file and row it came from."""
-    readers = {"string": _text, "double": _double, "bigint": _whole_number, "timestamp_ntz": _moment}
     columns = [
-        readers[column_type](F.col("cells")[position]).alias(name)
+        f"{_CELL_READERS[column_type](f'{kind}[{position}]')} AS {name}"
         for position, (name, column_type) in enumerate(SHEETS[kind].items())
     ]
-    return (
-        decoded.where((F.col("sheet_kind") == kind) & F.isnotnull("cells"))
-        .select(*ROW_ORIGIN, *columns)
-        .dropna(how="all", subset=list(SHEETS[kind]))
-    )
+    rows = decoded.where(F.isnotnull(kind))
+    # Passing through a generator keeps Spark from converting every cell again for the filter.
+    typed = rows.selectExpr(*ROW_ORIGIN, f"inline(array(struct({', '.join(columns)})))")
+    return typed.dropna(how="all", subset=list(SHEETS[kind]))
 
 
 def _as_workbooks(files: DataFrame) -> DataFrame:
@@ -135,48 +138,61 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _decode_file(file: dict) -> Iterator[dict]:
-    content, columns = file.pop("file_bytes"), SHEETS.get(file["sheet_kind"])
-    if columns is None:
+    content, kind = file.pop("file_bytes"), file["sheet_kind"]
+    if kind not in SHEETS:
         yield {**file, "status": UNKNOWN_KIND}
         return
     try:
-        sheet = xlsx.read_first_sheet(content, [HEADERS.get(name, name) for name in columns])
+        sheet = xlsx.read_first_sheet(content, [HEADERS.get(name, name) for name in SHEETS[kind]])
     except xlsx.UnreadableWorkbook:
         yield {**file, "status": UNREADABLE}
         return
     if sheet.missing:
-        yield {**file, "status": MISSING_COLUMNS, "missing_headers": ",".join(sorted(sheet.missing))}
+        missing = ",".join(sorted(sheet.missing))
+        yield {**file, "status": MISSING_COLUMNS, "missing_headers": missing}
         return
     yield {**file, "status": OK}
+    origin = {"file_id": file["file_id"], "uses_1904": sheet.uses_1904}
     for number, cells in sheet.rows:
-        yield {**file, "uses_1904": sheet.uses_1904, "sheet_row": number, "cells": cells}
+        yield {**origin, "sheet_row": number, kind: cells}
 
 
-def _text(cell: Column) -> Column:
-    return F.when(~cell.value.isin(*MISSING_TEXTS), cell.value)
+def _text(cell: str) -> str:
+    return f"IF({cell}.value IN {MISSING_TEXTS}, NULL, {cell}.value)"
 
 
-def _digits(cell: Column) -> Column:
-    return F.when((cell.kind == xlsx.NUMBER) | cell.value.rlike(_PLAIN_DECIMAL), cell.value)
+def _number(cell: str, sql_type: str) -> str:
+    is_number = f"{cell}.kind = '{xlsx.NUMBER}' OR {cell}.value RLIKE r'{_PLAIN_DECIMAL}'"
+    return f"IF({is_number}, try_cast({cell}.value AS {sql_type}), NULL)"
 
 
-def _double(cell: Column) -> Column:
-    return F.nanvl(_digits(cell).try_cast("double"), F.lit(None))
+def _double(cell: str) -> str:
+    return f"nanvl({_number(cell, 'double')}, NULL)"
 
 
-def _whole_number(cell: Column) -> Column:
+def _whole_number(cell: str) -> str:
     # A detour through double would change ids above 2**53.
-    exact = _digits(cell).try_cast("decimal(38, 18)")
-    written_as_decimal = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
-    return F.coalesce(_digits(cell).try_cast("bigint"), written_as_decimal)
-
-
-def _moment(cell: Column) -> Column:
-    serial = F.when(cell.kind == xlsx.NUMBER, cell.value.try_cast("double"))
-    # The 1900 system counts a 29 February 1900 that never was, so the days before it are off by one.
-    shift = F.when(F.col("uses_1904"), _DAYS_TO_1904).when((serial >= 1) & (serial < 60), 1).otherwise(0)
-    seconds = F.rint((serial + shift) * 86_400)
-    elapsed = F.make_dt_interval(secs=F.when(seconds.between(*_SECONDS_RANGE), seconds.cast("bigint")))
-    from_serial = F.lit("1899-12-30").cast("timestamp_ntz") + elapsed
-    from_text = cell.value.try_cast("timestamp_ntz")
-    return F.when(cell.kind == xlsx.ISO_DATE, from_text).otherwise(from_serial)
+    exact = _number(cell, "decimal(38, 18)")
+    written_as_decimal = f"IF({exact} = floor({exact}), try_cast({exact} AS bigint), NULL)"
+    return f"coalesce({_number(cell, 'bigint')}, {written_as_decimal})"
+
+
+def _moment(cell: str) -> str:
+    serial = f"try_cast({cell}.value AS double)"
+    # The 1900 system counts a 29 February 1900 that never was, which shifts the days before it.
+    shift = f"IF(uses_1904, {_DAYS_TO_1904}, int({serial} >= 1 AND {serial} < 60))"
+    seconds = f"rint(({serial} + {shift}) * 86400)"
+    return f"""CASE
+        WHEN {cell}.kind = '{xlsx.ISO_DATE}' THEN try_cast({cell}.value AS timestamp_ntz)
+        WHEN {cell}.kind = '{xlsx.NUMBER}' AND {seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
+        THEN TIMESTAMP_NTZ '1899-12-30' + make_dt_interval(0, 0, 0, bigint({seconds}))
+    END"""
+
+
+# For each column type, the SQL that reads a cell as that type.
+_CELL_READERS = {
+    "string": _text,
+    "double": _double,
+    "bigint": _whole_number,
+    "timestamp_ntz": _moment,
+}

@@ -49,7 +49,7 @@ def read_first_sheet(content: bytes, headers: Sequence[str]) -> Sheet:
     """Read the columns under ``headers``. A tab holds 2**20 rows at most, so this is bounded.
 
     Raises:
-        UnreadableWorkbook: If any part of the file is damaged, so a file counts whole or not at all.
+        UnreadableWorkbook: If any part of the file is damaged. A file counts whole or not at all.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:

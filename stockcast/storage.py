@@ -28,7 +28,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_dir(spark: SparkSession, chosen: str | None = None) -> str:
     """Return the caller's output folder, or a new one under the shared folder."""
-    return chosen or f"{shared_dir(spark).rstrip('/')}/output-{uuid.uuid4().hex}"
+    return chosen or _new_folder(spark, "output")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -37,7 +37,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for large results whose readers each need only part."""
+    path = _new_folder(frame.sparkSession, "staged")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def list_files(spark: SparkSession, pattern: str) -> Iterable[JavaObject]:
     """The Hadoop ``FileStatus`` of every path that matches a glob, on any storage Spark reads."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or ()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -31,7 +31,7 @@ def follow_current_stock(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = export_parts(batch)
-        stored = table.read(matching=arrived.select(*POSITION_KEY).distinct())
+        stored = table.read(matching=arrived.select(*POSITION_KEY))
         table.upsert(last_known_stock(arrived.unionByName(stored)), batch_id)
 
     return start(exports, apply, path, interval)

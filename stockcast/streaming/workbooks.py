@@ -1,8 +1,11 @@
 """Loading of spreadsheet files as they arrive in a drop folder, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stockcast.concurrency import together
 from stockcast.operators.workbook_checks import control_totals
 from stockcast.sources import workbooks
 from stockcast.sources.batch_tables import BatchTable
@@ -26,15 +29,8 @@ class WorkbookLoader:
         self, folder: str, interval: str | None = None, files_per_batch: int = 10_000
     ) -> StreamingQuery:
         """Append the rows of each new file in ``folder``. A bad file is only logged."""
-
-        def apply(arrived: DataFrame, batch_id: int) -> None:
-            decoded = workbooks.decode_workbooks(arrived.unionByName(self._new_empty_files(folder)))
-            for kind, table in self.tables.items():
-                table.append(workbooks.sheet_rows(decoded, kind), batch_id)
-            self.files.append(workbooks.file_statuses(decoded), batch_id)
-
         arrivals = workbooks.stream_workbooks(self._spark, folder, files_per_batch)
-        return start(arrivals, apply, self._path, interval)
+        return start(arrivals, partial(self._load, folder), self._path, interval)
 
     def summary(self) -> DataFrame:
         """One row per file, with its status and control totals taken from the stored tables."""
@@ -43,6 +39,11 @@ class WorkbookLoader:
             "file_id", "sheet_kind", "status", "row_count", "products", "quantity"
         )
 
-    def _new_empty_files(self, folder: str) -> DataFrame:
+    def _load(self, folder: str, arrived: DataFrame, batch_id: int) -> None:
         refused = self.files.read().where(f"status != '{workbooks.OK}'")
-        return workbooks.empty_workbooks(self._spark, folder).join(refused, "file_name", "left_anti")
+        empty = workbooks.empty_workbooks(self._spark, folder)
+        unlogged = empty.join(refused, "file_name", "left_anti")
+        decoded = workbooks.decode_workbooks(arrived.unionByName(unlogged))
+        rows = {table: workbooks.sheet_rows(decoded, kind) for kind, table in self.tables.items()}
+        rows[self.files] = workbooks.file_statuses(decoded)
+        together(*[partial(table.append, new, batch_id) for table, new in rows.items()])

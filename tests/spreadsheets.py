@@ -17,14 +17,15 @@ class Raw(NamedTuple):
 
 
 def workbook(rows, uses_1904=False, inline=False, addresses=True):
-    """The bytes of a workbook with ``rows`` on its first tab, which is stored after a second one."""
+    """The bytes of a workbook with ``rows`` on its first tab, which is stored after another."""
     shared = []
 
     def cell(address, value):
         if isinstance(value, str):
             text = f"<t>{escape(value, {chr(13): '&#13;'})}</t>"
             shared.append(f"<si>{text}</si>")
-            value = Raw("inlineStr", f"<is>{text}</is>") if inline else Raw("s", f"<v>{len(shared) - 1}</v>")
+            index = f"<v>{len(shared) - 1}</v>"
+            value = Raw("inlineStr", f"<is>{text}</is>") if inline else Raw("s", index)
         elif not isinstance(value, Raw):
             value = Raw("n", f"<v>{value}</v>")
         return f'<c{place(address)} t="{value.kind}">{value.xml}</c>'

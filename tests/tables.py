@@ -50,8 +50,8 @@ def frame(spark, table, rows):
 def series(spark, units_by_product):
     """A series table that ends in the latest week, with one customer in each week with sales."""
     rows = [
-        (p, "A", monday(len(units) - 1), monday(0), [*map(float, units)], [int(u != 0) for u in units])
-        for p, units in units_by_product.items()
+        (p, "A", monday(len(own) - 1), monday(0), [*map(float, own)], [int(u != 0) for u in own])
+        for p, own in units_by_product.items()
     ]
     return spark.createDataFrame(
         rows,
@@ -116,7 +116,7 @@ def messy(seed, weeks=110, moves=3000):
             sometimes(rng.randint(1, 3)),
             sometimes(rng.randint(1, 12)),
             quantity(),
-            sometimes(end - timedelta(days=min(days_ago, 7 * weeks - 1), seconds=sometimes(0, 86399))),
+            sometimes(end - timedelta(min(days_ago, 7 * weeks - 1), seconds=sometimes(0, 86399))),
         )
 
     history = [move(position) for position in range(moves)]
@@ -127,7 +127,9 @@ def messy(seed, weeks=110, moves=3000):
         "movements": rng.sample(movements, len(movements)),
         "products": with_repeats([master_row(sometimes(rng.choice(ids))) for _ in range(55)]),
         "inventory": with_repeats([stock_row() for _ in range(70)]),
-        "inventory_history": with_repeats([(rng.choice(exports), *stock_row()) for _ in range(350)]),
+        "inventory_history": with_repeats(
+            [(rng.choice(exports), *stock_row()) for _ in range(350)]
+        ),
         "product_revisions": [
             (5 * index, end + timedelta(hours=rng.randrange(150)), *master_row(product()))
             for index in range(250)

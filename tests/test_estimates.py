@@ -59,7 +59,8 @@ def test_frequent_products(spark, data_dir):
     totals = Counter(row["wh_id"] for row in moves)
     counts = Counter((row["wh_id"], row["product_id"]) for row in moves)
 
-    rows = by_key(records(estimates.approx_frequent_products(spark, data_dir)), "wh_id", "product_id")
+    frequent = records(estimates.approx_frequent_products(spark, data_dir))
+    rows = by_key(frequent, "wh_id", "product_id")
     assert rows.keys() >= {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]}
     for key, row in rows.items():
         assert row["warehouse_moves"] == totals[key[0]]

@@ -18,7 +18,8 @@ def tuples(frame):
 
 
 def test_keyed_table_upserts_deletes_and_remembers(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"id": "int", "name": "string"}, ["id"], snapshot_every=2)
+    schema = {"id": "int", "name": "string"}
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], snapshot_every=2)
     batches = {
         1: [(1, "a", False), (2, "b", False)],
         4: [(1, None, True), (3, "c", False)],
@@ -104,7 +105,7 @@ def test_parameter_history_is_seamless_across_slices(spark, spark_settings, tmp_
         }
     )
     vendors = [1] * 30 + [2, 1, None, None] + [3] * 25 + [1, 2] * 8 + [None] * 20
-    steady = [(n, wednesday(-n), 5, "P", "x", vendor, None, None) for n, vendor in enumerate(vendors)]
+    steady = [(n, wednesday(-n), 5, "P", "x", v, None, None) for n, v in enumerate(vendors)]
     others = [(1000 + row[0], *row[1:]) for row in tables.messy(seed=7)["product_revisions"]]
     data_dir = tables.write(tmp_path, product_revisions=steady + others)
     history = parameter_history(read_table(spark, data_dir, "product_revisions"))

@@ -89,9 +89,9 @@ def test_chart_shows_fourteen_weeks_and_the_forecast_per_master_row(spark, mediu
         labels.setdefault(row["product_id"], []).append((row["default_code"], row["description"]))
     chart = reports.forecast_chart(spark, medium_dir)
     expected = [
-        dict(zip(chart.columns, (row["product_id"], row["week_start"], *point, *label), strict=True))
-        for row, *point in points
-        for label in labels.get(row["product_id"], [(None, None)])
+        dict(zip(chart.columns, (r["product_id"], r["week_start"], *point, *label), strict=True))
+        for r, *point in points
+        for label in labels.get(r["product_id"], [(None, None)])
     ]
     assert_same_rows(records(chart), expected)
 
@@ -139,11 +139,11 @@ def test_models_that_cannot_be_fitted_are_disqualified(spark):
 
 
 def test_no_product_influences_another(spark, medium_units):
-    few = dict(list(medium_units.items())[:5])
-    alone, together = (
-        by_key(records(tournament.backtest_scores(tables.series(spark, units))), "product_id", "model")
-        for units in (few, medium_units)
-    )
+    def scored(units):
+        rows = records(tournament.backtest_scores(tables.series(spark, units)))
+        return by_key(rows, "product_id", "model")
+
+    alone, together = scored(dict(list(medium_units.items())[:5])), scored(medium_units)
     assert all(together[key] == row for key, row in alone.items())
 
 

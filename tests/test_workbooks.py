@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from stockcast.plans import workbooks
+from stockcast.plans import sales, workbooks
 from stockcast.plans.sql import statement
 from stockcast.sources.schemas import INVENTORY, PRODUCTS
 from stockcast.streaming.workbooks import WorkbookLoader
@@ -15,16 +15,20 @@ from tests.spreadsheets import Raw, workbook
 
 MOVE_HEADERS = ["mov_id", "so", "product_id", "wh_id", "customer_id", "product_qty", "date"]
 STOCK = workbook([list(INVENTORY), (1, 1, 2.5, 0), (1, 2, -1, None), ("NA", "words", None, None)])
-# Damaged on purpose, in the ways that deliveries go wrong.
+# These are damaged on purpose, in the ways that deliveries go wrong.
+CUT_OFF = STOCK[:-30]
+FLIPPED_BYTE = STOCK.replace(b"<sheetData/>", b"<sheetDada/>")
+BROKEN_XML = workbook([list(INVENTORY), [1], [Raw("n", "<v>")]])
+MISSPELT = workbook([["product_id", "WH_ID", "on_hand ", "reserved_quantity"], [1]])
+# File id, kind and bytes, then the expected status, missing headers, data rows and original.
 DELIVERIES = [
     (1, "inventory", STOCK, "ok", None, 2, None),
-    (2, "inventory", STOCK[:-30], "unreadable", None, None, None),
+    (2, "inventory", CUT_OFF, "unreadable", None, None, None),
     (3, "inventory", b"", "unreadable", None, None, None),
     (4, "inventory", b"product_id,wh_id\n1,1\n", "unreadable", None, None, None),
-    (5, "inventory", STOCK.replace(b"<sheetData/>", b"<sheetDada/>"), "unreadable", None, None, None),
-    (6, "inventory", workbook([list(INVENTORY), [1], [Raw("n", "<v>")]]), "unreadable", None, None, None),
-    (7, "inventory", workbook([["product_id", "WH_ID", "on_hand ", "reserved_quantity"], [1]]),
-     "missing_columns", "on_hand,wh_id", None, None),
+    (5, "inventory", FLIPPED_BYTE, "unreadable", None, None, None),
+    (6, "inventory", BROKEN_XML, "unreadable", None, None, None),
+    (7, "inventory", MISSPELT, "missing_columns", "on_hand,wh_id", None, None),
     (8, "inventory", workbook([list(INVENTORY)]), "ok", None, 0, None),
     (9, "Inventory", STOCK, "unknown_kind", None, None, 1),
     (10, "inventory", STOCK, "ok", None, 2, 1),
@@ -67,9 +71,10 @@ def test_cells_are_typed_by_their_column(spark, tmp_path):
     headers = ["sale_delay", *[None] * 25, "note", "vendor_id", "multiple", "description"]
     sheet = [[*headers, "default_code", "product_id"]]
     sheet += [[1, *[None] * 25, "x", cell, cell, cell] for cell, *_ in cases]
-    table = workbooks.ingest_product_workbooks(spark, drop(tmp_path, [(4, "products", workbook(sheet))]))
-    assert rows_of(table.select("file_id", "sheet_row", "vendor_id", "multiple", "description")) == [
-        (4, number, *expected) for number, (_, *expected) in enumerate(cases, start=2)
+    folder = drop(tmp_path, [(4, "products", workbook(sheet))])
+    table = workbooks.ingest_product_workbooks(spark, folder)
+    assert rows_of(table.select("sheet_row", "vendor_id", "multiple", "description")) == [
+        (number, *expected) for number, (_, *expected) in enumerate(cases, start=2)
     ]
 
 
@@ -82,7 +87,8 @@ def test_dates_follow_the_workbooks_date_system(spark, tmp_path):
         (1, "movements", workbook(sheet(*dates, "45383", 1e300))),
         (2, "movements", workbook(sheet(43921.5, 1), uses_1904=True, inline=True, addresses=False)),
     ]
-    assert [row[-1] for row in rows_of(workbooks.ingest_movement_workbooks(spark, drop(tmp_path, files)))] == [
+    table = workbooks.ingest_movement_workbooks(spark, drop(tmp_path, files))
+    assert [row[-1] for row in rows_of(table)] == [
         datetime(2024, 4, 1, 10, 25, 47),
         datetime(2024, 4, 2),
         datetime(1900, 1, 1),
@@ -108,7 +114,8 @@ def test_ingest_sets_bad_files_aside_and_replaces_its_table(spark, tmp_path):
 
 def test_validation_gives_every_file_a_status(spark, tmp_path):
     rows = [(file_id, "same.xlsx", kind, content) for file_id, kind, content, *_ in DELIVERIES]
-    checked = workbooks.validate_workbooks(spark, tables.write(tmp_path, workbooks=rows), str(tmp_path))
+    data_dir = tables.write(tmp_path, workbooks=rows)
+    checked = workbooks.validate_workbooks(spark, data_dir, str(tmp_path))
     assert rows_of(checked) == [(file_id, kind, *rest) for file_id, kind, _, *rest in DELIVERIES]
     assert spark.read.parquet(f"{tmp_path}/quarantined_workbooks.parquet").count() == 8
 
@@ -153,3 +160,13 @@ def test_stream_loads_each_file_once_across_restarts_and_replays(spark, tmp_path
         (file_id, kind, status, *((2, 1, 1.5) if data_rows else (0, 0, 0.0)))
         for file_id, kind, _, status, _, data_rows, _ in DELIVERIES
     ]
+
+
+def test_ingested_moves_feed_the_other_jobs_in_file_order(spark, tmp_path):
+    def sheet(*warehouses):
+        return workbook([MOVE_HEADERS, *[[1, "SO1", 1, wh, 1, 2, 45383] for wh in warehouses]])
+
+    files = [(10, "movements", sheet(5)), (9, "movements", sheet(None, 7, 6))]
+    workbooks.ingest_movement_workbooks(spark, drop(tmp_path / "in", files), str(tmp_path))
+    [line] = sales.order_lines(spark, str(tmp_path)).collect()
+    assert (line.wh_id, line.product_qty) == (7, 8.0)
