@@ -9,10 +9,10 @@ from stockcast.forecasting.tournament import backtest_problem, forecast_demand
 from stockcast.functions.numbers import published_quantity
 from stockcast.functions.series import (
     array_sum,
-    drop_first,
     mean_absolute_error,
     mean_squared_error,
     moving_averages,
+    one_step_errors,
     smoothed_levels,
 )
 from stockcast.functions.weeks import add_weeks
@@ -66,11 +66,8 @@ def forecast_intervals(
     series: DataFrame, coverage_percent: int = 80, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Next week's smoothed forecast, with a range taken from the product's own past errors."""
-    skipped, levels, errors = settings.min_training_weeks, F.col("levels"), F.col("past_errors")
-    past_errors = F.transform(
-        drop_first(F.col("units"), skipped),
-        lambda units, week: units - levels[week + (skipped - 1)],
-    )
+    levels, errors = F.col("levels"), F.col("past_errors")
+    past_errors = one_step_errors(F.col("units"), levels, settings.min_training_weeks)
     level = F.element_at(levels, -1)
 
     def bound(sign: int) -> Column:
@@ -112,8 +109,10 @@ def forecast_vs_actual(movements: DataFrame, settings: Settings = DEFAULTS) -> D
     """Rerun the cheap forecast on the moves known one horizon ago, and compare it with sales."""
     cutoff = add_weeks(sales.latest_sales_week(movements, settings), 1 - settings.horizon)
     known = sales.aged_weekly_sales(sales.movements_before(movements, cutoff), settings)
-    forecast = forecast_demand(collect_series(known, settings=settings), CHEAP_MODELS, settings)
-    sold = sales.weekly_sales(sales.consolidate_order_lines(movements, settings))
+    series = collect_series(known, settings=settings)
+    forecast = forecast_demand(series, CHEAP_MODELS, settings)
+    is_later = F.col("week_start") > series.agg(F.min("last_week")).scalar()
+    sold = sales.weekly_sales(sales.consolidate_order_lines(movements, settings).where(is_later))
     actual = F.coalesce("units", F.lit(0.0))
     return forecast.join(sold, list(sales.WEEK_KEY), "left").select(
         *sales.WEEK_KEY,

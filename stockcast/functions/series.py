@@ -78,6 +78,12 @@ def smoothed_levels(values: Column, weight: float) -> Column:
     return _scan(drop_first(values, 1), values[0], _move_towards(weight))
 
 
+def one_step_errors(values: Column, levels: Column, skipped: int) -> Column:
+    """How far each element, after the first ``skipped``, lies above the level before it."""
+    before = F.slice(levels, skipped, F.size(values) - skipped)
+    return F.zip_with(drop_first(values, skipped), before, lambda value, level: value - level)
+
+
 def mean_squared_error(predicted: Column, actual: Column) -> Column:
     """The mean squared difference of two equally long arrays."""
     return _mean_loss(predicted, actual, lambda guess, truth: (guess - truth) * (guess - truth))

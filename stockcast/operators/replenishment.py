@@ -4,11 +4,15 @@
 input is reduced to one row per join key first, so repeated ids neither skew nor multiply a join.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.numbers import total
+from stockcast.functions.numbers import clamp_non_negative, total
 from stockcast.functions.rules import first_match
+from stockcast.functions.series import one_step_errors, smoothed_levels, sum_of_squares
+from stockcast.operators.panel import require_history
 from stockcast.operators.rotation import (
     is_dead_stock,
     is_fast_mover,
@@ -48,7 +52,6 @@ def fast_mover_cover(
     master: DataFrame, sales: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The weeks that each fast mover's free stock lasts, and whether a new order comes in time."""
-    lead_times = master.groupBy("product_id").agg(F.max("sale_delay").alias("lead_days"))
     sold, available, weeks = F.col("total_units"), F.col("available"), settings.rotation_lookback
     cover = F.when(sold > 0, F.greatest(available, F.lit(0.0)) / (sold / weeks))
     status = first_match(
@@ -63,7 +66,7 @@ def fast_mover_cover(
         join_stock_rotation(recent_rotation(sales, settings), inventory)
         .where(is_fast_mover())
         .select("product_id", "cls", sold, "stock", available)
-        .join(lead_times, "product_id", "left")
+        .join(_longest_lead_times(master), "product_id", "left")
         .withColumns({"cover_weeks": cover, "status": status})
     )
 
@@ -92,6 +95,71 @@ def reorder_proposals(master: DataFrame, forecast: DataFrame, inventory: DataFra
     )
 
 
+def reorder_points(
+    master: DataFrame,
+    series: DataFrame,
+    inventory: DataFrame,
+    service_level: float = 0.95,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The free stock at which to reorder each fast mover, and whether it is down to that.
+
+    It covers the smoothed demand over the lead time, plus a safety stock that suffices with a
+    chance of ``service_level`` if weekly errors are normal, independent and as large as before.
+    """
+    levels, errors = F.col("levels"), F.col("errors")
+    demand = (
+        require_history(series, settings.min_series_weeks)
+        .withColumn("levels", smoothed_levels(F.col("units"), settings.smoothing_weight))
+        .withColumn("errors", one_step_errors(F.col("units"), levels, settings.min_training_weeks))
+        .select(
+            "product_id",
+            clamp_non_negative(F.element_at(levels, -1)).alias("weekly_demand"),
+            F.sqrt(sum_of_squares(errors) / F.size(errors)).alias("weekly_error"),
+        )
+    )
+    lead_weeks = F.col("lead_days") / 7
+    safety_stock = NormalDist().inv_cdf(service_level) * F.col("weekly_error") * F.sqrt(lead_weeks)
+    reorder_point = F.col("weekly_demand") * lead_weeks + safety_stock
+    return (
+        demand.join(_longest_lead_times(master), "product_id")
+        .withColumns({"safety_stock": safety_stock, "reorder_point": reorder_point})
+        .join(consolidate_stock(inventory).select("product_id", "available"), "product_id", "left")
+        .fillna(0.0, "available")
+        .withColumn("is_due", F.col("available") < F.col("reorder_point"))
+    )
+
+
+def transfer_proposals(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whole units to move from warehouses where a product lies dead to those short of it.
+
+    ``positions`` is the result of ``warehouse_rotation``. A warehouse is short if the product is a
+    fast mover there and its free stock does not cover the horizon. The largest surplus goes to the
+    largest need first.
+    """
+    free = F.col("stock") - F.greatest("reserved_quantity", F.lit(0.0))
+    expected = F.col("total_units") * settings.horizon / settings.rotation_lookback
+    gives = is_dead_stock(settings)
+    amount = F.when(gives, F.floor(free)).when(is_fast_mover(), F.ceil(expected - free))
+    # Surpluses are laid end to end along one line, and needs along the same line. Each stretch
+    # between two ends then belongs to one giver and one taker, so no pairs have to be tried.
+    by_size = Window.partitionBy("product_id", "gives").orderBy(F.desc("amount"), "wh_id")
+    backwards = Window.partitionBy("product_id").orderBy(F.desc("end"))
+    return (
+        positions.select(*POSITION_KEY, gives.alias("gives"), amount.alias("amount"))
+        .where(F.col("amount") > 0)
+        .withColumn("end", F.sum("amount").over(by_size))
+        .select(
+            "product_id",
+            F.last(F.expr("IF(gives, wh_id, NULL)"), True).over(backwards).alias("from_wh_id"),
+            F.last(F.expr("IF(gives, NULL, wh_id)"), True).over(backwards).alias("to_wh_id"),
+            (F.col("end") - F.lead("end", default=0).over(backwards)).alias("units"),
+        )
+        .dropna()
+        .where(F.col("units") > 0)
+    )
+
+
 def weekly_shipments(lines: DataFrame) -> DataFrame:
     """Net ``units`` and ``shipped`` units, which leave out returns, by warehouse and week.
 
@@ -158,6 +226,10 @@ def vendor_class_rollup(
     )
 
 
+def _longest_lead_times(master: DataFrame) -> DataFrame:
+    return master.groupBy("product_id").agg(F.max("sale_delay").alias("lead_days"))
+
+
 def _round_up_to(quantity: Column, multiple: Column) -> Column:
     # 2.1 / 0.3 comes out a hair above 7, which must not cost an eighth pack.
     return F.ceil(quantity / multiple * (1 - 1e-14)) * multiple

@@ -119,10 +119,11 @@ def warehouse_rotation(
     return (
         stock_positions(inventory)
         .join(sold, list(POSITION_KEY), "full")
-        .fillna(0, ["stock", "active_weeks", "total_units"])
+        .fillna(0, ["stock", "reserved_quantity", "active_weeks", "total_units"])
         .select(
             *POSITION_KEY,
             "stock",
+            "reserved_quantity",
             "active_weeks",
             "total_units",
             classify_rotation(F.col("active_weeks"), settings).alias("cls"),

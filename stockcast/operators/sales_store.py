@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast.functions.numbers import without_noise
 from stockcast.functions.rules import first_match
 from stockcast.functions.weeks import add_weeks
 from stockcast.operators.sales import (
@@ -16,6 +17,7 @@ from stockcast.operators.sales import (
     with_weeks_ago,
 )
 from stockcast.sources.batch_tables import KeyedTable
+from stockcast.storage import materialize_table
 
 WEEKLY_MEASURES = {"units": "double", "customers": "bigint", "order_count": "bigint"}
 STORED_WEEK = {"product_id": "bigint", "week_start": "date", **WEEKLY_MEASURES}
@@ -56,7 +58,12 @@ class SalesStore:
 
         The batch is numbered by that ``src_row``, so no move can be counted twice.
         """
-        self.merge(movements.where(self.lines.pending("src_row", last_row)), last_row)
+        batch = movements.where(self.lines.pending("src_row", last_row))
+        done = self.lines.last_batch()
+        if done is not None and done < last_row:
+            # Only of a stored batch does Spark know the size, and so whether it can be broadcast.
+            batch = materialize_table(batch)
+        self.merge(batch, last_row)
 
     def recent_weeks(self, lookback: int) -> DataFrame:
         """Weekly sales of the latest week and the ``lookback`` before it, with ``weeks_ago``."""
@@ -70,11 +77,13 @@ class SalesStore:
         written = self.weekly.changes(batch_id)
         old = self.weekly.read(matching=written.select(*WEEK_KEY), as_of=batch_id - 1)
         figures = F.struct(*WEEKLY_MEASURES)
+        has_other_units = without_noise(F.col("units") - F.col("old.units")) != 0
+        has_other_counts = F.expr("customers != old.customers OR order_count != old.order_count")
         change_type = first_match(
             {
                 "deleted": F.col("deleted"),
                 "inserted": F.isnull("old"),
-                "updated": F.col("old") != figures,
+                "updated": has_other_units | has_other_counts,
             }
         )
         return (

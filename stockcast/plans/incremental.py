@@ -15,23 +15,19 @@ REVISION_BATCHES = 3
 
 
 def merge_weekly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the newest week's moves into stored weekly sales, and return what that changed.
+    """Merge the moves that are new since the last run into stored weekly sales; return the changes.
 
-    The newest batch begins with the first row that is dated in the latest week. Earlier rows that
-    the store does not have yet are loaded first, which on the first run is all of history.
+    The first run loads all of history, up to the first row that is dated in the latest week, and
+    then merges the rest.
     """
-    movements, row = Inputs(spark, data_dir).table("movements"), F.col("src_row")
+    movements = Inputs(spark, data_dir).table("movements")
     store = SalesStore(spark, output_dir(spark, out_dir))
-    first_new, last = (
-        movements.groupBy(week_start(F.col("move_date")).alias("week"))
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
-        .agg(F.max_by("first", "week"), F.coalesce(F.max("last"), F.lit(0)))
-        .first()
-    )
+    first_new = _start_of_latest_week(movements) if store.lines.last_batch() is None else None
     if first_new is not None:
         store.catch_up(movements, first_new - 1)
-    store.catch_up(movements, last)
-    return store.weekly_changes(last)
+    last_row = movements.agg(F.max("src_row")).first()[0] or 0
+    store.catch_up(movements, last_row)
+    return store.weekly_changes(last_row)
 
 
 def upsert_product_master(
@@ -55,3 +51,8 @@ def product_parameter_history(
     """Write ``parameter_history``: each product's vendor, multiple and lead time over time."""
     versions = parameter_history(Inputs(spark, data_dir).table("product_revisions"))
     return replace_table(versions, output_dir(spark, out_dir), "parameter_history")
+
+
+def _start_of_latest_week(movements: DataFrame) -> int | None:
+    weeks = movements.groupBy(week_start(F.col("move_date")).alias("week"))
+    return weeks.agg(F.min("src_row").alias("start")).agg(F.max_by("start", "week")).first()[0]

@@ -41,6 +41,22 @@ def reorder_proposals(
     return replenishment.reorder_proposals(master, forecast, inventory)
 
 
+def reorder_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Safety stock and reorder point of each fast mover, from its own past forecast errors."""
+    inputs = Inputs(spark, data_dir, settings)
+    master, inventory = inputs.master(), inputs.table("inventory")
+    return replenishment.reorder_points(master, inputs.series(), inventory, settings=settings)
+
+
+def transfer_proposals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Stock to move from warehouses where it lies dead to those about to run short of it."""
+    inputs = Inputs(spark, data_dir, settings)
+    positions = rotation.warehouse_rotation(inputs.lines(), inputs.table("inventory"), settings)
+    return replenishment.transfer_proposals(positions, settings)
+
+
 def forecast_by_warehouse(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -58,7 +74,8 @@ def warehouse_rotation(
 ) -> DataFrame:
     """Classes per warehouse, exposing stock that lies dead in one place and sells in another."""
     inputs = Inputs(spark, data_dir, settings)
-    return rotation.warehouse_rotation(inputs.lines(), inputs.table("inventory"), settings)
+    positions = rotation.warehouse_rotation(inputs.lines(), inputs.table("inventory"), settings)
+    return positions.drop("reserved_quantity")
 
 
 def vendor_class_rollup(

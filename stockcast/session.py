@@ -8,10 +8,6 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
     # Remove a checkpoint once nothing can read it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keep the state of streaming order lines on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from stockcast.sources import xlsx
+
 Schema = Mapping[str, str]
 
 PRODUCTS: Schema = {
@@ -40,7 +42,6 @@ WORKBOOKS: Schema = {
 }
 # Where a row that was loaded from a workbook stood.
 ROW_ORIGIN: Schema = {"file_id": "bigint", "sheet_row": "int"}
-_MAX_SHEET_ROWS = 2**20
 
 TABLES: Mapping[str, Schema] = {
     "products": PRODUCTS,
@@ -63,7 +64,7 @@ def ddl(schema: Schema) -> str:
 
 def in_file_order(movements: DataFrame) -> DataFrame:
     """Give moves from workbooks a ``src_row`` that follows their file and then their sheet row."""
-    src_row = f"CAST(file_id AS decimal(19)) * {_MAX_SHEET_ROWS} + sheet_row AS src_row"
+    src_row = f"CAST(file_id AS decimal(19)) * {xlsx.MAX_ROWS} + sheet_row AS src_row"
     return movements.selectExpr("*", src_row)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stockcast.sources import xlsx
 from stockcast.sources.schemas import INVENTORY, MOVEMENTS, PRODUCTS, ROW_ORIGIN, Schema
 from stockcast.sources.tables import read_table
-from stockcast.storage import list_files, stage
+from stockcast.storage import list_files, materialize_table
 
 OK = "ok"
 UNKNOWN_KIND = "unknown_kind"
@@ -43,7 +43,7 @@ HEADERS = {"move_date": "date"}
 # Cell texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-_PLAIN_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _FILE_NAME = r"(?s)\A(.*?)(?:_(-?[0-9]+))?(?:\.[^.]*)?\z"
 _DECODED = pa.schema(
     {
@@ -100,7 +100,7 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     The outcome has a status row for each file, and a row of cells for each sheet row of a good
     file. Each kind of sheet keeps its cells in a column of its own, so readers skip the others.
     """
-    return stage(workbooks.mapInArrow(_decode_batches, from_arrow_schema(_DECODED)))
+    return materialize_table(workbooks.mapInArrow(_decode_batches, from_arrow_schema(_DECODED)))
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from typing import IO, NamedTuple
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
+MAX_ROWS = 2**20
 # Cell kinds. Empty cells and error cells have neither a kind nor a value.
 TEXT, NUMBER, ISO_DATE = "s", "n", "d"
 
@@ -22,6 +24,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_PIECE_BYTES = 2**13
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 Cell = tuple[str, str]
@@ -46,7 +49,7 @@ class Sheet(NamedTuple):
 
 
 def read_first_sheet(content: bytes, headers: Sequence[str]) -> Sheet:
-    """Read the columns under ``headers``. A tab holds 2**20 rows at most, so this is bounded.
+    """Read the columns under ``headers``. A tab holds ``MAX_ROWS`` at most, so this is bounded.
 
     Raises:
         UnreadableWorkbook: If any part of the file is damaged. A file counts whole or not at all.
@@ -63,22 +66,27 @@ def read_first_sheet(content: bytes, headers: Sequence[str]) -> Sheet:
 def _read(archive: zipfile.ZipFile, headers: Sequence[str]) -> Sheet:
     book_part = _links(archive, "")["officeDocument"]
     book, links = ElementTree.fromstring(archive.read(book_part)), _links(archive, book_part)
-    namespace = book.tag.removesuffix("workbook")
     first_tab = book.findall("{*}sheets/{*}sheet")[0]
     [link_id] = [value for name, value in first_tab.items() if name.endswith("}id")]
     uses_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
-    shared = []
-    if "sharedStrings" in links:
-        items = ElementTree.fromstring(archive.read(links["sharedStrings"]))
-        shared = [_text(item, namespace) for item in items]
-
-    columns, rows = {}, []
-    for number, cells in _rows(archive, links[link_id], namespace, shared):
-        if number == 1:
-            columns = {value: column for column, (_, value) in reversed(cells.items())}
-        else:
-            rows.append((number, [cells.get(columns.get(header)) for header in headers]))
-    return Sheet([header for header in headers if header not in columns], uses_1904, rows)
+    texts_part = links.get("sharedStrings")
+    texts = ElementTree.fromstring(archive.read(texts_part)) if texts_part else ()
+    namespace = book.tag.removesuffix("workbook")
+    reader = _CellReader(namespace, texts)
+
+    number, columns, rows = 0, [None] * len(headers), []
+    with archive.open(links[link_id]) as stream:
+        for row in _row_elements(stream, namespace):
+            number, cells = int(row.get("r", number + 1)), reader.cells(row)
+            if not 0 < number <= MAX_ROWS:
+                raise ValueError(f"row {number} lies outside a sheet")
+            if number == 1:
+                by_header = {value: column for column, (_, value) in reversed(cells.items())}
+                columns = list(map(by_header.get, headers))
+            else:
+                rows.append((number, list(map(cells.get, columns))))
+    missing = [header for header, column in zip(headers, columns, strict=True) if not column]
+    return Sheet(missing, uses_1904, rows)
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -91,48 +99,57 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _rows(
-    archive: zipfile.ZipFile, part: str, namespace: str, shared: Sequence[str]
-) -> Iterator[tuple[int, dict[int, Cell]]]:
-    """Rows and cells may leave out their position, and then follow the one before."""
-    number, row_tag = 0, f"{namespace}row"
-    with archive.open(part) as stream:
-        for _, row in ElementTree.iterparse(stream):
-            if row.tag != row_tag:
+def _row_elements(stream: IO[bytes], namespace: str) -> Iterator[Element]:
+    """Parse a tab piece by piece, handing out finished rows and letting go of them."""
+    builder = ElementTree.TreeBuilder()
+    holder = builder.start("file", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while piece := stream.read(_PIECE_BYTES):
+        parser.feed(piece)
+        for rows in holder.findall(f"*/{namespace}sheetData"):
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from holder.findall(f"*/{namespace}sheetData/*")
+
+
+class _CellReader:
+    """Reads cells in a workbook's XML namespace, looking texts up in its shared strings."""
+
+    def __init__(self, namespace: str, shared_items: Iterable[Element]) -> None:
+        self.cell, self.value, self.inline, self.run, self.text = (
+            namespace + tag for tag in ("c", "v", "is", "r", "t")
+        )
+        self.shared = [self._joined(item) for item in shared_items]
+
+    def cells(self, row: Element) -> dict[str, Cell]:
+        """The cells by column letters. One without an address follows the one before."""
+        column, cells = "", {}
+        for element in row.findall(self.cell):
+            column = element.get("r", "").rstrip("0123456789") or _next_column(column)
+            kind, value = element.get("t", NUMBER), element.findtext(self.value)
+            if kind == "inlineStr":
+                cells[column] = TEXT, "".join(map(self._joined, element.findall(self.inline)))
+            elif not value or kind == "e":
                 continue
-            number, column, cells = int(row.get("r", number + 1)), 0, {}
-            for element in row.findall(f"{namespace}c"):
-                column = _column_number(element.get("r", "")) or column + 1
-                if cell := _cell(element, namespace, shared):
-                    cells[column] = cell
-            row.clear()
-            yield number, cells
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = 26 * number + ord(letter) - ord("A") + 1
-    return number
-
-
-def _cell(element: ElementTree.Element, namespace: str, shared: Sequence[str]) -> Cell | None:
-    kind, value = element.get("t", NUMBER), element.findtext(f"{namespace}v")
-    if kind == "inlineStr":
-        return TEXT, "".join(_text(item, namespace) for item in element.findall(f"{namespace}is"))
-    if not value or kind == "e":
-        return None
-    if kind in (NUMBER, ISO_DATE):
-        return kind, value
-    if kind == "b":
-        return TEXT, "TRUE" if value == "1" else "FALSE"
-    return TEXT, shared[int(value)] if kind == "s" else _unescape(value)
-
-
-def _text(item: ElementTree.Element, namespace: str) -> str:
-    """Join the plain or formatted pieces of a string, leaving out pronunciation hints."""
-    pieces = [item, *item.findall(f"{namespace}r")]
-    return _unescape("".join(piece.findtext(f"{namespace}t", "") for piece in pieces))
+            elif kind in (NUMBER, ISO_DATE):
+                cells[column] = kind, value
+            elif kind == "b":
+                cells[column] = TEXT, "TRUE" if value == "1" else "FALSE"
+            else:
+                cells[column] = TEXT, self.shared[int(value)] if kind == "s" else _unescape(value)
+        return cells
+
+    def _joined(self, item: Element) -> str:
+        """Join the plain or formatted pieces of a string, leaving out pronunciation hints."""
+        pieces = [item, *item.findall(self.run)]
+        return _unescape("".join([piece.findtext(self.text, "") for piece in pieces]))
+
+
+def _next_column(letters: str) -> str:
+    if letters.endswith("Z"):
+        return _next_column(letters[:-1]) + "A"
+    return letters[:-1] + chr(ord(letters[-1]) + 1) if letters else "A"
 
 
 def _unescape(text: str) -> str:

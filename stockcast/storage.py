@@ -37,7 +37,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def materialize_table(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large results whose readers each need only part."""
     path = _new_folder(frame.sparkSession, "staged")
     frame.write.parquet(path)

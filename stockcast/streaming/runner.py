@@ -1,10 +1,19 @@
 """The one way in which all streaming jobs are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# State goes to disk instead of the heap, and each batch uploads only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], path: str, interval: str | None
@@ -16,10 +25,19 @@ def start(
     ``path``, beside the tables, because their batch numbers only make sense together.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{path}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(apply)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply)
+    with _state_defaults(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{path}/checkpoint").start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, just while a starting query copies its settings."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -31,7 +31,7 @@ def follow_order_lines(
     """Keep the order lines current, revising a line whenever another of its moves arrives.
 
     Spark's state store holds one small record per line, since a return can come at any time, so
-    a batch costs no more than its own moves. Use the RocksDB state store on large histories.
+    a batch costs no more than its own moves.
     """
     table = order_lines_table(movements.sparkSession, path)
 

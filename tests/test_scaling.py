@@ -63,7 +63,7 @@ def test_a_much_repeated_master_id_is_joined_in_several_tasks(spark, spark_setti
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in storage.stage(spark.range(3)).inputFiles())
+    assert all(shared in path for path in storage.materialize_table(spark.range(3)).inputFiles())
     assert storage.materialize(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
 
