@@ -9,7 +9,7 @@ from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
 
 # Each is a count of weeks, so the number of their combinations is bounded whatever the data.
-_SIGNALS = ("active_weeks", "idle_weeks", "recent_weeks", "earlier_weeks")
+_SIGNALS = ("observed_weeks", "active_weeks", "idle_weeks", "recent_weeks", "earlier_weeks")
 
 
 def dormancy_risk(
@@ -22,35 +22,36 @@ def dormancy_risk(
 
     A product went dormant if it had no sale in the ``quiet_weeks`` after a cutoff. A logistic
     regression learns that from earlier cutoffs whose outcome was known by then, so ``risk`` uses
-    nothing from the weeks it is judged on. ``weekly`` is weekly sales with ``weeks_ago``.
+    nothing from the weeks it is judged on. If history is too short to learn from, the risk
+    follows from the product's share of active weeks alone.
+
+    ``weekly`` is weekly sales with ``weeks_ago``.
     """
     cutoffs = [quiet_weeks * step for step in range(1, training_cutoffs + 2)]
-    cases = materialize(_cases(weekly, cutoffs, quiet_weeks, settings.rotation_lookback + 1))
+    cases = _cases(weekly, cutoffs, quiet_weeks, settings.rotation_lookback + 1)
     current = cases.where(F.col("cutoff") == quiet_weeks)
     # Counting equal cases leaves a small table in a fixed order, so fits are quick and repeatable.
     examples = materialize(
-        cases.where(F.col("cutoff") > quiet_weeks)
+        cases.where((F.col("cutoff") > quiet_weeks) & (F.col("observed_weeks") >= quiet_weeks))
         .groupBy(*_SIGNALS, F.col("went_dormant").cast("double").alias("label"))
         .count()
-        .repartition(1)
         .sortWithinPartitions(*_SIGNALS, "label")
     )
-    outcomes = dict(examples.groupBy("label").sum("count").collect())
-    if len(outcomes) == 2:
+    risk = _chance_of_silence(quiet_weeks)
+    if examples.select("label").distinct().count() == 2:
+        pattern = map(F.log1p, ("idle_weeks", "recent_weeks", "earlier_weeks"))
+        features = array_to_vector(F.array(F.log(risk / (1 - risk)), risk, "idle_weeks", *pattern))
         learner = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4, maxIter=30)
-        model = learner.fit(examples.withColumn("features", _features()))
-        current = model.transform(current.withColumn("features", _features()))
+        model = learner.fit(examples.withColumn("features", features))
+        current = model.transform(current.withColumn("features", features))
         risk = vector_to_array("probability")[1]
-    else:
-        # With nothing to tell apart, fall back on the rule of succession.
-        risk = F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
     return current.select("product_id", "active_weeks", "went_dormant", risk.alias("risk"))
 
 
 def _cases(weekly: DataFrame, cutoffs: list[int], quiet_weeks: int, window: int) -> DataFrame:
     """One row per cutoff and product that sold in the ``window`` weeks up to it."""
     age = F.col("weeks_ago") - F.col("cutoff")
-    return (
+    cases = materialize(
         weekly.where(F.col("weeks_ago") < max(cutoffs) + 2 * window)
         .select("product_id", "weeks_ago", F.explode(F.lit(cutoffs)).alias("cutoff"))
         .groupBy("product_id", "cutoff")
@@ -59,11 +60,18 @@ def _cases(weekly: DataFrame, cutoffs: list[int], quiet_weeks: int, window: int)
             F.min(F.when(age >= 0, age)).alias("idle_weeks"),
             F.count_if(age.between(0, quiet_weeks - 1)).alias("recent_weeks"),
             F.count_if(age.between(window, 2 * window - 1)).alias("earlier_weeks"),
+            F.max("weeks_ago").alias("oldest_sale"),
             (F.count_if(age.between(-quiet_weeks, -1)) == 0).alias("went_dormant"),
         )
         .where(F.col("active_weeks") > 0)
     )
+    on_record = cases.agg(F.max("oldest_sale")).scalar() - F.col("cutoff") + 1
+    return cases.withColumn("observed_weeks", F.least(on_record, F.lit(window)))
 
 
-def _features() -> Column:
-    return array_to_vector(F.array(*map(F.log1p, _SIGNALS), "active_weeks", "idle_weeks"))
+def _chance_of_silence(weeks: int) -> Column:
+    """The chance that so many further weeks stay without a sale, each judged by all before it."""
+    return F.expr(f"""
+        aggregate(sequence(observed_weeks + 1, observed_weeks + {weeks}), 1D,
+                  (chance, week) -> chance * (1 - active_weeks / week))
+    """)

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import NOISE, clamp_non_negative
 from stockcast.functions.weeks import add_weeks
-from stockcast.operators.features import CALENDAR_FEATURES, LAG_FEATURES, demand_features
-from stockcast.operators.panel import require_history, to_panel
+from stockcast.operators.features import CALENDAR_FEATURES, LAG_FEATURES, WARMUP_WEEKS, add_features
+from stockcast.operators.panel import SERIES_ID, require_history, to_panel
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
 
 # The trees learn how far a week departs from this slow-moving mean.
 _ANCHOR = "ewm_16"
 _LEARNER = {
-    "maxIter": 8,
-    "maxDepth": 4,
+    "maxIter": 6,
+    "maxDepth": 3,
     "maxBins": 64,
-    "stepSize": 0.2,
-    "minInstancesPerNode": 100,
+    "stepSize": 0.3,
+    "minInstancesPerNode": 300,
     "seed": 42,
 }
 
@@ -27,18 +27,35 @@ _LEARNER = {
 def pooled_tree_backtest(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Train on all products' weeks before the holdout, then predict it one week at a time.
 
-    Quantities are divided by the product's typical size in the training weeks, so that large
-    and small products teach the same lesson. ``baseline`` is the four-week moving average.
+    Quantities are measured in the product's standard deviation over the training weeks, so that
+    large and small products teach the same lesson. ``baseline`` is the four-week moving average.
     """
-    eligible = require_history(series, settings.min_series_weeks)
-    is_training = F.col("week_start") <= add_weeks("last_week", -settings.holdout_weeks)
-    training_square = F.when(is_training, F.col("units") ** 2 + F.col(_ANCHOR) ** 2)
-    size = F.sqrt(F.avg(training_square).over(Window.partitionBy("product_id")))
+    rows = materialize(_scaled_rows(series, settings)).withColumn(
+        "features", array_to_vector("features")
+    )
+    training = rows.where(F.col("is_training") & (F.col("scale") > 0))
+    holdout = rows.where(~F.col("is_training"))
+    if training.isEmpty():
+        scored = holdout.withColumn("prediction", F.lit(0.0))
+    else:
+        scored = GBTRegressor(**_LEARNER).fit(training).transform(holdout)
+    prediction = clamp_non_negative(F.col(_ANCHOR) + F.col("scale") * F.col("prediction"))
+    return scored.select(
+        "product_id", "week_start", "units", "baseline", prediction.alias("prediction")
+    )
+
+
+def _scaled_rows(series: DataFrame, settings: Settings) -> DataFrame:
+    """A series without any spread gets a scale of 0: it teaches nothing and keeps its anchor."""
     scale, anchor = F.col("scale"), F.col(_ANCHOR)
-    departures = [(F.col(name) - anchor) / scale for name in LAG_FEATURES if name != _ANCHOR]
-    rows = materialize(
-        demand_features(to_panel(eligible))
-        .withColumn("scale", F.greatest(size, F.lit(NOISE)))
+    is_training = F.col("week_start") <= add_weeks("last_week", -settings.holdout_weeks)
+    spread = F.stddev_pop(F.when(is_training, F.col("units"))).over(Window.partitionBy(*SERIES_ID))
+    departures = [F.col(name) - anchor for name in ("units", *LAG_FEATURES) if name != _ANCHOR]
+    label, *scaled = (value / F.greatest(scale, F.lit(NOISE)) for value in (*departures, anchor))
+    return (
+        add_features(to_panel(require_history(series, settings.min_series_weeks)))
+        .withColumn("scale", clamp_non_negative(spread))
+        .where(F.col("week_no") > WARMUP_WEEKS)
         .select(
             "product_id",
             "week_start",
@@ -47,18 +64,7 @@ def pooled_tree_backtest(series: DataFrame, settings: Settings = DEFAULTS) -> Da
             anchor,
             scale,
             is_training.alias("is_training"),
-            F.array(anchor / scale, *departures, *CALENDAR_FEATURES).alias("features"),
-            ((F.col("units") - anchor) / scale).alias("label"),
+            F.array(*scaled, *CALENDAR_FEATURES).alias("features"),
+            label.alias("label"),
         )
-    ).withColumn("features", array_to_vector("features"))
-
-    training = rows.where(F.col("is_training") & (scale < float("inf")))
-    holdout = rows.where(~F.col("is_training"))
-    if training.isEmpty():
-        scored = holdout.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = GBTRegressor(**_LEARNER).fit(training).transform(holdout)
-    prediction = clamp_non_negative(anchor + scale * F.col("prediction"))
-    return scored.select(
-        "product_id", "week_start", "units", "baseline", prediction.alias("prediction")
     )

@@ -97,10 +97,10 @@ def test_dormancy_risk_ignores_the_weeks_it_is_judged_on(spark, small_dir):
     assert_same_rows(blind, full)
 
 
-def test_dormancy_risk_without_any_past_is_even(spark, tmp_path):
-    data_dir = tables.write(tmp_path, movements=tables.sales({1: {0: 1, 9: 1}, 2: {8: 1}}))
+def test_dormancy_risk_without_a_past_follows_from_the_active_weeks(spark, tmp_path):
+    data_dir = tables.write(tmp_path, movements=tables.sales({1: {0: 1, 8: 1, 9: 1}, 2: {8: 1}}))
     rows = demand.dormancy_risk(spark, data_dir).collect()
-    assert sorted(map(tuple, rows)) == [(1, 1, False, 0.5), (2, 1, True, 0.5)]
+    assert sorted(map(tuple, rows)) == [(1, 2, False, approx(1 / 45)), (2, 1, True, approx(1 / 5))]
 
 
 @pytest.mark.parametrize(
