@@ -103,11 +103,11 @@ def require_history(series: DataFrame, weeks: int) -> DataFrame:
 
 
 def starting_at(series: DataFrame, week: Column) -> DataFrame:
-    """Cut off the part of each series that lies before ``week``."""
-    start = F.greatest("first_week", week)
-    skipped = weeks_between("first_week", start)
-    cut = {name: drop_first(F.col(name), skipped) for name in _measures(series)}
-    return series.withColumns({**cut, "first_week": start})
+    """Make each series begin in ``week``, by cutting it or by putting zeros in front."""
+    later_by = weeks_between("first_week", week)
+    zeros, skipped = F.array_repeat(F.lit(0), -later_by), F.greatest(later_by, F.lit(0))
+    moved = {name: F.concat(zeros, drop_first(F.col(name), skipped)) for name in _measures(series)}
+    return series.withColumns({**moved, "first_week": week})
 
 
 def young_products(series: DataFrame) -> DataFrame:

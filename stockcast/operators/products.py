@@ -26,7 +26,7 @@ def clean_products(products: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return products.where(~rejected).withColumns(repairs)
 
 
-def judge_products(products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def assess_products(products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every master row a ``verdict`` and say whether cleaning ``adjusted`` it.
 
     Kept rows carry their repaired values and rejected rows their raw ones.
@@ -38,8 +38,8 @@ def judge_products(products: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         name: F.when(kept & needed, value).otherwise(F.col(name))
         for name, (needed, value) in repairs.items()
     }
-    judged = products.withColumn("verdict", first_match(_rejections(settings), KEPT))
-    return judged.withColumns({**values, "adjusted": kept & any_repair})
+    assessed = products.withColumn("verdict", first_match(_rejections(settings), KEPT))
+    return assessed.withColumns({**values, "adjusted": kept & any_repair})
 
 
 def has_usable_labels() -> Column:

@@ -1,5 +1,5 @@
 -- Rows and units of all moves, by month and by whether they reach the sales figures.
-WITH judged AS (
+WITH assessed AS (
     SELECT *,
            CASE WHEN so IS NULL THEN 'no_order' WHEN customer_id IS NULL THEN 'no_customer'
                 WHEN product_id IS NULL THEN 'no_product'
@@ -10,5 +10,5 @@ WITH judged AS (
 )
 SELECT outcome, date_trunc('month', move_date)::DATE AS month_start, count(*) AS moves,
        sum(qty) AS units
-FROM judged
+FROM assessed
 GROUP BY ALL

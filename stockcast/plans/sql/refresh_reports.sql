@@ -1,6 +1,6 @@
 -- Header, rows and distinct products of each of the five reports.
 WITH chart AS (
-    SELECT product_id, least(count(*), 14) + if(count(*) >= 18, 4, 0) AS weeks
+    SELECT product_id, 14 + if(count(*) >= 18, 4, 0) AS weeks
     FROM {demand_panel}
     GROUP BY product_id
 )

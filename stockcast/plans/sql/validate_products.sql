@@ -3,7 +3,7 @@ WITH raw AS (
     SELECT product_id, default_code, description, vendor_id,
            if(isnan(multiple), NULL, multiple) AS pack, if(isnan(sale_delay), NULL, sale_delay) AS days
     FROM products
-), judged AS (
+), assessed AS (
     SELECT *, CASE WHEN default_code IS NULL THEN 'no_code' WHEN vendor_id IS NULL THEN 'no_vendor'
                    WHEN pack IS NULL THEN 'no_multiple' WHEN days IS NULL THEN 'no_lead_time'
                    WHEN days > 365 THEN 'long_lead_time' ELSE 'kept' END AS verdict
@@ -14,4 +14,4 @@ SELECT product_id, default_code, description, vendor_id,
        if(verdict = 'kept' AND days <= 10, 11, days) AS sale_delay,
        verdict,
        verdict = 'kept' AND (pack = 0 OR days <= 10) AS adjusted
-FROM judged
+FROM assessed

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.sources.schemas import TABLES, conform, ddl
+from stockcast.storage import VISIBLE_FILES, list_files
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -14,9 +15,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow the files that arrive in the folder ``<data_dir>/<table>.parquet``."""
+    folder = f"{data_dir}/{table}.parquet"
+    # A stream reads a missing column as nulls, so check the files that are already there.
+    if list_files(spark, f"{folder}/{VISIBLE_FILES}"):
+        read_table(spark, data_dir, table)
     reader = spark.readStream.schema(ddl(TABLES[table]))
-    reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(f"{data_dir}/{table}.parquet"), table)
+    return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), table)
 
 
 def replace_table(frame: DataFrame, out_dir: str, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stockcast.sources import xlsx
 from stockcast.sources.schemas import INVENTORY, MOVEMENTS, PRODUCTS, ROW_ORIGIN, Schema
 from stockcast.sources.tables import read_table
-from stockcast.storage import list_files, materialize_table
+from stockcast.storage import VISIBLE_FILES, list_files, materialize_table
 
 OK = "ok"
 UNKNOWN_KIND = "unknown_kind"
@@ -88,9 +88,9 @@ def stream_workbooks(spark: SparkSession, folder: str, files_per_batch: int) ->
 
 def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The files of no bytes in ``folder``, which Spark's file source passes over in silence."""
-    empty = (file for file in list_files(spark, f"{folder}/[^._]*") if file.getLen() == 0)
-    names = pa.array([file.getPath().getName() for file in empty if file.isFile()], pa.string())
-    files = spark.createDataFrame(pa.table({"path": names}))
+    listed = list_files(spark, f"{folder}/{VISIBLE_FILES}")
+    names = [file.getPath().getName() for file in listed if file.getLen() == 0 and file.isFile()]
+    files = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
     return _as_workbooks(files.withColumn("content", F.lit(b"")))
 
 

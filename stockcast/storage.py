@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+# A glob for the files that Spark reads: those not hidden by a leading dot or underscore.
+VISIBLE_FILES = "[^._]*"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,7 +46,7 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def list_files(spark: SparkSession, pattern: str) -> Iterable[JavaObject]:
+def list_files(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     """The Hadoop ``FileStatus`` of every path that matches a glob, on any storage Spark reads."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or ()

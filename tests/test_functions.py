@@ -41,6 +41,12 @@ def test_week_keys(spark, moment, true_week, legacy_week):
     assert tuple(row) == (true_week, legacy_week)
 
 
+@pytest.mark.parametrize(("lookback", "expected"), [(24, 2), (63, 4), (64, 5), (200, 6)])
+def test_recent_weeks_are_counted_once_in_windows_of_any_length(spark, lookback, expected):
+    ages = spark.range(1).select(F.explode(F.lit([0, 0, 24, 25, 63, 64, 128, 201])).alias("age"))
+    assert ages.agg(weeks.count_recent_weeks("age", lookback)).first()[0] == expected
+
+
 def test_class_thresholds(apply):
     assert apply(classify_rotation, [None, 0, 1, 2, 4, 5, 10, 11]) == list("DDDCCBBA")
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from stockcast.concurrency import together
 from stockcast.forecasting.dormancy import dormancy_risk
 from stockcast.forecasting.pooled_trees import pooled_tree_backtest
 from stockcast.forecasting.seasonality import cluster_demand_shapes
@@ -122,4 +123,5 @@ def test_dormancy_risk_without_a_past_follows_from_the_active_weeks(spark, tmp_p
 )
 def test_too_little_history_gives_no_rows(spark, tmp_path, empty_dir, job):
     brief = tables.write(tmp_path, movements=tables.sales({1: dict.fromkeys(range(6), 2)}))
-    assert job(spark, empty_dir).collect() == job(spark, brief).collect() == []
+    results = together(lambda: job(spark, empty_dir).collect(), lambda: job(spark, brief).collect())
+    assert results == [[], []]

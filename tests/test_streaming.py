@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockcast.operators.sales_store import SalesStore
+from stockcast.plans import streams
 from stockcast.plans.sql import expand, statement
+from stockcast.sources.schemas import SchemaError
 from stockcast.sources.tables import stream_table
 from stockcast.streaming import sales, stock
 from tests import tables
@@ -93,3 +95,38 @@ def test_current_stock_adds_up_one_export_and_ignores_older_ones(spark, tmp_path
         (3, 1, new, 0.0, 2.0, 1),
         (4, 1, current, 5.0, 1.0, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows_after_each_run"),
+    [
+        (streams.stream_order_lines, "movements", [0, 5, 5]),
+        (streams.stream_weekly_sales, "movements", [0, 5, 5]),
+        (streams.stream_stockout_alerts, "movements", [0, 1, 1]),
+        (streams.stream_current_stock, "inventory_history", [0, 1, 1]),
+    ],
+    ids=["order lines", "weekly sales", "alerts", "stock"],
+)
+def test_jobs_start_on_an_empty_folder_and_resume(spark, tmp_path, job, table, rows_after_each_run):
+    arrivals = {
+        "movements": tables.sales({1: dict.fromkeys(range(5), 1)}),
+        "inventory_history": [(wednesday(0), 1, 1, 2.0, 0.0)],
+    }
+    pq.write_table(tables.arrow("inventory", []), tmp_path / "inventory.parquet")
+    drop = tmp_path / f"{table}.parquet"
+    drop.mkdir()
+
+    def run():
+        return job(spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    before = run()
+    pq.write_table(tables.arrow(table, arrivals[table]), drop / "first")
+    assert [before, run(), run()] == rows_after_each_run
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    (tmp_path / "movements.parquet").mkdir()
+    narrow = tables.arrow("movements", []).drop_columns("so")
+    pq.write_table(narrow, tmp_path / "movements.parquet" / "first")
+    with pytest.raises(SchemaError, match="columns: so"):
+        stream_table(spark, str(tmp_path), "movements")
