@@ -1,5 +1,6 @@
 """The cluster's shared folder, where intermediate results outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -7,6 +8,8 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 # A glob for the files that Spark reads: those not hidden by a leading dot or underscore.
 VISIBLE_FILES = "[^._]*"
@@ -30,7 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_dir(spark: SparkSession, chosen: str | None = None) -> str:
     """Return the caller's output folder, or a new one under the shared folder."""
-    return chosen or _new_folder(spark, "output")
+    folder = chosen or _new_folder(spark, "output")
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
