@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import NOISE, clamp_non_negative
@@ -14,6 +14,8 @@ from stockcast.storage import materialize
 
 # The trees learn how far a week departs from this slow-moving mean.
 _ANCHOR = "ewm_16"
+# Scaled values are held within this size, because the learner refuses infinity and NaN.
+_LARGEST = 1e6
 _LEARNER = {
     "maxIter": 6,
     "maxDepth": 3,
@@ -51,7 +53,7 @@ def _scaled_rows(series: DataFrame, settings: Settings) -> DataFrame:
     is_training = F.col("week_start") <= add_weeks("last_week", -settings.holdout_weeks)
     spread = F.stddev_pop(F.when(is_training, F.col("units"))).over(Window.partitionBy(*SERIES_ID))
     departures = [F.col(name) - anchor for name in ("units", *LAG_FEATURES) if name != _ANCHOR]
-    label, *scaled = (value / F.greatest(scale, F.lit(NOISE)) for value in (*departures, anchor))
+    label, *scaled = (_in_units_of(scale, value) for value in (*departures, anchor))
     return (
         add_features(to_panel(require_history(series, settings.min_series_weeks)))
         .withColumn("scale", clamp_non_negative(spread))
@@ -68,3 +70,8 @@ def _scaled_rows(series: DataFrame, settings: Settings) -> DataFrame:
             label.alias("label"),
         )
     )
+
+
+def _in_units_of(scale: Column, value: Column) -> Column:
+    scaled = value / F.greatest(scale, F.lit(NOISE))
+    return F.least(F.greatest(scaled, F.lit(-_LARGEST)), F.lit(_LARGEST))

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import total
-from stockcast.sources.workbooks import OK, SHEETS, decode_workbooks, file_statuses, sheet_rows
+from stockcast.sources.workbooks import (
+    FILE_STATUS,
+    OK,
+    SHEETS,
+    decode_workbooks,
+    file_statuses,
+    sheet_rows,
+)
 from stockcast.storage import materialize
 
 FILE_KEY = ["sheet_kind", "file_id"]
@@ -18,8 +25,9 @@ CONTROL_COLUMNS = {"products": "multiple", "movements": "product_qty", "inventor
 def control_totals(statuses: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add to each file the rows, distinct products and quantity that it gave to ``tables``."""
     rows = [
-        table.withColumns({"sheet_kind": F.lit(kind), "quantity": F.col(CONTROL_COLUMNS[kind])})
-        .select(*FILE_KEY, "product_id", "quantity")
+        table.selectExpr(
+            f"'{kind}' AS sheet_kind", "file_id", "product_id", f"{CONTROL_COLUMNS[kind]} AS amount"
+        )
         for kind, table in tables.items()
     ]
     totals = (
@@ -28,7 +36,7 @@ def control_totals(statuses: DataFrame, tables: Mapping[str, DataFrame]) -> Data
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("product_id").alias("products"),
-            total("quantity").alias("quantity"),
+            total("amount").alias("quantity"),
         )
     )
     return statuses.join(totals, FILE_KEY, "left").fillna(0, ["row_count", "products", "quantity"])
@@ -37,22 +45,16 @@ def control_totals(statuses: DataFrame, tables: Mapping[str, DataFrame]) -> Data
 def check_workbooks(workbooks: DataFrame) -> DataFrame:
     """Each file's status, its ``data_rows`` if it is good, and the file it is a ``copy_of``."""
     decoded = decode_workbooks(workbooks)
-    tables = {kind: sheet_rows(decoded, kind) for kind in SHEETS}
-    files = control_totals(file_statuses(decoded), tables)
-    digests = materialize(workbooks.select(*FILE_KEY, F.sha2("file_bytes", 256).alias("digest")))
+    statuses = file_statuses(decoded)
     # Stored on its own, so that Spark can split the join if one file was sent very many times.
     resent = materialize(
-        digests.groupBy("digest")
-        .agg(F.min("file_id").alias("copy_of"), F.count("*").alias("copies"))
+        statuses.groupBy("sha256")
+        .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    copies = digests.join(resent, "digest").where(F.col("file_id") > F.col("copy_of"))
-    return files.join(copies, FILE_KEY, "left").select(
-        "file_id",
-        "file_name",
-        "sheet_kind",
-        "status",
-        "missing_headers",
+    tables = {kind: sheet_rows(decoded, kind) for kind in SHEETS}
+    return control_totals(statuses.join(resent, "sha256", "left"), tables).select(
+        *FILE_STATUS,
         F.when(F.col("status") == OK, F.col("row_count")).alias("data_rows"),
-        "copy_of",
+        F.when(F.col("file_id") > F.col("original"), F.col("original")).alias("copy_of"),
     )

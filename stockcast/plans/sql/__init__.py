@@ -1,7 +1,8 @@
 """What each job returns, stated in plain DuckDB SQL. The tests compare the jobs with it.
 
 A statement reads the input tables by name, and ``{other}`` stands for another statement of this
-folder as a subquery.
+folder as a subquery. NaN is recognised by its text, because DuckDB can optimise ``isnan`` away on
+the strength of Parquet statistics, which leave NaN out.
 """
 
 import re

@@ -1,7 +1,8 @@
 -- Each product's vendor, order multiple and lead time over time.
 WITH exported AS (
     SELECT product_id, exported_at, rev_id, vendor_id,
-           if(isnan(multiple), NULL, multiple) AS multiple, if(isnan(sale_delay), NULL, sale_delay) AS sale_delay
+           if(multiple::TEXT = 'nan', NULL, multiple) AS multiple,
+           if(sale_delay::TEXT = 'nan', NULL, sale_delay) AS sale_delay
     FROM product_revisions
     WHERE product_id IS NOT NULL
     QUALIFY rev_id = max(rev_id) OVER (PARTITION BY product_id, exported_at)

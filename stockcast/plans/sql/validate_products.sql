@@ -1,7 +1,8 @@
 -- Every master row with the verdict of cleaning; kept rows carry their repaired values.
 WITH raw AS (
     SELECT product_id, default_code, description, vendor_id,
-           if(isnan(multiple), NULL, multiple) AS pack, if(isnan(sale_delay), NULL, sale_delay) AS days
+           if(multiple::TEXT = 'nan', NULL, multiple) AS pack,
+           if(sale_delay::TEXT = 'nan', NULL, sale_delay) AS days
     FROM products
 ), assessed AS (
     SELECT *, CASE WHEN default_code IS NULL THEN 'no_code' WHEN vendor_id IS NULL THEN 'no_vendor'

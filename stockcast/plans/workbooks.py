@@ -1,6 +1,6 @@
 """Jobs that start from spreadsheet files.
 
-Each sets the files that it cannot use aside in ``quarantined_workbooks`` and goes on.
+Each lists the files that it cannot use in a ``quarantined_`` table, with the reason, and goes on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ def validate_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Check every file of the ``workbooks`` table, and mark those that were sent twice."""
     files = materialize(check_workbooks(workbooks.read_workbooks_table(spark, data_dir)))
     _quarantine(files, output_dir(spark, out_dir))
-    return files.drop("file_name")
+    return files.drop("file_name", "sha256")
 
 
 def _ingest(spark: SparkSession, folder: str, kind: str, out_dir: str | None) -> DataFrame:

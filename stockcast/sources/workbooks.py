@@ -34,6 +34,7 @@ FILE_STATUS: Schema = {
     "file_id": "bigint",
     "file_name": "string",
     "sheet_kind": "string",
+    "sha256": "string",
     "status": "string",
     "missing_headers": "string",
 }
@@ -50,6 +51,7 @@ _DECODED = pa.schema(
         "file_id": pa.int64(),
         "file_name": pa.string(),
         "sheet_kind": pa.string(),
+        "sha256": pa.string(),
         "status": pa.string(),
         "missing_headers": pa.string(),
         "uses_1904": pa.bool_(),
@@ -100,11 +102,12 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     The outcome has a status row for each file, and a row of cells for each sheet row of a good
     file. Each kind of sheet keeps its cells in a column of its own, so readers skip the others.
     """
-    return materialize_table(workbooks.mapInArrow(_decode_batches, from_arrow_schema(_DECODED)))
+    files = workbooks.withColumn("sha256", F.sha2("file_bytes", 256))
+    return materialize_table(files.mapInArrow(_decode_batches, from_arrow_schema(_DECODED)))
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:
-    """One row per file, with its status and any headers that it lacks."""
+    """One row per file, with the hash of its bytes, its status and any headers that it lacks."""
     return decoded.where(F.isnotnull("status")).select(*FILE_STATUS)
 
 

@@ -41,7 +41,8 @@ def output_dir(spark: SparkSession, chosen: str | None = None) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for results that are read several times."""
     shared_dir(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined with its own source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def materialize_table(frame: DataFrame) -> DataFrame:

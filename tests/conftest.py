@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -59,6 +60,14 @@ def messy_dir(tmp_path_factory):
     return tables.write(tmp_path_factory.mktemp("messy"), **tables.messy(seed=7))
 
 
+@pytest.fixture(scope="session")
+def brief_dir(tmp_path_factory):
+    """Nine weeks of history, and a lone sale months later that moves every window."""
+    rows = tables.messy(seed=11, weeks=9, moves=400)
+    rows["movements"].append((2**56, 1, "LATE", 999, 1, 1, 1.0, datetime(2023, 4, 20)))
+    return tables.write(tmp_path_factory.mktemp("brief"), **rows)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return tables.write(tmp_path_factory.mktemp("empty"))

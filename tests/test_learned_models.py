@@ -73,6 +73,12 @@ def test_pooled_trees_cope_with_a_single_flat_product(spark):
     assert [row["prediction"] for row in rows] == approx([4] * 8)
 
 
+def test_pooled_trees_are_not_stopped_by_an_infinite_quantity(spark):
+    series = tables.series(spark, {1: np.arange(20) % 3, 2: [*range(10), np.inf, *range(9)]})
+    rows = records(pooled_tree_backtest(series).where("product_id = 1"))
+    assert len(rows) == 8 and all(0 < row["prediction"] < 2 for row in rows)
+
+
 def test_dormancy_risk_ranks_and_is_calibrated(spark, medium_dir):
     ages = {}
     weekly = query(statement("weekly_sales"), medium_dir)
