@@ -22,7 +22,7 @@ def dormancy_risk(
 
     A product went dormant if it had no sale in the ``quiet_weeks`` after a cutoff. A logistic
     regression learns that from earlier cutoffs whose outcome was known by then, so ``risk`` uses
-    nothing from the weeks it is judged on. If history is too short to learn from, the risk
+    nothing from the weeks that decide the outcome. If history is too short to learn from, the risk
     follows from the product's share of active weeks alone.
 
     ``weekly`` is weekly sales with ``weeks_ago``.
@@ -70,7 +70,7 @@ def _cases(weekly: DataFrame, cutoffs: list[int], quiet_weeks: int, window: int)
 
 
 def _chance_of_silence(weeks: int) -> Column:
-    """The chance that so many further weeks stay without a sale, each judged by all before it."""
+    """The chance that so many further weeks stay without a sale, going by the weeks before."""
     return F.expr(f"""
         aggregate(sequence(observed_weeks + 1, observed_weeks + {weeks}), 1D,
                   (chance, week) -> chance * (1 - active_weeks / week))

@@ -30,23 +30,23 @@ MAX_CHUNKS = 10_000
 def save_forecasts(
     series: DataFrame,
     path: str,
-    chunks: int = 16,
+    min_chunks: int = 1,
     stop_after: int | None = None,
     models: Sequence[Model] = ALL_MODELS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Forecast the products that the table at ``path`` still lacks, and return the table.
 
-    The products are divided into ``chunks``, each fitted on the whole cluster and saved all or
-    nothing, so a stop loses one chunk at most. ``stop_after`` ends the run after that many chunks,
-    for fitting the work into a time slot. ``run_no`` tells which start saved a row.
+    The products are divided into at least ``min_chunks`` chunks, small enough for the cluster to
+    fit one in minutes. Each is saved all or nothing, so a stop loses one chunk at most.
+    ``stop_after`` ends the run after that many chunks, for fitting the work into a time slot.
+    ``run_no`` tells which start saved a row.
 
     Raises:
         ValueError: If the table holds forecasts that start in another week than ``series`` needs.
     """
-    if not 0 < chunks <= MAX_CHUNKS:
-        raise ValueError(f"chunks must lie between 1 and {MAX_CHUNKS}")
-    table = BatchTable(series.sparkSession, path, SAVED_FORECAST)
+    spark = series.sparkSession
+    table = BatchTable(spark, path, SAVED_FORECAST)
     saved = table.batches()
     done = table.read(saved).groupBy("product_id").agg(F.min("week_start").alias("saved_from"))
     products = require_history(series, settings.min_series_weeks).join(done, "product_id", "left")
@@ -64,7 +64,9 @@ def save_forecasts(
 
     pending = products.where(is_pending).drop("saved_from")
     run_no = max(saved, default=0) // MAX_CHUNKS + 1
-    tasks = fitting_tasks(series.sparkSession, count // chunks)
+    waves = fitting_tasks(spark, count) // spark.sparkContext.defaultParallelism
+    chunks = min(max(min_chunks, waves), MAX_CHUNKS)
+    tasks = fitting_tasks(spark, count // chunks)
     edges = [low + (high + 1 - low) * chunk // chunks for chunk in range(chunks + 1)]
     for chunk in range(chunks)[:stop_after]:
         share = pending.where(slot.between(edges[chunk], edges[chunk + 1] - 1))

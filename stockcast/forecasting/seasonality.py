@@ -104,8 +104,8 @@ def _divide(shapes: DataFrame, clusters: int, width: int) -> tuple[DataFrame, Da
         members = learner.setSeed(seed).fit(points).transform(points)
         centres = _centres(members, width)
         if centres.count() == clusters:
-            break
-    return members, centres
+            return members, centres
+    raise RuntimeError(f"k-means found no division into {clusters} clusters; ask for fewer")
 
 
 def _centres(members: DataFrame, width: int) -> DataFrame:

@@ -21,10 +21,9 @@ from stockcast.operators.rotation import (
     recent_rotation,
     rotation_stats,
 )
-from stockcast.operators.sales import WEEK_KEY, latest_week, trailing_weeks, with_weeks_ago
+from stockcast.operators.sales import WEEK_KEY, store_aged, trailing_weeks
 from stockcast.operators.stock import POSITION_KEY, consolidate_stock, is_stocked, stock_positions
 from stockcast.settings import DEFAULTS, Settings
-from stockcast.storage import materialize
 
 # The levels of the vendor rollup, by grouping id.
 GRAINS = ("vendor_class", "vendor", "class", "total")
@@ -166,12 +165,11 @@ def weekly_shipments(lines: DataFrame) -> DataFrame:
     The result is stored and has ``weeks_ago``, so that it can feed both a forecast and its split.
     """
     quantity = F.col("product_qty")
-    shipments = materialize(
+    return store_aged(
         lines.groupBy(*POSITION_KEY, "week_start").agg(
             F.sum(quantity).alias("units"), F.sum(F.when(quantity > 0, quantity)).alias("shipped")
         )
     )
-    return with_weeks_ago(shipments, latest_week(shipments))
 
 
 def across_warehouses(shipments: DataFrame) -> DataFrame:

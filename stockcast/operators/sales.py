@@ -1,7 +1,7 @@
 """From stock moves to order lines and weekly sales.
 
-Every step is an aggregate that Spark combines before it shuffles, and rows are keyed by product
-alone only once they are down to one per week. A best-seller therefore never fills one task.
+Every step is an aggregate that Spark combines before it shuffles, so neither a best-seller nor a
+placeholder order number ever fills one task.
 
 Windows are anchored on the data, not on the clock. The ``aged_`` functions add ``weeks_ago``,
 the distance to the latest week with a sale, and later operators filter on that column.
@@ -121,8 +121,14 @@ def aged_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def shared_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly sales with ``weeks_ago``, stored so that several readers cost one pass over moves."""
-    weekly = materialize(weekly_sales(consolidate_order_lines(movements, settings)))
-    return with_weeks_ago(weekly, latest_week(weekly))
+    return store_aged(weekly_sales(consolidate_order_lines(movements, settings)))
+
+
+def store_aged(sales: DataFrame) -> DataFrame:
+    """Store sales by week and add ``weeks_ago``, finding the latest week once for all readers."""
+    stored = materialize(sales)
+    latest = stored.agg(F.max("week_start")).first()[0]
+    return with_weeks_ago(stored, F.lit(latest).cast("date"))
 
 
 def trailing_weeks(rows: DataFrame, lookback: int) -> DataFrame:

@@ -115,7 +115,9 @@ class SalesStore:
         )
 
     def _revised_weeks(self, batch_id: int) -> DataFrame:
-        touched = self.lines.changes(batch_id).select(*WEEK_KEY)
+        lines = self.lines.changes(batch_id).dropna(subset="week_start")
+        # Only after the first batch can the touched weeks hold other lines as well.
+        if self.weekly.last_batch() is not None:
+            lines = self.lines.read(matching=lines.select(*WEEK_KEY), as_of=batch_id, deleted=True)
         # Deleted lines count for nothing, but they make a week that was emptied show up.
-        lines = self.lines.read(matching=touched, as_of=batch_id, deleted=True)
         return weekly_sales(lines).withColumn("deleted", F.col("order_count") == 0)

@@ -37,8 +37,8 @@ def forecast_demand_resumed(
     """Run the five-model forecast in two sittings; the second fits only what the first left."""
     series = Inputs(spark, data_dir, settings).series(UNITS_AND_CUSTOMERS)
     path = f"{output_dir(spark, out_dir)}/forecast"
-    save_forecasts(series, path, chunks=2, stop_after=1, settings=settings)
-    return save_forecasts(series, path, chunks=1, settings=settings)
+    save_forecasts(series, path, min_chunks=2, stop_after=1, settings=settings)
+    return save_forecasts(series, path, settings=settings)
 
 
 def forecast_young_products(
