@@ -18,12 +18,14 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
     RuntimeError,
     ValueError,
 )
+_COMPRESSIONS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 _PIECE_BYTES = 2**13
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -56,6 +58,8 @@ def read_first_sheet(content: bytes, headers: Sequence[str]) -> Sheet:
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            if any(part.compress_type not in _COMPRESSIONS for part in archive.infolist()):
+                raise zipfile.BadZipFile("compression that workbooks do not use")
             if archive.testzip() is not None:
                 raise zipfile.BadZipFile("checksum mismatch")
             return _read(archive, headers)
