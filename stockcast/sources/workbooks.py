@@ -4,7 +4,8 @@ A workbook cannot be split, so the files are the unit of parallelism. Executors
 out of each file, and Spark expressions turn them into typed columns.
 
 In a folder, a file is named ``<sheet kind>_<number>.xlsx``. The number is its ``file_id`` and
-gives the order of the files of one kind; a lone ``products.xlsx`` counts as number 0.
+gives the order of the files of one kind; a lone ``products.xlsx`` counts as number 0. In place of
+the kind, a name may end in its Spanish word, as in ``Lista de productos.xlsx``.
 """
 
 from collections.abc import Iterator, Mapping
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stockcast.functions.rules import first_match
 from stockcast.sources import xlsx
 from stockcast.sources.schemas import INVENTORY, MOVEMENTS, PRODUCTS, ROW_ORIGIN, Schema
 from stockcast.sources.tables import read_table
-from stockcast.storage import VISIBLE_FILES, list_files, materialize_table
+from stockcast.storage import input_file_names, materialize_table
 
 OK = "ok"
 UNKNOWN_KIND = "unknown_kind"
@@ -39,6 +41,8 @@ FILE_STATUS: Schema = {
     "missing_headers": "string",
 }
 
+# The Spanish word for each kind of sheet, as used in file names.
+SPANISH_KINDS = {"products": "productos", "movements": "movimientos", "inventory": "inventario"}
 # Columns whose sheet header differs from their name.
 HEADERS = {"move_date": "date"}
 # Cell texts that stand for a missing value.
@@ -76,8 +80,9 @@ def read_workbooks_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, folder: str, kind: str = "") -> DataFrame:
     """The files in ``folder``, or those of one ``kind``, as a workbooks table."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{kind}*").load(folder)
-    workbooks = _as_workbooks(files).unionByName(empty_workbooks(spark, folder))
+    names = f"*{{{kind},{SPANISH_KINDS[kind]}}}*" if kind else "*"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    workbooks = _as_workbooks(files.select("path", "content").union(_skipped_files(files)))
     return workbooks.where(F.col("sheet_kind") == kind) if kind else workbooks
 
 
@@ -89,11 +94,8 @@ def stream_workbooks(spark: SparkSession, folder: str, files_per_batch: int) ->
 
 
 def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes in ``folder``, which Spark's file source passes over in silence."""
-    listed = list_files(spark, f"{folder}/{VISIBLE_FILES}")
-    names = [file.getPath().getName() for file in listed if file.getLen() == 0 and file.isFile()]
-    files = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-    return _as_workbooks(files.withColumn("content", F.lit(b"")))
+    """The files of no bytes in ``folder``, as a workbooks table."""
+    return _as_workbooks(_skipped_files(spark.read.format("binaryFile").load(folder)))
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -123,13 +125,23 @@ def sheet_rows(decoded: DataFrame, kind: str) -> DataFrame:
     return typed.dropna(how="all", subset=list(SHEETS[kind]))
 
 
+def _skipped_files(files: DataFrame) -> DataFrame:
+    """Spark's file source lists an empty file but gives no row for it; these are those rows."""
+    names = pa.array(input_file_names(files), pa.string())
+    listed = files.sparkSession.createDataFrame(pa.table({"path": names}))
+    read = files.selectExpr("substring_index(path, '/', -1) AS path")
+    return listed.join(read, "path", "left_anti").withColumn("content", F.lit(b""))
+
+
 def _as_workbooks(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     number = F.regexp_extract(name, _FILE_NAME, 2).try_cast("bigint")
+    stem = F.regexp_extract(name, _FILE_NAME, 1)
+    translated = first_match({kind: stem.endswith(word) for kind, word in SPANISH_KINDS.items()})
     return files.select(
         F.coalesce(number, F.lit(0)).alias("file_id"),
         name.alias("file_name"),
-        F.regexp_extract(name, _FILE_NAME, 1).alias("sheet_kind"),
+        F.coalesce(translated, stem).alias("sheet_kind"),
         F.col("content").alias("file_bytes"),
     )
 

@@ -4,6 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 logger = logging.getLogger(__name__)
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
-# A glob for the files that Spark reads: those not hidden by a leading dot or underscore.
-VISIBLE_FILES = "[^._]*"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -58,5 +57,12 @@ def list_files(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     return glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or ()
 
 
+def input_file_names(frame: DataFrame) -> list[str]:
+    """The names of the files behind ``frame``, fetched from the JVM in one call, not one each."""
+    strings = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    uris = strings.join("\n", frame._jdf.inputFiles())
+    return [unquote(uri.rpartition("/")[2]) for uri in uris.splitlines()]
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-"""The estimates stay within their error bounds, judged against exact counts."""
+"""The estimates stay within their error bounds, measured against exact counts."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from stockcast.operators.sketches import frequent_products
 from stockcast.plans import estimates
 from stockcast.plans.sql import statement
 from stockcast.sources.schemas import TABLES
@@ -67,6 +68,13 @@ def test_frequent_products(spark, data_dir):
         assert abs(row["moves"] - counts[key]) <= 0.005 * totals[key[0]] <= counts[key]
 
 
+def test_frequent_products_stand_out_from_more_products_than_are_tracked(spark):
+    product = "CASE WHEN id < 4000 THEN -1 WHEN id < 5990 THEN -2 ELSE id END AS product_id"
+    moves = spark.range(400_000).selectExpr("'SO' AS so", "1 AS customer_id", "1 AS wh_id", product)
+    [row] = frequent_products(moves).collect()
+    assert row.product_id == -1 and abs(row.moves - 4000) <= 0.001 * 400_000
+
+
 def test_input_profile(spark, data_dir):
     profile = records(estimates.approx_input_profile(spark, data_dir))
     rows = by_key(profile, "table_name", "column_name")

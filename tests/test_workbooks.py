@@ -8,6 +8,7 @@ import pytest
 from stockcast.plans import sales, workbooks
 from stockcast.plans.sql import statement
 from stockcast.sources.schemas import INVENTORY, PRODUCTS
+from stockcast.sources.workbooks import scan_workbooks
 from stockcast.streaming.workbooks import WorkbookLoader
 from tests import tables
 from tests.compare import assert_same_rows, query, records
@@ -101,6 +102,21 @@ def test_dates_follow_the_workbooks_date_system(spark, tmp_path):
     ]
 
 
+def test_file_names_give_kind_and_order(spark, tmp_path):
+    expected = {
+        "movements_00102.xlsx": (102, "movements"),
+        "products.xlsx": (0, "products"),
+        "Lista de productos.xlsx": (0, "products"),
+        "Norte + Sur inventario_7.xlsx": (7, "inventory"),
+        "notes.v2.txt": (0, "notes.v2"),
+    }
+    for name in expected:
+        (tmp_path / name).write_bytes(STOCK)
+    files = scan_workbooks(spark, str(tmp_path)).collect()
+    assert {file.file_name: (file.file_id, file.sheet_kind) for file in files} == expected
+    assert scan_workbooks(spark, str(tmp_path), "products").count() == 2
+
+
 def test_ingest_sets_bad_files_aside_and_replaces_its_table(spark, tmp_path):
     folder, out_dir = drop(tmp_path / "in", DELIVERIES), str(tmp_path / "out")
     for _ in range(2):
