@@ -100,8 +100,8 @@ class SalesStore:
     def _revised_lines(self, movements: DataFrame) -> DataFrame:
         """The new state of each line in the batch, and a deletion under any week that it left."""
         arrived = line_parts(movements)
-        stored = self.lines.read(matching=arrived.select(*LINE_KEY))
-        stored = stored.withColumn("was_stored", F.lit(True))
+        earlier = self.lines.read(matching=arrived.select(*LINE_KEY))
+        stored = earlier.withColumn("was_stored", F.lit(True))
         lines = combine_line_parts(
             arrived.unionByName(stored, allowMissingColumns=True),
             F.bool_or("was_stored").alias("was_stored"),

@@ -40,10 +40,12 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        folders = map(self._folder, self.batches() if batches is None else batches)
-        rows = self._spark.read.schema(ddl(self._schema)).parquet(*folders)
-        # The limit tells the optimizer that there is nothing to join or shuffle.
-        return rows.limit(0) if batches == [] else rows
+        numbers = self.batches() if batches is None else batches
+        if not numbers:
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._schema.items()]
+            # The limit tells the optimizer that there is nothing to join or shuffle.
+            return self._spark.range(0).selectExpr(*nulls).limit(0)
+        return self._spark.read.schema(ddl(self._schema)).parquet(*map(self._folder, numbers))
 
     def _folder(self, batch_id: int | str) -> str:
         return f"{self._path}/batch_{batch_id}"
@@ -54,7 +56,7 @@ class KeyedTable:
 
     A batch holds only the rows that changed, and readers take the newest row of each key. After
     ``snapshot_every`` batches the table is written out whole, so readers never open more than
-    that many batches. Folders older than the newest snapshot can be expired by the storage.
+    that many batches. Folders with a lower number than the newest snapshot may be removed.
     """
 
     def __init__(

@@ -119,9 +119,7 @@ def sheet_rows(decoded: DataFrame, kind: str) -> DataFrame:
         f"{_CELL_READERS[column_type](f'{kind}[{position}]')} AS {name}"
         for position, (name, column_type) in enumerate(SHEETS[kind].items())
     ]
-    rows = decoded.where(F.isnotnull(kind))
-    # Passing through a generator keeps Spark from converting every cell again for the filter.
-    typed = rows.selectExpr(*ROW_ORIGIN, f"inline(array(struct({', '.join(columns)})))")
+    typed = decoded.where(F.isnotnull(kind)).selectExpr(*ROW_ORIGIN, *columns)
     return typed.dropna(how="all", subset=list(SHEETS[kind]))
 
 
