@@ -5,30 +5,44 @@ from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StructType
 
 from stockcast.operators.ordering import slice_by_range
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 HEAVY_KEYS = 20_000
 
+_BYTES_PER_ENTRY = 32
+
 Model = TypeVar("Model")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow, fixed-width rows for broadcast if it has few enough."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    """Mark a stored table of fixed-width rows for broadcast if it fits in the limit."""
+    return F.broadcast(table) if _is_small(table) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
-    """Inner-join ``rows`` to ``table``, which has one fixed-width row per ``key``.
+    """Inner-join ``rows`` to a stored ``table`` that has one fixed-width row per ``key``.
 
-    ``weight`` tells how common each key is. The ``HEAVY_KEYS`` commonest are broadcast and their
-    rows stay where they are. Only the others are shuffled, and none of those keys can hold more
-    than one part in ``HEAVY_KEYS`` of the total weight.
+    A small table is broadcast. Of a large one only the ``HEAVY_KEYS`` keys with the most ``weight``
+    are, and their rows are then scattered while the others are shuffled to their keys. None of those
+    can hold more than one part in ``HEAVY_KEYS`` of the total weight.
     """
-    heavy = F.broadcast(table.orderBy(F.desc(weight), key).limit(HEAVY_KEYS))
-    light = rows.join(heavy, key, "left_anti").join(table, key)
-    return rows.join(heavy, key).unionByName(light)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key)
+    entry = F.struct(*(name for name in table.columns if name != key))
+    heavy = table.orderBy(F.desc(weight), key).limit(HEAVY_KEYS).select(key, entry.alias("heavy"))
+    light = table.select(key, F.xxhash64(key).alias("route"), entry.alias("light"))
+    route = F.when(F.isnull("heavy"), F.xxhash64(key)).otherwise(F.xxhash64(*rows.columns))
+    return (
+        rows.join(F.broadcast(heavy), key, "left")
+        .withColumn("route", route)
+        .join(light, [key, "route"], "left")
+        .withColumn("entry", F.coalesce("heavy", "light"))
+        .where(F.isnotnull("entry"))
+        .select(*rows.columns, "entry.*")
+    )
 
 
 def running_totals(
@@ -68,3 +82,14 @@ def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """
     fields, kind = spark.sparkContext.broadcast(vars(model)), type(model)
     return lambda: kind(**fields.value)
+
+
+def _is_small(table: DataFrame) -> bool:
+    return table.count() * (_width(table.schema) + _BYTES_PER_ENTRY) <= MAX_BROADCAST_BYTES
+
+
+def _width(kind: DataType) -> int:
+    """The bytes of a value in a row. A binary value is taken to be a 16-byte digest."""
+    if isinstance(kind, StructType):
+        return 16 + sum(_width(field.dataType) for field in kind.fields)
+    return 24 if isinstance(kind, BinaryType) else 8
