@@ -1,8 +1,10 @@
 """Joins and running totals that stay balanced when one key holds much of a table."""
 
+import gc
 from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StructType
@@ -80,8 +82,18 @@ def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
 
     Only the fields travel, so executors need not be able to import the class.
     """
-    fields, kind = spark.sparkContext.broadcast(vars(model)), type(model)
-    return lambda: kind(**fields.value)
+    fields, kind, loaded = spark.sparkContext.broadcast(vars(model)), type(model), []
+
+    def fetch() -> Model:
+        if not loaded:
+            # A reused worker may still hold an earlier job's model and buffers as garbage.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+            loaded.append(kind(**fields.value))
+        return loaded[0]
+
+    return fetch
 
 
 def _is_small(table: DataFrame) -> bool:

@@ -49,6 +49,14 @@ class NgramModel:
     distinct_tokens: int
 
 
+@dataclass(frozen=True)
+class _CommonWords:
+    """Sorted keys and their counts, and a last entry with count 0 for whatever sorts after them."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+
 def fit_ngram_model(docs: DataFrame, order: int = 2, shard_bytes: int = 16 << 20) -> NgramModel:
     """Count every n-gram of up to ``order`` tokens in all of every text. None is pruned.
 
@@ -275,12 +283,11 @@ def _score_common_words(model: NgramModel, added: float, max_words: int) -> Colu
         if room >= 0:
             lowest = step
     common = model.vocabulary.where(level >= lowest).toArrow().sort_by("key")
-    shared = model.vocabulary.sparkSession.sparkContext.broadcast(
-        [np.append(common[name].to_numpy(), 0) for name in ("key", "count")]
-    )
+    table = _CommonWords(*(np.append(common[name].to_numpy(), 0) for name in ("key", "count")))
+    fetch_table = ship(model.vocabulary.sparkSession, table)
 
     def count_common_words(texts: pa.Array) -> pa.Array:
-        known, counts = shared.value
+        known, counts = fetch_table().keys, fetch_table().counts
         keys, bounds = _ngram_keys(texts, 1)
         tokens = np.delete(keys[:, 0], bounds[:-1]).view(np.int64)
         bounds = bounds - np.arange(len(bounds))
