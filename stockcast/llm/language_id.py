@@ -1,11 +1,12 @@
 """The language of every word and of every document, for text that may switch between languages."""
 
+from collections import Counter
 from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.llm import words
@@ -17,6 +18,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 200
 
 _LETTER = r"\p{L}"
+_GRADES_PER_BIT = 16
 _LEXICON_WORDS = 300
 _STEPS_PER_LANGUAGE = 25
 _LEARNING_RATE = 0.1
@@ -34,29 +36,19 @@ def fit_language_model(
 ) -> Crf:
     """Train a word-level CRF on rows with a ``text`` and the ``lang`` of the whole text.
 
-    The sample is bounded: per language the ``texts_per_language`` distinct texts with the smallest
-    hashes, and of each up to ``words_per_text`` words, evenly spread from its start to its end.
+    The sample is bounded: per language at most ``texts_per_language`` distinct texts, chosen by
+    hash, and of each up to ``words_per_text`` words, evenly spread from its start to its end.
     Stretches of these are spliced into code-switched texts, in which every word's label is known.
 
     Rows with a null label or without a letter teach nothing, and with no other row the model knows
     no language. The model does not depend on row order, repeats or partitioning.
     """
-    rows = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select(
-        "lang", "text", F.xxhash64("text").alias("draw")
+    rows = (
+        labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+        .select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
+        .withColumn("grade", F.floor(_GRADES_PER_BIT * F.log2(F.col("draw") + 1.0)))
     )
-    # Spark applies the limit on the rank in every task before it shuffles by language.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    cutoffs = dict(
-        rows.select("lang", "draw")
-        .distinct()
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= texts_per_language)
-        .groupBy("lang")
-        .agg(F.max("draw"))
-        .take(MAX_LANGUAGES + 1)
-    )
-    if len(cutoffs) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} different values")
+    cutoffs = _sample_cutoffs(rows, texts_per_language)
     if not cutoffs:
         return Crf.untrained([], pa.array([], pa.string()), np.zeros((0, 0), bool))
 
@@ -71,7 +63,7 @@ def fit_language_model(
 
     cutoff = F.create_map(*(F.lit(value) for entry in cutoffs.items() for value in entry))
     sample = (
-        rows.where(F.col("draw") <= cutoff[F.col("lang")])
+        rows.where(F.col("grade") <= cutoff[F.col("lang")])
         .dropDuplicates(["lang", "draw"])
         .select("lang", "draw", words.text_udf(spread_words, "array<string>")("text").alias("words"))
         .toArrow()
@@ -114,6 +106,23 @@ def _letters(texts: pa.Array) -> Words:
     return words.split_words(texts).folded(_LETTER)
 
 
+def _sample_cutoffs(rows: DataFrame, limit: int) -> dict[str, int]:
+    """For each language, the highest grade up to which it has at most ``limit`` distinct texts."""
+    histogram = (
+        rows.groupBy("lang", "grade")
+        .agg(F.count_distinct("draw"))
+        .take(MAX_LANGUAGES * 64 * _GRADES_PER_BIT + 1)
+    )
+    cutoffs, texts = {}, Counter()
+    for lang, grade, count in sorted(histogram):
+        texts[lang] += count
+        if texts[lang] <= limit:
+            cutoffs[lang] = grade
+    if len(texts) > MAX_LANGUAGES:
+        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} different values")
+    return cutoffs
+
+
 def _train(langs: pa.Array, word_lists: pa.Array) -> Crf:
     """Maximise the conditional likelihood of spliced texts with AdaGrad."""
     langs, encoded = langs.dictionary_encode(), word_lists.flatten().dictionary_encode()
