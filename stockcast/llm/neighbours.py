@@ -117,8 +117,13 @@ def search(
     asked = materialize_table(
         _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     )
-    blocks = max(math.ceil(asked.count() / block_queries), 1)
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    count = max(asked.count(), 1)
+    blocks = math.ceil(count / block_queries)
+    # Going by bytes, Spark would leave these small but expensive rows to a few tasks.
+    tasks = min(math.ceil(count / _QUERIES_PER_STEP), spark.sparkContext.defaultParallelism)
+    asked = asked.repartition(max(tasks, blocks), "vec_id").withColumn(
+        "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    )
     visits = asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard long, cells array<int>")
     shards = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
