@@ -17,7 +17,7 @@ from stockcast.llm.minhash import MinHash
 from stockcast.storage import materialize_table
 
 _MEMBERS_PER_LANE = 256
-_SLOT = ["bucket", "size", "lane"]
+_SLOT = ["bucket", "size"]
 
 
 def rare_shingle_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -130,9 +130,9 @@ def mark_strays(members: DataFrame) -> DataFrame:
 
 
 def stray_visits(members: DataFrame) -> DataFrame:
-    """List for each stray the lanes and sizes of its bucket that can hold a partner.
+    """List for each stray the sizes in its bucket that a partner can have.
 
-    ``partners`` counts the members there, so its sum bounds the comparisons that remain.
+    ``partners`` counts the members of that size, so its sum bounds the comparisons that remain.
     """
     slots = members.groupBy(*_SLOT).agg(
         F.count("*").alias("partners"), F.max("reach").alias("farthest")
@@ -149,8 +149,10 @@ def stray_visits(members: DataFrame) -> DataFrame:
 def remaining_pairs(members: DataFrame, visits: DataFrame) -> DataFrame:
     """Every pair from two components that the filters cannot rule out."""
     met_earlier = F.coalesce(F.col("previous") == F.col("visitor.previous"), F.lit(False))
+    lanes = members.select(*_SLOT, "lane").distinct()
     return (
-        visits.join(members, _SLOT)
+        visits.join(broadcast_if_small(materialize_table(lanes)), _SLOT)
+        .join(members, lanes.columns)
         .where("component != visitor.component AND visitor.size <= reach")
         .where(~met_earlier)
         .select(F.col("node").alias("a"), F.col("visitor.node").alias("b"))
