@@ -19,7 +19,8 @@ MAX_ORDER = 3
 # Inverse roots must stay this far inside the unit circle to count as stationary and invertible.
 MAX_ROOT = 0.99
 
-_MAX_STEPS = 10
+# An estimate that has not settled after this many steps never will, and counts as failed.
+_STEP_LIMIT = 1000
 # An estimate has settled once a step changes its squared error by less than this share.
 _TOLERANCE = 1e-3
 _RESULT = {
@@ -124,7 +125,10 @@ def _search_orders(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _estimate(values: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Take damped Gauss-Newton steps from white noise, refusing those to an unstable model."""
+    """Take damped Gauss-Newton steps from white noise, refusing those to an unstable model.
+
+    Returns the models and their squared errors, which are infinite where a model did not settle.
+    """
     lag = np.arange(MAX_ORDER)
     free = np.hstack([lag < orders[:, :1], lag < orders[:, 1:2], orders[:, 2:] == 1])
     model = np.zeros(free.shape)
@@ -133,7 +137,7 @@ def _estimate(values: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.nd
     sse = (errors**2).sum(axis=1)
     damping = np.full(len(values), 0.1)
     moving = np.flatnonzero(free[:, :-1].any(axis=1))
-    for _ in range(_MAX_STEPS):
+    for _ in range(_STEP_LIMIT):
         if not moving.size:
             break
         trial = model[moving] + _step(*(x[moving] for x in (values, model, errors, free, damping)))
@@ -147,6 +151,7 @@ def _estimate(values: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.nd
             kept[moving[better]] = tried[better]
         damping[moving] *= np.where(better, 0.3, 6.0)
         moving = moving[~settled]
+    sse[moving] = np.inf
     return model, sse
 
 
@@ -154,8 +159,8 @@ def _step(
     values: np.ndarray, model: np.ndarray, errors: np.ndarray, free: np.ndarray, damping: np.ndarray
 ) -> np.ndarray:
     ar, ma, mean = _split(model)
-    sources = np.stack([values - mean, errors, _remove_ar(np.ones_like(values), ar)])
-    by_ar, by_ma, by_mean = _remove_ma(sources, ma)
+    sources = np.stack([values - mean, errors, remove_ar(np.ones_like(values), ar)])
+    by_ar, by_ma, by_mean = remove_ma(sources, ma)
     slopes = np.zeros((*free.shape, values.shape[1]))
     for lag in range(1, MAX_ORDER + 1):
         slopes[:, lag - 1, lag:] = by_ar[:, :-lag]
@@ -175,17 +180,19 @@ def _split(model: np.ndarray) -> list[np.ndarray]:
 def _errors(values: np.ndarray, model: np.ndarray) -> np.ndarray:
     """One-step errors, taking the series to rest at its mean before it begins."""
     ar, ma, mean = _split(model)
-    return _remove_ma(_remove_ar(values - mean, ar), ma)
+    return remove_ma(remove_ar(values - mean, ar), ma)
 
 
-def _remove_ar(values: np.ndarray, ar: np.ndarray) -> np.ndarray:
+def remove_ar(values: np.ndarray, ar: np.ndarray) -> np.ndarray:
+    """Take from each value what the values before it explain."""
     rest = values.copy()
     for lag in range(1, MAX_ORDER + 1):
         rest[:, lag:] -= ar[:, lag - 1 : lag] * values[:, :-lag]
     return rest
 
 
-def _remove_ma(values: np.ndarray, ma: np.ndarray) -> np.ndarray:
+def remove_ma(values: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Take from each value what the errors before it explain, which leaves its own error."""
     by_week, terms = np.moveaxis(values, -1, 0).copy(), ma.T.copy()
     for week in range(1, len(by_week)):
         for lag in range(min(week, MAX_ORDER)):
