@@ -1,5 +1,7 @@
 """An early warning of dead stock: the chance that a selling product is about to stop."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 # Each is a count of weeks, so the number of their combinations is bounded whatever the data.
 _SIGNALS = ("observed_weeks", "active_weeks", "idle_weeks", "recent_weeks", "earlier_weeks")
 
@@ -25,7 +29,8 @@ def dormancy_risk(
     nothing from the weeks that decide the outcome. If history is too short to learn from, the risk
     follows from the product's share of active weeks alone.
 
-    ``weekly`` is weekly sales with ``weeks_ago``.
+    ``training_cutoffs`` bounds the labelled rows: one per selling product for each of that many
+    earlier cutoffs, ``quiet_weeks`` apart. ``weekly`` is weekly sales with ``weeks_ago``.
     """
     cutoffs = [quiet_weeks * step for step in range(1, training_cutoffs + 2)]
     cases = _cases(weekly, cutoffs, quiet_weeks, settings.rotation_lookback + 1)
@@ -45,6 +50,8 @@ def dormancy_risk(
         model = learner.fit(examples.withColumn("features", features))
         current = model.transform(current.withColumn("features", features))
         risk = vector_to_array("probability")[1]
+    else:
+        logger.warning("Too little history to learn from; dormancy risk goes by active weeks alone")
     return current.select("product_id", "active_weeks", "went_dormant", risk.alias("risk"))
 
 

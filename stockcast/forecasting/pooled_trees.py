@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.numbers import NOISE, clamp_non_negative
 from stockcast.functions.weeks import add_weeks
 from stockcast.operators.features import CALENDAR_FEATURES, LAG_FEATURES, WARMUP_WEEKS, add_features
+from stockcast.operators.ordering import fixed_layout
 from stockcast.operators.panel import SERIES_ID, require_history, to_panel
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
@@ -40,7 +41,8 @@ def pooled_tree_backtest(series: DataFrame, settings: Settings = DEFAULTS) -> Da
     if training.isEmpty():
         scored = holdout.withColumn("prediction", F.lit(0.0))
     else:
-        scored = GBTRegressor(**_LEARNER).fit(training).transform(holdout)
+        model = GBTRegressor(**_LEARNER).fit(fixed_layout(training, "product_id", "week_start"))
+        scored = model.transform(holdout)
     prediction = clamp_non_negative(F.col(_ANCHOR) + F.col("scale") * F.col("prediction"))
     return scored.select(
         "product_id", "week_start", "units", "baseline", prediction.alias("prediction")

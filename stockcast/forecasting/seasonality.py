@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import round_half_even, without_noise
 from stockcast.functions.series import array_mean, array_sum, let, sum_of_squares
+from stockcast.operators.ordering import fixed_layout
 from stockcast.operators.panel import require_history
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.storage import materialize
@@ -74,8 +75,7 @@ def cluster_demand_shapes(
             "effect", lambda value: round_half_even(F.try_divide(value, length), SHAPE_DIGITS)
         ),
     )
-    # The starting centres are drawn by position, so a fixed order makes the result repeatable.
-    effects = seasonal_effects(series.sortWithinPartitions("product_id"), settings)
+    effects = seasonal_effects(series, settings)
     shapes = materialize(effects.select("product_id", shape.alias("shape")))
     seasonal = shapes.where("shape[0] IS NOT NULL")
     members, centres = _divide(seasonal, clusters, settings.season_weeks)
@@ -95,7 +95,7 @@ def _divide(shapes: DataFrame, clusters: int, width: int) -> tuple[DataFrame, Da
         own = [F.when(F.col("shape") == F.lit(shape), i) for i, shape in enumerate(few[:clusters])]
         members = shapes.withColumn("cluster", F.coalesce(*own, F.lit(0)))
         return members, _centres(members, width)
-    points = shapes.withColumn("features", array_to_vector("shape"))
+    points = fixed_layout(shapes, "product_id").withColumn("features", array_to_vector("shape"))
     learner = KMeans(
         k=clusters, maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE, predictionCol="cluster"
     )

@@ -1,6 +1,7 @@
 """Work that depends on the order of a whole table, done without sending it through one task."""
 
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from stockcast.storage import materialize
 
 _BINS = 4096
 _MAX_BROADCAST_MARKERS = 500_000
+_MIN_PARTITIONS = 8
+_ROWS_PER_PARTITION = 500_000
 
 
 def attach_latest_marker(rows: DataFrame, position: str, markers: DataFrame) -> DataFrame:
@@ -51,3 +54,45 @@ def slice_by_range(rows: DataFrame, *order: str) -> DataFrame:
     The result is stored, since the cuts come from a sample and must not move between readers.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
+def running_totals(
+    rows: DataFrame, order: Sequence[str], totals: Mapping[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add each of ``totals`` as a cumulative sum in ``order``, restarting for each ``within`` key.
+
+    The table is range-sorted into slices that are summed side by side. Only one key can run on
+    from a slice into the next, so the sums carried over are at most one row per slice.
+    ``within`` keys must not be null.
+    """
+    sliced = slice_by_range(rows, *within, *order)
+    keys = ["slice", *within]
+    earlier = Window.partitionBy(*within).orderBy("slice").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        sliced.groupBy(*keys)
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .select(
+            *keys,
+            F.count("*").over(earlier).alias("earlier_slices"),
+            F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("carried"),
+        )
+        .where(F.col("earlier_slices") > 0)
+    )
+    sums = [
+        (F.sum(value).over(so_far) + F.coalesce(F.col("carried")[name], F.lit(0))).alias(name)
+        for name, value in totals.items()
+    ]
+    return sliced.join(F.broadcast(carried), keys, "left").select(*rows.columns, *sums)
+
+
+def fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
+    """Store rows in partitions and an order that follow from their unique ``key`` alone.
+
+    Spark's learners draw their samples by partition and position. On this layout they fit the same
+    model whatever the number of cores. ``rows`` is read twice, so it should be stored already.
+    """
+    partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
+    return materialize(rows.repartition(partitions, *key).sortWithinPartitions(*key))

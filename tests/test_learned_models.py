@@ -68,6 +68,24 @@ def test_pooled_trees_never_see_the_week_they_predict(spark, medium_units):
     assert_same_rows(after, before)
 
 
+@pytest.mark.parametrize("learner", [pooled_tree_backtest, cluster_demand_shapes])
+def test_learners_give_the_same_rows_under_any_partitioning(
+    spark, spark_settings, medium_units, learner
+):
+    series = tables.series(spark, medium_units)
+    few = records(learner(series.repartition(2, "product_id")))
+    spark_settings({"spark.sql.shuffle.partitions": 5})
+    assert_same_rows(records(learner(series.repartition(11, "product_id"))), few)
+
+
+def test_pooled_trees_learn_what_no_average_can(spark):
+    # High and low weeks alternate, so any mean of past weeks misses by about 10.
+    noise = np.random.default_rng(8).normal(size=(150, 60))
+    units = {p: 30 + 10 * (-1) ** (np.arange(60) + p) + noise[p] for p in range(150)}
+    rows = records(pooled_tree_backtest(tables.series(spark, units)))
+    assert np.mean([abs(row["prediction"] - row["units"]) for row in rows]) < 2
+
+
 def test_pooled_trees_cope_with_a_single_flat_product(spark):
     rows = records(pooled_tree_backtest(tables.series(spark, {1: [4] * 18})))
     assert [row["prediction"] for row in rows] == approx([4] * 8)
