@@ -17,7 +17,7 @@ _PART = ["conv_id", "part"]
 
 @dataclass(frozen=True)
 class Template:
-    r"""A turn is ``opening``, its role's label, ``separator``, its text, ``closing`` and a new line.
+    r"""A turn is ``opening``, a role label, ``separator``, the text, ``closing`` and a new line.
 
     Inside a text, a backslash is doubled and a control string gets one after its first character,
     as in ``<\/turn>``. No control string is left, and dropping each escaping backslash undoes it.
@@ -85,7 +85,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
     parts that are folded and rendered apart, so that no task has to hold all of it.
 
     An event delivered twice counts once. Different events with the same ``seq`` go by kind, deltas
-    last, and then by text; a null ``seq`` comes first. Events of a null or unknown kind are ignored.
+    last, and then by text; a null ``seq`` comes first. Null and unknown kinds are ignored.
     A null text or role is empty. Null ids and turns are values like any other, and null turns make
     up the null part. Other columns are ignored, and an empty log gives no messages.
     """
@@ -107,7 +107,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
         .repartition(*_PART)
         .withColumn("step", step)
         .select(*message, "step", last_reset.alias("reset"), last_role["role"].alias("role"))
-        .where(F.isnull("reset") | ((F.col("step") >= F.col("reset")) & (F.col("reset.kind") != DELETE)))
+        .where(f"reset IS NULL OR (step >= reset AND reset.kind != '{DELETE}')")
         .groupBy(*message, F.coalesce("role", F.lit("")).alias("role"))
         .agg(F.array_join(F.sort_array(F.collect_set("step"))["text"], "").alias("text"))
         .drop("message_id")
@@ -120,7 +120,7 @@ def render(
     """Render the messages of ``fold_events`` as ``conv_id, part, formatted, loss_mask``.
 
     Messages go by turn, ties by role and text, and equal ones are all kept. A conversation is its
-    parts in order, the null part last. ``loss_mask`` lists the ``start`` and excluded ``end``, in code
+    parts in order, the null part last. ``loss_mask`` has ``start`` and excluded ``end``, in code
     points of the part, of the text of each message from a ``trained`` role.
     """
     footer = f"{template.closing}\n"

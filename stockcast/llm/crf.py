@@ -58,7 +58,7 @@ class Crf:
         return _normalised(forward * backward, 1)
 
     def gradients(self, text: Words, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the log-likelihood of ``labels``, for each of the three sets of weights."""
+        """The gradient of the log-likelihood of ``labels``, for the three sets of weights."""
         features, transitions = self._features(text.vocabulary), np.exp(self.transitions)
         potentials = self._potentials(features)[text.codes]
         forward, backward = forward_backward(potentials, text.bounds, transitions)
@@ -146,7 +146,9 @@ def forward_backward(
     for step in reversed(range(width)):
         backward[step] = leaving
         leaving = _normalised(cross(leaving * emitted[step], step, transitions), 0)
-    return tuple(side.transpose(2, 0, 1).reshape(-1, labels)[:count] for side in (forward, backward))
+    return tuple(
+        side.transpose(2, 0, 1).reshape(-1, labels)[:count] for side in (forward, backward)
+    )
 
 
 def _normalised(values: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:

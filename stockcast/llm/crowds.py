@@ -106,7 +106,7 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
 
 
 def mark_strays(members: DataFrame) -> DataFrame:
-    """Add ``stray`` to members that have their ``component``, and a ``lane`` to split big buckets."""
+    """Add ``stray`` to members that have a ``component``, and a ``lane`` to split big buckets."""
     buckets = materialize_table(
         members.groupBy("bucket", "component")
         .count()

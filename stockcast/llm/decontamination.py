@@ -143,10 +143,12 @@ class _SeedIndex:
         order = np.argsort(seeds)
         occupied = np.zeros(8 * len(seeds) + (1 << 20), bool)
         occupied[seeds % np.uint64(len(occupied))] = True
-        return cls(items["item_id"].to_pylist(), tokens, bounds, seeds[order], owners[order], occupied)
+        return cls(
+            items["item_id"].to_pylist(), tokens, bounds, seeds[order], owners[order], occupied
+        )
 
     def hits(self, seeds: np.ndarray) -> np.ndarray:
-        """The places of the seeds that some item has. A bitmap turns most away before the search."""
+        """The places of the seeds that some item has. A bitmap spares most of them the search."""
         likely = np.flatnonzero(self.occupied[seeds % np.uint64(len(self.occupied))])
         nearest = np.searchsorted(self.seeds, seeds[likely], "right") - 1
         return likely[self.seeds[nearest] == seeds[likely]]
@@ -204,7 +206,9 @@ def _join_by_shuffle(rows: DataFrame, items: DataFrame, tiling: Tiling) -> DataF
     )
     candidates = materialize_table(
         texts.select("digest", F.explode(F.array_distinct(seeded("text")["seeds"])).alias("seed"))
-        .join(items.select("item", "seeded.needed", F.explode("seeded.seeds").alias("seed")), "seed")
+        .join(
+            items.select("item", "seeded.needed", F.explode("seeded.seeds").alias("seed")), "seed"
+        )
         .groupBy("digest", "item", "needed")
         .count()
         .where(F.col("count") * tiling.min_match >= F.col("needed"))

@@ -1,16 +1,14 @@
-"""Joins and running totals that stay balanced when one key holds much of a table."""
+"""Broadcasts of a checked size, and a join that stays balanced when one key is very common."""
 
 import gc
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StructType
 
-from stockcast.operators.ordering import slice_by_range
-
 MAX_BROADCAST_BYTES = 32 << 20
 HEAVY_KEYS = 20_000
 
@@ -28,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     """Inner-join ``rows`` to a stored ``table`` that has one fixed-width row per ``key``.
 
     A small table is broadcast. Of a large one only the ``HEAVY_KEYS`` keys with the most ``weight``
-    are, and their rows are then scattered while the others are shuffled to their keys. None of those
+    are, and their rows are scattered while the others are shuffled to their keys. None of those
     can hold more than one part in ``HEAVY_KEYS`` of the total weight.
     """
     if _is_small(table):
@@ -47,36 +45,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     )
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[str], totals: Mapping[str, Column], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add each of ``totals`` as a cumulative sum in ``order``, restarting for each ``within`` key.
-
-    The table is range-sorted into slices that are summed side by side. Only one key can run on
-    from a slice into the next, so the sums carried over are at most one row per slice.
-    ``within`` keys must not be null.
-    """
-    sliced = slice_by_range(rows, *within, *order)
-    keys = ["slice", *within]
-    earlier = Window.partitionBy(*within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        sliced.groupBy(*keys)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(
-            *keys,
-            F.count("*").over(earlier).alias("earlier_slices"),
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("carried"),
-        )
-        .where(F.col("earlier_slices") > 0)
-    )
-    sums = [
-        (F.sum(value).over(so_far) + F.coalesce(F.col("carried")[name], F.lit(0))).alias(name)
-        for name, value in totals.items()
-    ]
-    return sliced.join(F.broadcast(carried), keys, "left").select(*rows.columns, *sums)
-
-
 def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a dataclass of arrays and plain values; the result fetches it inside a task.
 

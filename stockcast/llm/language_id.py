@@ -65,7 +65,9 @@ def fit_language_model(
     sample = (
         rows.where(F.col("grade") <= cutoff[F.col("lang")])
         .dropDuplicates(["lang", "draw"])
-        .select("lang", "draw", words.text_udf(spread_words, "array<string>")("text").alias("words"))
+        .select(
+            "lang", "draw", words.text_udf(spread_words, "array<string>")("text").alias("words")
+        )
         .toArrow()
         .sort_by([("lang", "ascending"), ("draw", "ascending")])
     )
@@ -143,13 +145,17 @@ def _train(langs: pa.Array, word_lists: pa.Array) -> Crf:
     squares = [np.full_like(group, 0.1) for group in weights]
     random = np.random.default_rng(0)
     for _ in range(_STEPS_PER_LANGUAGE * max(len(labels), 4)):
-        spoken = random.choice(np.flatnonzero(np.diff(pools)), _TEXTS_PER_STEP * _STRETCHES_PER_TEXT)
+        spoken = random.choice(
+            np.flatnonzero(np.diff(pools)), _TEXTS_PER_STEP * _STRETCHES_PER_TEXT
+        )
         lengths = random.integers(1, _LONGEST_STRETCH, len(spoken), endpoint=True)
         lengths = np.minimum(lengths, np.diff(pools)[spoken])
         starts = random.integers(pools[spoken], pools[spoken + 1] - lengths, endpoint=True)
         places = words.ranges(starts, lengths)
         used, spliced = np.unique(codes[places], return_inverse=True)
-        texts = Words(vocabulary.take(used), spliced, words.bounds_of(lengths)[::_STRETCHES_PER_TEXT])
+        texts = Words(
+            vocabulary.take(used), spliced, words.bounds_of(lengths)[::_STRETCHES_PER_TEXT]
+        )
         gradients = model.gradients(texts, truth[places])
         for group, square, gradient in zip(weights, squares, gradients, strict=True):
             square += gradient**2
@@ -172,7 +178,9 @@ def _identify(spark: SparkSession, model: Crf) -> Column:
             marginals = fetch_model().marginals(split)
         else:
             marginals = np.zeros((len(owners), 1))
-        mass = np.stack([np.bincount(owners, label * lettered, len(texts)) for label in marginals.T])
+        mass = np.stack(
+            [np.bincount(owners, label * lettered, len(texts)) for label in marginals.T]
+        )
         # The last bits depend on where the text lies in its batch, so they are rounded away.
         shares = np.round(mass / np.maximum(counts, 1), 9)
 

@@ -39,7 +39,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The stored filter (``shard, bits``) and the exact counts of single tokens (``key, count``)."""
+    """The stored filter (``shard, bits``) and exact counts of single tokens (``key, count``)."""
 
     order: int
     shard_count: int
@@ -61,7 +61,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, shard_bytes: int = 16 << 20
     """Count every n-gram of up to ``order`` tokens in all of every text. None is pruned.
 
     Tasks combine their own counts and shuffle them as packed arrays, so a frequent word costs one
-    entry per chunk of text. There is a shard for each ``shard_bytes`` of text and order, which bounds
+    entry per chunk of text. There is a shard per ``shard_bytes`` of text and order, which bounds
     a task's memory. A null text is empty, and repeated rows all count.
     """
     texts = docs.select("text")
@@ -77,7 +77,9 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, shard_bytes: int = 16 << 20
         texts.mapInArrow(count_ngrams, "shard long, once binary, keys binary, counts binary")
         .repartition(shard_count, "shard")
         .groupBy("shard")
-        .applyInArrow(_fill_shard, "shard long, bits binary, tokens array<struct<key: long, count: long>>")
+        .applyInArrow(
+            _fill_shard, "shard long, bits binary, tokens array<struct<key: long, count: long>>"
+        )
     )
     vocabulary = stored.select(F.inline("tokens"))
     tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
@@ -94,7 +96,7 @@ def score_documents(
     """Return ``doc_id, n_tokens, n_known, base_score, score`` for the whole text of every row.
 
     ``score`` is the log10 probability under the filter's counts. ``base_score`` is that under the
-    exact counts of single tokens, to compare it with, and ``n_known`` counts the tokens that have one.
+    exact counts of single tokens, for comparison, and ``n_known`` counts the tokens that have one.
 
     A filter of up to ``max_broadcast_bytes`` is broadcast. A larger one stays in its shards and the
     n-grams are sent there, with the same result. Likewise only the commonest words are broadcast,
@@ -115,7 +117,9 @@ def score_documents(
     else:
         scored = _score_at_shards(rows, model, smoothing, total)
     scored = materialize_table(
-        scored.select("doc_id", "score", "base.*").withColumn("row", F.monotonically_increasing_id())
+        scored.select("doc_id", "score", "base.*").withColumn(
+            "row", F.monotonically_increasing_id()
+        )
     )
     gain = F.log10(1 + F.col("count") / smoothing.added)
     rare = (
@@ -274,7 +278,7 @@ def _score_at_shards(
 
 
 def _score_common_words(model: NgramModel, added: float, max_words: int) -> Column:
-    """A text's ``n_tokens``, the ``gain`` of its common words over unknown ones, and the ``others``."""
+    """A text's ``n_tokens``, its common words' ``gain`` over unknown ones, and the ``others``."""
     level = F.floor(F.log2("count")).alias("level")
     histogram = model.vocabulary.groupBy(level).agg(F.count("*")).collect()
     lowest, room = math.inf, max_words

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.frames import lookup, running_totals
+from stockcast.llm.frames import lookup
 from stockcast.llm.strings import word_count
+from stockcast.operators.ordering import running_totals
 from stockcast.storage import materialize_table
 
 
@@ -45,7 +46,9 @@ class Mix:
         docs = self.docs.drop("epoch", "position")
         rows = docs.select(_content_key(docs).alias("content"), F.struct("*").alias("doc"))
         uses = self.schedule.select("content", "epoch", "position")
-        return rows.dropDuplicates(["content"]).join(uses, "content").select("doc.*", "epoch", "position")
+        return rows.dropDuplicates(["content"]).join(uses, "content").select(
+            "doc.*", "epoch", "position"
+        )
 
 
 def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -95,7 +98,9 @@ def plan_mix(
     queued = running_totals(uses, ["epoch", "lot", "row"], {"queued": F.col("size")}, ["queue"])
     # A queue closes at its target, so it cannot fill the room that another's long document leaves.
     timed = queued.where(F.col("queued") - F.col("size") < F.col("target")).select(
-        (F.col("queued") / F.col("weight")).alias("finish"), "lot", "row", "content", "epoch", "size"
+        (
+            F.col("queued") / F.col("weight")
+        ).alias("finish"), "lot", "row", "content", "epoch", "size"
     )
     served = running_totals(
         timed, ["finish", "lot", "row"], {"served": F.col("size"), "position": F.lit(1)}
@@ -113,7 +118,7 @@ def _targets(rows: DataFrame, weights: DataFrame, words: float, max_epochs: int)
     """Share ``words`` among the queues by weight, none getting more than it can supply.
 
     Queues run dry in order of supply over weight. For each queue, suppose that just those before it
-    have: the budget then lasts until some virtual time, and the latest of those times is the true one.
+    have: the budget then lasts until some virtual time, and the latest such time is the true one.
     """
     given = (
         weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))

@@ -208,7 +208,9 @@ def _rerank(entries: pa.Table, visits: pa.Table, dimension: int, k: int) -> pa.T
     for batch in visits.to_batches(_QUERIES_PER_STEP):
         queries = _matrix(batch["embedding"], dimension)
         rough = _score_cells(queries, batch["cells"], vectors, cells)
-        for query_id, query, scores in zip(batch["vec_id"].to_pylist(), queries, rough, strict=True):
+        for query_id, query, scores in zip(
+            batch["vec_id"].to_pylist(), queries, rough, strict=True
+        ):
             near = np.flatnonzero((scores > -np.inf) & (ids != query_id))
             if len(near) > k:
                 rounding = 1e-12 * longest * np.linalg.norm(query)

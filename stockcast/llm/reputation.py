@@ -41,7 +41,9 @@ def judge_urls(
     repeated pages pass through, other columns are ignored, and no pages give no rows.
     """
     parsed = pages.select(
-        "page_id", urls.host_of(F.col("url")).alias("host"), urls.path_of(F.col("url")).alias("path")
+        "page_id", urls.host_of(
+            F.col("url")
+        ).alias("host"), urls.path_of(F.col("url")).alias("path")
     )
     sightings = parsed.select("host", F.lit(None).cast("boolean").alias("bad")).union(
         outcomes.select(urls.host_of(F.col("url")), F.col("bad").cast("boolean"))
@@ -77,7 +79,9 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     return F.when((a < 1) & (margin > 0), odds / (1 + odds)).otherwise(0.0)
 
 
-def _site_posteriors(sightings: DataFrame, suffixes: Collection[str], confidence: float) -> DataFrame:
+def _site_posteriors(
+    sightings: DataFrame, suffixes: Collection[str], confidence: float
+) -> DataFrame:
     lineage = urls.lineage(F.col("host"), suffixes)
     totals = [F.sum(name).alias(name) for name in ("sightings", "labelled", "bad")]
     hosts = materialize_table(
@@ -100,7 +104,9 @@ def _site_posteriors(sightings: DataFrame, suffixes: Collection[str], confidence
             parent, alpha.alias("alpha"), beta.alias("beta"), F.col("sightings").alias("weight")
         )
         # A group's own pages are taken out of its parent, so that they do not count twice.
-        prior = (F.col("alpha") - F.col("bad")) / (F.col("alpha") + F.col("beta") - F.col("labelled"))
+        prior = (F.col("alpha") - F.col("bad")) / (
+            F.col("alpha") + F.col("beta") - F.col("labelled")
+        )
         groups = materialize_table(
             lookup(hosts.groupBy(*_LEVELS[:depth]).agg(*totals), parents, parent, "weight")
             .withColumn("prior", F.least(F.greatest(prior, F.lit(1e-6)), F.lit(1 - 1e-6)))

@@ -50,7 +50,9 @@ _MIXED = "".join(f"(?={_KEY_CHAR}*?{kind})" for kind in ("[a-z]", "[A-Z]", "[0-9
 
 _SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)" + _IS
 _PHRASE_NAME = "(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|pin|(?:secret|account)_?key)" + _IS
-_ACCOUNT_NAME = "(?<![A-Za-z])(?i:user|uid|login|(?:user|client|app|account|key)_?(?:id|name))" + _IS
+_ACCOUNT_NAME = (
+    "(?<![A-Za-z])(?i:user|uid|login|(?:user|client|app|account|key)_?(?:id|name))" + _IS
+)
 _HOST_NAME = "(?<![A-Za-z])(?i:host(?:name)?|server|endpoint)" + _IS + r"(?![\w+.-]*://)"
 
 PARTS = (
@@ -69,7 +71,9 @@ PARTS = (
     ),
     Part("account", IDENTIFIER, _ACCOUNT_NAME, r"[\w.@-]+", 2, (SECRET,)),
     Part("url_user", IDENTIFIER, "://", r"[^\s/:@]+(?=:[^\s/@]+@)", 1, (SECRET,)),
-    Part("host", ENDPOINT, rf"(?:://(?:[^\s/@]*@)?|{_HOST_NAME})", r"[\w.-]+(?::\d+)?", 2, (SECRET,)),
+    Part(
+        "host", ENDPOINT, rf"(?:://(?:[^\s/@]*@)?|{_HOST_NAME})", r"[\w.-]+(?::\d+)?", 2, (SECRET,)
+    ),
 )
 
 # A blank line, a [section] header or a document marker ends a scope.
@@ -213,7 +217,9 @@ def _link(candidates: DataFrame, reach: int) -> DataFrame:
     def binned(rows: DataFrame, name: str, margin: int) -> DataFrame:
         edges = (F.col("start") - margin, F.col("end") + margin)
         bins = F.sequence(*(F.floor(edge / (reach + 1)) for edge in edges))
-        return rows.select("doc", "scope", F.struct(*fields).alias(name), F.explode(bins).alias("bin"))
+        return rows.select(
+            "doc", "scope", F.struct(*fields).alias(name), F.explode(bins).alias("bin")
+        )
 
     is_secret = F.col("role") == SECRET
     gap = F.greatest(

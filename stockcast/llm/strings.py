@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockcast.functions.series import let
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _PAGE_CHARS = 256
@@ -33,6 +35,5 @@ def substrings(text: Column, spans: Column) -> Column:
         around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
         return F.substring(around, span["start"] % _PAGE_CHARS + 1, span["end"] - span["start"])
 
-    # As the argument of a lambda the pages are computed once, not once per span.
-    once = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0))
-    return F.transform(once, lambda pages: F.transform(spans, lambda span: under(pages, span)))[0]
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    return let(paged, lambda pages: F.transform(spans, lambda span: under(pages, span)))

@@ -50,7 +50,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a ``.tiktoken`` rank file. Executors get it by broadcast and do not need the file."""
+        """Read a ``.tiktoken`` rank file, which executors do not need to have."""
         if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
             raise ValueError(f"{path} is too large to be a vocabulary")
         with open(path, "rb") as lines:
@@ -89,7 +89,7 @@ def count_tokens(
 
 
 def outline(text: Column) -> Column:
-    """Sections for plain text: ``title`` (the first sentence), ``lead`` (the rest of its line), ``body``."""
+    """Sections ``title`` (the first sentence), ``lead`` (the rest of its line) and ``body``."""
     title_end = F.length(F.regexp_extract(text, r"^[^.!?\n]*+[.!?]*+\x20*+", 0))
     lead_end = F.length(F.regexp_extract(text, r"^[^\n]*+\n?", 0))
     return F.array(
@@ -145,7 +145,9 @@ class _Encoder:
 
     def _with_pattern(self, pattern: str) -> tiktoken.Encoding:
         ranks = self._vocabulary.ranks
-        return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
 
 
 def _attribute(encoder: _Encoder, texts: pa.Array, spans: pa.Array, rule: str) -> pa.Array:
