@@ -22,11 +22,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of an item of the folder's ``benchmark`` table."""
-    return decontamination.drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(
+        docs, jobs.read_corpus_table(spark, sf_dir, "benchmark")
+    )
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, keeping every row, and set ``n_chars`` to the length of the text that is left."""
+    """Mask credentials, keeping every row, and set ``n_chars`` to the length of the new text."""
     redacted = secret_scan.redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
