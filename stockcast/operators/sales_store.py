@@ -1,26 +1,33 @@
 """Order lines and weekly sales kept as stored tables and updated one batch of moves at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import without_noise
 from stockcast.functions.rules import first_match
-from stockcast.functions.weeks import add_weeks
 from stockcast.operators.sales import (
     FIRST_VALUES,
     LINE_KEY,
     WEEK_KEY,
     combine_line_parts,
+    latest_week,
     line_parts,
     line_week,
-    weekly_sales,
+    trailing_weeks,
     with_weeks_ago,
 )
-from stockcast.sources.batch_tables import KeyedTable
-from stockcast.storage import materialize_table
+from stockcast.sources.batch_tables import KeyedTable, hash_buckets
+from stockcast.storage import materialize
 
 WEEKLY_MEASURES = {"units": "double", "customers": "bigint", "order_count": "bigint"}
 STORED_WEEK = {"product_id": "bigint", "week_start": "date", **WEEKLY_MEASURES}
+CUSTOMER_KEY = (*WEEK_KEY, "customer_id")
+CUSTOMER_WEEK = {
+    "product_id": "bigint",
+    "week_start": "date",
+    "customer_id": "bigint",
+    "order_count": "bigint",
+}
 ORDER_LINE = {
     "so": "string",
     "product_id": "bigint",
@@ -32,25 +39,51 @@ ORDER_LINE = {
 }
 STORED_LINE = {**ORDER_LINE, **{f"{name}_row": "bigint" for name in FIRST_VALUES}}
 
+_WEEKS_PER_PART = 4
+_BY_PERIOD = f"floor(unix_date(week_start) / {7 * _WEEKS_PER_PART})"
+# What a line contributes to the weekly figures.
+_SALE = ("week_start", "customer_id", "product_qty")
+
 
 class SalesStore:
-    """Two tables that together absorb new moves without the old ones being read again.
+    """Three tables that together absorb new moves, reading only the parts that those touch.
 
     ``lines`` holds every order line, undated ones too, in a form that combines with later moves.
-    The week is part of its key, so a line can be found by its order as well as by its week.
-    ``weekly`` is recomputed only for the weeks that a batch's lines entered, left or changed.
+    It is spread over ``buckets`` by a hash of its key; choose them when the store is created, so
+    that a bucket stays below a few gigabytes. A changed line takes its old sale out of the weekly
+    figures and puts its new one in, so the other lines of a week are never read. ``customers``
+    counts each customer's lines per product and week, which tells when one comes or goes. It and
+    ``weekly`` are laid out by date.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        line_key = (*LINE_KEY, "week_start")
-        self.lines = KeyedTable(spark, f"{path}/order_lines", STORED_LINE, line_key)
-        self.weekly = KeyedTable(spark, f"{path}/weekly_sales", STORED_WEEK, WEEK_KEY)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 128) -> None:
+        self.lines = KeyedTable(
+            spark,
+            f"{path}/order_lines",
+            STORED_LINE,
+            LINE_KEY,
+            hash_buckets(LINE_KEY, buckets),
+            notes={
+                "old_sale": "struct<week_start: date, customer_id: bigint, product_qty: double>"
+            },
+        )
+        self.customers = KeyedTable(
+            spark,
+            f"{path}/customer_weeks",
+            CUSTOMER_WEEK,
+            CUSTOMER_KEY,
+            _BY_PERIOD,
+            notes={"gain": "struct<units: double, customers: bigint, order_count: bigint>"},
+        )
+        self.weekly = KeyedTable(spark, f"{path}/weekly_sales", STORED_WEEK, WEEK_KEY, _BY_PERIOD)
 
     def merge(self, movements: DataFrame, batch_id: int) -> None:
         """Apply a batch of moves. Repeating the call finishes a stopped merge and no more."""
         if not self.lines.has_applied(batch_id):
             self.lines.upsert(self._revised_lines(movements), batch_id)
         for unfinished in self.lines.batches_after(self.weekly.last_batch()):
+            if not self.customers.has_applied(unfinished):
+                self.customers.upsert(self._revised_customers(unfinished), unfinished)
             self.weekly.upsert(self._revised_weeks(unfinished), unfinished)
 
     def catch_up(self, movements: DataFrame, last_row: int) -> None:
@@ -58,24 +91,18 @@ class SalesStore:
 
         The batch is numbered by that ``src_row``, so no move can be counted twice.
         """
-        batch = movements.where(self.lines.pending("src_row", last_row))
-        done = self.lines.last_batch()
-        if done is not None and done < last_row:
-            # Only of a stored batch does Spark know the size, and so whether it can be broadcast.
-            batch = materialize_table(batch)
-        self.merge(batch, last_row)
+        self.merge(movements.where(self.lines.pending("src_row", last_row)), last_row)
 
     def recent_weeks(self, lookback: int) -> DataFrame:
         """Weekly sales of the latest week and the ``lookback`` before it, with ``weeks_ago``."""
-        # Lines only ever move to later weeks, so the latest week on record still has sales.
-        latest = F.lit(self.weekly.highest("week_start")).cast("date")
-        recent = self.weekly.read().where(F.col("week_start") >= add_weeks(latest, -lookback))
-        return with_weeks_ago(recent, latest)
+        # Lines only ever move to later weeks, so the latest part on record still has sales.
+        recent = self.weekly.read(parts=self.weekly.parts()[-(lookback // _WEEKS_PER_PART + 2) :])
+        return trailing_weeks(with_weeks_ago(recent, latest_week(recent)), lookback)
 
     def weekly_changes(self, batch_id: int) -> DataFrame:
         """The weekly rows that a batch inserted, deleted or updated, with the units they had."""
         written = self.weekly.changes(batch_id)
-        old = self.weekly.read(matching=written.select(*WEEK_KEY), as_of=batch_id - 1)
+        old = self.weekly.read(matching=written, as_of=batch_id - 1)
         figures = F.struct(*WEEKLY_MEASURES)
         has_other_units = without_noise(F.col("units") - F.col("old.units")) != 0
         has_other_counts = F.expr("customers != old.customers OR order_count != old.order_count")
@@ -98,26 +125,46 @@ class SalesStore:
         )
 
     def _revised_lines(self, movements: DataFrame) -> DataFrame:
-        """The new state of each line in the batch, and a deletion under any week that it left."""
-        arrived = line_parts(movements)
-        earlier = self.lines.read(matching=arrived.select(*LINE_KEY))
-        stored = earlier.withColumn("was_stored", F.lit(True))
-        lines = combine_line_parts(
-            arrived.unionByName(stored, allowMissingColumns=True),
-            F.bool_or("was_stored").alias("was_stored"),
-            F.max("week_start").alias("old_week"),
+        """The new state of each line in the batch, with the sale that it stood for before."""
+        parts = line_parts(movements)
+        if self.lines.last_batch() is not None:
+            parts = materialize(combine_line_parts(parts))
+        stored = self.lines.read(matching=parts).withColumn("old_sale", F.struct(*_SALE))
+        old_sale = F.struct(*(F.max(f"old_sale.{name}") for name in _SALE)).alias("old_sale")
+        lines = combine_line_parts(parts.unionByName(stored, allowMissingColumns=True), old_sale)
+        return lines.withColumn("week_start", line_week())
+
+    def _revised_customers(self, batch_id: int) -> DataFrame:
+        """Each affected customer's new line count, with what the week gains or loses by it."""
+
+        def signed(sale: Column, sign: int) -> Column:
+            return sale.withField("sign", F.lit(sign))
+
+        sales = F.array(signed(F.struct(*_SALE), 1), signed(F.col("old_sale"), -1))
+        moved = (
+            self.lines.changes(batch_id)
+            .select("product_id", F.inline(sales))
+            .dropna(subset="week_start")
+        )
+        before, added = F.coalesce(F.sum("order_count"), F.lit(0)), F.sum("sign")
+        gain = F.struct(
+            F.sum(F.col("sign") * F.col("product_qty")),
+            (before + added > 0).cast("long") - (before > 0).cast("long"),
+            added,
         )
-        week = line_week()
-        has_moved = F.col("was_stored") & ~week.eqNullSafe(F.col("old_week"))
-        deleted = F.explode(F.when(has_moved, F.lit([False, True])).otherwise(F.lit([False])))
-        return lines.withColumn("deleted", deleted).withColumn(
-            "week_start", F.when(F.col("deleted"), F.col("old_week")).otherwise(week)
+        return (
+            moved.unionByName(self.customers.read(matching=moved), allowMissingColumns=True)
+            .groupBy(*CUSTOMER_KEY)
+            .agg((before + added).alias("order_count"), gain.alias("gain"))
+            .withColumn("deleted", F.col("order_count") == 0)
         )
 
     def _revised_weeks(self, batch_id: int) -> DataFrame:
-        lines = self.lines.changes(batch_id).dropna(subset="week_start")
-        # Only after the first batch can the touched weeks hold other lines as well.
-        if self.weekly.last_batch() is not None:
-            lines = self.lines.read(matching=lines.select(*WEEK_KEY), as_of=batch_id, deleted=True)
-        # Deleted lines count for nothing, but they make a week that was emptied show up.
-        return weekly_sales(lines).withColumn("deleted", F.col("order_count") == 0)
+        gains = self.customers.changes(batch_id).select(*WEEK_KEY, "gain.*")
+        return (
+            gains.unionByName(self.weekly.read(matching=gains))
+            .groupBy(*WEEK_KEY)
+            .agg(*(F.sum(name).alias(name) for name in WEEKLY_MEASURES))
+            .withColumn("units", without_noise(F.col("units")))
+            .withColumn("deleted", F.col("order_count") == 0)
+        )

@@ -1,18 +1,27 @@
 """Parquet tables that grow in numbered batches and survive a stop at any moment.
 
-Each batch is one folder, and it exists only once Spark has put its success marker there. Writing
-a batch that exists does nothing, so a replayed batch is harmless; a half-written one is invisible
+Each batch is one folder, and it counts only once a marker says that it is complete. Writing a
+batch that counts does nothing, so a replayed batch is harmless; a half-written one is invisible
 and gets written again. A table has one writer at a time and any number of readers.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast import storage
 from stockcast.sources.schemas import Schema, ddl
-from stockcast.storage import list_files
+
+_MAX_BROADCAST_KEY_BYTES = 16 << 20
+
+
+def hash_buckets(key: Sequence[str], buckets: int) -> str:
+    """A ``KeyedTable`` layout that spreads the keys evenly over so many parts."""
+    return f"pmod(xxhash64({', '.join(key)}), {buckets})"
 
 
 class BatchTable:
@@ -25,38 +34,48 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = list_files(self._spark, f"{self._folder('*')}/_SUCCESS")
-        folders = (marker.getPath().getParent().getName() for marker in markers)
-        return sorted(int(name.rpartition("_")[2]) for name in folders)
+        markers = storage.list_paths(self._spark, f"{self._folder('*')}/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].removeprefix("batch_")) for marker in markers)
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is complete."""
+        return storage.exists(self._spark, f"{self._folder(batch_id)}/_SUCCESS")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as a batch, unless that batch is already there."""
-        if batch_id in self.batches():
-            return
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self._schema.items()]
-        writer = rows.selectExpr(*typed).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch_id))
+        if not self.has(batch_id):
+            writer = _typed(rows, self._schema).write.mode("overwrite")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(self._folder(batch_id))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         numbers = self.batches() if batches is None else batches
-        if not numbers:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._schema.items()]
-            # The limit tells the optimizer that there is nothing to join or shuffle.
-            return self._spark.range(0).selectExpr(*nulls).limit(0)
-        return self._spark.read.schema(ddl(self._schema)).parquet(*map(self._folder, numbers))
+        return _read(self._spark, self._schema, [self._folder(number) for number in numbers])
 
     def _folder(self, batch_id: int | str) -> str:
         return f"{self._path}/batch_{batch_id}"
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """A keyed table after a batch: for each part, the batches whose folders hold its rows."""
+
+    batch: int | None
+    previous: int | None
+    layout: str
+    parts: dict[str, list[int]]
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
-    A batch holds only the rows that changed, and readers take the newest row of each key. After
-    ``snapshot_every`` batches the table is written out whole, so readers never open more than
-    that many batches. Folders with a lower number than the newest snapshot may be removed.
+    ``layout`` is a SQL expression that maps a key to the number of its part; a table keeps the one
+    that it was created with. A batch holds only the rows that changed, and readers take the newest
+    row of each key from just the parts that they need. A part that has spread over ``max_versions``
+    batches is gathered into the next one, so no other part is ever rewritten.
+
+    ``notes`` are further columns that describe a change, and that only ``changes`` returns.
     """
 
     def __init__(
@@ -65,24 +84,27 @@ class KeyedTable:
         path: str,
         schema: Schema,
         key: Sequence[str],
-        snapshot_every: int = 32,
+        layout: str | None = None,
+        notes: Schema | None = None,
+        max_versions: int = 16,
     ) -> None:
-        stored = {**schema, "deleted": "boolean", "batch_id": "bigint"}
-        self._changes = BatchTable(spark, f"{path}/changes", stored)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
+        self._spark = spark
+        self._path = path
         self._columns = list(schema)
-        self._key = key
+        self._key = list(key)
         self._values = [name for name in schema if name not in key]
-        self._snapshot_every = snapshot_every
+        self._stored = {**schema, **(notes or {}), "deleted": "boolean", "batch_id": "bigint"}
+        self._unwritten = _Commit(None, None, layout or hash_buckets(key, 16), {})
+        self._max_versions = max_versions
 
     def last_batch(self) -> int | None:
         """The number of the newest batch, if there is one."""
-        return max(self._changes.batches(), default=None)
+        return self._head().batch
 
     def batches_after(self, batch_id: int | None) -> list[int]:
         """The numbers of the batches that follow ``batch_id``; all of them for ``None``."""
-        numbers = self._changes.batches()
-        return numbers if batch_id is None else [number for number in numbers if number > batch_id]
+        later, _ = self._split_history(-math.inf if batch_id is None else batch_id)
+        return later[::-1]
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether the table already reflects a batch. Batch numbers must rise."""
@@ -98,46 +120,100 @@ class KeyedTable:
         """Insert or replace ``rows`` by key. A row whose ``deleted`` is true removes its key."""
         if self.has_applied(batch_id):
             return
-        self._changes.append(self._stamp(rows, batch_id), batch_id)
-        if len(self._parts(batch_id)[1]) >= self._snapshot_every:
-            self._snapshots.append(self._stamp(self.read(), batch_id), batch_id)
+        head, folder = self._head(), self._folder(batch_id)
+        spread = [part for part, held in head.parts.items() if len(held) >= self._max_versions]
+        gathered = self._newest(self._open(head, spread), head).where("NOT deleted")
+        written = self._stamp(rows, batch_id).unionByName(gathered, allowMissingColumns=True)
+        by_part = written.withColumn("part", F.expr(head.layout)).hint("rebalance", "part")
+        writer = by_part.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("part").parquet(folder)
+
+        parts = {part: held for part, held in head.parts.items() if part not in spread}
+        for path in storage.list_paths(self._spark, f"{folder}/part=*"):
+            parts.setdefault(path.rpartition("=")[2], []).append(batch_id)
+        commit = _Commit(batch_id, head.batch, head.layout, parts)
+        storage.publish_text(self._spark, self._commit_path(batch_id), json.dumps(asdict(commit)))
 
     def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote, with their ``deleted`` flag."""
-        return self._changes.read([batch_id]).drop("batch_id")
+        """The rows that one batch changed, with their notes and their ``deleted`` flag."""
+        rows = _read(self._spark, self._stored, [self._folder(batch_id)])
+        return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def parts(self) -> list[int]:
+        """The numbers of the parts that have been written to, ascending."""
+        return sorted(map(int, self._head().parts))
 
     def read(
-        self, matching: DataFrame | None = None, as_of: float = math.inf, deleted: bool = False
+        self,
+        matching: DataFrame | None = None,
+        as_of: float = math.inf,
+        parts: Iterable[int] | None = None,
     ) -> DataFrame:
-        """The table as it was after batch ``as_of``.
-
-        ``matching`` holds values of some of the key columns. Only their rows are returned, and
-        the others are dropped before versions are compared. With ``deleted``, removed keys are
-        returned too, with null in all other columns.
-        """
-        snapshot, later = self._parts(as_of)
-        rows = self._versions(snapshot, later)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(snapshot) + len(later) > 1:
-            newest = [f"max_by({name}, batch_id) AS {name}" for name in (*self._values, "deleted")]
-            rows = rows.groupBy(*self._key).agg(*map(F.expr, newest))
-        return (rows if deleted else rows.where("NOT deleted")).select(*self._columns)
-
-    def highest(self, column: str) -> object:
-        """The largest value of a column in any version of any row, found without a shuffle."""
-        return self._versions(*self._parts(math.inf)).agg(F.max(column)).first()[0]
-
-    def _versions(self, snapshot: list[int], later: list[int]) -> DataFrame:
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(later))
-
-    def _parts(self, as_of: float) -> tuple[list[int], list[int]]:
-        snapshot = [number for number in self._snapshots.batches() if number <= as_of][-1:]
-        covered = max(snapshot, default=-math.inf)
-        return snapshot, [number for number in self._changes.batches() if covered < number <= as_of]
+        """The table after batch ``as_of``: the keys in ``matching``, or some ``parts``, or all."""
+        _, commit = self._split_history(as_of)
+        if matching is None or not commit.parts:
+            rows = self._open(commit, commit.parts if parts is None else parts)
+        else:
+            keys = matching.select(*self._key).distinct()
+            key_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+            touched = dict(keys.groupBy(F.expr(commit.layout)).agg(key_bytes).collect())
+            if sum(touched.values()) <= _MAX_BROADCAST_KEY_BYTES:
+                keys = F.broadcast(keys)
+            rows = self._open(commit, touched).join(keys, self._key, "left_semi")
+        return self._newest(rows, commit).where("NOT deleted").select(*self._columns)
+
+    def _open(self, commit: _Commit, parts: Iterable[int | str]) -> DataFrame:
+        folders = [
+            f"{self._folder(batch_id)}/part={part}"
+            for part in parts
+            for batch_id in commit.parts.get(str(part), ())
+        ]
+        return _read(self._spark, self._stored, folders)
+
+    def _newest(self, versions: DataFrame, commit: _Commit) -> DataFrame:
+        if commit.previous is None:
+            return versions
+        names = (*self._values, "deleted", "batch_id")
+        return versions.groupBy(*self._key).agg(*(F.max_by(n, "batch_id").alias(n) for n in names))
 
     def _stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if "deleted" not in rows.columns:
-            return rows.selectExpr("*", "false AS deleted", f"{batch_id} AS batch_id")
-        values = [f"IF(deleted, NULL, {name}) AS {name}" for name in self._values]
-        return rows.selectExpr(*self._key, *values, "deleted", f"{batch_id} AS batch_id")
+        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+        values = {name: F.when(~deleted, F.col(name)) for name in self._values}
+        stamped = rows.withColumns({**values, "deleted": deleted, "batch_id": F.lit(batch_id)})
+        return _typed(stamped, self._stored)
+
+    def _head(self) -> _Commit:
+        return self._load(storage.last_path(self._spark, f"{self._path}/commits/[0-9]*"))
+
+    def _split_history(self, batch_id: float) -> tuple[list[int], _Commit]:
+        """The batches after ``batch_id``, the newest first, and the commit that precedes them."""
+        later, commit = [], self._head()
+        while commit.batch is not None and commit.batch > batch_id:
+            later.append(commit.batch)
+            before = commit.previous
+            commit = self._load(None if before is None else self._commit_path(before))
+        return later, commit
+
+    def _load(self, path: str | None) -> _Commit:
+        if path is None:
+            return self._unwritten
+        return _Commit(**json.loads(storage.read_text(self._spark, path)))
+
+    def _commit_path(self, batch_id: int) -> str:
+        # The offset makes names sort as the numbers do, negative ones included.
+        return f"{self._path}/commits/{batch_id + 2 * 10**19}"
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/changes/batch_{batch_id}"
+
+
+def _typed(rows: DataFrame, schema: Schema) -> DataFrame:
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()])
+
+
+def _read(spark: SparkSession, schema: Schema, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items()]
+        # The limit tells the optimizer that there is nothing to join or shuffle.
+        return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.read.schema(ddl(schema)).parquet(*folders).select(*schema)

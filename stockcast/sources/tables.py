@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.sources.schemas import TABLES, conform, ddl
-from stockcast.storage import list_files
+from stockcast.storage import last_path
 
 # A glob for the files that Spark reads: those not hidden by a leading dot or underscore.
 _VISIBLE_FILES = "[^._]*"
@@ -20,7 +20,7 @@ def stream_table(
     """Follow the files that arrive in the folder ``<data_dir>/<table>.parquet``."""
     folder = f"{data_dir}/{table}.parquet"
     # A stream reads a missing column as nulls, so check the files that are already there.
-    if list_files(spark, f"{folder}/{_VISIBLE_FILES}"):
+    if last_path(spark, f"{folder}/{_VISIBLE_FILES}"):
         read_table(spark, data_dir, table)
     reader = spark.readStream.schema(ddl(TABLES[table]))
     return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), table)

@@ -3,8 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
-from urllib.parse import unquote
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +50,60 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def list_files(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    """The Hadoop ``FileStatus`` of every path that matches a glob, on any storage Spark reads."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or ()
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark reads."""
+    storage, located = _locate(spark, path)
+    return storage.exists(located)
 
 
-def input_file_names(frame: DataFrame) -> list[str]:
-    """The names of the files behind ``frame``, fetched from the JVM in one call, not one each."""
-    strings = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    uris = strings.join("\n", frame._jdf.inputFiles())
-    return [unquote(uri.rpartition("/")[2]) for uri in uris.splitlines()]
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, fetched from the JVM in one call, not one each."""
+    return _glob(spark, pattern).mkString("\n").splitlines()
+
+
+def last_path(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those that match a glob. The others never leave the JVM."""
+    paths = _glob(spark, pattern)
+    return None if paths.isEmpty() else paths.last().toString()
+
+
+def input_file_table(frame: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind ``frame``, straight from the listing that Spark holds."""
+    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
+    uris = jvm.scala.runtime.ScalaRunTime.genericWrapArray(frame._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    storage, located = _locate(spark, path)
+    with closing(storage.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    storage, draft = _locate(spark, f"{folder}/_{name}")
+    with closing(storage.create(draft)) as stream:
+        stream.write(text.encode())
+    if not storage.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _glob(spark: SparkSession, pattern: str) -> JavaObject:
+    """The matching paths in order, as a sequence in the JVM."""
+    storage, glob = _locate(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.globStatus(glob))
+    if paths is None:
+        return spark._jvm.PythonUtils.toSeq([])
+    return spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths)
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:

@@ -62,7 +62,12 @@ def follow_stockouts(
 
     The list is rebuilt from the recent weeks of the stored weekly sales, because the advancing
     window also demotes products that the batch does not mention.
+
+    Raises:
+        ValueError: If ``settings`` ask for legacy weeks, which the store does not keep.
     """
+    if settings.legacy:
+        raise ValueError("Stock-out alerts cannot use legacy weeks")
     store = SalesStore(movements.sparkSession, path)
     lists = _alert_lists(movements.sparkSession, path)
 

@@ -20,6 +20,12 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxMetadataStringLength": "400",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             # A zone with daylight saving, to show that no result depends on it.
@@ -46,13 +52,20 @@ def spark_settings(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(sample_root):
+    return os.path.join(sample_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_root):
+    return os.path.join(sample_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

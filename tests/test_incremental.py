@@ -6,9 +6,10 @@ from stockcast.operators.revisions import ProductMaster, parameter_history
 from stockcast.operators.sales_store import SalesStore
 from stockcast.plans import incremental
 from stockcast.plans.sql import statement
-from stockcast.sources.batch_tables import KeyedTable
+from stockcast.sources.batch_tables import BatchTable, KeyedTable
 from stockcast.sources.tables import read_table
 from tests import tables
+from tests.activity import watch
 from tests.compare import assert_same_rows, query, records
 from tests.tables import monday, wednesday
 
@@ -19,7 +20,7 @@ def tuples(frame):
 
 def test_keyed_table_upserts_deletes_and_remembers(spark, tmp_path):
     schema = {"id": "int", "name": "string"}
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], layout="id % 2", max_versions=2)
     batches = {
         1: [(1, "a", False), (2, "b", False)],
         4: [(1, None, True), (3, "c", False)],
@@ -34,7 +35,10 @@ def test_keyed_table_upserts_deletes_and_remembers(spark, tmp_path):
     assert tuples(table.read(as_of=4)) == [(2, "b"), (3, "c")]
     assert tuples(table.read(as_of=3)) == [(1, "a"), (2, "b")]
     assert tuples(table.read(matching=spark.range(2, 9))) == [(2, "b"), (3, "changed")]
-    assert not any("batch_1" in path for path in table.read().inputFiles())
+    assert tuples(table.changes(5)) == batches[5]
+    # Only the part that kept changing was gathered into a later batch.
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"batch_1/part=0", "batch_5/part=1"}
 
 
 def test_a_later_delivery_pulls_its_line_out_of_the_old_week(spark, tmp_path):
@@ -66,17 +70,65 @@ def test_a_later_delivery_pulls_its_line_out_of_the_old_week(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("unfinished", [["weekly_sales"], ["order_lines", "weekly_sales"]])
+@pytest.mark.parametrize("unfinished", [1, 2, 3])
 def test_a_merge_that_stopped_midway_can_be_rerun(spark, messy_dir, tmp_path, unfinished):
     incremental.merge_weekly_sales(spark, messy_dir, str(tmp_path))
-    for table in unfinished:
-        max(tmp_path.glob(f"{table}/changes/*/_SUCCESS")).unlink()
+    for table in ["order_lines", "customer_weeks", "weekly_sales"][-unfinished:]:
+        max(tmp_path.glob(f"{table}/commits/[0-9]*")).unlink()
     changes = incremental.merge_weekly_sales(spark, messy_dir, str(tmp_path))
     assert_same_rows(records(changes), query(statement("merge_weekly_sales"), messy_dir))
     stored = SalesStore(spark, str(tmp_path)).weekly.read()
     assert_same_rows(records(stored), query(statement("weekly_sales"), messy_dir))
 
 
+def test_a_small_batch_reads_a_small_share_of_the_store(spark, medium_dir, tmp_path):
+    moves, store = read_table(spark, medium_dir, "movements"), SalesStore(spark, str(tmp_path))
+    rows = sorted(row[0] for row in moves.select("src_row").collect())
+    store.catch_up(moves, rows[-11])
+    with watch(spark) as merging:
+        store.catch_up(moves, rows[-1])
+
+    stored = sum(table.read().count() for table in (store.lines, store.customers, store.weekly))
+    assert 0 < merging.rows_read(tmp_path) < 0.1 * stored
+    assert_same_rows(records(store.weekly.read()), query(statement("weekly_sales"), medium_dir))
+
+
+def test_a_best_sellers_lines_never_meet_in_one_task(spark, tmp_path):
+    store = SalesStore(spark, str(tmp_path), buckets=4)
+    moves = [(n, n, f"SO{n}", 1, 1, n % 3000, 1.0, wednesday(0)) for n in range(6000)]
+    with watch(spark) as activity:
+        for number, rows in enumerate([moves[:4000], moves[4000:]]):
+            store.merge(tables.frame(spark, "movements", rows), number)
+    assert 0 < max(activity.shuffled_by("product_id", "week_start")) < 50
+    assert tuples(store.weekly.read()) == [(1, monday(0), 6000.0, 3000, 6000)]
+
+
+def test_calls_to_the_jvm_do_not_grow_with_earlier_batches(spark, tmp_path, monkeypatch):
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", {"id": "int"}, ["id"], max_versions=1)
+    appended = BatchTable(spark, f"{tmp_path}/appended", {"id": "int"})
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *arguments, **options):
+        calls[-1] += command.startswith("c\n")
+        return send(command, *arguments, **options)
+
+    for batch_id in range(8):
+        calls.append(0)
+        monkeypatch.setattr(client, "send_command", counting)
+        keyed.upsert(spark.range(1), batch_id)
+        appended.append(spark.range(1), batch_id)
+        assert len(appended.batches()) == batch_id + 1
+    assert calls[2] == calls[-1] > 0
+
+
+def test_a_backlog_of_revisions_can_be_worked_off_in_several_runs(spark, messy_dir, tmp_path):
+    partly = incremental.upsert_product_master(spark, messy_dir, str(tmp_path), up_to=400)
+    assert 0 < max(row["rev_id"] or 0 for row in records(partly)) <= 400
+    master = incremental.upsert_product_master(spark, messy_dir, str(tmp_path))
+    assert_same_rows(records(master), query(statement("upsert_product_master"), messy_dir))
+
+
 def test_revisions_may_come_in_any_order_and_twice(spark, messy_dir, tmp_path):
     master = ProductMaster(spark, str(tmp_path))
     master.load(read_table(spark, messy_dir, "products"))
