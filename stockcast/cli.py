@@ -65,19 +65,30 @@ def main(argv: Sequence[str] | None = None) -> None:
             "settings": None if settings == DEFAULTS else settings,
         }
         options = {name: value for name, value in offered.items() if value is not None}
-        inspect.signature(job).bind(None, arguments.input, **options)
+        signature = inspect.signature(job)
+        source = _sources(arguments.input) if "sources" in signature.parameters else arguments.input
+        signature.bind(None, source, **options)
+        if settings.legacy and job.__module__ == streams.__name__:
+            raise ValueError("a stream cannot use legacy weeks")
     except (TypeError, ValueError) as problem:
         parser.error(f"{arguments.job}: {problem}")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stockcast").setLevel(logging.INFO)
-    result = job(build_session(), arguments.input, **options)
+    result = job(build_session(), source, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(truncate=40)
 
 
+def _sources(listing: str) -> list[tuple[str, str]]:
+    entries = [entry.partition("=") for entry in listing.split(",")]
+    if not all(kind and path for kind, _, path in entries):
+        raise ValueError("name the input as KIND=PATH,KIND=PATH")
+    return [(kind, path) for kind, _, path in entries]
+
+
 def _parser() -> argparse.ArgumentParser:
     listing = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items()]
     parser = argparse.ArgumentParser(
@@ -87,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
-    parser.add_argument("input", metavar="INPUT", help="folder of input tables or workbooks")
+    parser.add_argument("input", metavar="INPUT", help="folder of inputs, or KIND=PATH,...")
     parser.add_argument("--out", metavar="DIR", help="folder for the files that the job writes")
     parser.add_argument("--save", metavar="DIR", help="new folder for the result, as Parquet")
     parser.add_argument("--interval", help='keep a streaming job running, as in "5 minutes"')

@@ -15,9 +15,8 @@ from stockcast.sources.workbooks import (
     file_statuses,
     sheet_rows,
 )
-from stockcast.storage import materialize
+from stockcast.storage import materialize, materialize_table
 
-FILE_KEY = ["sheet_kind", "file_id"]
 # The column of each sheet whose sum serves as a control total.
 CONTROL_COLUMNS = {"products": "multiple", "movements": "product_qty", "inventory": "on_hand"}
 
@@ -25,26 +24,24 @@ CONTROL_COLUMNS = {"products": "multiple", "movements": "product_qty", "inventor
 def control_totals(statuses: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add to each file the rows, distinct products and quantity that it gave to ``tables``."""
     rows = [
-        table.selectExpr(
-            f"'{kind}' AS sheet_kind", "file_id", "product_id", f"{CONTROL_COLUMNS[kind]} AS amount"
-        )
+        table.selectExpr("file_path", "product_id", f"{CONTROL_COLUMNS[kind]} AS amount")
         for kind, table in tables.items()
     ]
     totals = (
         reduce(DataFrame.unionByName, rows)
-        .groupBy(*FILE_KEY)
+        .groupBy("file_path")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("product_id").alias("products"),
             total("amount").alias("quantity"),
         )
     )
-    return statuses.join(totals, FILE_KEY, "left").fillna(0, ["row_count", "products", "quantity"])
+    return statuses.join(totals, "file_path", "left").fillna(0, totals.columns[1:])
 
 
 def check_workbooks(workbooks: DataFrame) -> DataFrame:
     """Each file's status, its ``data_rows`` if it is good, and the file it is a ``copy_of``."""
-    decoded = decode_workbooks(workbooks)
+    decoded = materialize_table(decode_workbooks(workbooks))
     statuses = file_statuses(decoded)
     # Stored on its own, so that Spark can split the join if one file was sent very many times.
     resent = materialize(

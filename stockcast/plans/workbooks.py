@@ -3,17 +3,20 @@
 Each lists the files that it cannot use in a ``quarantined_`` table, with the reason, and goes on.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast.operators.panel import series_weeks
 from stockcast.operators.workbook_checks import check_workbooks
-from stockcast.plans.reports import write_reports
+from stockcast.plans.reports import Refresh, write_reports
 from stockcast.settings import DEFAULTS, Settings
-from stockcast.sources import workbooks
+from stockcast.sources import workbook_files, workbooks
 from stockcast.sources.csv_reports import ROTATION
-from stockcast.sources.schemas import in_file_order
 from stockcast.sources.tables import replace_table
-from stockcast.storage import materialize, output_dir
+from stockcast.storage import materialize, materialize_table, output_dir
 
 
 def refresh_reports_from_workbooks(
@@ -21,16 +24,51 @@ def refresh_reports_from_workbooks(
 ) -> DataFrame:
     """Replace all five reports from a folder of workbooks; return the written rotation report."""
     out_dir = output_dir(spark, out_dir)
-    decoded = workbooks.decode_workbooks(workbooks.scan_workbooks(spark, folder))
-    _quarantine(workbooks.file_statuses(decoded), out_dir)
-    written = write_reports(
-        workbooks.sheet_rows(decoded, "products"),
-        in_file_order(workbooks.sheet_rows(decoded, "movements")),
-        workbooks.sheet_rows(decoded, "inventory"),
-        out_dir,
-        settings,
-    )
-    return ROTATION.read_like(written[ROTATION], out_dir).fillna("", ["code", "description"])
+    decoded = _decode(workbook_files.scan_workbooks(spark, folder), out_dir)
+    rows = _refresh(decoded, out_dir, settings).reports[ROTATION]
+    return ROTATION.read_like(rows, out_dir).fillna("", ["code", "description"])
+
+
+def refresh_run_audit(
+    spark: SparkSession,
+    sources: Sequence[tuple[str, str]],
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replace all five reports from workbooks of stated kinds, and count what each stage handled.
+
+    ``sources`` lists ``(kind, path)`` of files or folders, in order. The counts are written as
+    ``run_audit`` beside the reports, once those are complete.
+    """
+    out_dir = output_dir(spark, out_dir)
+    decoded = _decode(workbook_files.read_workbooks(spark, sources), out_dir)
+    refresh = _refresh(decoded, out_dir, settings)
+    files, is_ok = workbooks.file_statuses(decoded), F.col("status") == workbooks.OK
+    is_recent, rows = F.col("weeks_ago") <= settings.rotation_lookback, F.count("*")
+
+    def by_kind(condition: Column) -> dict[str, Column]:
+        return {k: F.count_if(condition & (F.col("sheet_kind") == k)) for k in workbooks.SHEETS}
+
+    unknown = F.count_if(F.col("status") == workbooks.UNKNOWN_KIND)
+    counts = [
+        _count("loaded", files, **by_kind(is_ok)),
+        _count("quarantined", files, **by_kind(~is_ok), unknown_kind=unknown),
+        *[_count("read", workbooks.sheet_rows(decoded, k), **{k: rows}) for k in workbooks.SHEETS],
+        _count(
+            "derived",
+            refresh.weekly,
+            order_lines=F.sum("order_count"),
+            weekly_sales=rows,
+            rotation_classes=F.count_distinct(F.when(is_recent, F.col("product_id"))),
+        ),
+        _count("derived", refresh.series, demand_panel=F.sum(series_weeks())),
+        _count("forecast", refresh.forecast, products=F.count_distinct("product_id")),
+        *[
+            _count("written", r.read_text(spark, out_dir), **{r.name: rows})
+            for r in refresh.reports
+        ],
+    ]
+    return replace_table(reduce(DataFrame.union, counts).repartition(1), out_dir, "run_audit")
 
 
 def ingest_product_workbooks(
@@ -56,18 +94,47 @@ def ingest_inventory_workbooks(
 
 def validate_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every file of the ``workbooks`` table, and mark those that were sent twice."""
-    files = materialize(check_workbooks(workbooks.read_workbooks_table(spark, data_dir)))
+    files = materialize(check_workbooks(workbook_files.read_workbooks_table(spark, data_dir)))
     _quarantine(files, output_dir(spark, out_dir))
-    return files.drop("file_name", "sha256")
+    return files.drop("file_path", "sha256")
 
 
 def _ingest(spark: SparkSession, folder: str, kind: str, out_dir: str | None) -> DataFrame:
     out_dir = output_dir(spark, out_dir)
-    decoded = workbooks.decode_workbooks(workbooks.scan_workbooks(spark, folder, kind))
-    _quarantine(workbooks.file_statuses(decoded), out_dir, f"quarantined_{kind}_workbooks")
-    return replace_table(workbooks.sheet_rows(decoded, kind), out_dir, kind)
+    files = workbook_files.scan_workbooks(spark, folder, kind)
+    decoded = _decode(files, out_dir, f"quarantined_{kind}_workbooks")
+    return replace_table(_input_table(decoded, kind), out_dir, kind)
+
+
+def _decode(files: DataFrame, out_dir: str, table: str = "quarantined_workbooks") -> DataFrame:
+    decoded = materialize_table(workbooks.decode_workbooks(files))
+    _quarantine(workbooks.file_statuses(decoded), out_dir, table)
+    return decoded
+
+
+def _input_table(decoded: DataFrame, kind: str) -> DataFrame:
+    rows = workbooks.sheet_rows(decoded, kind)
+    return workbook_files.in_file_order(rows) if kind == "movements" else rows
+
+
+def _refresh(decoded: DataFrame, out_dir: str, settings: Settings) -> Refresh:
+    tables = [_input_table(decoded, kind) for kind in ("products", "movements", "inventory")]
+    return write_reports(*tables, out_dir, settings)
 
 
 def _quarantine(files: DataFrame, out_dir: str, table: str = "quarantined_workbooks") -> None:
     refused = files.where(F.col("status") != workbooks.OK)
     replace_table(refused.select(*workbooks.FILE_STATUS), out_dir, table)
+
+
+def _count(stage: str, rows: DataFrame, **totals: Column) -> DataFrame:
+    """One row of ``stage, item, total`` for each of some aggregates over ``rows``."""
+    entries = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.lit(item).alias("item"),
+            F.coalesce(total, F.lit(0)).alias("total"),
+        )
+        for item, total in totals.items()
+    ]
+    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

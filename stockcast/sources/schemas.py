@@ -4,8 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from stockcast.sources import xlsx
-
 Schema = Mapping[str, str]
 
 PRODUCTS: Schema = {
@@ -40,8 +38,8 @@ WORKBOOKS: Schema = {
     "sheet_kind": "string",
     "file_bytes": "binary",
 }
-# Where a row that was loaded from a workbook stood.
-ROW_ORIGIN: Schema = {"file_id": "bigint", "sheet_row": "int"}
+# Where a row that was loaded from a workbook stood. Its key is the path and the sheet row.
+ROW_ORIGIN: Schema = {"file_path": "string", "file_id": "bigint", "sheet_row": "int"}
 
 TABLES: Mapping[str, Schema] = {
     "products": PRODUCTS,
@@ -62,12 +60,6 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
-def in_file_order(movements: DataFrame) -> DataFrame:
-    """Give moves from workbooks a ``src_row`` that follows their file and then their sheet row."""
-    src_row = f"CAST(file_id AS decimal(19)) * {xlsx.MAX_ROWS} + sheet_row AS src_row"
-    return movements.selectExpr("*", src_row)
-
-
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Reduce ``frame`` to the declared columns and types of ``table``, with NaN as null.
 
@@ -77,8 +69,6 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
         SchemaError: If declared columns are missing. The message names all of them.
     """
     schema = TABLES[table]
-    if table == "movements" and set(frame.columns) & {"src_row", *ROW_ORIGIN} == set(ROW_ORIGIN):
-        frame = in_file_order(frame)
     present = set(frame.columns)
     missing = [name for name in schema if name not in present]
     if missing:

@@ -2,28 +2,22 @@
 
 A workbook cannot be split, so the files are the unit of parallelism. Executors pull the raw cells
 out of each file, and Spark expressions turn them into typed columns.
-
-In a folder, a file is named ``<sheet kind>_<number>.xlsx``. The number is its ``file_id`` and
-gives the order of the files of one kind; a lone ``products.xlsx`` counts as number 0. In place of
-the kind, a name may end in its Spanish word, as in ``Lista de productos.xlsx``.
 """
 
 from collections.abc import Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stockcast.functions.rules import first_match
 from stockcast.sources import xlsx
 from stockcast.sources.schemas import INVENTORY, MOVEMENTS, PRODUCTS, ROW_ORIGIN, Schema
-from stockcast.sources.tables import read_table
-from stockcast.storage import input_file_names, materialize_table
 
 OK = "ok"
 UNKNOWN_KIND = "unknown_kind"
+HIDDEN_NAME = "hidden_name"
 UNREADABLE = "unreadable"
 MISSING_COLUMNS = "missing_columns"
 
@@ -33,27 +27,24 @@ SHEETS: Mapping[str, Schema] = {
     "inventory": INVENTORY,
 }
 FILE_STATUS: Schema = {
+    "file_path": "string",
     "file_id": "bigint",
-    "file_name": "string",
     "sheet_kind": "string",
     "sha256": "string",
     "status": "string",
     "missing_headers": "string",
 }
 
-# The Spanish word for each kind of sheet, as used in file names.
-SPANISH_KINDS = {"products": "productos", "movements": "movimientos", "inventory": "inventario"}
 # Columns whose sheet header differs from their name.
 HEADERS = {"move_date": "date"}
 # Cell texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 _PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-_FILE_NAME = r"(?s)\A(.*?)(?:_(-?[0-9]+))?(?:\.[^.]*)?\z"
 _DECODED = pa.schema(
     {
+        "file_path": pa.string(),
         "file_id": pa.int64(),
-        "file_name": pa.string(),
         "sheet_kind": pa.string(),
         "sha256": pa.string(),
         "status": pa.string(),
@@ -69,43 +60,14 @@ _FIRST_SECOND, _LAST_SECOND = -693_593 * 86_400, 2_958_466 * 86_400 - 1
 _DAYS_TO_1904 = 1462
 
 
-def read_workbooks_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``workbooks`` table, which holds whole files, spread over all cores for decoding."""
-    workbooks = read_table(spark, data_dir, "workbooks")
-    cores = spark.sparkContext.defaultParallelism
-    if workbooks.rdd.getNumPartitions() >= cores:
-        return workbooks
-    return workbooks.repartition(cores, "file_id")
-
-
-def scan_workbooks(spark: SparkSession, folder: str, kind: str = "") -> DataFrame:
-    """The files in ``folder``, or those of one ``kind``, as a workbooks table."""
-    names = f"*{{{kind},{SPANISH_KINDS[kind]}}}*" if kind else "*"
-    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
-    workbooks = _as_workbooks(files.select("path", "content").union(_skipped_files(files)))
-    return workbooks.where(F.col("sheet_kind") == kind) if kind else workbooks
-
-
-def stream_workbooks(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Follow the files that arrive in ``folder``. See ``empty_workbooks`` for those it misses."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema)
-    return _as_workbooks(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
-
-
-def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes in ``folder``, as a workbooks table."""
-    return _as_workbooks(_skipped_files(spark.read.format("binaryFile").load(folder)))
-
-
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Open every file once and store the outcome, for ``sheet_rows`` and ``file_statuses``.
+    """Open every file. Store the outcome, and read it with ``sheet_rows`` and ``file_statuses``.
 
     The outcome has a status row for each file, and a row of cells for each sheet row of a good
     file. Each kind of sheet keeps its cells in a column of its own, so readers skip the others.
     """
     files = workbooks.withColumn("sha256", F.sha2("file_bytes", 256))
-    return materialize_table(files.mapInArrow(_decode_batches, from_arrow_schema(_DECODED)))
+    return files.mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:
@@ -123,27 +85,6 @@ def sheet_rows(decoded: DataFrame, kind: str) -> DataFrame:
     return typed.dropna(how="all", subset=list(SHEETS[kind]))
 
 
-def _skipped_files(files: DataFrame) -> DataFrame:
-    """Spark's file source lists an empty file but gives no row for it; these are those rows."""
-    names = pa.array(input_file_names(files), pa.string())
-    listed = files.sparkSession.createDataFrame(pa.table({"path": names}))
-    read = files.selectExpr("substring_index(path, '/', -1) AS path")
-    return listed.join(read, "path", "left_anti").withColumn("content", F.lit(b""))
-
-
-def _as_workbooks(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    number = F.regexp_extract(name, _FILE_NAME, 2).try_cast("bigint")
-    stem = F.regexp_extract(name, _FILE_NAME, 1)
-    translated = first_match({kind: stem.endswith(word) for kind, word in SPANISH_KINDS.items()})
-    return files.select(
-        F.coalesce(number, F.lit(0)).alias("file_id"),
-        name.alias("file_name"),
-        F.coalesce(translated, stem).alias("sheet_kind"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for file in batch.to_pylist() for row in _decode_file(file))
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
@@ -155,6 +96,9 @@ def _decode_file(file: dict) -> Iterator[dict]:
     if kind not in SHEETS:
         yield {**file, "status": UNKNOWN_KIND}
         return
+    if content is None:
+        yield {**file, "status": HIDDEN_NAME}
+        return
     try:
         sheet = xlsx.read_first_sheet(content, [HEADERS.get(name, name) for name in SHEETS[kind]])
     except xlsx.UnreadableWorkbook:
@@ -165,9 +109,9 @@ def _decode_file(file: dict) -> Iterator[dict]:
         yield {**file, "status": MISSING_COLUMNS, "missing_headers": missing}
         return
     yield {**file, "status": OK}
-    origin = {"file_id": file["file_id"], "uses_1904": sheet.uses_1904}
+    origin = {name: file[name] for name in ("file_path", "file_id")}
     for number, cells in sheet.rows:
-        yield {**origin, "sheet_row": number, kind: cells}
+        yield {**origin, "uses_1904": sheet.uses_1904, "sheet_row": number, kind: cells}
 
 
 def _text(cell: str) -> str:

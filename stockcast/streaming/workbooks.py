@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.concurrency import together
 from stockcast.operators.workbook_checks import control_totals
-from stockcast.sources import workbooks
+from stockcast.sources import workbook_files, workbooks
 from stockcast.sources.batch_tables import BatchTable
 from stockcast.sources.schemas import ROW_ORIGIN
-from stockcast.streaming.runner import start
+from stockcast.streaming.runner import batch_files, start
 
 
 class WorkbookLoader:
@@ -28,22 +28,28 @@ class WorkbookLoader:
     def follow(
         self, folder: str, interval: str | None = None, files_per_batch: int = 10_000
     ) -> StreamingQuery:
-        """Append the rows of each new file in ``folder``. A bad file is only logged."""
-        arrivals = workbooks.stream_workbooks(self._spark, folder, files_per_batch)
-        return start(arrivals, partial(self._load, folder), self._path, interval)
+        """Append the rows of each new file in ``folder``. A bad file is only logged.
+
+        A name that starts with a dot or an underscore marks an upload in progress, and such a
+        file is picked up once it is renamed.
+        """
+        arrivals = workbook_files.stream_files(self._spark, folder, files_per_batch)
+        return start(arrivals, self._load, self._path, interval)
 
     def summary(self) -> DataFrame:
         """One row per file, with its status and control totals taken from the stored tables."""
         stored = {kind: table.read() for kind, table in self.tables.items()}
         return control_totals(self.files.read(), stored).select(
-            "file_id", "sheet_kind", "status", "row_count", "products", "quantity"
+            "file_path", "file_id", "sheet_kind", "status", "row_count", "products", "quantity"
         )
 
-    def _load(self, folder: str, arrived: DataFrame, batch_id: int) -> None:
-        refused = self.files.read().where(f"status != '{workbooks.OK}'")
-        empty = workbooks.empty_workbooks(self._spark, folder)
-        unlogged = empty.join(refused, "file_name", "left_anti")
-        decoded = workbooks.decode_workbooks(arrived.unionByName(unlogged))
+    def _load(self, arrived: DataFrame, batch_id: int) -> None:
+        offered = batch_files(self._spark, self._path, batch_id)
+        files = workbook_files.by_name(workbook_files.with_empty_files(arrived, offered))
+        decoded = workbooks.decode_workbooks(files).persist()
         rows = {table: workbooks.sheet_rows(decoded, kind) for kind, table in self.tables.items()}
         rows[self.files] = workbooks.file_statuses(decoded)
-        together(*[partial(table.append, new, batch_id) for table, new in rows.items()])
+        try:
+            together(*[partial(table.append, new, batch_id) for table, new in rows.items()])
+        finally:
+            decoded.unpersist()

@@ -27,6 +27,8 @@ def test_help_lists_every_job(capsys):
         (["write_reports", "in"], "invalid choice"),
         (["stream_weekly_sales", "in"], "out_dir"),
         (["stock_totals", "in", "--legacy"], "settings"),
+        (["stream_stockout_alerts", "in", "--out", "out", "--legacy"], "legacy weeks"),
+        (["refresh_run_audit", "in"], "KIND=PATH"),
         (["forecast_demand", "in", "--horizon", "0"], "horizon must lie between"),
         (["rotation_classes", "in", "--class-a-weeks", "3"], "better class"),
     ],

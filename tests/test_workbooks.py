@@ -2,13 +2,14 @@
 
 import math
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from stockcast.plans import sales, workbooks
 from stockcast.plans.sql import statement
 from stockcast.sources.schemas import INVENTORY, PRODUCTS
-from stockcast.sources.workbooks import scan_workbooks
+from stockcast.sources.workbook_files import scan_workbooks
 from stockcast.streaming.workbooks import WorkbookLoader
 from tests import tables
 from tests.compare import assert_same_rows, query, records
@@ -31,7 +32,7 @@ DELIVERIES = [
     (6, "inventory", BROKEN_XML, "unreadable", None, None, None),
     (7, "inventory", MISSPELT, "missing_columns", "on_hand,wh_id", None, None),
     (8, "inventory", workbook([list(INVENTORY)]), "ok", None, 0, None),
-    (9, "Inventory", STOCK, "unknown_kind", None, None, 1),
+    (9, "stock", STOCK, "unknown_kind", None, None, 1),
     (10, "inventory", STOCK, "ok", None, 2, 1),
     (11, "products", b"", "unreadable", None, None, 3),
 ]
@@ -44,8 +45,12 @@ def drop(folder, files):
     return str(folder)
 
 
+def moves(*warehouses):
+    return workbook([MOVE_HEADERS, *[[1, "SO1", 1, wh, 1, 2, 45383] for wh in warehouses]])
+
+
 def rows_of(frame):
-    return sorted(map(tuple, frame.collect()), key=lambda row: row[:2])
+    return sorted(map(tuple, frame.drop("file_path", "src_row").collect()), key=lambda row: row[:2])
 
 
 def test_cells_are_typed_by_their_column(spark, tmp_path):
@@ -108,13 +113,17 @@ def test_file_names_give_kind_and_order(spark, tmp_path):
         "products.xlsx": (0, "products"),
         "Lista de productos.xlsx": (0, "products"),
         "Norte + Sur inventario_7.xlsx": (7, "inventory"),
+        "BD Movimientos.xlsx": (0, "movements"),
+        "Movimientos de productos.xlsx": (0, "Movimientos de productos"),
         "notes.v2.txt": (0, "notes.v2"),
     }
     for name in expected:
         (tmp_path / name).write_bytes(STOCK)
     files = scan_workbooks(spark, str(tmp_path)).collect()
-    assert {file.file_name: (file.file_id, file.sheet_kind) for file in files} == expected
-    assert scan_workbooks(spark, str(tmp_path), "products").count() == 2
+    assert {
+        Path(file.file_path).name: (file.file_id, file.sheet_kind) for file in files
+    } == expected
+    assert scan_workbooks(spark, str(tmp_path), "products").count() == 4
 
 
 def test_ingest_sets_bad_files_aside_and_replaces_its_table(spark, tmp_path):
@@ -125,7 +134,78 @@ def test_ingest_sets_bad_files_aside_and_replaces_its_table(spark, tmp_path):
         (file_id, *row) for file_id in (1, 10) for row in [(2, 1, 1, 2.5, 0), (3, 1, 2, -1, None)]
     ]
     refused = spark.read.parquet(f"{out_dir}/quarantined_inventory_workbooks.parquet")
-    assert rows_of(refused.select("file_id", "status")) == [(d[0], d[3]) for d in DELIVERIES[1:7]]
+    bad = [*DELIVERIES[1:7], DELIVERIES[8]]
+    assert rows_of(refused.select("file_id", "status")) == [(file[0], file[3]) for file in bad]
+
+
+def test_every_file_is_loaded_or_quarantined_or_of_another_kind(spark, tmp_path):
+    in_order = [
+        "BD Movimientos.xlsx",
+        "Norte movimientos.xlsx",
+        "Sur movimientos.xlsx",
+        "movements_7.xlsx",
+        "movements_7 (1).xlsx",
+        "movements_2024-06.xlsx",
+        "movements_20240612093000.xlsx",
+    ]
+    refused = {
+        "ventas.xlsx": "unknown_kind",
+        "_movements.xlsx": "hidden_name",
+        "movements 100% + ñ#?.xlsx": "unreadable",
+    }
+    folder = drop(tmp_path / "in", DELIVERIES[:3])
+    for number, name in enumerate([*in_order, *refused]):
+        Path(folder, name).write_bytes(b"" if "%" in name else moves(number))
+    table = workbooks.ingest_movement_workbooks(spark, folder, str(tmp_path))
+    assert [Path(row.file_path).name for row in table.orderBy("src_row").collect()] == in_order
+    assert table.select("src_row").distinct().count() == len(in_order)
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantined_movements_workbooks.parquet")
+    assert {Path(row.file_path).name: row.status for row in quarantine.collect()} == refused
+    [line] = sales.order_lines(spark, str(tmp_path)).collect()
+    assert (line.wh_id, line.product_qty) == (0, 14.0)
+
+
+def test_stated_kinds_override_names_and_the_run_is_accounted_for(spark, tmp_path):
+    weekly = [[week, f"SO{week}", 1, 1, 1, 2, 45383 - 7 * week] for week in range(20)]
+    contents = {
+        "inventory.xlsx": workbook([list(PRODUCTS), [1, "P1", "Anvil", 10, 1, 20]]),
+        "a/products.xlsx": workbook([MOVE_HEADERS, *weekly]),
+        "a/empty": b"",
+        "b/products.xlsx": moves(1, 2),
+        "c/1.bin": STOCK,
+        "c/2.bin": MISSPELT,
+        "d/inventory.xlsx": STOCK,
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    kinds = ["products", "movements", "movements", "inventory", "Inventory"]
+    sources = [
+        (kind, f"{tmp_path}/{path}") for kind, path in zip(kinds, ["inventory.xlsx", *"abcd"])
+    ]
+    audit = workbooks.refresh_run_audit(spark, sources, f"{tmp_path}/out").collect()
+
+    totals = {}
+    for stage, item, total in audit:
+        totals.setdefault(stage, {})[item] = total
+    assert totals == {
+        "loaded": {"products": 1, "movements": 2, "inventory": 1},
+        "quarantined": {"products": 0, "movements": 1, "inventory": 1, "unknown_kind": 1},
+        "read": {"products": 1, "movements": 22, "inventory": 2},
+        "derived": {
+            "order_lines": 20, "weekly_sales": 19, "rotation_classes": 1, "demand_panel": 20
+        },
+        "forecast": {"products": 1},
+        "written": {
+            "rotation": 1,
+            "forecast_chart": 18,
+            "productos_params": 1,
+            "stock_almacen": 2,
+            "ventas_top": 1,
+        },
+    }
+    assert spark.read.parquet(f"{tmp_path}/out/run_audit.parquet").collect() == audit
+    assert spark.read.parquet(f"{tmp_path}/out/quarantined_workbooks.parquet").count() == 3
 
 
 def test_validation_gives_every_file_a_status(spark, tmp_path):
@@ -178,11 +258,25 @@ def test_stream_loads_each_file_once_across_restarts_and_replays(spark, tmp_path
     ]
 
 
-def test_ingested_moves_feed_the_other_jobs_in_file_order(spark, tmp_path):
-    def sheet(*warehouses):
-        return workbook([MOVE_HEADERS, *[[1, "SO1", 1, wh, 1, 2, 45383] for wh in warehouses]])
+def test_stream_keeps_unnumbered_and_empty_files_apart(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.streaming.fileSource.log.compactInterval": 2})
+    contents = {"Norte": moves(1), "Sur": moves(1, 2), "Este": b"", "Oeste": b""}
+    folder = drop(tmp_path / "in", [])
+    for region, content in contents.items():
+        Path(folder, f"{region} movimientos.xlsx").write_bytes(content)
+    loader = WorkbookLoader(spark, str(tmp_path / "tables"))
+    loader.follow(folder, files_per_batch=2).awaitTermination()
+    files = loader.summary().collect()
+    assert sorted((Path(f.file_path).name.split()[0], f.status, f.row_count) for f in files) == [
+        ("Este", "unreadable", 0),
+        ("Norte", "ok", 1),
+        ("Oeste", "unreadable", 0),
+        ("Sur", "ok", 2),
+    ]
 
-    files = [(10, "movements", sheet(5)), (9, "movements", sheet(None, 7, 6))]
+
+def test_ingested_moves_feed_the_other_jobs_in_file_order(spark, tmp_path):
+    files = [(10, "movements", moves(5)), (9, "movements", moves(None, 7, 6))]
     workbooks.ingest_movement_workbooks(spark, drop(tmp_path / "in", files), str(tmp_path))
     [line] = sales.order_lines(spark, str(tmp_path)).collect()
     assert (line.wh_id, line.product_qty) == (7, 8.0)
