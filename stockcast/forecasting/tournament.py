@@ -8,6 +8,7 @@ look eight weeks ahead blind; its score is therefore optimistic. And its forecas
 prediction for the last known week. ``evaluation.blind_tree_backtest`` scores it fairly.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -21,6 +22,9 @@ from stockcast.functions.weeks import add_weeks
 from stockcast.operators.features import with_feature_rows
 from stockcast.operators.panel import group_by_length, holdout_split, require_history, series_weeks
 from stockcast.settings import DEFAULTS, Settings
+from stockcast.storage import materialize
+
+logger = logging.getLogger(__name__)
 
 
 def prepare(series: DataFrame, models: Sequence[Model], settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,6 +106,13 @@ def forecast_demand(
     )
 
 
+def stored_forecast(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run ``forecast_demand`` with all models now, and log how many products it forecast."""
+    forecast = materialize(forecast_demand(series, ALL_MODELS, settings))
+    logger.info("Forecast %d products", forecast.count() // settings.horizon)
+    return forecast
+
+
 def forecast_any_length(
     series: DataFrame, models: Sequence[Model] = ALL_MODELS, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -51,20 +51,29 @@ def has_usable_labels() -> Column:
     return code & description
 
 
-def attach_product_labels(rows: DataFrame, master: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``code`` and ``description``, repeating a row for each master row of its product.
+def product_labels(master: DataFrame) -> DataFrame:
+    """The master's ``code`` and ``description``, and if they are ``usable``, stored for joins."""
+    return materialize(
+        master.select(
+            "product_id",
+            F.spark_partition_id().alias("part"),
+            F.col("default_code").alias("code"),
+            "description",
+            has_usable_labels().alias("usable"),
+        )
+    )
+
+
+def attach_product_labels(rows: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``code`` and ``description``, repeating a row for each of its ``product_labels``.
 
     The master does not enforce unique ids, so one id can hold a large part of it. Each row is
     therefore sent to the partitions of the master that hold its product, and joined there, which
     keeps any one join key down to the size of a partition.
     """
-    labels = materialize(
-        master.selectExpr(
-            "product_id", "spark_partition_id() AS part", "default_code AS code", "description"
-        )
-    )
     parts = labels.select("product_id", "part").distinct()
-    return rows.join(parts, "product_id", how).join(labels, parts.columns, how).drop("part")
+    labelled = rows.join(parts, "product_id", how).join(labels, parts.columns, how)
+    return labelled.drop("part", "usable")
 
 
 def _rejections(settings: Settings) -> dict[str, Column]:

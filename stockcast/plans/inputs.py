@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators.panel import UNITS, collect_series
-from stockcast.operators.products import clean_products
+from stockcast.operators.products import clean_products, product_labels
 from stockcast.operators.sales import aged_order_lines, aged_weekly_sales, line_sales
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.sources.tables import read_table
@@ -28,13 +28,17 @@ class Inputs:
         """The cleaned product master."""
         return clean_products(self.table("products"), self.settings)
 
+    def labels(self) -> DataFrame:
+        """The labels of the cleaned product master."""
+        return product_labels(self.master())
+
     def lines(self) -> DataFrame:
         """Order lines with ``weeks_ago``."""
         return aged_order_lines(self.table("movements"), self.settings)
 
     def sales(self) -> DataFrame:
-        """Order lines with ``weeks_ago``, in the form that the rotation operators add up."""
-        return line_sales(self.lines())
+        """Sales with ``weeks_ago``, in the cheapest form that the rotation operators add up."""
+        return self.weekly() if self.settings.legacy else line_sales(self.lines())
 
     def weekly(self) -> DataFrame:
         """Weekly sales with ``weeks_ago``."""
