@@ -107,12 +107,8 @@ def blind_tree_backtest(series: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 def forecast_vs_actual(movements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rerun the cheap forecast on the moves known one horizon ago, and compare it with sales."""
-    cutoff = add_weeks(sales.latest_sales_week(movements, settings), 1 - settings.horizon)
-    known = sales.aged_weekly_sales(sales.movements_before(movements, cutoff), settings)
-    series = collect_series(known, settings=settings)
-    forecast = forecast_demand(series, CHEAP_MODELS, settings)
-    is_later = F.col("week_start") > series.agg(F.min("last_week")).scalar()
-    sold = sales.weekly_sales(sales.consolidate_order_lines(movements, settings).where(is_later))
+    known, sold = sales.sales_then_and_now(movements, settings.horizon - 1, settings)
+    forecast = forecast_demand(collect_series(known, settings=settings), CHEAP_MODELS, settings)
     actual = F.coalesce("units", F.lit(0.0))
     return forecast.join(sold, list(sales.WEEK_KEY), "left").select(
         *sales.WEEK_KEY,

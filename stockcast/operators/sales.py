@@ -10,9 +10,10 @@ the distance to the latest week with a sale, and later operators filter on that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.weeks import legacy_week_start, week_start, weeks_between
+from stockcast.functions.numbers import total
+from stockcast.functions.weeks import add_weeks, legacy_week_start, week_start, weeks_between
 from stockcast.settings import DEFAULTS, Settings
-from stockcast.storage import materialize
+from stockcast.storage import materialize_table
 
 LINE_KEY = ("so", "product_id")
 WEEK_KEY = ("product_id", "week_start")
@@ -104,8 +105,7 @@ def with_weeks_ago(rows: DataFrame, anchor: Column) -> DataFrame:
 
 def aged_order_lines(movements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Order lines with ``weeks_ago``."""
-    lines = consolidate_order_lines(movements, settings)
-    return with_weeks_ago(lines, latest_sales_week(movements, settings))
+    return _aged(consolidate_order_lines(movements, settings), movements, settings)
 
 
 def line_sales(lines: DataFrame) -> DataFrame:
@@ -115,8 +115,7 @@ def line_sales(lines: DataFrame) -> DataFrame:
 
 def aged_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly sales with ``weeks_ago``, for a single reader."""
-    weekly = weekly_sales(consolidate_order_lines(movements, settings))
-    return with_weeks_ago(weekly, latest_sales_week(movements, settings))
+    return _aged(weekly_sales(consolidate_order_lines(movements, settings)), movements, settings)
 
 
 def shared_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -126,7 +125,7 @@ def shared_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) ->
 
 def store_aged(sales: DataFrame) -> DataFrame:
     """Store sales by week and add ``weeks_ago``, finding the latest week once for all readers."""
-    stored = materialize(sales)
+    stored = materialize_table(sales)
     latest = stored.agg(F.max("week_start")).first()[0]
     return with_weeks_ago(stored, F.lit(latest).cast("date"))
 
@@ -136,6 +135,42 @@ def trailing_weeks(rows: DataFrame, lookback: int) -> DataFrame:
     return rows.where(F.col("weeks_ago") <= lookback)
 
 
-def movements_before(movements: DataFrame, monday: Column) -> DataFrame:
-    """The moves dated before a week began: the input that a run on that Monday would have had."""
-    return movements.where(F.col("move_date") < monday.cast("timestamp_ntz"))
+def sales_then_and_now(
+    movements: DataFrame, weeks_back: int, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """Weekly ``units`` and ``order_count`` as an earlier run saw them, and as they are now.
+
+    That run had only the moves dated before the Monday ``weeks_back`` weeks before the latest week.
+    Both tables come from one shuffle of the order lines, and each has its own ``weeks_ago``.
+    """
+    latest = movements.sparkSession.range(1).select(latest_sales_week(movements, settings)).first()
+    cutoff = add_weeks(F.lit(latest[0]).cast("date"), -weeks_back).cast("timestamp_ntz")
+
+    def line_as_of(run: str, known: Column) -> Column:
+        return F.struct(
+            F.lit(run).alias("run"),
+            total(F.when(known, F.col("product_qty"))).alias("units"),
+            F.max(F.when(known, F.col("move_date"))).alias("move_date"),
+        )
+
+    versions = F.array(
+        line_as_of("then", F.col("move_date") < cutoff), line_as_of("now", F.lit(True))
+    )
+    weekly = materialize_table(
+        movements.where(is_sale())
+        .groupBy(*LINE_KEY)
+        .agg(versions.alias("versions"))
+        .select("product_id", F.inline_outer("versions"))
+        .where(F.isnotnull("move_date"))
+        .groupBy("run", "product_id", line_week(settings).alias("week_start"))
+        .agg(F.sum("units").alias("units"), F.count("*").alias("order_count"))
+    )
+    then, now = (weekly.where(F.col("run") == run).drop("run") for run in ("then", "now"))
+    return with_weeks_ago(then, latest_week(then)), with_weeks_ago(now, latest_week(now))
+
+
+def _aged(sales: DataFrame, movements: DataFrame, settings: Settings) -> DataFrame:
+    if settings.legacy:
+        # The latest legacy week is known only once the lines are, so those are not built twice.
+        return store_aged(sales)
+    return with_weeks_ago(sales, latest_sales_week(movements, settings))

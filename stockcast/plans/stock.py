@@ -109,14 +109,9 @@ def rotation_changes(
 ) -> DataFrame:
     """The products that entered or left the rotation report, or changed class, since last week."""
     inputs = Inputs(spark, data_dir, settings)
-
-    def report(movements: DataFrame, inventory: DataFrame) -> DataFrame:
-        sold = sales.line_sales(sales.aged_order_lines(movements, settings))
-        return rotation.stocked_or_moving(sold, inventory, settings)
-
-    moves = inputs.table("movements")
-    last_weeks_moves = sales.movements_before(moves, sales.latest_sales_week(moves, settings))
-    last_weeks_stock = stock.latest_export(inputs.table("inventory_history"))
+    old_stock = stock.latest_export(inputs.table("inventory_history"))
+    then, now = sales.sales_then_and_now(inputs.table("movements"), 0, settings)
     return rotation.rotation_changes(
-        old=report(last_weeks_moves, last_weeks_stock), new=report(moves, inputs.table("inventory"))
+        old=rotation.stocked_or_moving(then, old_stock, settings),
+        new=rotation.stocked_or_moving(now, inputs.table("inventory"), settings),
     )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stockcast import storage
 from stockcast.forecasting import tournament
 from stockcast.operators.panel import UNITS_AND_CUSTOMERS
-from stockcast.operators.products import attach_product_labels
-from stockcast.plans import forecasts, quality, sales
+from stockcast.operators.products import attach_product_labels, product_labels
+from stockcast.plans import backtests, forecasts, quality, reports, sales, stock
 from stockcast.plans.inputs import Inputs
+from tests.activity import watch
 
 
 @pytest.fixture
@@ -29,6 +30,25 @@ def test_rotation_reads_only_what_it_needs_and_shuffles_moves_once(spark, small_
     assert main.count(") Exchange") == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (quality.reconcile_movements, 3),
+        (stock.rotation_changes, 2),
+        (backtests.forecast_vs_actual, 2),
+        (reports.rotation_report_legacy, 1),
+        (reports.refresh_reports, 1),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_passes_over_the_moves(spark, small_dir, job, scans):
+    with watch(spark) as activity:
+        job(spark, small_dir).collect()
+    assert sum(f"{small_dir}/movements" in location for location, _ in activity.scans) == scans
+    lines = sales.order_lines(spark, small_dir).count()
+    assert sum(rows > lines / 2 for rows in activity.shuffled_by("so", "product_id")) == 1
+
+
 def test_tournament_is_one_stage_that_runs_each_solver_once_per_fit(spark, small_dir, plan):
     text = plan(tournament.forecast_demand(Inputs(spark, small_dir).series(UNITS_AND_CUSTOMERS)))
     assert text.count(") Exchange") == 1 and "Join" not in text
@@ -56,7 +76,7 @@ def test_a_much_repeated_master_id_is_joined_in_several_tasks(spark, spark_setti
     master = spark.range(6400, numPartitions=32).selectExpr(
         "1L AS product_id", "'P1' AS default_code", "'Anvil' AS description"
     )
-    labelled = attach_product_labels(spark.range(3).toDF("product_id"), master)
+    labelled = attach_product_labels(spark.range(3).toDF("product_id"), product_labels(master))
     sizes = [row[1] for row in labelled.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6402 and max(sizes) < 6400 / 3
 
