@@ -19,6 +19,12 @@ def round_half_even(value: Column, digits: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def round_up_to(quantity: Column, multiple: Column) -> Column:
+    """The smallest whole number of packs of ``multiple`` that holds ``quantity``, in units."""
+    # 2.1 / 0.3 comes out a hair above 7, which must not cost an eighth pack.
+    return F.ceil(quantity / multiple * (1 - 1e-14)) * multiple
+
+
 def clamp_non_negative(value: Column) -> Column:
     """Replace negative values and NaN with 0."""
     return F.greatest(F.nanvl(value, F.lit(0.0)), F.lit(0.0))

@@ -6,13 +6,13 @@ input is reduced to one row per join key first, so repeated ids neither skew nor
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.numbers import clamp_non_negative, total
+from stockcast.functions.numbers import clamp_non_negative, round_up_to, total
 from stockcast.functions.rules import first_match
 from stockcast.functions.series import one_step_errors, smoothed_levels, sum_of_squares
-from stockcast.operators.panel import require_history
+from stockcast.operators.panel import series_weeks
 from stockcast.operators.rotation import (
     is_dead_stock,
     is_fast_mover,
@@ -70,27 +70,28 @@ def fast_mover_cover(
     )
 
 
-def reorder_proposals(master: DataFrame, forecast: DataFrame, inventory: DataFrame) -> DataFrame:
-    """What to buy so that free stock covers the forecast over the lead time, without safety stock.
-
-    Of several master rows, the one with the shortest lead time sets the terms.
-    """
-    terms = (
+def purchase_terms(master: DataFrame) -> DataFrame:
+    """Each product's lead time, vendor and pack size, from its row with the shortest lead time."""
+    return (
         master.groupBy("product_id")
         .agg(F.min(F.struct("sale_delay", "vendor_id", "multiple")).alias("terms"))
         .select("product_id", "terms.*")
         .withColumn("multiple", F.when(F.col("multiple") > 0, F.col("multiple")).otherwise(1.0))
     )
+
+
+def reorder_proposals(master: DataFrame, forecast: DataFrame, inventory: DataFrame) -> DataFrame:
+    """What to buy so that free stock covers the forecast over the lead time, with none to spare."""
     demand = forecast.groupBy("product_id").agg(F.avg("forecast").alias("weekly_forecast"))
     need = F.col("weekly_forecast") * F.col("sale_delay") / 7 - F.col("available")
     return (
-        demand.join(terms, "product_id")
+        demand.join(purchase_terms(master), "product_id")
         .join(consolidate_stock(inventory), "product_id", "left")
         .fillna(0.0, "available")
         .select("product_id", "vendor_id", "sale_delay", "multiple", "weekly_forecast", "available")
         .withColumn("need", F.round(need, 6))
         .where(F.col("need") > 0)
-        .withColumn("order_qty", _round_up_to(F.col("need"), F.col("multiple")))
+        .withColumn("order_qty", round_up_to(F.col("need"), F.col("multiple")))
     )
 
 
@@ -105,12 +106,15 @@ def reorder_points(
 
     It covers the smoothed demand over the lead time, plus a safety stock that suffices with a
     chance of ``service_level`` if weekly errors are normal, independent and as large as before.
+
+    Every fast mover has a row. Its ``status`` is ``due`` or ``covered``, or else tells why there is
+    no reorder point: ``no_lead_time`` in the cleaned master, or a ``short_history``.
     """
     levels, errors = F.col("levels"), F.col("errors")
+    past_errors = one_step_errors(F.col("units"), levels, settings.min_training_weeks)
     demand = (
-        require_history(series, settings.min_series_weeks)
-        .withColumn("levels", smoothed_levels(F.col("units"), settings.smoothing_weight))
-        .withColumn("errors", one_step_errors(F.col("units"), levels, settings.min_training_weeks))
+        series.withColumn("levels", smoothed_levels(F.col("units"), settings.smoothing_weight))
+        .withColumn("errors", F.when(series_weeks() >= settings.min_series_weeks, past_errors))
         .select(
             "product_id",
             clamp_non_negative(F.element_at(levels, -1)).alias("weekly_demand"),
@@ -120,12 +124,20 @@ def reorder_points(
     lead_weeks = F.col("lead_days") / 7
     safety_stock = NormalDist().inv_cdf(service_level) * F.col("weekly_error") * F.sqrt(lead_weeks)
     reorder_point = F.col("weekly_demand") * lead_weeks + safety_stock
+    status = first_match(
+        {
+            "no_lead_time": F.isnull("lead_days"),
+            "short_history": F.isnull("weekly_error"),
+            "due": F.col("available") < F.col("reorder_point"),
+        },
+        otherwise="covered",
+    )
     return (
-        demand.join(_longest_lead_times(master), "product_id")
+        demand.join(_longest_lead_times(master), "product_id", "left")
         .withColumns({"safety_stock": safety_stock, "reorder_point": reorder_point})
         .join(consolidate_stock(inventory).select("product_id", "available"), "product_id", "left")
         .fillna(0.0, "available")
-        .withColumn("is_due", F.col("available") < F.col("reorder_point"))
+        .withColumn("status", status)
     )
 
 
@@ -226,8 +238,3 @@ def vendor_class_rollup(
 
 def _longest_lead_times(master: DataFrame) -> DataFrame:
     return master.groupBy("product_id").agg(F.max("sale_delay").alias("lead_days"))
-
-
-def _round_up_to(quantity: Column, multiple: Column) -> Column:
-    # 2.1 / 0.3 comes out a hair above 7, which must not cost an eighth pack.
-    return F.ceil(quantity / multiple * (1 - 1e-14)) * multiple
