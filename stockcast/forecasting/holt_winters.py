@@ -2,7 +2,7 @@
 
 For fixed smoothing weights the one-step errors are linear in the starting state, so the best
 start is a least-squares solution. The fit takes it at every point of a grid of weights and keeps
-the point with the lowest sum of squared errors.
+the point with the lowest sum of squared errors. The optimal fit goes on downhill from there.
 """
 
 from functools import partial
@@ -12,12 +12,13 @@ import numpy as np
 from pyspark.sql import Column
 
 from stockcast.forecasting.batches import fit_per_series
+from stockcast.forecasting.descent import minimise
 
 ALPHAS = (0.0, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0)
 BETAS = (0.0, 0.1, 0.3, 0.5)
 GAMMAS = (0.0, 0.1, 0.3, 0.5)
 
-_RESULT = {
+_PARAMETERS = {
     "alpha": "double",
     "beta": "double",
     "gamma": "double",
@@ -25,44 +26,89 @@ _RESULT = {
     "trend0": "double",
     "season0": "array<double>",
     "sse": "double",
-    "predictions": "array<double>",
 }
+# The parameters, and the state after the last week, with the seasonal value due next in front.
+OPTIMAL_FIT = {**_PARAMETERS, "level": "double", "trend": "double", "season": "array<double>"}
+
+# Points of the optimal fit's grid along alpha, beta and gamma.
+_FINE_GRID = (17, 6, 6)
+_WEIGHTS_PER_PASS = 128
 
 
 def holt_winters(units: Column, steps: int, period: int) -> Column:
     """Fit weights and starting state to a series of two seasons or more, and predict ``steps``."""
     solver = partial(_fit, steps=steps, period=period)
-    return fit_per_series(solver, _RESULT, units, min_length=2 * period)
+    result = {**_PARAMETERS, "predictions": "array<double>"}
+    return fit_per_series(solver, result, units, min_length=2 * period)
+
+
+def optimal_holt_winters(units: Column, period: int) -> Column:
+    """The least-squares fit over all weights with ``beta <= alpha`` and ``gamma <= 1 - alpha``."""
+    solver = partial(_fit_optimum, period=period)
+    return fit_per_series(solver, OPTIMAL_FIT, units, min_length=2 * period)
 
 
 def _fit(units: np.ndarray, steps: int, period: int) -> dict[str, np.ndarray]:
-    weeks = units.shape[1]
     # Level and season together absorb at most the whole error, and beta needs alpha to matter.
     grid = np.array(
         [(a, b, g) for a, b, g in product(ALPHAS, BETAS, GAMMAS) if a + g <= 1 and (a or not b)]
     )
-    # The directions in which a start can move while its seasonal values still add up to zero.
+    fit = _fit_start(units, grid[_grid_errors(units, grid, period).argmin(axis=0)], period)
+    ahead = np.arange(steps)
+    line = fit["level"][:, None] + (ahead + 1) * fit["trend"][:, None]
+    return {**fit, "predictions": line + fit["season"][:, ahead % period]}
+
+
+def _fit_optimum(units: np.ndarray, period: int) -> dict[str, np.ndarray]:
+    def weights(angles: np.ndarray) -> np.ndarray:
+        alpha, beta_share, gamma_share = np.sin(angles.T) ** 2
+        return np.stack([alpha, alpha * beta_share, (1 - alpha) * gamma_share], axis=1)
+
+    def loss(rows: np.ndarray, angles: np.ndarray) -> np.ndarray:
+        return np.log(_fit_start(units[rows], weights(angles), period)["sse"] + 1e-9)
+
+    grid = np.array(list(product(*(np.linspace(0, np.pi / 2, size) for size in _FINE_GRID))))
+    passes = np.array_split(weights(grid), len(grid) // _WEIGHTS_PER_PASS)
+    on_grid = grid[np.vstack([_grid_errors(units, some, period) for some in passes]).argmin(axis=0)]
+    # On the edge of the range every slope is zero, so the descent starts a little inside.
+    descended, _ = minimise(loss, on_grid.clip(0.05, np.pi / 2 - 0.05))
+    rows = np.arange(len(units))
+    is_lower = loss(rows, descended) < loss(rows, on_grid)
+    return _fit_start(units, weights(np.where(is_lower[:, None], descended, on_grid)), period)
+
+
+def _start_directions(period: int) -> np.ndarray:
+    """The directions in which a start can move while its seasonal values still add up to zero."""
     directions = np.eye(period + 1, period + 2)
     directions[2:, -1] = -1
+    return directions
 
-    response, _ = _smooth(np.zeros(weeks), grid[:, None], directions)
-    basis, triangle = np.linalg.qr(response.mT)
+
+def _grid_errors(units: np.ndarray, grid: np.ndarray, period: int) -> np.ndarray:
+    """For each row of weights and each series, the squared error from the best start."""
+    response, _ = _smooth(np.zeros(units.shape[1]), grid[:, None], _start_directions(period))
     errors, _ = _smooth(units, grid[:, None], np.zeros(period + 2))
-    removable = errors[:, :, None] @ basis[:, None]
-    best = ((errors**2).sum(axis=2) - (removable**2).sum(axis=(2, 3))).argmin(axis=0)
+    removable = errors[:, :, None] @ np.linalg.qr(response.mT).Q[:, None]
+    return (errors**2).sum(axis=2) - (removable**2).sum(axis=(2, 3))
 
-    shift = np.linalg.solve(triangle[best], -removable[best, np.arange(len(units))].mT)
-    start = (shift.mT @ directions)[:, 0]
-    errors, final = _smooth(units, grid[best], start)
-    ahead = np.arange(steps)
-    season_due = final[:, 2 + (weeks + ahead) % period]
+
+def _fit_start(units: np.ndarray, weights: np.ndarray, period: int) -> dict[str, np.ndarray]:
+    """Smooth each series under its own weights, from the best start for them."""
+    weeks, directions = units.shape[1], _start_directions(period)
+    response, _ = _smooth(np.zeros(weeks), weights[:, None], directions)
+    basis, triangle = np.linalg.qr(response.mT)
+    errors, _ = _smooth(units, weights, np.zeros(period + 2))
+    start = (np.linalg.solve(triangle, -(errors[:, None] @ basis).mT).mT @ directions)[:, 0]
+    errors, final = _smooth(units, weights, start)
     return {
-        **dict(zip(("alpha", "beta", "gamma"), grid[best].T, strict=True)),
+        **dict(zip(("alpha", "beta", "gamma"), weights.T, strict=True)),
         "level0": start[:, 0],
         "trend0": start[:, 1],
         "season0": start[:, 2:],
         "sse": (errors**2).sum(axis=1),
-        "predictions": final[:, :1] + (ahead + 1) * final[:, 1:2] + season_due,
+        "level": final[:, 0],
+        "trend": final[:, 1],
+        "season": np.roll(final[:, 2:], -weeks, axis=1),
     }
 
 
