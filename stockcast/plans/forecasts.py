@@ -1,25 +1,18 @@
 """Jobs that forecast demand, by tournament or with a single model."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.forecasting import intermittent, models, single_models, tournament
+from stockcast.forecasting import arma_likelihood, intermittent, models, single_models, tournament
 from stockcast.forecasting.resumable import save_forecasts
 from stockcast.operators.panel import UNITS_AND_CUSTOMERS, young_products
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
-from stockcast.storage import materialize, output_dir
-
-logger = logging.getLogger(__name__)
 
 
 def forecast_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Backtest five models for every fast mover, refit the best and forecast four weeks."""
     series = Inputs(spark, data_dir, settings).series(UNITS_AND_CUSTOMERS)
-    forecast = materialize(tournament.forecast_demand(series, models.ALL_MODELS, settings))
-    logger.info("Forecast %d products", forecast.count() // settings.horizon)
-    return forecast.drop("history_weeks")
+    return tournament.stored_forecast(series, settings).drop("history_weeks")
 
 
 def forecast_demand_fast(
@@ -31,14 +24,12 @@ def forecast_demand_fast(
     return forecast.drop("history_weeks", "used_fallback")
 
 
-def forecast_demand_resumed(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+def forecast_demand_resumable(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the five-model forecast in two sittings; the second fits only what the first left."""
+    """The five-model forecast, saved as it goes; after a stop it fits only what is missing."""
     series = Inputs(spark, data_dir, settings).series(UNITS_AND_CUSTOMERS)
-    path = f"{output_dir(spark, out_dir)}/forecast"
-    save_forecasts(series, path, min_chunks=2, stop_after=1, settings=settings)
-    return save_forecasts(series, path, settings=settings)
+    return save_forecasts(series, f"{out_dir}/forecast", settings=settings)
 
 
 def forecast_young_products(
@@ -83,6 +74,13 @@ def forecast_arima(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return single_models.forecast_arima(Inputs(spark, data_dir, settings).series(), settings)
 
 
+def arima_order_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every ARIMA order of every fast mover, fitted by maximum likelihood and ranked by AIC."""
+    return arma_likelihood.order_scores(Inputs(spark, data_dir, settings).series(), settings)
+
+
 def forecast_boosted_trees(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

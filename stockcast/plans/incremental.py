@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast.forecasting.model_store import ModelStore
 from stockcast.functions.weeks import week_start
+from stockcast.operators.panel import collect_series
 from stockcast.operators.revisions import ProductMaster, parameter_history
+from stockcast.operators.sales import shared_weekly_sales
 from stockcast.operators.sales_store import SalesStore
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.sources.tables import replace_table
 from stockcast.storage import output_dir
 
-REVISION_BATCHES = 3
-
 
 def merge_weekly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the moves that are new since the last run into stored weekly sales; return the changes.
@@ -31,20 +32,45 @@ def merge_weekly_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def upsert_product_master(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    up_to: int | None = None,
 ) -> DataFrame:
-    """Apply the re-exported product rows to the stored, cleaned master and return it."""
+    """Apply the product rows re-exported since the last run to the stored master; return it.
+
+    ``up_to`` is the last ``rev_id`` to take in, for working off a backlog in several runs.
+    """
     inputs = Inputs(spark, data_dir)
     products, revisions = inputs.table("products"), inputs.table("product_revisions")
     master = ProductMaster(spark, f"{output_dir(spark, out_dir)}/product_master", settings)
     master.load(products)
-    first, last = revisions.agg(F.min("rev_id"), F.max("rev_id")).first()
-    if first is not None:
-        for batch in range(1, REVISION_BATCHES + 1):
-            master.catch_up(revisions, first + (last - first) * batch // REVISION_BATCHES)
+    last = revisions.agg(F.max("rev_id")).first()[0]
+    if last is not None:
+        master.catch_up(revisions, last if up_to is None else min(last, up_to))
     return master.read()
 
 
+def update_stored_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Move each fast mover's stored Holt-Winters model on to the latest week, and forecast from it.
+
+    The first run fits the models without the last horizon of weeks and then takes those in, which
+    shows their errors on unseen data. Later runs never refit, and never revisit a week.
+    """
+    weekly = shared_weekly_sales(Inputs(spark, data_dir).table("movements"), settings)
+    series = collect_series(weekly, settings=settings)
+    store = ModelStore(spark, f"{output_dir(spark, out_dir)}/models", settings)
+    if store.current_week() is None:
+        store.fit(series, held_back=settings.horizon)
+    last_week = series.agg(F.max("last_week")).first()[0]
+    if last_week is not None:
+        store.catch_up(weekly, last_week)
+    return store.forecast()
+
+
 def product_parameter_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

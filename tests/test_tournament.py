@@ -11,7 +11,9 @@ from pytest import approx
 from stockcast.forecasting import models, tournament
 from stockcast.forecasting.models import Model
 from stockcast.forecasting.resumable import save_forecasts
+from stockcast.operators.panel import UNITS_AND_CUSTOMERS, starting_at
 from stockcast.plans import backtests, forecasts, reports
+from stockcast.plans.inputs import Inputs
 from stockcast.plans.sql import statement
 from tests import plain_models, tables
 from tests.compare import assert_same_rows, by_key, query, records
@@ -138,6 +140,34 @@ def test_models_that_cannot_be_fitted_are_disqualified(spark):
     assert Counter(row["product_id"] for row in rows if row["is_best"]) == {1: 1, 2: 1, 3: 1}
 
 
+@pytest.mark.parametrize(
+    ("weeks", "bars"),
+    [
+        # With two training rows the trees cannot keep up with the moving average.
+        (18, {"ARIMA": 1.3, "XGB": 1.3}),
+        (26, {"ARIMA": 1.3, "XGB": 1.0}),
+        # Two seasons are the least that Holt-Winters can be fitted to, and it overfits them.
+        (34, {"HW": 1.65, "ARIMA": 1.3, "XGB": 1.0}),
+    ],
+)
+def test_models_hold_their_own_on_short_panels(spark, medium_dir, weeks, bars):
+    series = Inputs(spark, medium_dir).series(UNITS_AND_CUSTOMERS)
+    short = starting_at(series, F.date_sub("last_week", 7 * (weeks - 1)))
+    scores = tournament.backtest_scores(short).select("product_id", "model", "mse").toPandas()
+    errors = scores.pivot(index="product_id", columns="model", values="mse").query("MA > 0")
+    ratios = errors.div(errors["MA"], axis=0).median()
+    assert all(ratios[name] <= bar for name, bar in bars.items()), ratios
+    assert math.isinf(ratios["HW"]) == ("HW" not in bars)
+
+
+@pytest.mark.parametrize("job", [forecasts.forecast_demand, reports.refresh_reports])
+def test_the_number_of_forecast_products_is_logged(spark, tmp_path, caplog, job):
+    moves = tables.sales({p: dict.fromkeys(range(0, 20, p), 3) for p in (1, 2, 10)})
+    with caplog.at_level("INFO", "stockcast"):
+        job(spark, tables.write(tmp_path, movements=moves))
+    assert "Forecast 2 products" in caplog.messages
+
+
 def test_no_product_influences_another(spark, medium_units):
     def scored(units):
         rows = records(tournament.backtest_scores(tables.series(spark, units)))
@@ -163,8 +193,14 @@ def test_young_products_are_forecast_from_their_launch(spark, tmp_path):
     }
 
 
-def test_two_sittings_give_the_same_forecast_as_one(spark, medium_dir, forecast):
-    rows = records(forecasts.forecast_demand_resumed(spark, medium_dir))
+def in_two_sittings(spark, data_dir, out_dir):
+    series = Inputs(spark, data_dir).series(UNITS_AND_CUSTOMERS)
+    save_forecasts(series, f"{out_dir}/forecast", min_chunks=2, stop_after=1)
+    return forecasts.forecast_demand_resumable(spark, data_dir, str(out_dir))
+
+
+def test_two_sittings_give_the_same_forecast_as_one(spark, medium_dir, forecast, tmp_path):
+    rows = records(in_two_sittings(spark, medium_dir, tmp_path))
     runs = {(row["product_id"], row.pop("run_no")) for row in rows}
     assert {run for _, run in runs} == {1, 2} and len(runs) * 4 == len(rows)
     assert by_key(rows, "product_id", "week_start") == forecast
@@ -194,5 +230,5 @@ def test_a_restart_fits_only_what_is_not_completely_saved(spark, tmp_path):
 @pytest.mark.parametrize(("products", "runs"), [(0, []), (1, [2]), (2, [1, 2])])
 def test_two_sittings_share_even_very_few_products(spark, tmp_path, products, runs):
     moves = tables.sales({p: dict.fromkeys(range(18), 3) for p in range(products)})
-    rows = forecasts.forecast_demand_resumed(spark, tables.write(tmp_path, movements=moves))
+    rows = in_two_sittings(spark, tables.write(tmp_path, movements=moves), tmp_path)
     assert sorted(row.run_no for row in rows.collect()) == sorted(runs * 4)
