@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.forecasting import evaluation, pooled_trees, tournament
+from stockcast.forecasting import evaluation, hindsight, pooled_trees, tournament
 from stockcast.operators.panel import UNITS_AND_CUSTOMERS
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
@@ -42,6 +42,19 @@ def forecast_vs_actual(
     return evaluation.forecast_vs_actual(Inputs(spark, data_dir).table("movements"), settings)
 
 
+def forecast_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The fast movers whose cheap forecast errs in the same direction week after week."""
+    return hindsight.forecast_bias(Inputs(spark, data_dir, settings).series(), settings=settings)
+
+
+def backtest_replenishment(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The demand that weekly ordering by forecast would have served, and the stock it took."""
+    inputs = Inputs(spark, data_dir, settings)
+    return hindsight.replenishment_backtest(inputs.master(), inputs.series(), settings)
+
+
 def backtest_boosted_trees_blind(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

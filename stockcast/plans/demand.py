@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.forecasting import dormancy, seasonality, single_models
-from stockcast.operators import features, panel
+from stockcast.operators import demand_repair, features, panel
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
 
@@ -28,6 +28,18 @@ def demand_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
 
 
+def demand_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The weeks that bulk orders or returns distort, with the order to blame and a capped value."""
+    lines = Inputs(spark, data_dir, settings).lines()
+    return demand_repair.demand_outliers(lines, settings=settings)
+
+
+def lost_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The demand that fast movers missed while out of stock, to add back before forecasting."""
+    inputs = Inputs(spark, data_dir, settings)
+    return demand_repair.lost_sales(inputs.lines(), inputs.table("inventory_history"), settings)
+
+
 def differencing_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 """Purchase and transfer proposals."""
 
+import math
+
+import pytest
 from pytest import approx
 
-from stockcast.plans import stock
+from stockcast.plans import backtests, stock
 from stockcast.plans.sql import statement
 from tests import tables
 from tests.compare import assert_same_rows, query, records
@@ -40,3 +43,36 @@ def test_transfers_equal_pairing_units_one_by_one(spark, medium_dir):
     expected = query(statement("transfer_proposals"), medium_dir)
     assert expected
     assert_same_rows(records(stock.transfer_proposals(spark, medium_dir)), expected)
+
+
+def plain_replay(weeks, lead, pack):
+    stock, placed, served, closing = (lead + 1) * weeks[0][0], [], [], []
+    for forecast, demand in weeks:
+        stock += placed[-lead] if len(placed) >= lead else 0
+        need = round((lead + 1) * forecast - stock - sum(placed[1 - lead :]), 6)
+        placed.append(max(math.ceil(round(need / pack, 11)), 0) * pack)
+        served.append(min(stock, demand))
+        stock -= served[-1]
+        closing.append(stock)
+    demanded = [demand for _, demand in weeks]
+    short = sum(wanted - got > 1e-6 for wanted, got in zip(demanded, served, strict=True))
+    fill_rate = sum(served) / sum(demanded) if any(demanded) else None
+    totals = map(sum, (map(bool, placed), placed, demanded, served))
+    return [lead, *totals, fill_rate, short, sum(closing) / len(closing)]
+
+
+@pytest.mark.parametrize("sample", ["medium_dir", "messy_dir"])
+def test_replenishment_backtest_equals_a_week_by_week_replay(spark, request, sample):
+    data_dir, weeks = request.getfixturevalue(sample), {}
+    for row in query(f"{statement('past_forecasts')} ORDER BY week_start", data_dir):
+        weeks.setdefault(row["product_id"], []).append((row["forecast"], max(row["units"], 0)))
+    master = f"FROM ({statement('cleaned_master')}) ORDER BY sale_delay, vendor_id, multiple"
+    terms = {
+        row["product_id"]: (math.ceil(row["sale_delay"] / 7), max(row["multiple"], 0) or 1)
+        for row in reversed(query(master, data_dir))
+    }
+    rows = backtests.backtest_replenishment(spark, data_dir).collect()
+    assert len(rows) == len(weeks) > 0
+    for product, *figures in rows:
+        expected = plain_replay(weeks[product], *terms[product]) if product in terms else [None] * 8
+        assert figures == approx(expected, abs=1e-9)
