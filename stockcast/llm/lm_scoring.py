@@ -23,6 +23,7 @@ MAX_BROADCAST_WORDS = 2_000_000
 
 _START, _END = words.mix(np.array([1, 2], np.uint64)) | np.uint64(1)
 _NO_NGRAM = 0
+_KEYS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -263,10 +264,14 @@ def _score_at_shards(
     )
     probes = keyed.select("row", F.posexplode("keys").alias("place", "key"))
     shard = F.shiftrightunsigned("key", 1) % model.shard_count
-    asked = probes.groupBy("key").count().withColumn("shard", shard)
+    asked = materialize_table(probes.groupBy("key").count().withColumn("shard", shard))
+    # Far more text may be scored than was counted, so a shard answers its keys in blocks.
+    blocks = asked.count() // (model.shard_count * _KEYS_PER_BLOCK) + 1
+    block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
     answers = materialize_table(
-        model.shards.groupBy("shard")
-        .cogroup(asked.groupBy("shard"))
+        model.shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .groupBy("shard", "block")
+        .cogroup(asked.withColumn("block", block).groupBy("shard", "block"))
         .applyInArrow(probe_shard, "key long, count long, level tinyint")
     )
     levels = (

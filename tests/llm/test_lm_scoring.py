@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stockcast.llm import jobs
+from stockcast.llm import jobs, lm_scoring
 from stockcast.llm.bloom_counts import BloomCounts, build_shard
 from stockcast.llm.lm_scoring import fit_ngram_model, score_documents
 from tests.compare import assert_same_rows, by_key, records
@@ -68,7 +68,8 @@ def test_sample_documents(spark, small_dir):
     assert abs(sum(errors)) < 0.005 * plain.tokens
 
 
-def test_trigrams_on_odd_rows_with_and_without_broadcasts(spark):
+def test_trigrams_on_odd_rows_with_and_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_KEYS_PER_BLOCK", 8000)
     known = prose(1, 300, vocabulary=80)
     training = [*ODD_TEXTS, *[" ".join(known)] * 3, " ".join(prose(2, 60_000, vocabulary=400))]
     texts = dict(enumerate([*training, "never seen before", " ".join(known[::-1])]))
