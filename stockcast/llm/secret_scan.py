@@ -101,11 +101,16 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
 
 
 def redact_secrets(
-    docs: DataFrame, mask: str = "[SECRET]", parts: Sequence[Part] = PARTS, reach: int = 200
+    docs: DataFrame,
+    mask: str = "[SECRET]",
+    parts: Sequence[Part] = PARTS,
+    reach: int = 200,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace all that ``find_secrets`` finds by ``mask``, one for findings that overlap or touch.
 
-    Every row stays, a null text stays null, and no column but ``text`` changes.
+    Every row stays, and one without a finding stays exactly as it is. In the others nothing changes
+    but ``text`` and, if one is named, the ``length_column`` that holds its length.
     """
     clean, scanned = _scan(docs, parts, reach)
     # With starts and ends sorted apart, text is uncovered from an end to the next later start.
@@ -116,7 +121,13 @@ def redact_secrets(
         between, lambda gap, place: (gap["start"] < gap["end"]) | place.isin(0, F.size("secrets"))
     )
     redacted = F.array_join(substrings(F.col("row.text"), uncovered), mask)
-    rows = scanned.select(F.col("row").withField("text", redacted).alias("row"))
+    row = F.col("row").withField("text", F.col("redacted"))
+    if length_column:
+        length = F.length("redacted").cast(docs.schema[length_column].dataType)
+        row = row.withField(length_column, length)
+    rows = scanned.withColumn("redacted", redacted).select(
+        F.when(F.size("secrets") > 0, row).otherwise(F.col("row")).alias("row")
+    )
     return rows.select("row.*").union(clean)
 
 
