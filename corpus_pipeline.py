@@ -1,7 +1,6 @@
 """From raw documents to a training mix: language, duplicates, benchmarks, secrets, then mixing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockcast.llm import decontamination, jobs, language_id, near_duplicates, secret_scan
 from stockcast.storage import materialize_table
@@ -28,9 +27,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, keeping every row, and set ``n_chars`` to the length of the new text."""
-    redacted = secret_scan.redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials, keeping every row, and correct ``n_chars`` where a text has changed."""
+    return secret_scan.redact_secrets(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
