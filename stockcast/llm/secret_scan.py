@@ -5,6 +5,7 @@ that complements it lies nearby in the same scope. Everything here is a Spark SQ
 """
 
 import operator
+import string
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -44,8 +45,11 @@ class Part:
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SIGN = "[:=]"
-_KEY_CHAR = "[A-Za-z0-9+/_-]"
-_LONG_RUN = _KEY_CHAR + "{20}"
+# Java tests a class that is spelled out several times faster than one made of ranges.
+_KEY_CHARS = f"{string.ascii_letters}{string.digits}+/_-"
+_KEY_CHAR = f"[{_KEY_CHARS}]"
+# Steps over the shorter runs from the start of the text, looking at each character once.
+_LONG_RUN = rf"\A(?:{_KEY_CHAR}{{0,19}}+[^{_KEY_CHARS}])*+{_KEY_CHAR}{{20}}"
 _MIXED = "".join(f"(?={_KEY_CHAR}*?{kind})" for kind in ("[a-z]", "[A-Z]", "[0-9]"))
 
 _SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)" + _IS
@@ -64,7 +68,7 @@ PARTS = (
     Part(
         "opaque",
         SECRET,
-        f"(?<!{_KEY_CHAR})(?={_LONG_RUN}){_MIXED}",
+        f"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{20}}){_MIXED}",
         _KEY_CHAR + "+={0,2}",
         needs=(IDENTIFIER,),
         hint=_LONG_RUN,
@@ -171,8 +175,9 @@ def _matches(text: Column, pattern: str, rank: int) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), 0).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), 1).alias("value"),
     )
+    matched = F.filter(pieces, lambda piece: piece["whole"].isNotNull())
     return F.transform(
-        F.filter(pieces, lambda piece: piece["whole"].isNotNull()),
+        F.when(text.rlike(pattern), matched).otherwise(F.array()),
         lambda piece, number: F.struct(
             F.lit(rank).alias("rank"),
             number.alias("number"),
