@@ -24,6 +24,8 @@ MAX_BROADCAST_WORDS = 2_000_000
 _START, _END = words.mix(np.array([1, 2], np.uint64)) | np.uint64(1)
 _NO_NGRAM = 0
 _KEYS_PER_BLOCK = 1_000_000
+# Most words are rarer than this, and joining their few uses costs less than a copy in every worker.
+_COMMON_FROM = 4
 
 
 @dataclass(frozen=True)
@@ -289,7 +291,7 @@ def _score_common_words(model: NgramModel, added: float, max_words: int) -> Colu
     lowest, room = math.inf, max_words
     for step, size in sorted(histogram, reverse=True):
         room -= size
-        if room >= 0:
+        if room >= 0 and 2**step >= _COMMON_FROM:
             lowest = step
     common = model.vocabulary.where(level >= lowest).toArrow().sort_by("key")
     table = _CommonWords(*(np.append(common[name].to_numpy(), 0) for name in ("key", "count")))
