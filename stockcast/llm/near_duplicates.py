@@ -21,6 +21,7 @@ from stockcast.storage import materialize_table
 
 # Pivot rounds end once no more than this many comparisons per bucket entry are left.
 _COMPARISONS_PER_ENTRY = 4
+_PAIRS_PER_LANE = 128
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -180,21 +181,30 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str = "node")
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    """The pairs ``a, b`` whose full shingle sets are similar enough.
+
+    A pivot can be in most of the pairs, so its text is copied into lanes that share them out.
+    """
     pairs = materialize_table(
         candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-
-    def texts_at(end: str) -> DataFrame:
-        named = texts.select("node", "size", "text").toDF(end, f"{end}_size", f"{end}_text")
-        return named.join(broadcast_if_small(pairs.select(end)), end, "left_semi")
+    lanes = materialize_table(
+        pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        .groupBy("node")
+        .agg(F.ceil(F.count("*") / _PAIRS_PER_LANE).alias("lanes"))
+    )
+    copies = texts.join(broadcast_if_small(lanes), "node").select(
+        "node", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), "size", "text"
+    )
+    for end in ("a", "b"):
+        lane = F.pmod(F.xxhash64("a", "b"), f"{end}_lanes")
+        pairs = lookup(pairs, lanes.toDF(end, f"{end}_lanes"), end, f"{end}_lanes")
+        pairs = pairs.withColumn(f"{end}_lane", lane)
+    for end in ("a", "b"):
+        key = [end, f"{end}_lane"]
+        pairs = pairs.join(copies.toDF(*key, f"{end}_size", f"{end}_text"), key)
 
     sets = [minhash.shingles(F.col(name)) for name in ("a_text", "b_text")]
-    common = F.size(F.array_intersect(*sets)).cast("long")
-    percent = minhash.min_percent
-    return materialize_table(
-        pairs.join(texts_at("a"), "a")
-        .join(texts_at("b"), "b")
-        .where((100 + percent) * common >= percent * (F.col("a_size") + F.col("b_size")))
-        .select("a", "b")
-    )
+    common, percent = F.size(F.array_intersect(*sets)).cast("long"), minhash.min_percent
+    similar = (100 + percent) * common >= percent * (F.col("a_size") + F.col("b_size"))
+    return materialize_table(pairs.where(similar).select("a", "b"))
