@@ -25,14 +25,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
     """Inner-join ``rows`` to a stored ``table`` that has one fixed-width row per ``key``.
 
-    A small table is broadcast. Of a large one only the ``HEAVY_KEYS`` keys with the most ``weight``
-    are, and their rows are scattered while the others are shuffled to their keys. None of those
-    can hold more than one part in ``HEAVY_KEYS`` of the total weight.
+    A small table is broadcast. Of a large one only the keys with more than one part in
+    ``HEAVY_KEYS`` of the total ``weight`` are, which bounds their number. Their rows are scattered
+    while the others are shuffled to their keys.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), key)
     entry = F.struct(*(name for name in table.columns if name != key))
-    heavy = table.orderBy(F.desc(weight), key).limit(HEAVY_KEYS).select(key, entry.alias("heavy"))
+    share = (table.agg(F.sum(weight)).first()[0] or 0) / HEAVY_KEYS
+    heavy = table.where(F.col(weight) > share).select(key, entry.alias("heavy"))
     light = table.select(key, F.xxhash64(key).alias("route"), entry.alias("light"))
     route = F.when(F.isnull("heavy"), F.xxhash64(key)).otherwise(F.xxhash64(*rows.columns))
     return (

@@ -12,7 +12,7 @@ def test_a_hot_key_is_scattered_when_the_table_is_too_large_to_broadcast(
         {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     )
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1000)
-    monkeypatch.setattr(frames, "HEAVY_KEYS", 2)
+    monkeypatch.setattr(frames, "HEAVY_KEYS", 3)
     rows = spark.range(9000).selectExpr("id", "IF(id % 2 = 0, 0, id % 500) AS key")
     table = rows.groupBy("key").count().where("key != 7")
     joined = frames.lookup(rows, table, "key", "count")

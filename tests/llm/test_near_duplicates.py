@@ -76,7 +76,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 @pytest.mark.parametrize(("crowd_size", "broadcast_bytes"), [(2, 1 << 20), (16, -1)])
 def test_crowds_lose_no_link(spark, monkeypatch, crowd_size, broadcast_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(frames, "HEAVY_KEYS", 10)
+    monkeypatch.setattr(frames, "HEAVY_KEYS", 200)
     rng, passage, original = random.Random(crowd_size), prose(5, 60), prose(6, 120)
     texts = [edited(original, rng, rng.randrange(7))[rng.randrange(12) :] for _ in range(250)]
     texts += [edited(original, rng, 2) + passage for _ in range(60)]
