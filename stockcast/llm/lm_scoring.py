@@ -5,7 +5,6 @@ as context only. N-grams are known by 64-bit hashes, which are odd for single to
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm import words
-from stockcast.llm.bloom_counts import BloomCounts, build_shard, expected_count, shard_of
+from stockcast.llm.bloom_counts import BloomCounts, build_shard, expected_count
 from stockcast.llm.frames import lookup, ship
+from stockcast.llm.key_counts import count_keys
 from stockcast.storage import materialize_table
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -23,6 +23,7 @@ MAX_BROADCAST_WORDS = 2_000_000
 
 _START, _END = words.mix(np.array([1, 2], np.uint64)) | np.uint64(1)
 _NO_NGRAM = 0
+_SHARD = "shard long, bits binary, tokens array<struct<key: long, count: long>>"
 _KEYS_PER_BLOCK = 1_000_000
 # Most words are rarer than this, and joining their few uses costs less than a copy in every worker.
 _COMMON_FROM = 4
@@ -71,19 +72,11 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, shard_bytes: int = 16 << 20
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     shard_count = math.ceil(order * size / shard_bytes)
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.chunks(batch["text"], 2 * words.CHUNK_BYTES):
-                yield _packed_counts(_ngram_keys(batch["text"][part], order)[0], shard_count)
-
-    stored = materialize_table(
-        texts.mapInArrow(count_ngrams, "shard long, once binary, keys binary, counts binary")
-        .repartition(shard_count, "shard")
-        .groupBy("shard")
-        .applyInArrow(
-            _fill_shard, "shard long, bits binary, tokens array<struct<key: long, count: long>>"
-        )
-    )
+    def ngrams(chunk: pa.Array) -> np.ndarray:
+        keys, _ = _ngram_keys(chunk, order)
+        return keys[keys != _NO_NGRAM]
+
+    stored = materialize_table(count_keys(texts, ngrams, shard_count, _fill_shard, _SHARD))
     vocabulary = stored.select(F.inline("tokens"))
     tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
     return NgramModel(order, shard_count, stored.drop("tokens"), vocabulary, tokens or 0, distinct)
@@ -164,36 +157,13 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, bounds
 
 
-def _packed_counts(keys: np.ndarray, shard_count: int) -> pa.RecordBatch:
-    """One row per shard. Most n-grams occur once, and those travel without a count."""
-    keys, counts = np.unique(keys[keys != _NO_NGRAM], return_counts=True)
-    shards = shard_of(keys, shard_count)
-    order = np.argsort(shards)
-    parts = np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
-    repeated = [part[counts[part] > 1] for part in parts]
-    return pa.record_batch(
-        {
-            "shard": [shards[part[0]] for part in parts],
-            "once": [keys[part[counts[part] == 1]].tobytes() for part in parts],
-            "keys": [keys[part].tobytes() for part in repeated],
-            "counts": [counts[part].astype(np.uint32).tobytes() for part in repeated],
-        }
-    )
-
-
-def _fill_shard(parts: pa.Table) -> pa.Table:
-    once, keys, counts = (
-        np.frombuffer(b"".join(parts[name].to_pylist()), kind)
-        for name, kind in (("once", np.uint64), ("keys", np.uint64), ("counts", np.uint32))
-    )
-    distinct, totals = np.unique(np.concatenate([once, keys]), return_counts=True)
-    np.add.at(totals, np.searchsorted(distinct, keys), counts.astype(np.int64) - 1)
-    is_token = (distinct & np.uint64(1)).astype(bool) & (distinct != _START)
-    tokens = words.as_structs(key=distinct[is_token].view(np.int64), count=totals[is_token])
+def _fill_shard(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    is_token = (keys & np.uint64(1)).astype(bool) & (keys != _START)
+    tokens = words.as_structs(key=keys[is_token].view(np.int64), count=counts[is_token])
     return pa.table(
         {
-            "shard": parts["shard"][:1],
-            "bits": [build_shard(distinct, totals).tobytes()],
+            "shard": [shard],
+            "bits": [build_shard(keys, counts).tobytes()],
             "tokens": words.as_lists(np.array([0, len(tokens)]), tokens),
         }
     )

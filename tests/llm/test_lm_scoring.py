@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stockcast.llm import jobs, lm_scoring
+from stockcast.llm import jobs, key_counts, lm_scoring
 from stockcast.llm.bloom_counts import BloomCounts, build_shard
 from stockcast.llm.lm_scoring import fit_ngram_model, score_documents
 from tests.compare import assert_same_rows, by_key, records
@@ -87,6 +87,16 @@ def test_trigrams_on_odd_rows_with_and_without_broadcasts(spark, monkeypatch):
     assert_same_rows(records(sharded), rows)
 
 
+def test_counting_in_several_rounds_gives_the_same_filter(spark, monkeypatch):
+    docs = documents(spark, [(n, " ".join(prose(n % 40, 300, vocabulary=90))) for n in range(60)])
+    direct = fit_ngram_model(docs, shard_bytes=12_000)
+    monkeypatch.setattr(key_counts, "FAN_OUT", 3)
+    staged = fit_ngram_model(docs, shard_bytes=12_000)
+    assert direct.shard_count > 9
+    assert_same_rows(records(staged.shards), records(direct.shards))
+    assert_same_rows(records(staged.vocabulary), records(direct.vocabulary))
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     model = fit_ngram_model(none)
