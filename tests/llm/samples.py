@@ -13,6 +13,7 @@ DOCUMENTS = pa.schema(
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "É é\u00a0x", "漢字 😀\x0bz", "12 ... 34", "a\0b"]
 # Names that the operators use for their own working columns.
 CLASHING = ["row", "doc", "node", "size", "count", "key", "digest", "identity", "content", "a.b"]
+CLASHING += ["lang_pred", "lot", "queue", "redacted", "start"]
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

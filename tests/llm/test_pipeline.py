@@ -36,7 +36,8 @@ def test_each_stage_acts_on_its_planted_case(spark, small_dir, tmp_path, write_c
         # This password is made up for the test.
         1006: f"{careless} password=madeup123",
     }
-    docs = write_corpus(rows + [(n, text, None, None) for n, text in planted.items()] * 2)
+    odd = [(None, "", None, None), (None, " ".join(filter(str.isalpha, english * 30)), "en", None)]
+    docs = write_corpus(rows + odd + [(n, text, None, None) for n, text in planted.items()] * 2)
 
     survivors, columns = [], docs.dtypes
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -47,7 +48,7 @@ def test_each_stage_acts_on_its_planted_case(spark, small_dir, tmp_path, write_c
     kept = by_key(records(docs), "doc_id")
     assert (kept[1000]["text"], kept[1006]["text"]) == (clean, f"{careless} password=[SECRET]")
     assert all(row["n_chars"] == len(row["text"]) for row in kept.values())
-    assert len(kept) > 0.75 * len(rows)
+    assert len(kept) > 0.75 * len(rows) and kept[None]["n_chars"] > 500_000
 
     mix = records(corpus_pipeline.run(spark, str(tmp_path)))
     assert sorted(row["position"] for row in mix) == list(range(1, len(mix) + 1))
