@@ -55,9 +55,7 @@ def collect_series(
 
     The result is partitioned by product, in tasks sized for model fitting.
     """
-    # The last week lies inside the rotation window, so no older sale can be part of a series.
-    reach = settings.rotation_lookback + settings.forecast_lookback
-    fast = materialize(sales_by_week(weekly, measures, reach, settings).where(is_fast_mover()))
+    fast = _fast_movers(weekly, measures, settings)
     last = F.max("last_sale_week")
     first = F.greatest(F.min("first_sale_week"), add_weeks(last, -settings.forecast_lookback))
     products, *span = fast.agg(F.count("*"), first, last).first()
@@ -129,6 +127,35 @@ def holdout_split(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def _fast_movers(weekly: DataFrame, measures: Sequence[str], settings: Settings) -> DataFrame:
+    """Like ``sales_by_week``, but stored, and with the latest week found in the stored rows.
+
+    ``weeks_ago`` is not read, which spares the pass over the moves that working it out takes.
+    """
+
+    def class_in(week: Column) -> Column:
+        start = add_weeks(week, -settings.rotation_lookback)
+        active = F.filter("sales", lambda sale: sale["week_start"] >= start)
+        return classify_rotation(F.array_size(active), settings)
+
+    # The last week lies inside the rotation window, so no older sale can be part of a series.
+    reach = settings.rotation_lookback + settings.forecast_lookback + 1
+    sales = F.sort_array(F.collect_list(F.struct("week_start", *measures)))
+    # A product that was no fast mover at its own last sale cannot have become one since.
+    products = materialize(
+        weekly.groupBy("product_id")
+        .agg(
+            F.min("week_start").alias("first_sale_week"),
+            F.max("week_start").alias("last_sale_week"),
+            sales.alias("sales"),
+        )
+        .withColumn("cls", class_in(F.col("last_sale_week")))
+        .withColumn("sales", F.when(is_fast_mover(), take_last(F.col("sales"), reach)))
+    )
+    latest = F.lit(products.agg(F.max("last_sale_week")).first()[0]).cast("date")
+    return products.withColumn("cls", class_in(latest)).where(is_fast_mover())
+
+
 def _with_zeros(measure: str) -> Column:
     """Put a run of zeros before each week in ``sold``, and another after the last of them."""
     return F.expr(f"""

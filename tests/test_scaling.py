@@ -9,7 +9,7 @@ from stockcast import storage
 from stockcast.forecasting import tournament
 from stockcast.operators.panel import UNITS_AND_CUSTOMERS
 from stockcast.operators.products import attach_product_labels, product_labels
-from stockcast.plans import backtests, forecasts, quality, reports, sales, stock
+from stockcast.plans import backtests, demand, forecasts, quality, reports, sales, stock
 from stockcast.plans.inputs import Inputs
 from tests.activity import watch
 
@@ -38,6 +38,8 @@ def test_rotation_reads_only_what_it_needs_and_shuffles_moves_once(spark, small_
         (backtests.forecast_vs_actual, 2),
         (reports.rotation_report_legacy, 1),
         (reports.refresh_reports, 1),
+        (demand.demand_panel, 1),
+        (forecasts.forecast_demand_fast, 1),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
