@@ -5,6 +5,7 @@ stated by the caller or taken from its name, which must then contain, in any cas
 the Spanish word for exactly one kind: ``movements_00102.xlsx``, ``BD Movimientos.xlsx``.
 
 Files go in order of ``file_id``, then of the number in their name, then of the name itself.
+Subfolders are not searched.
 """
 
 from collections.abc import Sequence
