@@ -111,7 +111,7 @@ def plan_mix(
 def _content_key(docs: DataFrame) -> Column:
     """Equal only for rows that can stand in for each other."""
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
-    return F.struct("doc_id", F.xxhash64("text", F.to_json(others)).alias("hash"))
+    return F.concat_ws(":", "doc_id", F.xxhash64("text", F.to_json(others)))
 
 
 def _targets(rows: DataFrame, weights: DataFrame, words: float, max_epochs: int) -> DataFrame:
