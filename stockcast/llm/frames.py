@@ -4,11 +4,12 @@ import gc
 from collections.abc import Callable
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StructType
 
+from stockcast.llm.words import release_memory
+
 MAX_BROADCAST_BYTES = 32 << 20
 HEAVY_KEYS = 20_000
 
@@ -57,8 +58,7 @@ def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
         if not loaded:
             # A reused worker may still hold an earlier job's model and buffers as garbage.
             gc.collect()
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            release_memory()
             loaded.append(kind(**fields.value))
         return loaded[0]
 

@@ -17,6 +17,8 @@ from stockcast.llm.bloom_counts import shard_of
 FAN_OUT = 1024
 
 _SHARDS_PER_TASK = 32
+# The larger a chunk, the more of its keys are combined before the shuffle.
+_CHUNK_BYTES = 4 << 20
 # Most keys occur once in a pack, and those travel without a count.
 _PACKS = "shard long, once binary, keys binary, counts binary"
 
@@ -40,7 +42,7 @@ def count_keys(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.chunks(batch["text"], 2 * words.CHUNK_BYTES):
+            for part in words.chunks(batch["text"], _CHUNK_BYTES):
                 counted = np.unique(keys_of(batch["text"][part]), return_counts=True)
                 yield from _pack(*counted, shards, span).to_batches()
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -102,6 +102,12 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     return [slice(*edges) for edges in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_udf(
     kernel: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
@@ -112,7 +118,9 @@ def text_udf(
 
     def by_chunk(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], chunk_bytes)
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+        results = [kernel(*(column[part] for column in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     by_chunk.__name__ = kernel.__name__
     return F.arrow_udf(by_chunk, returns)
