@@ -36,7 +36,9 @@ def watch(spark):
     yield activity
     with log.open("rb") as file:
         file.seek(start)
-        events = [json.loads(line) for line in file.read(log_size() - start).splitlines()]
+        *lines, _ = file.read(log_size() - start).split(b"\n")
+    # A straggling task of other work can leave half a line at either end.
+    events = [json.loads(line) for line in lines if line.startswith(b'{"Event"')]
 
     watched, rows = {}, {}
     for event in events:
