@@ -4,6 +4,9 @@ A count is quantised to its number of binary digits, its level. The n-gram is in
 level up to that one, and is read by probing level after level until a probe fails. A level can thus
 come out too high, rarely and by little, but never too low.
 
+A wrong level is paid for at every use of the n-gram, so the high levels, which few n-grams reach,
+have two independent entries each.
+
 The filter is cut into shards by key, and all bits of an entry lie in one 64-bit word.
 """
 
@@ -17,6 +20,7 @@ from stockcast.llm.words import GOLDEN, mix
 _BITS_PER_ENTRY = 12
 _BITS_SET = 5
 _MAX_LEVEL = 63
+_SINGLE_LEVELS = 4
 
 
 @dataclass(frozen=True)
@@ -34,8 +38,9 @@ class BloomCounts:
         for level in range(1, _MAX_LEVEL + 1):
             if not len(alive):
                 break
-            places, masks = _slots(keys[alive], level, sizes[alive])
-            alive = alive[self.bits[starts[alive] + places] & masks == masks]
+            for entry in _entries(level):
+                places, masks = _slots(keys[alive], entry, sizes[alive])
+                alive = alive[self.bits[starts[alive] + places] & masks == masks]
             levels[alive] = level
         return levels
 
@@ -48,10 +53,12 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of a shard that holds these distinct keys, sized for their entries."""
     levels = np.frexp(counts)[1]
-    bits = np.zeros(int(levels.sum()) * _BITS_PER_ENTRY // 64 + 1, np.uint64)
+    entries = int(levels.sum() + np.maximum(levels - _SINGLE_LEVELS, 0).sum())
+    bits = np.zeros(entries * _BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(bits, *_slots(keys, level, np.array(len(bits))))
+        for entry in _entries(level):
+            np.bitwise_or.at(bits, *_slots(keys, entry, np.array(len(bits))))
     return bits
 
 
@@ -61,9 +68,14 @@ def expected_count(levels: np.ndarray) -> np.ndarray:
     return np.sqrt(powers / 2 * (powers - 1))[levels]
 
 
-def _slots(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word within its shard, and the bits in that word, of each key's entry for a level."""
-    hashes = mix(keys + np.uint64(int(GOLDEN) * level % 2**64))
+def _entries(level: int) -> tuple[int, ...]:
+    """The numbers of the entries that stand for a level."""
+    return (level,) if level <= _SINGLE_LEVELS else (level, level + _MAX_LEVEL)
+
+
+def _slots(keys: np.ndarray, entry: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word within its shard, and the bits in that word, of one entry of each key."""
+    hashes = mix(keys + np.uint64(int(GOLDEN) * entry % 2**64))
     masks = np.zeros_like(hashes)
     for shift in range(0, 6 * _BITS_SET, 6):
         masks |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))

@@ -54,6 +54,7 @@ def test_levels_are_never_too_low_and_rarely_too_high():
     bloom = BloomCounts(bits, np.array([0, len(bits)]))
     excess = bloom.levels(keys) - [int(count).bit_length() for count in counts]
     assert excess.min() == 0 and np.mean(excess > 0) < 0.015
+    assert np.mean(excess[counts >= 8] > 0) < 0.001
     assert np.mean(bloom.levels(strangers) > 0) < 0.015
 
 
