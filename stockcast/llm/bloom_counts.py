@@ -10,6 +10,7 @@ have two independent entries each.
 The filter is cut into shards by key, and all bits of an entry lie in one 64-bit word.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ _BITS_PER_ENTRY = 12
 _BITS_SET = 5
 _MAX_LEVEL = 63
 _SINGLE_LEVELS = 4
+_SPARE_KEY_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,22 @@ class BloomCounts:
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each key. Its lowest bit plays no part, and is free for the caller's use."""
-    return (keys >> np.uint64(1)).view(np.int64) % shards
+    """The shard of each key. It rises with the key, and only the highest 32 bits play a part."""
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+
+
+def key_mask(max_keys: int) -> np.uint64:
+    """The highest four to seven bytes of a key: as many as a filter of that size can make use of.
+
+    Keys that agree in those bytes can only raise each other's levels, and do so less often than
+    the filter's own false positives.
+    """
+    kept = min(max(math.ceil((max_keys.bit_length() + _SPARE_KEY_BITS) / 8), 4), 7)
+    return np.uint64(2**64 - 2 ** (64 - 8 * kept))
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The words of a shard that holds these distinct keys, sized for their entries."""
+    """The words of a shard that holds these keys, sized for their entries."""
     levels = np.frexp(counts)[1]
     entries = int(levels.sum() + np.maximum(levels - _SINGLE_LEVELS, 0).sum())
     bits = np.zeros(entries * _BITS_PER_ENTRY // 64 + 1, np.uint64)

@@ -1,26 +1,17 @@
-"""Counting 64-bit keys over a corpus, with the counts shuffled as packed arrays.
-
-Packing pays only while a task has many keys for each destination. With more than ``FAN_OUT`` shards
-the keys therefore travel in rounds, first to a wide range of shards and then to narrower ones.
-"""
+"""Counting 64-bit keys over a corpus, with the counts shuffled as packed arrays."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm import words
-from stockcast.llm.bloom_counts import shard_of
-
-FAN_OUT = 1024
+from stockcast.llm import key_packs, words
 
 _SHARDS_PER_TASK = 32
-# The larger a chunk, the more of its keys are combined before the shuffle.
-_CHUNK_BYTES = 4 << 20
-# Most keys occur once in a pack, and those travel without a count.
-_PACKS = "shard long, once binary, keys binary, counts binary"
+_PACKS = "shard long, keys binary, counts binary"
 
 
 def count_keys(
@@ -34,56 +25,52 @@ def count_keys(
 
     ``keys_of`` lists the keys in a chunk of the ``text`` column, at least one.
     """
-    span = 1
-    while span * FAN_OUT < shards:
-        span *= FAN_OUT
+    spans = key_packs.round_spans(shards)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(shards, 16 * cores), shards // _SHARDS_PER_TASK)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.chunks(batch["text"], _CHUNK_BYTES):
+            for part in words.chunks(batch["text"], key_packs.CHUNK_BYTES):
                 counted = np.unique(keys_of(batch["text"][part]), return_counts=True)
-                yield from _pack(*counted, shards, span).to_batches()
+                yield from _pack(*counted, shards, spans[0]).to_batches()
 
-    def narrow(packs: DataFrame, width: int) -> DataFrame:
+    def narrow(packs: DataFrame, lanes: int, span: int) -> DataFrame:
         def split(some: pa.Table) -> pa.Table:
-            return _pack(*_merge(some), shards, width // FAN_OUT)
+            return _pack(*_merge(some), shards, span)
 
-        if width == 1:
-            return packs
-        lane = F.pmod(F.xxhash64("once", "keys", F.spark_partition_id()), F.lit(width))
+        lane = F.pmod(F.xxhash64("keys", F.spark_partition_id()), F.lit(lanes))
         dealt = packs.withColumn("lane", lane).repartition(tasks, "shard", "lane")
-        return narrow(dealt.groupBy("shard", "lane").applyInArrow(split, _PACKS), width // FAN_OUT)
+        return dealt.groupBy("shard", "lane").applyInArrow(split, _PACKS)
 
     def total(packs: pa.Table) -> pa.Table:
         return finish(packs["shard"][0].as_py(), *_merge(packs))
 
-    by_shard = narrow(texts.mapInArrow(count, _PACKS), span).repartition(tasks, "shard")
-    return by_shard.groupBy("shard").applyInArrow(total, schema)
+    packs = texts.mapInArrow(count, _PACKS)
+    for wider, span in pairwise(spans):
+        packs = narrow(packs, wider, span)
+    return packs.repartition(tasks, "shard").groupBy("shard").applyInArrow(total, schema)
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray, shards: int, span: int) -> pa.Table:
-    """One row for each range of ``span`` shards."""
-    targets = shard_of(keys, shards) // span
-    order = np.argsort(targets)
-    parts = np.split(order, np.flatnonzero(np.diff(targets[order])) + 1)
-    repeated = [part[counts[part] > 1] for part in parts]
-    return pa.table(
-        {
-            "shard": [targets[part[0]] for part in parts],
-            "once": [keys[part[counts[part] == 1]].tobytes() for part in parts],
-            "keys": [keys[part].tobytes() for part in repeated],
-            "counts": [counts[part].tobytes() for part in repeated],
-        }
-    )
+    """One row for each range of ``span`` shards.
+
+    Even keys go first: those that were shortened end in zeros, which compress well side by side.
+    """
+    rows = []
+    for shard, part in key_packs.destinations(keys, shards, span).items():
+        order = part.start + np.argsort(keys[part].astype(np.uint8) & 1, kind="stable")
+        packed = {"keys": key_packs.pack_keys(keys[order]), "counts": key_packs.pack(counts[order])}
+        rows.append({"shard": shard, **packed})
+    return pa.Table.from_pylist(rows)
 
 
 def _merge(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    once, keys, counts = (
-        np.frombuffer(b"".join(packs[name].to_pylist()), kind)
-        for name, kind in (("once", np.uint64), ("keys", np.uint64), ("counts", np.int64))
+    keys = np.concatenate(key_packs.unpack_keys(packs["keys"]))
+    counts = np.concatenate(
+        [key_packs.unpack(packed, np.int64) for packed in packs["counts"].to_pylist()]
     )
-    distinct, totals = np.unique(np.concatenate([once, keys]), return_counts=True)
-    np.add.at(totals, np.searchsorted(distinct, keys), counts - 1)
+    distinct, totals = np.unique(keys, return_counts=True)
+    repeated = np.flatnonzero(counts > 1)
+    np.add.at(totals, np.searchsorted(distinct, keys[repeated]), counts[repeated] - 1)
     return distinct, totals

@@ -1,11 +1,13 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
 A text's tokens are its words, with A to Z lower-cased, and then an end token. A start mark serves
-as context only. N-grams are known by 64-bit hashes, which are odd for single tokens.
+as context only. N-grams are known by 64-bit hashes, of which the filter uses the highest bytes.
+Only single tokens, whose counts are also kept exactly, are counted under whole hashes, all odd.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm import words
-from stockcast.llm.bloom_counts import BloomCounts, build_shard, expected_count
+from stockcast.llm.bloom_counts import BloomCounts, build_shard, expected_count, key_mask
 from stockcast.llm.frames import lookup, ship
 from stockcast.llm.key_counts import count_keys
 from stockcast.storage import materialize_table
@@ -46,6 +48,7 @@ class NgramModel:
     """The stored filter (``shard, bits``) and exact counts of single tokens (``key, count``)."""
 
     order: int
+    key_mask: np.uint64
     shard_count: int
     shards: DataFrame
     vocabulary: DataFrame
@@ -71,15 +74,19 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, shard_bytes: int = 16 << 20
     texts = docs.select("text")
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     shard_count = math.ceil(order * size / shard_bytes)
+    # A word and the space after it take two bytes or more.
+    mask = key_mask(order * size // 2)
 
     def ngrams(chunk: pa.Array) -> np.ndarray:
         keys, _ = _ngram_keys(chunk, order)
+        keys[:, 1:] &= mask
         return keys[keys != _NO_NGRAM]
 
-    stored = materialize_table(count_keys(texts, ngrams, shard_count, _fill_shard, _SHARD))
-    vocabulary = stored.select(F.inline("tokens"))
+    fill = partial(_fill_shard, mask)
+    stored = materialize_table(count_keys(texts, ngrams, shard_count, fill, _SHARD))
+    shards, vocabulary = stored.drop("tokens"), stored.select(F.inline("tokens"))
     tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
-    return NgramModel(order, shard_count, stored.drop("tokens"), vocabulary, tokens or 0, distinct)
+    return NgramModel(order, mask, shard_count, shards, vocabulary, tokens or 0, distinct)
 
 
 def score_documents(
@@ -152,18 +159,18 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     keys = np.empty((len(stream), order), np.uint64)
     keys[:, 0] = stream
     for context in range(1, order):
-        keys[context:, context] = words.window_hashes(stream, context + 1) & ~np.uint64(1)
+        keys[context:, context] = words.window_hashes(stream, context + 1)
         keys[before < context, context] = _NO_NGRAM
     return keys, bounds
 
 
-def _fill_shard(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _fill_shard(mask: np.uint64, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     is_token = (keys & np.uint64(1)).astype(bool) & (keys != _START)
     tokens = words.as_structs(key=keys[is_token].view(np.int64), count=counts[is_token])
     return pa.table(
         {
             "shard": [shard],
-            "bits": [build_shard(keys, counts).tobytes()],
+            "bits": [build_shard(keys & mask, counts).tobytes()],
             "tokens": words.as_lists(np.array([0, len(tokens)]), tokens),
         }
     )
@@ -196,13 +203,14 @@ def _score_by_broadcast(
     bits = np.empty(bounds[-1], np.uint64)
     for shard, packed in model.shards.toLocalIterator(prefetchPartitions=True):
         bits[bounds[shard] : bounds[shard + 1]] = np.frombuffer(packed, np.uint64)
-    fetch_filter, order = ship(rows.sparkSession, BloomCounts(bits, bounds)), model.order
+    fetch_filter = ship(rows.sparkSession, BloomCounts(bits, bounds))
+    order, mask = model.order, model.key_mask
 
     def probe_filter(texts: pa.Array) -> pa.Array:
         keys, text_bounds = _ngram_keys(texts, order)
         encoded = pa.array(keys.ravel()).dictionary_encode()
-        levels = fetch_filter().levels(encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
-        levels = levels.reshape(keys.shape) * (keys != _NO_NGRAM)
+        levels = fetch_filter().levels(encoded.dictionary.to_numpy() & mask)
+        levels = levels[encoded.indices.to_numpy()].reshape(keys.shape) * (keys != _NO_NGRAM)
         return _log_probabilities(levels, text_bounds, smoothing, total)
 
     return rows.withColumn("score", words.text_udf(probe_filter, "double")("text"))
@@ -211,7 +219,7 @@ def _score_by_broadcast(
 def _score_at_shards(
     rows: DataFrame, model: NgramModel, smoothing: Smoothing, total: float
 ) -> DataFrame:
-    order = model.order
+    order, mask = model.order, model.key_mask
 
     def list_keys(texts: pa.Array) -> pa.Array:
         keys, bounds = _ngram_keys(texts, order)
@@ -220,7 +228,8 @@ def _score_at_shards(
     def probe_shard(shard: pa.Table, asked: pa.Table) -> pa.Table:
         bits = np.frombuffer(b"".join(shard["bits"].to_pylist()), np.uint64)
         keys = asked["key"].to_numpy().view(np.uint64)
-        levels = BloomCounts(bits, np.array([0, len(bits)])).levels(keys) * (keys != _NO_NGRAM)
+        levels = BloomCounts(bits, np.array([0, len(bits)])).levels(keys & mask)
+        levels *= keys != _NO_NGRAM
         return pa.table({"key": asked["key"], "count": asked["count"], "level": levels})
 
     @F.arrow_udf("double")
@@ -235,7 +244,7 @@ def _score_at_shards(
         .withColumn("row", F.monotonically_increasing_id())
     )
     probes = keyed.select("row", F.posexplode("keys").alias("place", "key"))
-    shard = F.shiftrightunsigned("key", 1) % model.shard_count
+    shard = F.shiftright(F.shiftrightunsigned("key", 32) * model.shard_count, 32)
     asked = materialize_table(probes.groupBy("key").count().withColumn("shard", shard))
     # Far more text may be scored than was counted, so a shard answers its keys in blocks.
     blocks = asked.count() // (model.shard_count * _KEYS_PER_BLOCK) + 1

@@ -5,10 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stockcast.llm import jobs, key_counts, lm_scoring
-from stockcast.llm.bloom_counts import BloomCounts, build_shard
+from stockcast.llm import jobs, key_packs, lm_scoring
+from stockcast.llm.bloom_counts import BloomCounts, build_shard, key_mask, shard_of
 from stockcast.llm.lm_scoring import fit_ngram_model, score_documents
 from tests.compare import assert_same_rows, by_key, records
 from tests.llm.samples import ODD_TEXTS, documents, plain_words, prose, stored
@@ -58,6 +59,20 @@ def test_levels_are_never_too_low_and_rarely_too_high():
     assert np.mean(bloom.levels(strangers) > 0) < 0.015
 
 
+@pytest.mark.parametrize("keys", [[], [0], [2**64 - 1, 0, 7, 7, 2**63]])
+def test_keys_in_any_order_survive_packing(keys):
+    packed = key_packs.pack_keys(np.array(keys, np.uint64))
+    assert key_packs.unpack_keys(pa.chunked_array([[packed]]))[0].tolist() == keys
+
+
+def test_shortened_keys_keep_their_shards_rarely_collide_and_pack_small():
+    keys = np.sort(np.random.default_rng(2).integers(2**64, size=500_000, dtype=np.uint64))
+    short = keys & key_mask(len(keys))
+    assert np.array_equal(shard_of(short, 12_345_678), shard_of(keys, 12_345_678))
+    assert np.mean(np.diff(short) == 0) < 0.001
+    assert len(key_packs.pack_keys(short)) < 2.5 * len(keys)
+
+
 def test_sample_documents(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(small_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
@@ -91,7 +106,7 @@ def test_trigrams_on_odd_rows_with_and_without_broadcasts(spark, monkeypatch):
 def test_counting_in_several_rounds_gives_the_same_filter(spark, monkeypatch):
     docs = documents(spark, [(n, " ".join(prose(n % 40, 300, vocabulary=90))) for n in range(60)])
     direct = fit_ngram_model(docs, shard_bytes=12_000)
-    monkeypatch.setattr(key_counts, "FAN_OUT", 3)
+    monkeypatch.setattr(key_packs, "FAN_OUT", 3)
     staged = fit_ngram_model(docs, shard_bytes=12_000)
     assert direct.shard_count > 9
     assert_same_rows(records(staged.shards), records(direct.shards))
