@@ -98,9 +98,12 @@ def plan_mix(
     queued = running_totals(uses, ["epoch", "lot", "row"], {"queued": F.col("size")}, ["queue"])
     # A queue closes at its target, so it cannot fill the room that another's long document leaves.
     timed = queued.where(F.col("queued") - F.col("size") < F.col("target")).select(
-        (
-            F.col("queued") / F.col("weight")
-        ).alias("finish"), "lot", "row", "content", "epoch", "size"
+        (F.col("queued") / F.col("weight")).alias("finish"),
+        "lot",
+        "row",
+        "content",
+        "epoch",
+        "size",
     )
     served = running_totals(
         timed, ["finish", "lot", "row"], {"served": F.col("size"), "position": F.lit(1)}

@@ -41,9 +41,9 @@ def judge_urls(
     repeated pages pass through, other columns are ignored, and no pages give no rows.
     """
     parsed = pages.select(
-        "page_id", urls.host_of(
-            F.col("url")
-        ).alias("host"), urls.path_of(F.col("url")).alias("path")
+        "page_id",
+        urls.host_of(F.col("url")).alias("host"),
+        urls.path_of(F.col("url")).alias("path"),
     )
     sightings = parsed.select("host", F.lit(None).cast("boolean").alias("bad")).union(
         outcomes.select(urls.host_of(F.col("url")), F.col("bad").cast("boolean"))
