@@ -6,6 +6,7 @@ Only single tokens, whose counts are also kept exactly, are counted under whole
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm import words
+from stockcast.llm import key_packs, shard_probes, words
 from stockcast.llm.bloom_counts import BloomCounts, build_shard, expected_count, key_mask
-from stockcast.llm.frames import lookup, ship
+from stockcast.llm.frames import ship
 from stockcast.llm.key_counts import count_keys
 from stockcast.storage import materialize_table
 
@@ -26,7 +27,6 @@ MAX_BROADCAST_WORDS = 2_000_000
 _START, _END = words.mix(np.array([1, 2], np.uint64)) | np.uint64(1)
 _NO_NGRAM = 0
 _SHARD = "shard long, bits binary, tokens array<struct<key: long, count: long>>"
-_KEYS_PER_BLOCK = 1_000_000
 # Most words are rarer than this, and joining their few uses costs less than a copy in every worker.
 _COMMON_FROM = 4
 
@@ -110,19 +110,16 @@ def score_documents(
     """
     total = model.tokens + smoothing.added * (model.distinct_tokens + 1)
     filter_bytes = model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0
-    rows = docs.select(
-        "doc_id",
-        "text",
-        _score_common_words(model, smoothing.added, max_broadcast_words).alias("base"),
-    )
+    base = _score_common_words(model, smoothing.added, max_broadcast_words)
+    rows = docs.select("doc_id", "text")
     if filter_bytes <= max_broadcast_bytes:
         scored = _score_by_broadcast(rows, model, smoothing, total)
     else:
         scored = _score_at_shards(rows, model, smoothing, total)
     scored = materialize_table(
-        scored.select("doc_id", "score", "base.*").withColumn(
-            "row", F.monotonically_increasing_id()
-        )
+        scored.withColumn("base", base)
+        .select("doc_id", "score", "base.*")
+        .withColumn("row", F.monotonically_increasing_id())
     )
     gain = F.log10(1 + F.col("count") / smoothing.added)
     rare = (
@@ -219,48 +216,44 @@ def _score_by_broadcast(
 def _score_at_shards(
     rows: DataFrame, model: NgramModel, smoothing: Smoothing, total: float
 ) -> DataFrame:
-    order, mask = model.order, model.key_mask
-
-    def list_keys(texts: pa.Array) -> pa.Array:
-        keys, bounds = _ngram_keys(texts, order)
-        return words.as_lists(bounds * order, keys.ravel().view(np.int64))
-
-    def probe_shard(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        bits = np.frombuffer(b"".join(shard["bits"].to_pylist()), np.uint64)
-        keys = asked["key"].to_numpy().view(np.uint64)
-        levels = BloomCounts(bits, np.array([0, len(bits)])).levels(keys & mask)
-        levels *= keys != _NO_NGRAM
-        return pa.table({"key": asked["key"], "count": asked["count"], "level": levels})
-
-    @F.arrow_udf("double")
-    def score_levels(levels: pa.Array) -> pa.Array:
-        bounds = words.bounds_of(levels.value_lengths().to_numpy() // order)
-        by_token = levels.flatten().to_numpy().reshape(-1, order)
-        return _log_probabilities(by_token, bounds, smoothing, total)
-
-    keyed = materialize_table(
-        rows.withColumn("keys", words.text_udf(list_keys, "array<long>")("text"))
-        .drop("text")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-    probes = keyed.select("row", F.posexplode("keys").alias("place", "key"))
-    shard = F.shiftright(F.shiftrightunsigned("key", 32) * model.shard_count, 32)
-    asked = materialize_table(probes.groupBy("key").count().withColumn("shard", shard))
-    # Far more text may be scored than was counted, so a shard answers its keys in blocks.
-    blocks = asked.count() // (model.shard_count * _KEYS_PER_BLOCK) + 1
-    block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
-    answers = materialize_table(
-        model.shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .groupBy("shard", "block")
-        .cogroup(asked.withColumn("block", block).groupBy("shard", "block"))
-        .applyInArrow(probe_shard, "key long, count long, level tinyint")
+    """Cut the rows into blocks that each ask the shards once, and score a block on its answers."""
+    order, mask, shard_count = model.order, model.key_mask, model.shard_count
+    spans = key_packs.round_spans(shard_count)
+
+    def ask_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.chunks(batch["text"], key_packs.CHUNK_BYTES):
+                block = batch[part]
+                keys, _ = _ngram_keys(block["text"], order)
+                questions = shard_probes.ask(keys & mask, shard_count, spans[0]).to_struct_array()
+                # A block is named after its first row, and that row carries its questions.
+                bounds = np.append(0, np.full(len(block), len(questions)))
+                yield (
+                    block.drop_columns("row")
+                    .append_column("asker", pa.repeat(block["row"][0], len(block)))
+                    .append_column("questions", words.as_lists(bounds, questions))
+                )
+
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, bounds = _ngram_keys(block["text"].combine_chunks(), order)
+        levels = shard_probes.levels_of(keys & mask, answers) * (keys != _NO_NGRAM)
+        scores = _log_probabilities(levels, bounds, smoothing, total)
+        return block.drop_columns("asker").append_column("score", scores)
+
+    columns = rows.schema.toDDL()
+    blocks = materialize_table(
+        rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+            ask_by_block, f"{columns}, asker long, questions array<struct<{shard_probes.QUESTION}>>"
+        )
     )
-    levels = (
-        lookup(probes, answers, "key", "count")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "level")))["level"].alias("levels"))
+    asked = blocks.select("asker", F.inline("questions"))
+    answered = shard_probes.answer(asked, model.shards, shard_count, spans)
+    return (
+        blocks.drop("questions")
+        .groupBy("asker")
+        .cogroup(answered.groupBy("asker"))
+        .applyInArrow(score_block, f"{columns}, score double")
     )
-    return keyed.join(levels.select("row", score_levels("levels").alias("score")), "row")
 
 
 def _score_common_words(model: NgramModel, added: float, max_words: int) -> Column:

@@ -3,12 +3,13 @@
 import math
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockcast.llm import jobs, key_packs, lm_scoring
+from stockcast.llm import jobs, key_packs, shard_probes
 from stockcast.llm.bloom_counts import BloomCounts, build_shard, key_mask, shard_of
 from stockcast.llm.lm_scoring import fit_ngram_model, score_documents
 from tests.compare import assert_same_rows, by_key, records
@@ -85,7 +86,7 @@ def test_sample_documents(spark, small_dir):
 
 
 def test_trigrams_on_odd_rows_with_and_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "_KEYS_PER_BLOCK", 8000)
+    monkeypatch.setattr(shard_probes, "BYTES_PER_LANE", 8000)
     known = prose(1, 300, vocabulary=80)
     training = [*ODD_TEXTS, *[" ".join(known)] * 3, " ".join(prose(2, 60_000, vocabulary=400))]
     texts = dict(enumerate([*training, "never seen before", " ".join(known[::-1])]))
@@ -103,7 +104,7 @@ def test_trigrams_on_odd_rows_with_and_without_broadcasts(spark, monkeypatch):
     assert_same_rows(records(sharded), rows)
 
 
-def test_counting_in_several_rounds_gives_the_same_filter(spark, monkeypatch):
+def test_several_rounds_give_the_same_filter_and_scores(spark, monkeypatch):
     docs = documents(spark, [(n, " ".join(prose(n % 40, 300, vocabulary=90))) for n in range(60)])
     direct = fit_ngram_model(docs, shard_bytes=12_000)
     monkeypatch.setattr(key_packs, "FAN_OUT", 3)
@@ -111,10 +112,14 @@ def test_counting_in_several_rounds_gives_the_same_filter(spark, monkeypatch):
     assert direct.shard_count > 9
     assert_same_rows(records(staged.shards), records(direct.shards))
     assert_same_rows(records(staged.vocabulary), records(direct.vocabulary))
+    relayed = score_documents(docs, staged, max_broadcast_bytes=0)
+    assert_same_rows(records(relayed), records(score_documents(docs, direct)))
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, -1], ids=["broadcast", "sharded"])
+def test_empty_tables(spark, max_broadcast_bytes):
     none = documents(spark, [])
     model = fit_ngram_model(none)
-    assert score_documents(none, model).collect() == []
-    assert score_documents(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
+    score = partial(score_documents, model=model, max_broadcast_bytes=max_broadcast_bytes)
+    assert score(none).collect() == []
+    assert score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
