@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Errors below this size are floating-point noise.
 NOISE = 1e-9
+# Beyond this, a double no longer tells one whole number from the next.
+MAX_WHOLE_UNITS = 2**53
 
 
 def total(quantity: Column | str) -> Column:

@@ -9,7 +9,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.numbers import clamp_non_negative, round_up_to, total
+from stockcast.functions.numbers import MAX_WHOLE_UNITS, clamp_non_negative, round_up_to, total
 from stockcast.functions.rules import first_match
 from stockcast.functions.series import one_step_errors, smoothed_levels, sum_of_squares
 from stockcast.operators.panel import series_weeks
@@ -146,7 +146,8 @@ def transfer_proposals(positions: DataFrame, settings: Settings = DEFAULTS) -> D
 
     ``positions`` is the result of ``warehouse_rotation``. A warehouse is short if the product is a
     fast mover there and its free stock does not cover the horizon. The largest surplus goes to the
-    largest need first.
+    largest need first. An amount that is infinite, or too large to count in whole units, is a
+    fault in the data, and its warehouse neither gives nor takes.
     """
     free = F.col("stock") - F.greatest("reserved_quantity", F.lit(0.0))
     expected = F.col("total_units") * settings.horizon / settings.rotation_lookback
@@ -158,7 +159,7 @@ def transfer_proposals(positions: DataFrame, settings: Settings = DEFAULTS) -> D
     backwards = Window.partitionBy("product_id").orderBy(F.desc("end"))
     return (
         positions.select(*POSITION_KEY, gives.alias("gives"), amount.alias("amount"))
-        .where(F.col("amount") > 0)
+        .where(F.col("amount").between(1, MAX_WHOLE_UNITS))
         .withColumn("end", F.sum("amount").over(by_size))
         .select(
             "product_id",

@@ -23,7 +23,8 @@ def test_orders_are_rounded_up_to_whole_packs_and_no_further(spark, tmp_path):
     assert {row.product_id: row.order_qty for row in rows} == approx({1: 2.1, 2: 4.0, 3: 3.0})
 
 
-def test_the_largest_surplus_goes_to_the_largest_need_first(spark, tmp_path):
+@pytest.mark.parametrize("faulty", [[], [(7, 10, math.inf, 0.0), (7, 11, 1e300, 0.0)]])
+def test_the_largest_surplus_goes_to_the_largest_need_first(spark, tmp_path, faulty):
     weekly_units = {1: 3.0, 2: 2.0, 3: 1.0}
     sold = [(wh, units, age) for wh, units in weekly_units.items() for age in range(24)]
     moves = [
@@ -31,7 +32,7 @@ def test_the_largest_surplus_goes_to_the_largest_need_first(spark, tmp_path):
         for row, (wh, units, age) in enumerate(sold)
     ]
     inventory = [(7, 1, 2.0, 0.0), (7, 8, 15.5, 1.0), (7, 9, 4.0, -3.0), (7, None, 50.0, 0.0)]
-    data_dir = tables.write(tmp_path, movements=moves, inventory=inventory)
+    data_dir = tables.write(tmp_path, movements=moves, inventory=inventory + faulty)
     assert sorted(map(tuple, stock.transfer_proposals(spark, data_dir).collect())) == [
         (7, 8, 1, 10),
         (7, 8, 2, 4),
