@@ -1,19 +1,24 @@
 """Texts for the corpus tests. All of them are made up."""
 
+import hashlib
 import random
 import re
 import string
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
+EMBEDDINGS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+)
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "É é\u00a0x", "漢字 😀\x0bz", "12 ... 34", "a\0b"]
 # Names that the operators use for their own working columns.
 CLASHING = ["row", "doc", "node", "size", "count", "key", "digest", "identity", "content", "a.b"]
-CLASHING += ["lang_pred", "lot", "queue", "redacted", "start"]
+CLASHING += ["lang_pred", "lot", "queue", "redacted", "start", "rank", "draw", "cell"]
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -27,12 +32,55 @@ def prose(seed, count, vocabulary=5000):
     return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
 
 
-def documents(spark, rows, partitions=3):
-    """Rows of id, text and optionally language and source, with clashing columns added."""
-    table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
+def table_of(schema, rows):
+    """Rows that may leave out their last fields, with clashing columns added."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     for name in CLASHING:
         table = table.append_column(name, pa.array([name] * len(rows), pa.string()))
-    return spark.createDataFrame(table).repartition(partitions)
+    return table
+
+
+def documents(spark, rows, partitions=3):
+    """Rows of id, text and optionally language and source, with clashing columns added."""
+    return spark.createDataFrame(table_of(DOCUMENTS, rows)).repartition(partitions)
+
+
+def folder_with(folder, name, schema, rows):
+    pq.write_table(table_of(schema, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def odd_embeddings():
+    """Coarse vectors that often tie, a third of them copies, and every kind of unusable one."""
+    rng = np.random.default_rng(3)
+    vectors = (rng.integers(-2, 2, (200, 64)) / 256).tolist()
+    vectors += [vectors[7]] * 100 + [[0.0] * 64, [-1e-9] * 64, [3000.5] * 64]
+    vectors += [None, [], [1.0] * 63, [1.0] * 32]
+    vectors += [[bad, *vectors[0][1:]] for bad in (None, np.nan, np.inf, -np.inf)]
+    ids = (rng.permutation(len(vectors)) - 20).tolist()
+    return [(vec_id, vector, vec_id % 4 or None) for vec_id, vector in zip(ids, vectors)]
+
+
+def on_grid(rows):
+    """The usable rows of embeddings with 64 components, and their integer points."""
+    kept = [row for row in rows if len(row["embedding"] or ()) == 64]
+    kept = [row for row in kept if np.isfinite(np.array(row["embedding"], float)).all()]
+    return kept, np.floor(256 * np.array([row["embedding"] for row in kept])).astype(np.int64)
+
+
+def plain_lloyd(points, centres, iterations):
+    """The final centres, and each point's nearest with the distance, by measuring every pair."""
+    centres = centres.copy()
+    for remaining in range(iterations, -1, -1):
+        distances = ((points[:, None] - centres) ** 2).sum(2)
+        nearest = distances.argmin(1)
+        for centre in set(nearest) if remaining else ():
+            centres[centre] = points[nearest == centre].sum(0) // (nearest == centre).sum()
+    return centres, nearest, distances.min(1)
+
+
+def sha256_of(numbers):
+    return hashlib.sha256(",".join(str(int(n)) for n in np.ravel(numbers)).encode()).hexdigest()
 
 
 def stored(data_dir, table):
