@@ -31,14 +31,15 @@ def refresh_reports_from_workbooks(
 
 def refresh_run_audit(
     spark: SparkSession,
-    sources: Sequence[tuple[str, str]],
+    sources: DataFrame | Sequence[tuple[str, str]],
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Replace all five reports from workbooks of stated kinds, and count what each stage handled.
 
-    ``sources`` lists ``(kind, path)`` of files or folders, in order. The counts are written as
-    ``run_audit`` beside the reports, once those are complete.
+    ``sources`` lists ``(kind, path)`` of files or folders in order, or is a table of ``file_id,
+    sheet_kind, path``. Paths are literal, and one that leads nowhere is quarantined as
+    ``not_found``. The counts are written as ``run_audit`` once the reports are complete.
     """
     out_dir = output_dir(spark, out_dir)
     decoded = _decode(workbook_files.read_workbooks(spark, sources), out_dir)

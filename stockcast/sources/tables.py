@@ -1,12 +1,15 @@
 """Parquet input and output."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockcast.sources.schemas import TABLES, conform, ddl
 from stockcast.storage import last_path
 
 # A glob for the files that Spark reads: those not hidden by a leading dot or underscore.
 _VISIBLE_FILES = "[^._]*"
+# By default Spark skips files dated a week before the newest, as a backfill's copies often are.
+_ANY_AGE = "10000000d"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -14,15 +17,23 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
 
 
+def fingerprint_tables(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A text that changes with the path, size or date of any file of the tables. None is opened."""
+    paths = [f"{data_dir}/{table}.parquet" for table in tables]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.concat_ws(":", F.count("*"), F.hex(F.bit_xor(stamp)))).first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow the files that arrive in the folder ``<data_dir>/<table>.parquet``."""
+    """Follow the files that arrive in ``<data_dir>/<table>.parquet``, whatever their dates."""
     folder = f"{data_dir}/{table}.parquet"
     # A stream reads a missing column as nulls, so check the files that are already there.
     if last_path(spark, f"{folder}/{_VISIBLE_FILES}"):
         read_table(spark, data_dir, table)
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", _ANY_AGE)
     return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), table)
 
 

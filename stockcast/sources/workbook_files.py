@@ -1,6 +1,6 @@
 """Finding spreadsheet files, as rows of ``file_path, file_id, sheet_kind, file_bytes``.
 
-A file is identified by its path, and every file that is offered gets a row. Its kind is either
+A file is identified by its literal path, and every file that is offered gets a row. Its kind is
 stated by the caller or taken from its name, which must then contain, in any case, the English or
 the Spanish word for exactly one kind: ``movements_00102.xlsx``, ``BD Movimientos.xlsx``.
 
@@ -9,7 +9,6 @@ Subfolders are not searched.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,15 @@ from pyspark.sql import functions as F
 from stockcast import storage
 from stockcast.operators.ordering import running_totals
 from stockcast.sources import xlsx
+from stockcast.sources.files import list_files, read_files, spread_files
+from stockcast.sources.schemas import ddl
 from stockcast.sources.tables import read_table
 
 # The Spanish word for each kind of sheet, as used in file names.
 SPANISH_KINDS = {"products": "productos", "movements": "movimientos", "inventory": "inventario"}
 
-_FILE = "path string, content binary"
+# A manifest names files or folders, each with its kind and its place in the order.
+MANIFEST = {"file_id": "bigint", "sheet_kind": "string", "path": "string"}
 
 
 def read_workbooks_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,79 +47,64 @@ def scan_workbooks(spark: SparkSession, folder: str, kind: str | None = None) ->
     Given a ``kind``, the files that are recognised as another one are left out unread.
     """
     others = [other for other in SPANISH_KINDS if kind not in (None, other)]
-    listed = spark.read.format("binaryFile").load(folder)
-    wanted = listed.where(~_kind_in(F.col("_metadata.file_name")).isin(others))
-    return by_name(_with_unread_files(wanted, folder)).where(~F.col("sheet_kind").isin(others))
+    files, _ = spread_files(list_folder(spark, folder).where(~F.col("sheet_kind").isin(others)))
+    return read_files(files)
 
 
-def read_workbooks(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> DataFrame:
-    """The files at each ``(kind, path)``, whatever they are called.
+def read_workbooks(
+    spark: SparkSession, sources: DataFrame | Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The files that a ``MANIFEST`` table names, whatever they are called.
 
-    A path is a file or a folder, and ``file_id`` is its place among the sources.
+    A list of ``(kind, path)`` also serves, with ``file_id`` the place in the list. A path that
+    leads nowhere gives a row with null bytes.
     """
-    if not sources:
-        raise ValueError("Name at least one file or folder of workbooks")
-    stated = [
-        _with_unread_files(spark.read.format("binaryFile").load(path), path).select(
-            F.col("path").alias("file_path"),
-            F.lit(place).cast("bigint").alias("file_id"),
-            F.lit(kind).alias("sheet_kind"),
-            F.col("content").alias("file_bytes"),
-        )
-        for place, (kind, path) in enumerate(sources)
-    ]
-    return reduce(DataFrame.union, stated)
-
-
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The ``path`` and ``content`` of the files that arrive in ``folder``, but for empty ones."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema)
-    arrivals = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
-    return arrivals.select("path", "content")
-
-
-def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add a row for each ``uri`` of ``listed`` that ``files`` lacks: Spark reads no empty file."""
-    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    paths = listed.select(F.regexp_replace(unescaped, "^([^/]+:)///", "$1/").alias("path"))
-    empty = paths.join(files.select("path"), "path", "left_anti")
-    return files.select("path", "content").union(empty.withColumn("content", F.lit(b"")))
-
-
-def by_name(files: DataFrame) -> DataFrame:
-    """Give files the kind and the number in their names. An unknown kind is the name itself."""
-    path = F.col("path")
-    return files.select(
-        path.alias("file_path"),
-        _number_in(path).alias("file_id"),
-        _kind_in(path).alias("sheet_kind"),
-        F.col("content").alias("file_bytes"),
-    )
+    if not isinstance(sources, DataFrame):
+        if not sources:
+            raise ValueError("Name at least one file or folder of workbooks")
+        rows = [(place, *source) for place, source in enumerate(sources)]
+        sources = spark.createDataFrame(rows, ddl(MANIFEST))
+    manifest = sources.select(*(F.col(name).cast(kind) for name, kind in MANIFEST.items()))
+    files, _ = spread_files(list_files(manifest.fillna(0, "file_id")))
+    return read_files(files)
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files now in ``folder``, unread, with kind and ``file_id`` from their names.
+
+    Raises:
+        FileNotFoundError: If there is no such folder, which must not pass for an empty one.
+    """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return _listing_per_row(spark.range(1, numPartitions=1), folder)
+
+
+def stream_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with one ``list_folder`` per batch, less the names starting with ``.`` or ``_``."""
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _listing_per_row(ticks, folder).where(~F.col("file_path").rlike(r"/[._][^/]*\z"))
 
 
 def in_file_order(movements: DataFrame) -> DataFrame:
     """Give moves from workbooks a ``src_row`` that follows their file and then their sheet row."""
-    key, path = ["file_path", "file_id"], F.col("file_path")
-    files = movements.select(*key).distinct()
-    ranks = running_totals(
-        files.withColumns({"number": _number_in(path), "stem": _stem(path)}),
-        ["file_id", "number", "stem", "file_path"],
-        {"rank": F.lit(1)},
-    )
+    key = ["file_path", "file_id"]
+    files = movements.select(*key).distinct().withColumn("place", place_by_name(F.col("file_path")))
+    ranks = running_totals(files, ["file_id", "place"], {"rank": F.lit(1)})
     src_row = F.col("rank") * xlsx.MAX_ROWS + F.col("sheet_row")
     return movements.join(ranks, key).select(*movements.columns, src_row.alias("src_row"))
 
 
-def _with_unread_files(files: DataFrame, path: str) -> DataFrame:
-    """Add the empty files, and with null content the workbooks whose names Spark hides."""
-    spark = files.sparkSession
-    is_hidden = path.rpartition("/")[2].startswith((".", "_")) and path.lower().endswith(".xlsx")
-    hidden = storage.list_paths(spark, path if is_hidden else f"{path}/[._]*.[xX][lL][sS][xX]")
-    rows = with_empty_files(files, storage.input_file_table(files))
-    if hidden:
-        rows = rows.union(spark.createDataFrame([(name, None) for name in hidden], _FILE))
-    return rows
+def place_by_name(path: Column) -> Column:
+    """What files are sorted by: the number in the name, then the name, then the whole path."""
+    return F.struct(_number_in(path).alias("number"), _stem(path).alias("stem"), path.alias("path"))
+
+
+def _listing_per_row(rows: DataFrame, folder: str) -> DataFrame:
+    """An unknown kind is the name itself."""
+    files, path = list_files(rows.select(F.lit(folder).alias("path"))), F.col("file_path")
+    named = files.withColumns({"file_id": _number_in(path), "sheet_kind": _kind_in(path)})
+    return named.where(F.isnotnull("size"))
 
 
 def _stem(path: Column) -> Column:

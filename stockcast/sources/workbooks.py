@@ -17,7 +17,7 @@ from stockcast.sources.schemas import INVENTORY, MOVEMENTS, PRODUCTS, ROW_ORIGIN
 
 OK = "ok"
 UNKNOWN_KIND = "unknown_kind"
-HIDDEN_NAME = "hidden_name"
+NOT_FOUND = "not_found"
 UNREADABLE = "unreadable"
 MISSING_COLUMNS = "missing_columns"
 
@@ -66,7 +66,8 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     The outcome has a status row for each file, and a row of cells for each sheet row of a good
     file. Each kind of sheet keeps its cells in a column of its own, so readers skip the others.
     """
-    files = workbooks.withColumn("sha256", F.sha2("file_bytes", 256))
+    digest = F.sha2("file_bytes", 256).alias("sha256")
+    files = workbooks.select("file_path", "file_id", "sheet_kind", "file_bytes", digest)
     return files.mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
 
 
@@ -97,7 +98,7 @@ def _decode_file(file: dict) -> Iterator[dict]:
         yield {**file, "status": UNKNOWN_KIND}
         return
     if content is None:
-        yield {**file, "status": HIDDEN_NAME}
+        yield {**file, "status": NOT_FOUND}
         return
     try:
         sheet = xlsx.read_first_sheet(content, [HEADERS.get(name, name) for name in SHEETS[kind]])

@@ -5,8 +5,9 @@ import tempfile
 import uuid
 from contextlib import closing
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +51,23 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize_table``, and some aggregates of the rows, taken while they are written."""
+    observation = Observation()
+    watched = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize_table(watched), observation.get
+
+
+def local_table(spark: SparkSession, **columns: list) -> DataFrame:
+    """A small table from lists of values, without the Python workers that rows would take."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def working_dir(spark: SparkSession) -> str:
+    """The folder, with scheme and host, from which Spark resolves a path that lacks them."""
+    return _locate(spark, "/")[0].getWorkingDirectory().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on any storage that Spark reads."""
     storage, located = _locate(spark, path)
@@ -67,14 +85,6 @@ def last_path(spark: SparkSession, pattern: str) -> str | None:
     return None if paths.isEmpty() else paths.last().toString()
 
 
-def input_file_table(frame: DataFrame) -> DataFrame:
-    """The ``uri`` of every file behind ``frame``, straight from the listing that Spark holds."""
-    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
-    uris = jvm.scala.runtime.ScalaRunTime.genericWrapArray(frame._jdf.inputFiles())
-    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(table.toDF(), spark).toDF("uri")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     storage, located = _locate(spark, path)
@@ -83,7 +93,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that readers see whole or not at all."""
+    """Create a small text file that readers see whole or not at all. None is replaced."""
+    if exists(spark, path):
+        raise FileExistsError(path)
     folder, _, name = path.rpartition("/")
     storage, draft = _locate(spark, f"{folder}/_{name}")
     with closing(storage.create(draft)) as stream:

@@ -30,13 +30,6 @@ def start(
         return writer.option("checkpointLocation", f"{path}/checkpoint").start()
 
 
-def batch_files(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The ``uri`` of each file in a micro-batch, read by executors from the file source's log."""
-    log = f"{path}/checkpoint/sources/0/{{{batch_id},{batch_id}.compact}}"
-    entries = spark.read.schema("path string, batchId bigint").json(log)
-    return entries.where(f"batchId = {batch_id}").selectExpr("path AS uri")
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset, just while a starting query copies its settings."""

@@ -1,27 +1,32 @@
 """Loading of spreadsheet files as they arrive in a drop folder, each exactly once."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.concurrency import together
 from stockcast.operators.workbook_checks import control_totals
 from stockcast.sources import workbook_files, workbooks
 from stockcast.sources.batch_tables import BatchTable
+from stockcast.sources.file_ledger import FileLedger
+from stockcast.sources.files import read_files, spread_files
 from stockcast.sources.schemas import ROW_ORIGIN
-from stockcast.streaming.runner import batch_files, start
+from stockcast.storage import materialize_table
+from stockcast.streaming.runner import start
 
 
 class WorkbookLoader:
-    """The three input tables under ``path``, and the log of every file that was offered to them."""
+    """The three input tables under ``path``, and the ledger of every file offered to them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.tables = {
             kind: BatchTable(spark, f"{path}/{kind}", {**ROW_ORIGIN, **columns})
             for kind, columns in workbooks.SHEETS.items()
         }
-        self.files = BatchTable(spark, f"{path}/files", workbooks.FILE_STATUS)
+        self.files = FileLedger(spark, f"{path}/files")
         self._spark = spark
         self._path = path
 
@@ -30,11 +35,22 @@ class WorkbookLoader:
     ) -> StreamingQuery:
         """Append the rows of each new file in ``folder``. A bad file is only logged.
 
-        A name that starts with a dot or an underscore marks an upload in progress, and such a
-        file is picked up once it is renamed.
+        A file is new if the ledger lacks its path, however old its date. A backlog is worked off
+        in batches of about ``files_per_batch``. A name that starts with a dot or an underscore
+        marks an upload in progress, and such a file is picked up once it is renamed.
         """
-        arrivals = workbook_files.stream_files(self._spark, folder, files_per_batch)
-        return start(arrivals, self._load, self._path, interval)
+
+        def take_in(listing: DataFrame, _: int) -> None:
+            if (unfinished := self.files.open_batch()) is not None:
+                self._load(unfinished)
+            arrivals, count = spread_files(self.files.arrivals(listing))
+            batches = math.ceil(count / files_per_batch)
+            for batch in range(batches):
+                share = F.pmod(F.xxhash64("file_path"), F.lit(batches)) == batch
+                self._load(self.files.claim(arrivals.where(share)))
+
+        listings = workbook_files.stream_listings(self._spark, folder)
+        return start(listings, take_in, self._path, interval)
 
     def summary(self) -> DataFrame:
         """One row per file, with its status and control totals taken from the stored tables."""
@@ -43,13 +59,9 @@ class WorkbookLoader:
             "file_path", "file_id", "sheet_kind", "status", "row_count", "products", "quantity"
         )
 
-    def _load(self, arrived: DataFrame, batch_id: int) -> None:
-        offered = batch_files(self._spark, self._path, batch_id)
-        files = workbook_files.by_name(workbook_files.with_empty_files(arrived, offered))
-        decoded = workbooks.decode_workbooks(files).persist()
+    def _load(self, batch_no: int) -> None:
+        files, _ = spread_files(self.files.claimed(batch_no))
+        decoded = materialize_table(workbooks.decode_workbooks(read_files(files)))
         rows = {table: workbooks.sheet_rows(decoded, kind) for kind, table in self.tables.items()}
-        rows[self.files] = workbooks.file_statuses(decoded)
-        try:
-            together(*[partial(table.append, new, batch_id) for table, new in rows.items()])
-        finally:
-            decoded.unpersist()
+        together(*[partial(table.append, new, batch_no) for table, new in rows.items()])
+        self.files.settle(batch_no, workbooks.file_statuses(decoded))

@@ -68,6 +68,11 @@ def write(folder, **rows):
     return str(folder)
 
 
+def stop(*_):
+    """Stands in for the step at which a run is cut off."""
+    raise InterruptedError("stopped on purpose")
+
+
 def forget_last_commit(path):
     """Make a stream look as if it had stopped just before recording its last batch as done."""
     commits = path / "checkpoint" / "commits"

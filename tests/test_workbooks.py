@@ -1,6 +1,8 @@
 """Decoding, checking and loading of spreadsheet files."""
 
 import math
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,10 +10,13 @@ import pytest
 
 from stockcast.plans import sales, workbooks
 from stockcast.plans.sql import statement
+from stockcast.sources.file_ledger import FileLedger
 from stockcast.sources.schemas import INVENTORY, PRODUCTS
-from stockcast.sources.workbook_files import scan_workbooks
+from stockcast.sources.workbook_files import read_workbooks, scan_workbooks
+from stockcast.sources.workbooks import decode_workbooks, file_statuses
 from stockcast.streaming.workbooks import WorkbookLoader
 from tests import tables
+from tests.activity import watch
 from tests.compare import assert_same_rows, query, records
 from tests.spreadsheets import Raw, workbook
 
@@ -143,6 +148,7 @@ def test_every_file_is_loaded_or_quarantined_or_of_another_kind(spark, tmp_path)
         "BD Movimientos.xlsx",
         "Norte movimientos.xlsx",
         "Sur movimientos.xlsx",
+        "_movements.xlsx",
         "movements_7.xlsx",
         "movements_7 (1).xlsx",
         "movements_2024-06.xlsx",
@@ -150,7 +156,7 @@ def test_every_file_is_loaded_or_quarantined_or_of_another_kind(spark, tmp_path)
     ]
     refused = {
         "ventas.xlsx": "unknown_kind",
-        "_movements.xlsx": "hidden_name",
+        "_stock": "unknown_kind",
         "movements 100% + ñ#?.xlsx": "unreadable",
     }
     folder = drop(tmp_path / "in", DELIVERIES[:3])
@@ -162,7 +168,7 @@ def test_every_file_is_loaded_or_quarantined_or_of_another_kind(spark, tmp_path)
     quarantine = spark.read.parquet(f"{tmp_path}/quarantined_movements_workbooks.parquet")
     assert {Path(row.file_path).name: row.status for row in quarantine.collect()} == refused
     [line] = sales.order_lines(spark, str(tmp_path)).collect()
-    assert (line.wh_id, line.product_qty) == (0, 14.0)
+    assert (line.wh_id, line.product_qty) == (0, 2.0 * len(in_order))
 
 
 def test_stated_kinds_override_names_and_the_run_is_accounted_for(spark, tmp_path):
@@ -208,6 +214,34 @@ def test_stated_kinds_override_names_and_the_run_is_accounted_for(spark, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/out/quarantined_workbooks.parquet").count() == 3
 
 
+def test_named_paths_are_literal_and_none_goes_unaccounted(spark, tmp_path):
+    good = ["stock [1].xlsx", "_stock.xlsx", "_stock", ".stock", "a{b,c}*?\\:%20#\n ñ.gz", "[x]/_1"]
+    for name in [*good, "stock 1.xlsx"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(STOCK)
+    found = [*(f"{tmp_path}/{name}" for name in good[:-1]), f"file://{tmp_path}/[x]/"]
+    absent = [f"{tmp_path}/absent.xlsx", f"{tmp_path}/*.xlsx", f"{tmp_path}/_stock/in", "", None]
+    files = read_workbooks(spark, [("inventory", path) for path in found + absent])
+    statuses = file_statuses(decode_workbooks(files)).orderBy("file_id").collect()
+    assert [row.status for row in statuses] == ["ok"] * len(good) + ["not_found"] * len(absent)
+    assert [row.file_path for row in statuses[:6]] == [f"file:{tmp_path}/{name}" for name in good]
+
+
+def test_a_thousand_paths_make_one_scan(spark, tmp_path):
+    paths = [tmp_path / f"{number}.xlsx" for number in range(1000)]
+    for path in paths:
+        path.write_bytes(STOCK)
+    with watch(spark) as activity:
+        files = read_workbooks(spark, [("inventory", str(path)) for path in paths])
+        assert files.where(files.file_bytes == STOCK).count() == 1000
+    assert len(activity.scans) == 1
+
+
+def test_a_missing_folder_does_not_pass_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        workbooks.ingest_product_workbooks(spark, f"{tmp_path}/absent")
+
+
 def test_validation_gives_every_file_a_status(spark, tmp_path):
     rows = [(file_id, "same.xlsx", kind, content) for file_id, kind, content, *_ in DELIVERIES]
     data_dir = tables.write(tmp_path, workbooks=rows)
@@ -258,8 +292,7 @@ def test_stream_loads_each_file_once_across_restarts_and_replays(spark, tmp_path
     ]
 
 
-def test_stream_keeps_unnumbered_and_empty_files_apart(spark, spark_settings, tmp_path):
-    spark_settings({"spark.sql.streaming.fileSource.log.compactInterval": 2})
+def test_stream_keeps_unnumbered_and_empty_files_apart(spark, tmp_path):
     contents = {"Norte": moves(1), "Sur": moves(1, 2), "Este": b"", "Oeste": b""}
     folder = drop(tmp_path / "in", [])
     for region, content in contents.items():
@@ -275,6 +308,44 @@ def test_stream_keeps_unnumbered_and_empty_files_apart(spark, spark_settings, tm
     ]
 
 
+def test_a_file_dated_a_year_back_loads_once_even_if_the_load_is_cut_off(
+    spark, tmp_path, monkeypatch
+):
+    def restart():
+        loader = WorkbookLoader(spark, str(tmp_path / "tables"))
+        loader.follow(folder).awaitTermination()
+        return rows_of(loader.summary().select("file_id", "status", "row_count"))
+
+    folder = drop(tmp_path / "in [1]", DELIVERIES[:1])
+    assert restart() == [(1, "ok", 2)]
+    drop(Path(folder), DELIVERIES[9:10])
+    os.utime(f"{folder}/inventory_10.xlsx", (0, time.time() - 366 * 86400))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(FileLedger, "settle", tables.stop)
+        restart()
+    assert restart() == restart() == [(1, "ok", 2), (10, "ok", 2)]
+
+
+def test_a_running_stream_picks_up_an_upload_once_it_is_renamed(spark, tmp_path):
+    folder = Path(drop(tmp_path / "in", []))
+    (folder / "_inventory_1.xlsx").write_bytes(STOCK)
+    loader = WorkbookLoader(spark, str(tmp_path / "tables"))
+    stream = loader.follow(str(folder), interval="1 second")
+
+    def files_after_two_more_listings():
+        wanted = len(stream.recentProgress) + 2
+        while len(stream.recentProgress) < wanted:
+            stream.awaitTermination(0.2)
+        return rows_of(loader.summary().select("file_id", "row_count"))
+
+    try:
+        assert files_after_two_more_listings() == []
+        (folder / "_inventory_1.xlsx").rename(folder / "inventory_1.xlsx")
+        assert files_after_two_more_listings() == [(1, 2)]
+    finally:
+        stream.stop()
+
+
 def test_ingested_moves_feed_the_other_jobs_in_file_order(spark, tmp_path):
     files = [(10, "movements", moves(5)), (9, "movements", moves(None, 7, 6))]
     workbooks.ingest_movement_workbooks(spark, drop(tmp_path / "in", files), str(tmp_path))
