@@ -7,13 +7,15 @@ Windows are anchored on the data, not on the clock. The ``aged_`` functions add
 the distance to the latest week with a sale, and later operators filter on that column.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import total
 from stockcast.functions.weeks import add_weeks, legacy_week_start, week_start, weeks_between
 from stockcast.settings import DEFAULTS, Settings
-from stockcast.storage import materialize_table
+from stockcast.storage import materialize_observing, materialize_table
 
 LINE_KEY = ("so", "product_id")
 WEEK_KEY = ("product_id", "week_start")
@@ -27,22 +29,22 @@ def is_sale() -> Column:
     return F.expr("so IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL")
 
 
-def line_parts(movements: DataFrame) -> DataFrame:
+def line_parts(movements: DataFrame, *carried: str) -> DataFrame:
     """Present each sales move as an order line of its own, ready for ``combine_line_parts``.
 
     Each of the ``FIRST_VALUES`` gets a ``<name>_row`` column that tells where it came from.
     """
     origins = [f"IF({name} IS NOT NULL, src_row, NULL) AS {name}_row" for name in FIRST_VALUES]
     return movements.where(is_sale()).selectExpr(
-        *LINE_KEY, *FIRST_VALUES, *origins, "product_qty", "move_date", "1 AS moves"
+        *LINE_KEY, *FIRST_VALUES, *origins, "product_qty", "move_date", "1 AS moves", *carried
     )
 
 
-def combine_line_parts(parts: DataFrame, *extras: Column) -> DataFrame:
+def combine_line_parts(parts: DataFrame, *extras: Column, within: Sequence[str] = ()) -> DataFrame:
     """Merge the parts of each order line: first values, summed quantity and latest date.
 
     The result is itself a part, so stored lines and new moves combine in any order.
-    ``extras`` are further aggregates to compute per line.
+    ``extras`` are further aggregates, and parts that differ in a column of ``within`` stay apart.
     """
     combined = [
         *[f"min_by({name}, {name}_row) AS {name}" for name in FIRST_VALUES],
@@ -51,7 +53,7 @@ def combine_line_parts(parts: DataFrame, *extras: Column) -> DataFrame:
         "max(move_date) AS move_date",
         "sum(moves) AS moves",
     ]
-    return parts.groupBy(*LINE_KEY).agg(*map(F.expr, combined), *extras)
+    return parts.groupBy(*LINE_KEY, *within).agg(*map(F.expr, combined), *extras)
 
 
 def line_week(settings: Settings = DEFAULTS) -> Column:
@@ -124,10 +126,9 @@ def shared_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def store_aged(sales: DataFrame) -> DataFrame:
-    """Store sales by week and add ``weeks_ago``, finding the latest week once for all readers."""
-    stored = materialize_table(sales)
-    latest = stored.agg(F.max("week_start")).first()[0]
-    return with_weeks_ago(stored, F.lit(latest).cast("date"))
+    """Store sales by week and add ``weeks_ago``. The latest week is noted during the write."""
+    stored, seen = materialize_observing(sales, latest=F.max("week_start"))
+    return with_weeks_ago(stored, F.lit(seen["latest"]).cast("date"))
 
 
 def trailing_weeks(rows: DataFrame, lookback: int) -> DataFrame:

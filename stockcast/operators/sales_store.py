@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast.functions import exact_sums
 from stockcast.functions.numbers import without_noise
 from stockcast.functions.rules import first_match
 from stockcast.operators.sales import (
@@ -16,11 +17,17 @@ from stockcast.operators.sales import (
     trailing_weeks,
     with_weeks_ago,
 )
-from stockcast.sources.batch_tables import KeyedTable, hash_buckets
+from stockcast.sources.batch_tables import KeyedTable
+from stockcast.sources.sorted_tables import SortedTable
 from stockcast.storage import materialize
 
 WEEKLY_MEASURES = {"units": "double", "customers": "bigint", "order_count": "bigint"}
-STORED_WEEK = {"product_id": "bigint", "week_start": "date", **WEEKLY_MEASURES}
+STORED_WEEK = {
+    "product_id": "bigint",
+    "week_start": "date",
+    **WEEKLY_MEASURES,
+    "exact_units": exact_sums.DIGITS,
+}
 CUSTOMER_KEY = (*WEEK_KEY, "customer_id")
 CUSTOMER_WEEK = {
     "product_id": "bigint",
@@ -49,23 +56,17 @@ class SalesStore:
     """Three tables that together absorb new moves, reading only the parts that those touch.
 
     ``lines`` holds every order line, undated ones too, in a form that combines with later moves.
-    It is spread over ``buckets`` by a hash of its key; choose them when the store is created, so
-    that a bucket stays below a few gigabytes. A changed line takes its old sale out of the weekly
-    figures and puts its new one in, so the other lines of a week are never read. ``customers``
-    counts each customer's lines per product and week, which tells when one comes or goes. It and
-    ``weekly`` are laid out by date.
+    It is sorted by order number, so a batch opens only the files around its own orders. A changed
+    line takes its old sale out of the weekly figures and puts its new one in, so the other lines of
+    a week are never read. ``weekly`` keeps its units as an exact sum for that, and ``customers``
+    counts each customer's lines per product and week, which tells when one comes or goes. Those
+    two are laid out by date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 128) -> None:
-        self.lines = KeyedTable(
-            spark,
-            f"{path}/order_lines",
-            STORED_LINE,
-            LINE_KEY,
-            hash_buckets(LINE_KEY, buckets),
-            notes={
-                "old_sale": "struct<week_start: date, customer_id: bigint, product_qty: double>"
-            },
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        old_sale = "struct<week_start: date, customer_id: bigint, product_qty: double>"
+        self.lines = SortedTable(
+            spark, f"{path}/order_lines", STORED_LINE, LINE_KEY, notes={"old_sale": old_sale}
         )
         self.customers = KeyedTable(
             spark,
@@ -73,7 +74,7 @@ class SalesStore:
             CUSTOMER_WEEK,
             CUSTOMER_KEY,
             _BY_PERIOD,
-            notes={"gain": "struct<units: double, customers: bigint, order_count: bigint>"},
+            notes={"gain": "struct<customers: bigint, order_count: bigint>"},
         )
         self.weekly = KeyedTable(spark, f"{path}/weekly_sales", STORED_WEEK, WEEK_KEY, _BY_PERIOD)
 
@@ -81,6 +82,19 @@ class SalesStore:
         """Apply a batch of moves. Repeating the call finishes a stopped merge and no more."""
         if not self.lines.has_applied(batch_id):
             self.lines.upsert(self._revised_lines(movements), batch_id)
+        self.update_weeks()
+
+    def replace_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Store whole lines in place of the old ones, or remove those marked ``deleted``.
+
+        This serves a source that can take moves back. Follow it with ``update_weeks``.
+        """
+        old = self.lines.read(matching=lines).select(*LINE_KEY, F.struct(*_SALE).alias("old_sale"))
+        dated = lines.withColumn("week_start", line_week())
+        self.lines.upsert(dated.join(old, list(LINE_KEY), "left"), batch_id)
+
+    def update_weeks(self) -> None:
+        """Bring the weekly figures up to the last batch of lines."""
         for unfinished in self.lines.batches_after(self.weekly.last_batch()):
             if not self.customers.has_applied(unfinished):
                 self.customers.upsert(self._revised_customers(unfinished), unfinished)
@@ -93,9 +107,13 @@ class SalesStore:
         """
         self.merge(movements.where(self.lines.pending("src_row", last_row)), last_row)
 
+    def weekly_sales(self) -> DataFrame:
+        """Units, customers and order lines per product and week, as they stand now."""
+        return self.weekly.read().drop("exact_units")
+
     def recent_weeks(self, lookback: int) -> DataFrame:
         """Weekly sales of the latest week and the ``lookback`` before it, with ``weeks_ago``."""
-        # Lines only ever move to later weeks, so the latest part on record still has sales.
+        # Merged lines only move to later weeks, so the latest part on record still has sales.
         recent = self.weekly.read(parts=self.weekly.parts()[-(lookback // _WEEKS_PER_PART + 2) :])
         return trailing_weeks(with_weeks_ago(recent, latest_week(recent)), lookback)
 
@@ -104,7 +122,8 @@ class SalesStore:
         written = self.weekly.changes(batch_id)
         old = self.weekly.read(matching=written, as_of=batch_id - 1)
         figures = F.struct(*WEEKLY_MEASURES)
-        has_other_units = without_noise(F.col("units") - F.col("old.units")) != 0
+        units, old_units = F.col("units"), F.col("old.units")
+        has_other_units = (units != old_units) & (without_noise(units - old_units) != 0)
         has_other_counts = F.expr("customers != old.customers OR order_count != old.order_count")
         change_type = first_match(
             {
@@ -118,7 +137,7 @@ class SalesStore:
             .select(
                 *WEEK_KEY,
                 change_type.alias("change_type"),
-                F.col("old.units").alias("old_units"),
+                old_units.alias("old_units"),
                 *WEEKLY_MEASURES,
             )
             .where(F.isnotnull("change_type"))
@@ -134,24 +153,18 @@ class SalesStore:
         lines = combine_line_parts(parts.unionByName(stored, allowMissingColumns=True), old_sale)
         return lines.withColumn("week_start", line_week())
 
+    def _moved_sales(self, batch_id: int) -> DataFrame:
+        """The sales that a batch of lines brings, with ``sign`` 1, and takes away, with -1."""
+        sales = [(F.struct(*_SALE), 1), (F.col("old_sale"), -1)]
+        signed = F.array(*(sale.withField("sign", F.lit(sign)) for sale, sign in sales))
+        changes = self.lines.changes(batch_id).select("product_id", F.inline(signed))
+        return changes.dropna(subset="week_start")
+
     def _revised_customers(self, batch_id: int) -> DataFrame:
         """Each affected customer's new line count, with what the week gains or loses by it."""
-
-        def signed(sale: Column, sign: int) -> Column:
-            return sale.withField("sign", F.lit(sign))
-
-        sales = F.array(signed(F.struct(*_SALE), 1), signed(F.col("old_sale"), -1))
-        moved = (
-            self.lines.changes(batch_id)
-            .select("product_id", F.inline(sales))
-            .dropna(subset="week_start")
-        )
+        moved = self._moved_sales(batch_id)
         before, added = F.coalesce(F.sum("order_count"), F.lit(0)), F.sum("sign")
-        gain = F.struct(
-            F.sum(F.col("sign") * F.col("product_qty")),
-            (before + added > 0).cast("long") - (before > 0).cast("long"),
-            added,
-        )
+        gain = F.struct((before + added > 0).cast("long") - (before > 0).cast("long"), added)
         return (
             moved.unionByName(self.customers.read(matching=moved), allowMissingColumns=True)
             .groupBy(*CUSTOMER_KEY)
@@ -160,11 +173,15 @@ class SalesStore:
         )
 
     def _revised_weeks(self, batch_id: int) -> DataFrame:
-        gains = self.customers.changes(batch_id).select(*WEEK_KEY, "gain.*")
-        return (
-            gains.unionByName(self.weekly.read(matching=gains))
-            .groupBy(*WEEK_KEY)
-            .agg(*(F.sum(name).alias(name) for name in WEEKLY_MEASURES))
-            .withColumn("units", without_noise(F.col("units")))
-            .withColumn("deleted", F.col("order_count") == 0)
+        counts = self.customers.changes(batch_id).select(*WEEK_KEY, "gain.*")
+        digits = exact_sums.to_digits(F.col("product_qty"), F.col("sign")).alias("exact_units")
+        terms = (
+            self.weekly.read(matching=counts)
+            .unionByName(counts, allowMissingColumns=True)
+            .unionByName(self._moved_sales(batch_id).select(*WEEK_KEY, digits), True)
+        )
+        return exact_sums.add_up(terms, WEEK_KEY, "exact_units", "customers", "order_count").select(
+            "*",
+            exact_sums.from_digits(F.col("exact_units")).alias("units"),
+            (F.col("order_count") == 0).alias("deleted"),
         )

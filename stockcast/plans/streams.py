@@ -28,7 +28,7 @@ def stream_weekly_sales(
     """Keep weekly sales current as files of moves arrive."""
     moves = stream_table(spark, data_dir, "movements")
     sales.follow_weekly_sales(moves, out_dir, interval).awaitTermination()
-    return SalesStore(spark, out_dir).weekly.read()
+    return SalesStore(spark, out_dir).weekly_sales()
 
 
 def stream_stockout_alerts(

@@ -7,8 +7,10 @@ and gets written again. A table has one writer at a time and any number of reade
 
 import json
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,24 +60,19 @@ class BatchTable:
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """A keyed table after a batch: for each part, the batches whose folders hold its rows."""
+class Commit:
+    """A table of upserts after a batch. ``contents`` says which files hold its rows."""
 
     batch: int | None
     previous: int | None
-    layout: str
-    parts: dict[str, list[int]]
+    contents: Any
 
 
-class KeyedTable:
-    """A table with one row per key, changed by upserts.
-
-    ``layout`` is a SQL expression that maps a key to the number of its part; a table keeps the one
-    that it was created with. A batch holds only the rows that changed, and readers take the newest
-    row of each key from just the parts that they need. A part that has spread over ``max_versions``
-    batches is gathered into the next one, so no other part is ever rewritten.
+class UpsertTable(ABC):
+    """A table with one row per key. A batch holds the rows that changed, and the newest counts.
 
     ``notes`` are further columns that describe a change, and that only ``changes`` returns.
+    Subclasses lay the rows out so that a reader needs only some of the files.
     """
 
     def __init__(
@@ -84,9 +81,8 @@ class KeyedTable:
         path: str,
         schema: Schema,
         key: Sequence[str],
-        layout: str | None = None,
-        notes: Schema | None = None,
-        max_versions: int = 16,
+        notes: Schema | None,
+        empty: Any,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -94,8 +90,7 @@ class KeyedTable:
         self._key = list(key)
         self._values = [name for name in schema if name not in key]
         self._stored = {**schema, **(notes or {}), "deleted": "boolean", "batch_id": "bigint"}
-        self._unwritten = _Commit(None, None, layout or hash_buckets(key, 16), {})
-        self._max_versions = max_versions
+        self._unwritten = Commit(None, None, empty)
 
     def last_batch(self) -> int | None:
         """The number of the newest batch, if there is one."""
@@ -120,57 +115,27 @@ class KeyedTable:
         """Insert or replace ``rows`` by key. A row whose ``deleted`` is true removes its key."""
         if self.has_applied(batch_id):
             return
-        head, folder = self._head(), self._folder(batch_id)
-        spread = [part for part, held in head.parts.items() if len(held) >= self._max_versions]
-        gathered = self._newest(self._open(head, spread), head).where("NOT deleted")
-        written = self._stamp(rows, batch_id).unionByName(gathered, allowMissingColumns=True)
-        by_part = written.withColumn("part", F.expr(head.layout)).hint("rebalance", "part")
-        writer = by_part.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("part").parquet(folder)
-
-        parts = {part: held for part, held in head.parts.items() if part not in spread}
-        for path in storage.list_paths(self._spark, f"{folder}/part=*"):
-            parts.setdefault(path.rpartition("=")[2], []).append(batch_id)
-        commit = _Commit(batch_id, head.batch, head.layout, parts)
-        storage.publish_text(self._spark, self._commit_path(batch_id), json.dumps(asdict(commit)))
+        head = self._head()
+        contents = self._write(self._stamp(rows, batch_id), batch_id, head)
+        commit = Commit(batch_id, head.batch, contents)
+        storage.publish_text(self._spark, self._commit_path(batch_id), json.dumps(vars(commit)))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch changed, with their notes and their ``deleted`` flag."""
-        rows = _read(self._spark, self._stored, [self._folder(batch_id)])
+        rows = self._scan([self._folder(batch_id)])
         return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def parts(self) -> list[int]:
-        """The numbers of the parts that have been written to, ascending."""
-        return sorted(map(int, self._head().parts))
+    @abstractmethod
+    def _write(self, rows: DataFrame, batch_id: int, head: Commit) -> Any:
+        """Fill the batch's folder, and return the contents of the table with it."""
 
-    def read(
-        self,
-        matching: DataFrame | None = None,
-        as_of: float = math.inf,
-        parts: Iterable[int] | None = None,
-    ) -> DataFrame:
-        """The table after batch ``as_of``: the keys in ``matching``, or some ``parts``, or all."""
-        _, commit = self._split_history(as_of)
-        if matching is None or not commit.parts:
-            rows = self._open(commit, commit.parts if parts is None else parts)
-        else:
-            keys = matching.select(*self._key).distinct()
-            key_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-            touched = dict(keys.groupBy(F.expr(commit.layout)).agg(key_bytes).collect())
-            if sum(touched.values()) <= _MAX_BROADCAST_KEY_BYTES:
-                keys = F.broadcast(keys)
-            rows = self._open(commit, touched).join(keys, self._key, "left_semi")
-        return self._newest(rows, commit).where("NOT deleted").select(*self._columns)
-
-    def _open(self, commit: _Commit, parts: Iterable[int | str]) -> DataFrame:
-        folders = [
-            f"{self._folder(batch_id)}/part={part}"
-            for part in parts
-            for batch_id in commit.parts.get(str(part), ())
-        ]
-        return _read(self._spark, self._stored, folders)
-
-    def _newest(self, versions: DataFrame, commit: _Commit) -> DataFrame:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return _read(self._spark, self._stored, paths)
+
+    def _live(self, versions: DataFrame, commit: Commit) -> DataFrame:
+        return self._newest(versions, commit).where("NOT deleted").select(*self._columns)
+
+    def _newest(self, versions: DataFrame, commit: Commit) -> DataFrame:
         if commit.previous is None:
             return versions
         names = (*self._values, "deleted", "batch_id")
@@ -182,10 +147,10 @@ class KeyedTable:
         stamped = rows.withColumns({**values, "deleted": deleted, "batch_id": F.lit(batch_id)})
         return _typed(stamped, self._stored)
 
-    def _head(self) -> _Commit:
+    def _head(self) -> Commit:
         return self._load(storage.last_path(self._spark, f"{self._path}/commits/[0-9]*"))
 
-    def _split_history(self, batch_id: float) -> tuple[list[int], _Commit]:
+    def _split_history(self, batch_id: float) -> tuple[list[int], Commit]:
         """The batches after ``batch_id``, the newest first, and the commit that precedes them."""
         later, commit = [], self._head()
         while commit.batch is not None and commit.batch > batch_id:
@@ -194,10 +159,10 @@ class KeyedTable:
             commit = self._load(None if before is None else self._commit_path(before))
         return later, commit
 
-    def _load(self, path: str | None) -> _Commit:
+    def _load(self, path: str | None) -> Commit:
         if path is None:
             return self._unwritten
-        return _Commit(**json.loads(storage.read_text(self._spark, path)))
+        return Commit(**json.loads(storage.read_text(self._spark, path)))
 
     def _commit_path(self, batch_id: int) -> str:
         # The offset makes names sort as the numbers do, negative ones included.
@@ -207,6 +172,77 @@ class KeyedTable:
         return f"{self._path}/changes/batch_{batch_id}"
 
 
+class KeyedTable(UpsertTable):
+    """An ``UpsertTable`` cut into numbered parts.
+
+    ``layout`` is a SQL expression that maps a key to the number of its part; a table keeps the one
+    that it was created with. A part that has spread over ``max_versions`` batches is gathered into
+    a later one. A batch gathers one in ``max_versions`` of the parts at most, so parts that fall
+    due together take turns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        layout: str | None = None,
+        notes: Schema | None = None,
+        max_versions: int = 16,
+    ) -> None:
+        empty = {"layout": layout or hash_buckets(key, 16), "parts": {}}
+        super().__init__(spark, path, schema, key, notes, empty)
+        self._max_versions = max_versions
+
+    def parts(self) -> list[int]:
+        """The numbers of the parts that have been written to, ascending."""
+        return sorted(map(int, self._head().contents["parts"]))
+
+    def read(
+        self,
+        matching: DataFrame | None = None,
+        as_of: float = math.inf,
+        parts: Iterable[int] | None = None,
+    ) -> DataFrame:
+        """The table after batch ``as_of``: the keys in ``matching``, or some ``parts``, or all."""
+        _, commit = self._split_history(as_of)
+        layout, written = commit.contents["layout"], commit.contents["parts"]
+        if matching is None or not written:
+            return self._live(self._open(commit, written if parts is None else parts), commit)
+        keys = matching.select(*self._key).distinct()
+        key_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        touched = dict(keys.groupBy(F.expr(layout)).agg(key_bytes).collect())
+        if sum(touched.values()) <= _MAX_BROADCAST_KEY_BYTES:
+            keys = F.broadcast(keys)
+        return self._live(self._open(commit, touched).join(keys, self._key, "left_semi"), commit)
+
+    def _write(self, rows: DataFrame, batch_id: int, head: Commit) -> dict:
+        layout, held = head.contents["layout"], head.contents["parts"]
+        spread = [part for part in held if len(held[part]) >= self._max_versions]
+        spread.sort(key=lambda part: -len(held[part]))
+        del spread[math.ceil(len(held) / self._max_versions) :]
+        gathered = self._newest(self._open(head, spread), head).where("NOT deleted")
+        written = rows.unionByName(gathered, allowMissingColumns=True)
+        by_part = written.withColumn("part", F.expr(layout)).hint("rebalance", "part")
+        writer = by_part.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("part").parquet(self._folder(batch_id))
+
+        parts = {part: batches for part, batches in held.items() if part not in spread}
+        for path in storage.list_paths(self._spark, f"{self._folder(batch_id)}/part=*"):
+            parts.setdefault(path.rpartition("=")[2], []).append(batch_id)
+        return {"layout": layout, "parts": parts}
+
+    def _open(self, commit: Commit, parts: Iterable[int | str]) -> DataFrame:
+        return self._scan(
+            [
+                f"{self._folder(batch_id)}/part={part}"
+                for part in parts
+                for batch_id in commit.contents["parts"].get(str(part), ())
+            ]
+        )
+
+
 def _typed(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()])
 

@@ -1,13 +1,21 @@
 """Stored tables that are updated in batches, including batches that are repeated or cut off."""
 
+import math
+import random
+from fractions import Fraction
+
 import pytest
+from pyspark.sql import functions as F
 
+from stockcast.functions import exact_sums
 from stockcast.operators.revisions import ProductMaster, parameter_history
 from stockcast.operators.sales_store import SalesStore
 from stockcast.plans import incremental
 from stockcast.plans.sql import statement
 from stockcast.sources.batch_tables import BatchTable, KeyedTable
+from stockcast.sources.sorted_tables import SortedTable
 from stockcast.sources.tables import read_table
+from stockcast.storage import local_table
 from tests import tables
 from tests.activity import watch
 from tests.compare import assert_same_rows, query, records
@@ -18,6 +26,10 @@ def tuples(frame):
     return sorted(map(tuple, frame.collect()))
 
 
+def local_rows(spark, rows, *names):
+    return local_table(spark, **dict(zip(names, map(list, zip(*rows)))))
+
+
 def test_keyed_table_upserts_deletes_and_remembers(spark, tmp_path):
     schema = {"id": "int", "name": "string"}
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], layout="id % 2", max_versions=2)
@@ -41,6 +53,65 @@ def test_keyed_table_upserts_deletes_and_remembers(spark, tmp_path):
     assert folders == {"batch_1/part=0", "batch_5/part=1"}
 
 
+def test_parts_that_fall_due_together_are_gathered_in_turns(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "int"}, ["id"], "id % 4", max_versions=2)
+    for batch in range(4):
+        table.upsert(spark.range(8 * batch, 8 * batch + 8), batch)
+    sizes = [spark.read.parquet(f"{tmp_path}/changes/batch_{batch}").count() for batch in range(4)]
+    assert sizes == [8, 8, 8 + 2 * 4, 8 + 2 * 6] and table.read().count() == 32
+
+
+def test_a_sorted_table_stays_selective_and_is_never_rewritten_whole(spark, tmp_path):
+    schema, rng, expected = {"so": "string", "item": "int", "value": "int"}, random.Random(0), {}
+    table = SortedTable(spark, str(tmp_path), schema, ["so", "item"], max_pile=3)
+    for batch in range(7):
+        end = 8000 + 100 * batch
+        numbers = [*range(end - 100, end), *rng.sample(range(end - 100), 30 if batch else 7900)]
+        rows = [(f"SO{n // 2:05}", n % 2, batch, batch > 0 and n % 7 == 0) for n in numbers]
+        table.upsert(local_rows(spark, rows, *schema, "deleted"), batch)
+        expected |= {row[:2]: row for row in rows}
+        written = spark.read.parquet(f"{tmp_path}/changes/batch_{batch}").count()
+        assert written <= len(rows) + 3 * 256
+
+    live = sorted(row[:3] for row in expected.values() if not row[3])
+    assert tuples(table.read()) == live
+    orders = ["", "SO00000", "SO02000", live[-1][0], "ZZ"]
+    with watch(spark) as lookup:
+        found = tuples(table.read(matching=local_rows(spark, zip(orders), "so")))
+    assert found == [row for row in live if row[0] in orders]
+    assert lookup.rows_read(tmp_path) < 0.25 * len(live)
+
+
+def test_an_exact_sum_forgets_whatever_is_taken_out_of_it(spark):
+    rng = random.Random(2)
+    passing = [7501234567890.0, 1.7e308, -5e-324, math.inf, -math.inf, math.nan, 2.0**27, None]
+    staying = [[5.3], [0.0], [1e16, 0.1, -1e16], [2.0**27, 0.3 - 2.0**27], [2.0**54 - 2]]
+    for size in range(0, 300, 7):
+        staying.append([rng.uniform(-1, 1) * 10 ** rng.randint(-size, size) for _ in range(9)])
+    expected = [float(sum(map(Fraction, terms))) for terms in staying]
+    staying += [[1.0, math.inf], [-math.inf], [math.inf, -math.inf], [math.nan]]
+    expected += [math.inf, -math.inf, math.nan, math.nan]
+    rows = [(key, term, 1) for key, terms in enumerate(staying) for term in terms + passing]
+    rows += [(key, term, -1) for key in range(len(staying)) for term in passing]
+    digits = exact_sums.to_digits(F.col("term"), F.col("sign"))
+    terms = local_rows(spark, rows, "key", "term", "sign").withColumn("digits", digits)
+    sums = exact_sums.add_up(terms, ["key"], "digits", "sign").orderBy("key")
+    values, counts = zip(*sums.select(exact_sums.from_digits(F.col("digits")), "sign").collect())
+    assert values == pytest.approx(expected, rel=1e-15, abs=0, nan_ok=True)
+    assert counts == tuple(map(len, staying))
+
+
+def test_a_huge_or_infinite_line_leaves_its_old_week_as_it_found_it(spark, tmp_path):
+    store, barcode = SalesStore(spark, str(tmp_path)), 7501234567890.0
+    first = [("A", 1, 5.3, 2), ("B", 1, barcode, 2), ("C", 2, 5.0, 2), ("D", 2, math.inf, 2)]
+    second = [("B", 1, -barcode, 0), ("D", 2, 1.0, 0)]
+    for number, batch in enumerate([first, second, [("D", 2, 0.0, 0)]]):
+        moves = [(number, 1, so, item, 1, 9, qty, wednesday(age)) for so, item, qty, age in batch]
+        store.merge(tables.frame(spark, "movements", moves), number)
+    assert [row[2] for row in tuples(store.weekly_sales())] == [5.3, 0.0, 5.0, math.inf]
+    assert tuples(store.weekly_changes(2)) == []
+
+
 def test_a_later_delivery_pulls_its_line_out_of_the_old_week(spark, tmp_path):
     store = SalesStore(spark, str(tmp_path))
     first = [
@@ -58,7 +129,7 @@ def test_a_later_delivery_pulls_its_line_out_of_the_old_week(spark, tmp_path):
     for number, rows in [(0, first), (1, second), (1, second), (0, first)]:
         store.merge(tables.frame(spark, "movements", rows), number)
 
-    assert tuples(store.weekly.read()) == [
+    assert tuples(store.weekly_sales()) == [
         (1, monday(2), 0.0, 1, 1),
         (1, monday(0), 14.0, 2, 2),
         (2, monday(2), 1.0, 1, 1),
@@ -77,7 +148,7 @@ def test_a_merge_that_stopped_midway_can_be_rerun(spark, messy_dir, tmp_path, un
         max(tmp_path.glob(f"{table}/commits/[0-9]*")).unlink()
     changes = incremental.merge_weekly_sales(spark, messy_dir, str(tmp_path))
     assert_same_rows(records(changes), query(statement("merge_weekly_sales"), messy_dir))
-    stored = SalesStore(spark, str(tmp_path)).weekly.read()
+    stored = SalesStore(spark, str(tmp_path)).weekly_sales()
     assert_same_rows(records(stored), query(statement("weekly_sales"), messy_dir))
 
 
@@ -90,17 +161,27 @@ def test_a_small_batch_reads_a_small_share_of_the_store(spark, medium_dir, tmp_p
 
     stored = sum(table.read().count() for table in (store.lines, store.customers, store.weekly))
     assert 0 < merging.rows_read(tmp_path) < 0.1 * stored
-    assert_same_rows(records(store.weekly.read()), query(statement("weekly_sales"), medium_dir))
+    assert_same_rows(records(store.weekly_sales()), query(statement("weekly_sales"), medium_dir))
+
+
+def test_a_whole_weeks_batch_reads_a_small_share_of_the_lines(spark, medium_dir, tmp_path):
+    moves, store = read_table(spark, medium_dir, "movements"), SalesStore(spark, str(tmp_path))
+    loaded = incremental._start_of_latest_week(moves) - 1
+    store.catch_up(moves, loaded)
+    with watch(spark) as merging:
+        store.catch_up(moves, 2**62)
+    assert moves.where(moves.src_row > loaded).count() > 300
+    assert 0 < merging.rows_read(tmp_path / "order_lines") < 0.2 * store.lines.read().count()
 
 
 def test_a_best_sellers_lines_never_meet_in_one_task(spark, tmp_path):
-    store = SalesStore(spark, str(tmp_path), buckets=4)
+    store = SalesStore(spark, str(tmp_path))
     moves = [(n, n, f"SO{n}", 1, 1, n % 3000, 1.0, wednesday(0)) for n in range(6000)]
     with watch(spark) as activity:
         for number, rows in enumerate([moves[:4000], moves[4000:]]):
             store.merge(tables.frame(spark, "movements", rows), number)
     assert 0 < max(activity.shuffled_by("product_id", "week_start")) < 50
-    assert tuples(store.weekly.read()) == [(1, monday(0), 6000.0, 3000, 6000)]
+    assert tuples(store.weekly_sales()) == [(1, monday(0), 6000.0, 3000, 6000)]
 
 
 def test_calls_to_the_jvm_do_not_grow_with_earlier_batches(spark, tmp_path, monkeypatch):

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the order, the batch boundaries and the restarts."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,7 +56,7 @@ def test_order_lines_equal_the_batch_result(spark, tmp_path, messy_dir, messy_mo
 
 def test_weekly_sales_equal_the_batch_result(spark, tmp_path, messy_dir, messy_moves):
     Feed(spark, tmp_path, "movements", sales.follow_weekly_sales).deliver_in_disorder(messy_moves)
-    stored = SalesStore(spark, str(tmp_path)).weekly.read()
+    stored = SalesStore(spark, str(tmp_path)).weekly_sales()
     assert_same_rows(records(stored), query(statement("weekly_sales"), messy_dir))
 
 
@@ -124,6 +126,19 @@ def test_jobs_start_on_an_empty_folder_and_resume(spark, tmp_path, job, table, r
     assert [before, run(), run()] == rows_after_each_run
 
 
+def test_a_file_dated_a_year_back_counts_once_across_restarts(spark, tmp_path):
+    first, late = tables.sales({1: {0: 2, 60: 3}})
+    feed = Feed(spark, tmp_path, "movements", sales.follow_order_lines)
+    feed.deliver([first])
+    backfill = tmp_path / "movements.parquet" / "backfill"
+    pq.write_table(tables.arrow("movements", [late]), backfill)
+    os.utime(backfill, (0, time.time() - 366 * 86400))
+    for _ in range(2):
+        feed.deliver()
+        lines = sales.order_lines_table(spark, str(tmp_path)).read().collect()
+        assert sorted((line.product_qty, line.moves) for line in lines) == [(2, 1), (3, 1)]
+
+
 def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
     (tmp_path / "movements.parquet").mkdir()
     narrow = tables.arrow("movements", []).drop_columns("so")
