@@ -11,18 +11,12 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockcast.forecasting.arma_least_squares import MAX_ORDER, estimate, one_step_errors, split
 from stockcast.forecasting.batches import fit_per_series
 from stockcast.functions.series import array_mean, let, running_totals, sum_of_squares
 
 KPSS_CRITICAL_VALUE = 0.463  # At the 5% level.
-MAX_ORDER = 3
-# Inverse roots must stay this far inside the unit circle to count as stationary and invertible.
-MAX_ROOT = 0.99
-
-# An estimate that has not settled after this many steps never will, and counts as failed.
-_STEP_LIMIT = 1000
-# An estimate has settled once a step changes its squared error by less than this share.
-_TOLERANCE = 1e-3
+
 _RESULT = {
     "p": "int",
     "d": "int",
@@ -73,19 +67,27 @@ def arima(units: Column, steps: int) -> Column:
     return fit_per_series(solver, _RESULT, units, order, min_length=2 * MAX_ORDER + 2)
 
 
-def _fit(units: np.ndarray, d: int, steps: int) -> dict[str, object]:
-    values = np.diff(units, d)
-    orders, model = _search_orders(values)
-    ar, ma, mean = _split(model)
-    errors = _errors(values, model)
-    recent_values, recent_errors = (x[:, : -MAX_ORDER - 1 : -1] for x in (values - mean, errors))
-    last_errors, predictions = recent_errors, []
+def predict(
+    units: np.ndarray, d: int, models: np.ndarray, errors: np.ndarray, steps: int
+) -> np.ndarray:
+    """Continue each series from its model and its one-step errors, with future errors of 0."""
+    ar, ma, mean = split(models)
+    deviations, predictions = np.diff(units, d) - mean, []
+    recent_values, recent_errors = (x[:, : -MAX_ORDER - 1 : -1] for x in (deviations, errors))
     for _ in range(steps):
         expected = (ar * recent_values + ma * recent_errors).sum(axis=1, keepdims=True)
         predictions.append(mean + expected)
         recent_values = np.hstack([expected, recent_values[:, :-1]])
         recent_errors = np.hstack([np.zeros_like(expected), recent_errors[:, :-1]])
-    ahead, (p, q, _) = np.hstack(predictions), orders.T
+    ahead = np.hstack(predictions)
+    return units[:, -1:] + ahead.cumsum(axis=1) if d else ahead
+
+
+def _fit(units: np.ndarray, d: int, steps: int) -> dict[str, object]:
+    values = np.diff(units, d)
+    orders, model = _search_orders(values)
+    (ar, ma, mean), (p, q, _) = split(model), orders.T
+    errors = one_step_errors(values, model)
     return {
         "p": p,
         "d": np.full(len(units), d),
@@ -93,9 +95,9 @@ def _fit(units: np.ndarray, d: int, steps: int) -> dict[str, object]:
         "intercept": mean[:, 0] * (1 - ar.sum(axis=1)),
         "ar": [row[:order] for row, order in zip(ar, p, strict=True)],
         "ma": [row[:order] for row, order in zip(ma, q, strict=True)],
-        "last_errors": [row[:order] for row, order in zip(last_errors, q, strict=True)],
+        "last_errors": [row[:order] for row, order in zip(errors[:, ::-1], q, strict=True)],
         "error_variance": (errors**2).mean(axis=1),
-        "predictions": units[:, -1:] + ahead.cumsum(axis=1) if d else ahead,
+        "predictions": predict(units, d, model, errors, steps),
     }
 
 
@@ -115,97 +117,10 @@ def _search_orders(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pending = untried & [order in openers for order in orders.tolist()]
     while pending.any():
         row, candidate = np.nonzero(pending)
-        models[pending], sse = _estimate(values[row], orders[candidate])
+        models[pending], sse = estimate(values[row], orders[candidate])
         penalty = 2 * orders[candidate].sum(axis=1)
         aic[pending] = weeks * np.log(np.maximum(sse, negligible[row])) + penalty
         untried &= ~pending
         pending = untried & neighbours[aic.argmin(axis=1)]
     best = aic.argmin(axis=1)
     return orders[best], models[np.arange(count), best]
-
-
-def _estimate(values: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Take damped Gauss-Newton steps from white noise, refusing those to an unstable model.
-
-    Returns the models and their squared errors, which are infinite where a model did not settle.
-    """
-    lag = np.arange(MAX_ORDER)
-    free = np.hstack([lag < orders[:, :1], lag < orders[:, 1:2], orders[:, 2:] == 1])
-    model = np.zeros(free.shape)
-    model[:, -1] = values.mean(axis=1) * free[:, -1]
-    errors = values - model[:, -1:]
-    sse = (errors**2).sum(axis=1)
-    damping = np.full(len(values), 0.1)
-    moving = np.flatnonzero(free[:, :-1].any(axis=1))
-    for _ in range(_STEP_LIMIT):
-        if not moving.size:
-            break
-        trial = model[moving] + _step(*(x[moving] for x in (values, model, errors, free, damping)))
-        ar, ma, _ = _split(trial)
-        trial_errors = _errors(values[moving], trial)
-        admissible = _is_stable(ar) & _is_stable(-ma)
-        trial_sse = np.where(admissible, (trial_errors**2).sum(axis=1), np.inf)
-        better = trial_sse < sse[moving]
-        settled = np.abs(trial_sse - sse[moving]) <= _TOLERANCE * sse[moving]
-        for kept, tried in ((model, trial), (errors, trial_errors), (sse, trial_sse)):
-            kept[moving[better]] = tried[better]
-        damping[moving] *= np.where(better, 0.3, 6.0)
-        moving = moving[~settled]
-    sse[moving] = np.inf
-    return model, sse
-
-
-def _step(
-    values: np.ndarray, model: np.ndarray, errors: np.ndarray, free: np.ndarray, damping: np.ndarray
-) -> np.ndarray:
-    ar, ma, mean = _split(model)
-    sources = np.stack([values - mean, errors, remove_ar(np.ones_like(values), ar)])
-    by_ar, by_ma, by_mean = remove_ma(sources, ma)
-    slopes = np.zeros((*free.shape, values.shape[1]))
-    for lag in range(1, MAX_ORDER + 1):
-        slopes[:, lag - 1, lag:] = by_ar[:, :-lag]
-        slopes[:, MAX_ORDER + lag - 1, lag:] = by_ma[:, :-lag]
-    slopes[:, -1] = by_mean
-    slopes[~free] = 0
-    normal = slopes @ slopes.mT
-    normal += np.eye(free.shape[1]) * (damping[:, None, None] * normal + (normal == 0))
-    return np.linalg.solve(normal, slopes @ errors[..., None])[..., 0]
-
-
-def _split(model: np.ndarray) -> list[np.ndarray]:
-    """A model's row holds the AR terms, the MA terms and the mean."""
-    return np.split(model, [MAX_ORDER, 2 * MAX_ORDER], axis=1)
-
-
-def _errors(values: np.ndarray, model: np.ndarray) -> np.ndarray:
-    """One-step errors, taking the series to rest at its mean before it begins."""
-    ar, ma, mean = _split(model)
-    return remove_ma(remove_ar(values - mean, ar), ma)
-
-
-def remove_ar(values: np.ndarray, ar: np.ndarray) -> np.ndarray:
-    """Take from each value what the values before it explain."""
-    rest = values.copy()
-    for lag in range(1, MAX_ORDER + 1):
-        rest[:, lag:] -= ar[:, lag - 1 : lag] * values[:, :-lag]
-    return rest
-
-
-def remove_ma(values: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Take from each value what the errors before it explain, which leaves its own error."""
-    by_week, terms = np.moveaxis(values, -1, 0).copy(), ma.T.copy()
-    for week in range(1, len(by_week)):
-        for lag in range(min(week, MAX_ORDER)):
-            by_week[week] -= terms[lag] * by_week[week - 1 - lag]
-    return np.moveaxis(by_week, 0, -1).copy()
-
-
-def _is_stable(terms: np.ndarray) -> np.ndarray:
-    """Step down to the partial autocorrelations, which all lie within 1 for a stable filter."""
-    terms = terms / MAX_ROOT ** np.arange(1, MAX_ORDER + 1)
-    stable = np.ones(len(terms), bool)
-    while terms.shape[1]:
-        rest, last = terms[:, :-1], terms[:, -1:]
-        stable &= np.abs(last[:, 0]) < 1
-        terms = (rest + last * rest[:, ::-1]) / (1 - last**2)
-    return stable
