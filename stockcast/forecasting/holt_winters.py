@@ -10,6 +10,7 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from stockcast.forecasting.batches import fit_per_series
 from stockcast.forecasting.descent import minimise
@@ -48,6 +49,13 @@ def optimal_holt_winters(units: Column, period: int) -> Column:
     return fit_per_series(solver, OPTIMAL_FIT, units, min_length=2 * period)
 
 
+def continued(state: Column, steps: int) -> Column:
+    """The predictions from a struct with the final ``level``, ``trend`` and ``season``, if any."""
+    level, trend, season = (state[name] for name in ("level", "trend", "season"))
+    weeks = [level + (n + 1) * trend + season[n % F.size(season)] for n in range(steps)]
+    return F.when(F.isnotnull(season), F.array(*weeks))
+
+
 def _fit(units: np.ndarray, steps: int, period: int) -> dict[str, np.ndarray]:
     # Level and season together absorb at most the whole error, and beta needs alpha to matter.
     grid = np.array(

@@ -1,61 +1,80 @@
 """Holt-Winters models that are fitted once, stored, and moved on week by week without refitting."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.forecasting.holt_winters import OPTIMAL_FIT, optimal_holt_winters
-from stockcast.functions.series import drop_first, drop_last, take_last
-from stockcast.operators.panel import require_history
+from stockcast.forecasting.holt_winters import OPTIMAL_FIT, continued, optimal_holt_winters
+from stockcast.functions.series import drop_first, drop_last
+from stockcast.functions.weeks import add_weeks
+from stockcast.operators.panel import fitting_tasks, require_history
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.sources.batch_tables import BatchTable
 
+logger = logging.getLogger(__name__)
+
 STORED_MODEL = {
     "product_id": "bigint",
     "fitted_through": "date",
     **OPTIMAL_FIT,
     "new_errors": "array<double>",
+    "seen_through": "date",
 }
 _WEEK = timedelta(weeks=1)
 
 
 class ModelStore:
-    """The table of all models under ``path``, with one complete version for each week taken in."""
+    """The table of all models under ``path``. Each change writes a new, complete version of it."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self._versions = BatchTable(spark, path, STORED_MODEL)
         self._settings = settings
 
     def current_week(self) -> date | None:
-        """The latest week that the models have seen, if any are stored."""
-        days = self._versions.batches()
-        return date.fromordinal(days[-1]) if days else None
-
-    def fit(self, series: DataFrame, held_back: int = 0) -> None:
-        """Fit and store each series that has two seasons before its last ``held_back`` weeks."""
-        period = self._settings.season_weeks
-        long_enough = require_history(series, 2 * period + held_back)
-        last_week = long_enough.agg(F.max("last_week")).first()[0]
-        if last_week is None:
+        """The latest week that every model has seen, if any are stored."""
+        return self._models().agg(F.min("seen_through")).first()[0]
+
+    def enrol(self, series: DataFrame, held_back: int = 0) -> None:
+        """Keep a model for just the series that have two seasons before their ``held_back`` weeks.
+
+        A product that has a model keeps it untouched. A new one is fitted without those last weeks,
+        which ``catch_up`` then gives it. Any other model is retired: it stays in the earlier
+        versions, and its product is fitted afresh should it come back.
+        """
+        period, models = self._settings.season_weeks, self._models()
+        wanted = require_history(series, 2 * period + held_back)
+        new, retired = (
+            wanted.join(models, "product_id", "full")
+            .agg(F.count_if(F.isnull("seen_through")), F.count_if(F.isnull("last_week")))
+            .first()
+        )
+        logger.info("Enrolling %d products and retiring %d", new, retired)
+        if not new and not retired:
             return
-        through = last_week - held_back * _WEEK
-        fit = optimal_holt_winters(drop_last(F.col("units"), held_back), period)
-        models = long_enough.withColumn("fit", fit).select(
-            "product_id",
-            F.lit(through).alias("fitted_through"),
-            "fit.*",
-            F.array().alias("new_errors"),
+        through = add_weeks("last_week", -held_back)
+        fitted = (
+            wanted.join(models, "product_id", "left_anti")
+            .repartition(fitting_tasks(series.sparkSession, new), "product_id")
+            .withColumn("fit", optimal_holt_winters(drop_last(F.col("units"), held_back), period))
+            .select(
+                "product_id",
+                through.alias("fitted_through"),
+                "fit.*",
+                F.array().alias("new_errors"),
+                through.alias("seen_through"),
+            )
         )
-        self._versions.append(models, through.toordinal())
+        self._publish(models.join(wanted, "product_id", "left_semi").unionByName(fitted))
 
     def take_in(self, sold: DataFrame, week: date) -> None:
-        """Update every model with one week's ``product_id, units``; a missing product sold nothing.
+        """Update the models with one week's ``product_id, units``; a missing product sold nothing.
 
-        A week that has been taken in already changes nothing.
+        A model that has seen the week already stays as it is.
 
         Raises:
-            ValueError: If no models are stored, or ``week`` would leave a gap.
+            ValueError: If no models are stored, or ``week`` would leave a gap for any of them.
         """
         current = self.current_week()
         if current is not None and week <= current:
@@ -63,38 +82,36 @@ class ModelStore:
         if current != week - _WEEK:
             raise ValueError(f"The models must have seen the week before {week}, not {current}")
         level, trend, error, due = *map(F.col, ("level", "trend", "error")), F.col("season")[0]
-        errors = F.array_append("new_errors", error)
-        updated = (
-            self._versions.read([current.toordinal()])
+        moved_on = {
+            "level": level + trend + F.col("alpha") * error,
+            "trend": trend + F.col("alpha") * F.col("beta") * error,
+            "season": F.array_append(drop_first(F.col("season"), 1), due + F.col("gamma") * error),
+            "new_errors": F.array_append("new_errors", error),
+            "seen_through": F.lit(week),
+        }
+        is_behind = F.col("seen_through") < week
+        self._publish(
+            self._models()
             .join(sold.select("product_id", "units"), "product_id", "left")
             .withColumn("error", F.coalesce("units", F.lit(0.0)) - level - trend - due)
-            .withColumns(
-                {
-                    "level": level + trend + F.col("alpha") * error,
-                    "trend": trend + F.col("alpha") * F.col("beta") * error,
-                    "season": F.array_append(
-                        drop_first(F.col("season"), 1), due + F.col("gamma") * error
-                    ),
-                    "new_errors": take_last(errors, self._settings.forecast_lookback),
-                }
-            )
+            .withColumns({n: F.when(is_behind, v).otherwise(F.col(n)) for n, v in moved_on.items()})
         )
-        self._versions.append(updated, week.toordinal())
 
     def catch_up(self, weekly: DataFrame, last_week: date) -> None:
-        """Take in each week of weekly sales that the models have not seen, up to ``last_week``."""
+        """Take in each week of weekly sales that some model has not seen, up to ``last_week``."""
         week = self.current_week()
         while week is not None and week < last_week:
             week += _WEEK
             self.take_in(weekly.where(F.col("week_start") == week), week)
 
     def forecast(self) -> DataFrame:
-        """Each model's parameters, its errors since the fit, and its next ``predictions``."""
-        predictions = F.transform(
-            F.sequence(F.lit(1), F.lit(self._settings.horizon)),
-            lambda step: F.col("level")
-            + step * F.col("trend")
-            + F.col("season")[(step - 1) % F.size("season")],
-        )
-        models = self._versions.read(self._versions.batches()[-1:])
-        return models.withColumn("predictions", predictions).drop("level", "trend", "season")
+        """Each model's parameters, all its errors since the fit, and its next ``predictions``."""
+        state = ("level", "trend", "season")
+        predictions = continued(F.struct(*state), self._settings.horizon)
+        return self._models().withColumn("predictions", predictions).drop(*state, "seen_through")
+
+    def _models(self) -> DataFrame:
+        return self._versions.read(self._versions.batches()[-1:])
+
+    def _publish(self, models: DataFrame) -> None:
+        self._versions.append(models, max(self._versions.batches(), default=0) + 1)

@@ -9,6 +9,7 @@ from stockcast.operators.panel import collect_series
 from stockcast.operators.revisions import ProductMaster, parameter_history
 from stockcast.operators.sales import shared_weekly_sales
 from stockcast.operators.sales_store import SalesStore
+from stockcast.operators.workbook_sync import WorkbookSync
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.sources.tables import replace_table
@@ -31,6 +32,16 @@ def merge_weekly_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.weekly_changes(last_row)
 
 
+def sync_workbook_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Keep stored weekly sales in step with a folder of movement workbooks, and return them.
+
+    Files may arrive with any date, be overwritten or be withdrawn. Only those are decoded.
+    """
+    sync = WorkbookSync(spark, output_dir(spark, out_dir))
+    sync.run(folder)
+    return sync.sales.weekly_sales()
+
+
 def upsert_product_master(
     spark: SparkSession,
     data_dir: str,
@@ -57,14 +68,14 @@ def update_stored_models(
 ) -> DataFrame:
     """Move each fast mover's stored Holt-Winters model on to the latest week, and forecast from it.
 
-    The first run fits the models without the last horizon of weeks and then takes those in, which
-    shows their errors on unseen data. Later runs never refit, and never revisit a week.
+    A new fast mover is fitted without the last horizon of weeks and then takes those in, which
+    shows its errors on unseen data. No model is fitted twice or sees a week twice, and that of a
+    product which is a fast mover no longer is retired.
     """
     weekly = shared_weekly_sales(Inputs(spark, data_dir).table("movements"), settings)
     series = collect_series(weekly, settings=settings)
     store = ModelStore(spark, f"{output_dir(spark, out_dir)}/models", settings)
-    if store.current_week() is None:
-        store.fit(series, held_back=settings.horizon)
+    store.enrol(series, held_back=settings.horizon)
     last_week = series.agg(F.max("last_week")).first()[0]
     if last_week is not None:
         store.catch_up(weekly, last_week)
