@@ -84,6 +84,17 @@ def backtest_scores(
     )
 
 
+def refit_winners(
+    scored: DataFrame, models: Sequence[Model] = ALL_MODELS, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add ``forecasts``, the winner's raw ones from the whole series, and ``used_fallback``."""
+    refit = F.coalesce(*[_refit_if_winner(model, settings) for model in models])
+    fallback = F.array_repeat("tail_mean", settings.horizon)
+    return scored.withColumn("refit", refit).withColumns(
+        {"forecasts": F.coalesce("refit", fallback), "used_fallback": F.isnull("refit")}
+    )
+
+
 def forecast_demand(
     series: DataFrame, models: Sequence[Model] = ALL_MODELS, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -92,17 +103,15 @@ def forecast_demand(
     A failed refit falls back to the recent mean. The row then keeps the winner's name and error
     and has ``used_fallback`` set.
     """
-    refit = F.coalesce(*[_refit_if_winner(model, settings) for model in models])
-    fallback = F.array_repeat("tail_mean", settings.horizon)
-    refitted = backtest(series, models, settings).withColumn("refit", refit)
-    return future_weeks(refitted, F.coalesce("refit", fallback)).select(
+    refitted = refit_winners(backtest(series, models, settings), models, settings)
+    return future_weeks(refitted, F.col("forecasts")).select(
         "product_id",
         "week_start",
         series_weeks().alias("history_weeks"),
         published_quantity(F.col("prediction")).alias("forecast"),
         "best.model",
         round_half_even(F.col("best.mse"), 2).alias("mse"),
-        F.isnull("refit").alias("used_fallback"),
+        "used_fallback",
     )
 
 

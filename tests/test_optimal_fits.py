@@ -7,24 +7,40 @@ import pytest
 from pytest import approx
 
 from stockcast.forecasting.arma_likelihood import order_scores
+from stockcast.forecasting.fitted import fitted_models
 from stockcast.forecasting.model_store import ModelStore
-from stockcast.plans import incremental
+from stockcast.plans import incremental, reports
+from stockcast.sources.csv_reports import FORECAST_CHART
 from tests import plain_models, tables
 from tests.compare import assert_same_rows, by_key, records
 
+FIT_KEY = ("product_id", "stage", "model")
+
 
 def is_admissible(ar, ma):
     return all(abs(np.roots([1, *np.negative(ar)])) < 1) and all(abs(np.roots([1, *ma])) < 1)
 
 
-def dense_likelihood(values, ar, ma):
-    """The best log-likelihood, mean and variance, from the series' whole covariance matrix."""
+def covariances(weeks, ar, ma):
     step, shock = np.eye(4, k=1), np.zeros(4)
     step[: len(ar), 0], shock[: len(ma) + 1] = ar, [1, *ma]
     state = np.linalg.solve(np.eye(16) - np.kron(step, step), np.kron(shock, shock)).reshape(4, 4)
-    weeks = np.arange(len(values))
     by_lag = np.array([(np.linalg.matrix_power(step, lag) @ state)[0, 0] for lag in weeks])
-    root = np.linalg.cholesky(by_lag[abs(weeks[:, None] - weeks)])
+    return by_lag[abs(weeks[:, None] - weeks)]
+
+
+def dense_forecast(units, row, steps):
+    """The conditional expectation of the next weeks, from the whole covariance matrix."""
+    values, mean = np.diff(units, row["d"]), row["intercept"] / (1 - sum(row["ar"]))
+    matrix = covariances(np.arange(len(values) + steps), row["ar"], row["ma"])[:, :-steps]
+    future = mean + matrix[-steps:] @ np.linalg.solve(matrix[:-steps], values - mean)
+    return units[-1] + future.cumsum() if row["d"] else future
+
+
+def dense_likelihood(values, ar, ma):
+    """The best log-likelihood, mean and variance, from the series' whole covariance matrix."""
+    weeks = np.arange(len(values))
+    root = np.linalg.cholesky(covariances(weeks, ar, ma))
     ones, white = np.linalg.solve(root, np.stack([np.ones(len(weeks)), values], axis=1)).T
     mean = ones @ white / (ones @ ones)
     variance = np.mean((white - mean * ones) ** 2)
@@ -117,3 +133,77 @@ def test_later_runs_move_the_models_on_without_refitting(spark, tmp_path):
     with pytest.raises(ValueError, match="week before"):
         store.take_in(sold, tables.monday(-2))
     assert_same_rows(records(store.forecast()), [second])
+
+
+def test_models_come_and_go_with_the_fast_movers_and_none_is_refitted(spark, tmp_path):
+    def run(name, newest, ends, extra=0):
+        sold = {
+            p: {age: 20 + extra + (age * p) % 7 for age in range(max(newest, end), 44)}
+            for p, end in ends.items()
+        }
+        data_dir = tables.write(tmp_path / name, movements=tables.sales(sold))
+        models = records(incremental.update_stored_models(spark, data_dir, str(tmp_path)))
+        return by_key(models, "product_id"), sold
+
+    first, _ = run("first", 2, {1: 0, 3: 22})
+    # History is restated as well, which a refit of product 1 would show.
+    second, sold = run("second", 0, {1: 0, 2: 0, 3: 22}, extra=5)
+    assert (set(first), set(second)) == ({1, 3}, {1, 2})
+    fitted = ("fitted_through", "alpha", "beta", "gamma", "level0", "trend0", "season0")
+    assert [second[1][name] for name in fitted] == [first[1][name] for name in fitted]
+    assert [len(second[p]["new_errors"]) for p in (1, 2)] == [6, 4]
+    parameters = [second[2][name] for name in fitted[1:]]
+    _, predictions = plain_models.holt_winters(list(sold[2].values())[::-1], *parameters)
+    assert second[2]["predictions"] == approx(predictions)
+
+    versions = set(tmp_path.glob("models/*"))
+    assert run("third", 0, {1: 0, 2: 0, 3: 22}, extra=5)[0] == second
+    assert set(tmp_path.glob("models/*")) == versions
+
+
+def test_published_predictions_follow_from_the_stored_parameters(
+    spark, medium_dir, medium_units, tmp_path
+):
+    models = records(reports.publish_fitted_forecast(spark, medium_dir, str(tmp_path)))
+    rows, names = by_key(models, *FIT_KEY), ["MA", "EWM", "HW", "ARIMA", "XGB"]
+    assert len(rows) == 6 * len(medium_units)
+    for (product_id, stage, model), row in rows.items():
+        whole, is_final = medium_units[product_id], stage == "final"
+        units, steps = (whole, 4) if is_final else (whole[:-8], 8)
+        assert (row["alpha"] is None) == (model != "HW") and (row["p"] is None or model == "ARIMA")
+        expected = row["predictions"]
+        if model == "HW":
+            start = [row[key] for key in ("alpha", "beta", "gamma", "level0", "trend0", "season0")]
+            _, expected = plain_models.holt_winters(units, *start, steps=steps)
+        elif row["p"] is not None:
+            expected = dense_forecast(units, row, steps)
+        if is_final:
+            errors = [rows[product_id, "backtest", name]["mse"] for name in names]
+            assert (model, row["mse"]) == (names[np.argmin(errors)], min(errors))
+            assert row["predictions"] == approx(np.maximum(expected, 0), abs=0.05 + 1e-6)
+        else:
+            assert row["predictions"] == approx(expected, rel=1e-6, abs=1e-6)
+            assert row["mse"] == approx(np.mean((whole[-8:] - expected) ** 2), rel=1e-5, abs=1e-6)
+
+    chart = FORECAST_CHART.read_fields(spark, str(tmp_path)).where("kind = 'forecast'").collect()
+    assert {(int(row.product_id), row.model, float(row.value)) for row in chart} == {
+        (row["product_id"], row["model"], value)
+        for row in records(spark.read.parquet(f"{tmp_path}/fitted_models.parquet"))
+        for value in row["predictions"] * (row["stage"] == "final")
+    }
+
+
+def test_fitted_models_take_the_best_order_and_survive_series_with_no_fit(spark, medium_units):
+    real = dict(sorted(medium_units.items())[::60])
+    units = {**real, -1: [7] * 40, -2: 3 + 2 * np.arange(20)}
+    rows = by_key(records(fitted_models(tables.series(spark, units))), *FIT_KEY)
+    scores = order_scores(tables.series(spark, {p: own[:-8] for p, own in real.items()}))
+    for best in records(scores.where("is_best")):
+        row = rows[best["product_id"], "backtest", "ARIMA"]
+        assert all(row[name] == approx(best[name]) for name in (*"pdq", "ar", "ma", "sigma2"))
+
+    flat, line = rows[-1, "backtest", "ARIMA"], rows[-2, "final", "ARIMA"]
+    assert flat["predictions"] + line["predictions"] == approx([7] * 8 + [43, 45, 47, 49])
+    assert {row[name] for row in (flat, line) for name in (*"pdq", "ar", "sigma2")} == {None}
+    too_short = rows[-2, "backtest", "HW"]
+    assert (too_short["predictions"], too_short["alpha"], too_short["mse"]) == (None, None, np.inf)
