@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.forecasting import dormancy, seasonality, single_models
+from stockcast.forecasting import dormancy, level_shifts, seasonality, single_models
 from stockcast.operators import demand_repair, features, panel
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
@@ -40,6 +40,13 @@ def lost_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return demand_repair.lost_sales(inputs.lines(), inputs.table("inventory_history"), settings)
 
 
+def demand_level_shifts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each fast mover's periods of steady demand, the last of which still describes it."""
+    return level_shifts.level_shifts(Inputs(spark, data_dir, settings).series(), settings=settings)
+
+
 def differencing_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,11 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.forecasting import arma_likelihood, intermittent, models, single_models, tournament
+from stockcast.concurrency import together
+from stockcast.forecasting import (
+    arma_likelihood,
+    hierarchy,
+    intermittent,
+    models,
+    repaired,
+    single_models,
+    tournament,
+)
 from stockcast.forecasting.resumable import save_forecasts
-from stockcast.operators.panel import UNITS_AND_CUSTOMERS, young_products
+from stockcast.operators.demand_repair import demand_outliers, lost_sales
+from stockcast.operators.panel import UNITS_AND_CUSTOMERS, collect_series, young_products
+from stockcast.operators.sales import consolidate_order_lines, weekly_sales
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
+from stockcast.storage import materialize_table
 
 
 def forecast_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,6 +44,29 @@ def forecast_demand_resumable(
     return save_forecasts(series, f"{out_dir}/forecast", settings=settings)
 
 
+def forecast_repaired_demand(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Forecast with outliers capped and lost sales added back, beside that from raw sales."""
+    inputs = Inputs(spark, data_dir, settings)
+    movements, history = inputs.table("movements"), inputs.table("inventory_history")
+    lines = materialize_table(consolidate_order_lines(movements, settings).drop("mov_id", "wh_id"))
+    series, outliers, lost = together(
+        lambda: collect_series(weekly_sales(lines), UNITS_AND_CUSTOMERS, settings),
+        lambda: demand_outliers(lines, settings=settings),
+        lambda: lost_sales(lines, history, settings),
+    )
+    return repaired.forecast_both_ways(repaired.repair_series(series, outliers, lost), settings)
+
+
+def forecast_vendor_hierarchy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Weekly demand per product, per vendor and in total, reconciled into a plan that adds up."""
+    inputs = Inputs(spark, data_dir, settings)
+    return hierarchy.reconcile(hierarchy.base_forecasts(inputs.master(), inputs.series(), settings))
+
+
 def forecast_young_products(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

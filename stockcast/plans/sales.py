@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators import class_history, rotation, sales_analysis
-from stockcast.operators.sales import FIRST_VALUES, LINE_KEY
+from stockcast.operators import baskets, class_history, returns, rotation, sales_analysis
+from stockcast.operators.sales import FIRST_VALUES, LINE_KEY, consolidate_order_lines
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
 
@@ -53,6 +53,18 @@ def customer_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return sales_analysis.customer_reach(Inputs(spark, data_dir, settings).lines(), settings)
 
 
+def match_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Returns traced to the sales that they undo, showing the weeks whose demand is too high."""
+    movements = Inputs(spark, data_dir).table("movements")
+    return returns.match_returns(consolidate_order_lines(movements, settings))
+
+
+def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ten closest companions on sales orders."""
+    movements = Inputs(spark, data_dir).table("movements")
+    return baskets.closest_companions(consolidate_order_lines(movements))
+
+
 def rotation_classes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

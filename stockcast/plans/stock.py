@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.forecasting.models import CHEAP_MODELS
 from stockcast.forecasting.tournament import forecast_demand
-from stockcast.operators import replenishment, rotation, sales, stock, stock_history
+from stockcast.operators import aging, replenishment, rotation, sales, stock, stock_history
 from stockcast.operators.panel import collect_series
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
@@ -21,6 +21,12 @@ def dead_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return replenishment.dead_stock(inputs.sales(), inputs.table("inventory"), settings)
 
 
+def stock_aging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each warehouse's stock by the age of its receipts, even for products that still sell."""
+    inputs = Inputs(spark, data_dir)
+    return aging.stock_aging(*map(inputs.table, ("movements", "inventory")), settings=settings)
+
+
 def fast_mover_cover(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
