@@ -1,7 +1,9 @@
 """Finding benchmark items in documents, even when their sentences have been reordered.
 
-Documents and items are joined on seeds, the shortest runs of words that may form a tile. A pair
-that shares enough seeds is tiled greedily, and counts if the tiles cover enough of the item.
+Documents and items are joined on seeds, the shortest runs of words that may form a tile. Only an
+item's *anchors* take part: its rarest seeds, so many that the others alone could not cover enough
+of it. A phrase that opens thousands of questions therefore brings no pair together, and no match is
+lost. A pair whose shared seeds span enough of the item is tiled, and counts if the tiles do too.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm import words
-from stockcast.llm.frames import ship
+from stockcast.llm.frames import salted_join, ship
 from stockcast.llm.tiling import greedy_tiles
 from stockcast.storage import materialize_table
 
@@ -34,7 +36,7 @@ class Tiling:
 
     Tiles have at least ``min_match`` words. Together they must cover ``min_coverage`` of the item,
     and ``min_words`` of its words (all, if it has fewer), so that two stock phrases in a long
-    document do not condemn it.
+    document do not condemn it. An item that is shorter than a tile must occur whole.
     """
 
     min_match: int = 4
@@ -56,14 +58,14 @@ def find_leaks(
     """Add ``leaks``, the items of ``benchmark`` (``item_id, text``) that each document holds.
 
     Each has its ``coverage``, ``item_id`` and ``tiles``; the best covered comes first, ties by
-    item id. Whole texts are compared, ignoring case and all but letters and digits, and tile
-    positions count the words that are left.
+    item id. Whole texts are compared, ignoring case. A word is a run of letters and digits, or one
+    character of a script that is written without spaces, and tile positions count such words.
 
     A benchmark of up to ``max_broadcast_bytes`` is broadcast and the corpus is not shuffled. A
     larger one is joined by a shuffle, with the same result.
 
     Every row is judged on its text alone, so null ids and repeated rows pass through. A null or
-    empty text holds nothing. An item that is null or shorter than a tile is never found, and a
+    empty text holds nothing. An item that is null or has no word is never found, and a
     repeated one is listed once. Either table may be empty. A column named ``leaks`` is replaced.
     """
     judged = _judge(docs.drop("leaks"), benchmark, tiling, max_broadcast_bytes)
@@ -95,15 +97,50 @@ def _best_first(leaks: Column) -> Column:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of all texts end to end, and the bounds between the texts."""
-    split = words.split_words(texts).folded(r"\pL\pN").without_empty()
+    split = words.split_words(texts).cut_at_punctuation()
     return split.hashes(), split.bounds
 
 
-def _seeds(tokens: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of all texts end to end, and the bounds between the texts."""
-    counts = np.maximum(np.diff(bounds) - width + 1, 0)
-    seeds = words.window_hashes(tokens, width)[words.ranges(bounds[:-1], counts)]
-    return seeds, words.bounds_of(counts)
+def _seeds(tokens: np.ndarray, bounds: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The seeds of texts that each have their own width, with the start and the text of each."""
+    counts = np.maximum(np.diff(bounds) - widths + 1, 0)
+    starts, owners = words.ranges(bounds[:-1], counts), np.arange(len(counts)).repeat(counts)
+    seeds = np.empty(len(starts), np.uint64)
+    for width in np.unique(widths):
+        chosen = (widths == width).repeat(counts)
+        seeds[chosen] = words.window_hashes(tokens, width)[starts[chosen]]
+    return seeds, starts, owners
+
+
+def _item_seeds(tokens: np.ndarray, bounds: np.ndarray, tiling: Tiling) -> tuple[np.ndarray, ...]:
+    return _seeds(tokens, bounds, np.diff(bounds).clip(1, tiling.min_match))
+
+
+def _doc_seeds(tokens: np.ndarray, bounds: np.ndarray, widths: list[int]) -> list[np.ndarray]:
+    """The seeds of every width that some item has, text by text, and the bounds between texts."""
+    by_width = [_seeds(tokens, bounds, np.full(len(bounds) - 1, width)) for width in widths]
+    seeds, _, owners = map(np.concatenate, zip(*by_width, strict=True))
+    counts = np.bincount(owners, minlength=len(bounds) - 1)
+    return [seeds[np.argsort(owners, kind="stable")], words.bounds_of(counts)]
+
+
+def _anchors(holders: np.ndarray, lengths: np.ndarray, tiling: Tiling) -> tuple[np.ndarray, ...]:
+    """Which seeds of items of these lengths are anchors, given how often the benchmark has each.
+
+    A word is as common as the commonest seed over it. Seeds that are commoner than an item's n-th
+    commonest word cover fewer than n words, so a match of n words needs another seed. Also returns
+    the words that each item is ``lacking`` for a match when all its other seeds are shared.
+    """
+    widths, bounds = lengths.clip(1, tiling.min_match), words.bounds_of(lengths)
+    counts = lengths - widths + 1
+    starts, commonness = words.ranges(bounds[:-1], counts), np.zeros(bounds[-1], np.int64)
+    for step in range(tiling.min_match):
+        np.maximum.at(commonness, starts + np.minimum(step, widths - 1).repeat(counts), holders)
+    owners, needed = np.arange(len(lengths)).repeat(lengths), tiling.words_needed(lengths)
+    ranked = np.append(commonness[np.lexsort((-commonness, owners))], 0)
+    limits = ranked[bounds[:-1] + needed - 1]
+    free = np.bincount(owners[commonness > limits[owners]], minlength=len(lengths))
+    return holders <= limits.repeat(counts), needed - free
 
 
 def _tile(doc: np.ndarray, item: np.ndarray, item_id: int | None, tiling: Tiling) -> Iterator[dict]:
@@ -112,40 +149,47 @@ def _tile(doc: np.ndarray, item: np.ndarray, item_id: int | None, tiling: Tiling
     Only words under a shared seed can be in a tile, so the rest of the document is skipped, with
     one marked word left standing for each gap.
     """
-    width = tiling.min_match
-    shared = np.isin(words.window_hashes(doc, width), words.window_hashes(item, width))
+    width, needed = min(tiling.min_match, len(item)), tiling.words_needed(np.array(len(item)))
+    doc_seeds, item_seeds = words.window_hashes(doc, width), words.window_hashes(item, width)
+    shared = np.isin(doc_seeds, item_seeds)
+    spanned = np.convolve(np.isin(item_seeds, doc_seeds[shared]), np.ones(width, int))
+    if np.count_nonzero(spanned) < needed:
+        return
     seeded = np.convolve(shared, np.ones(width, int)) > 0
     places = np.flatnonzero(seeded | np.roll(seeded, 1))
     text = np.where(seeded[places], doc[places].astype(object), None)
     tiles = greedy_tiles(item.tolist(), text.tolist(), width)
     tiled = sum(length for _, _, length in tiles)
-    if tiled >= tiling.words_needed(np.array(len(item))):
+    if tiled >= needed:
         placed = sorted((start, int(places[at]), length) for start, at, length in tiles)
         yield {"coverage": tiled / len(item), "item_id": item_id, "tiles": placed}
 
 
 @dataclass(frozen=True)
 class _SeedIndex:
-    """The items' tokens, and all their seeds in sorted order with the item that owns each."""
+    """The items' tokens, and their anchors in sorted order with the item that owns each."""
 
     item_ids: list[int | None]
     tokens: np.ndarray
     bounds: np.ndarray
+    lacking: np.ndarray
+    widths: list[int]
     seeds: np.ndarray
     owners: np.ndarray
     occupied: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, width: int) -> "_SeedIndex":
+    def of(cls, items: pa.Table, tiling: Tiling) -> "_SeedIndex":
         tokens, bounds = _tokens(items["text"].combine_chunks())
-        seeds, seed_bounds = _seeds(tokens, bounds, width)
-        owners = np.repeat(np.arange(len(items), dtype=np.int32), np.diff(seed_bounds))
-        order = np.argsort(seeds)
-        occupied = np.zeros(8 * len(seeds) + (1 << 20), bool)
-        occupied[seeds % np.uint64(len(occupied))] = True
-        return cls(
-            items["item_id"].to_pylist(), tokens, bounds, seeds[order], owners[order], occupied
-        )
+        seeds, _, owners = _item_seeds(tokens, bounds, tiling)
+        _, spellings, holders = np.unique(seeds, return_inverse=True, return_counts=True)
+        is_anchor, lacking = _anchors(holders[spellings], np.diff(bounds), tiling)
+        order = np.flatnonzero(is_anchor)[np.argsort(seeds[is_anchor])]
+        occupied = np.zeros(8 * len(order) + (1 << 20), bool)
+        occupied[seeds[order] % np.uint64(len(occupied))] = True
+        widths = sorted({*np.diff(bounds).clip(1, tiling.min_match).tolist(), tiling.min_match})
+        ids = items["item_id"].to_pylist()
+        return cls(ids, tokens, bounds, lacking, widths, seeds[order], owners[order], occupied)
 
     def hits(self, seeds: np.ndarray) -> np.ndarray:
         """The places of the seeds that some item has. A bitmap spares most of them the search."""
@@ -154,22 +198,21 @@ class _SeedIndex:
         return likely[self.seeds[nearest] == seeds[likely]]
 
     def leaks(self, doc: np.ndarray, shared: np.ndarray, tiling: Tiling) -> Iterator[dict]:
-        """Tile a document with each item that its ``shared`` seeds could cover well enough."""
+        """Tile a document with each item that has enough anchors among its ``shared`` seeds."""
         first, last = (np.searchsorted(self.seeds, shared, side) for side in ("left", "right"))
-        items, seeds = np.unique(self.owners[words.ranges(first, last - first)], return_counts=True)
-        needed = tiling.words_needed(self.bounds[items + 1] - self.bounds[items])
-        for item in items[seeds * tiling.min_match >= needed]:
+        items, hits = np.unique(self.owners[words.ranges(first, last - first)], return_counts=True)
+        for item in items[hits * tiling.min_match >= self.lacking[items]]:
             item_tokens = self.tokens[self.bounds[item] : self.bounds[item + 1]]
             yield from _tile(doc, item_tokens, self.item_ids[item], tiling)
 
 
 def _join_by_broadcast(rows: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
-    fetch_index = ship(rows.sparkSession, _SeedIndex.of(items.toArrow(), tiling.min_match))
+    fetch_index = ship(rows.sparkSession, _SeedIndex.of(items.toArrow(), tiling))
 
     def tile_with_benchmark(texts: pa.Array) -> pa.Array:
         index = fetch_index()
         tokens, bounds = _tokens(texts)
-        seeds, seed_bounds = _seeds(tokens, bounds, tiling.min_match)
+        seeds, seed_bounds = _doc_seeds(tokens, bounds, index.widths)
         hits = index.hits(seeds)
         cuts = np.searchsorted(hits, seed_bounds)
         leaks = [[] for _ in range(len(texts))]
@@ -182,12 +225,6 @@ def _join_by_broadcast(rows: DataFrame, items: DataFrame, tiling: Tiling) -> Dat
 
 
 def _join_by_shuffle(rows: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
-    def list_seeds(texts: pa.Array) -> pa.Array:
-        tokens, bounds = _tokens(texts)
-        seeds, seed_bounds = _seeds(tokens, bounds, tiling.min_match)
-        lists = words.as_lists(seed_bounds, seeds.view(np.int64))
-        return words.as_structs(seeds=lists, needed=tiling.words_needed(np.diff(bounds)))
-
     def tile_pairs(texts: pa.Array, item_texts: pa.Array, item_ids: pa.Array) -> pa.Array:
         sides = [
             [tokens[start:end] for start, end in pairwise(bounds)]
@@ -196,30 +233,63 @@ def _join_by_shuffle(rows: DataFrame, items: DataFrame, tiling: Tiling) -> DataF
         pairs = zip(*sides, item_ids.to_pylist(), strict=True)
         return pa.array([list(_tile(*pair, tiling)) for pair in pairs], pa.list_(_LEAK))
 
-    seeded = words.text_udf(list_seeds, "struct<seeds: array<long>, needed: long>")
-    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     texts = materialize_table(rows.select("digest", "text").dropDuplicates(["digest"]))
     items = materialize_table(
-        items.toDF("item_id", "item_text").withColumns(
-            {"item": F.monotonically_increasing_id(), "seeded": seeded("item_text")}
-        )
+        items.toDF("item_id", "item_text").withColumn("item", F.monotonically_increasing_id())
     )
-    candidates = materialize_table(
-        texts.select("digest", F.explode(F.array_distinct(seeded("text")["seeds"])).alias("seed"))
-        .join(
-            items.select("item", "seeded.needed", F.explode("seeded.seeds").alias("seed")), "seed"
-        )
-        .groupBy("digest", "item", "needed")
-        .count()
-        .where(F.col("count") * tiling.min_match >= F.col("needed"))
+    suspects = (
+        salted_join(materialize_table(_candidates(texts, items, tiling)), items, "item")
+        .select("digest", "item_id", "item_text")
+        .join(texts, "digest")
     )
     leak = F.explode(words.text_udf(tile_pairs, _LEAKS)("text", "item_text", "item_id"))
     found = materialize_table(
-        candidates.join(items, "item")
-        .join(texts, "digest")
-        .select("digest", leak.alias("leak"))
+        suspects.select("digest", leak.alias("leak"))
         .groupBy("digest")
         .agg(F.collect_list("leak").alias("leaks"))
     )
     leaks = F.coalesce("leaks", F.array().cast(_LEAKS))
-    return rows.join(found, "digest", "left").select("row", leaks.alias("leaks"))
+    return salted_join(rows, found, "digest", "left").select("row", leaks.alias("leaks"))
+
+
+def _candidates(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each ``digest`` and ``item`` such that the text has enough of the item's anchors."""
+
+    def seed_items(item_texts: pa.Array) -> pa.Array:
+        tokens, bounds = _tokens(item_texts)
+        seeds, starts, _ = _item_seeds(tokens, bounds, tiling)
+        lists = words.as_lists(np.searchsorted(starts, bounds), seeds.view(np.int64))
+        return words.as_structs(seeds=lists, length=np.diff(bounds))
+
+    @F.arrow_udf("seeds array<long>, lacking long")
+    def keep_anchors(seeds: pa.Array, holders: pa.Array, lengths: pa.Array) -> pa.Array:
+        keep, lacking = _anchors(holders.flatten().to_numpy(), lengths.to_numpy(), tiling)
+        bounds = words.bounds_of(keep)[words.bounds_of(seeds.value_lengths().to_numpy())]
+        kept = words.as_lists(bounds, seeds.flatten().filter(keep))
+        return words.as_structs(seeds=kept, lacking=lacking)
+
+    def seed_documents(doc_texts: pa.Array) -> pa.Array:
+        seeds, bounds = _doc_seeds(*_tokens(doc_texts), widths)
+        return words.as_lists(bounds, seeds.view(np.int64))
+
+    seeded = words.text_udf(seed_items, "struct<seeds: array<long>, length: long>")("item_text")
+    seeds = materialize_table(
+        items.withColumn("seeded", seeded).select(
+            "item", "seeded.length", F.posexplode("seeded.seeds").alias("start", "seed")
+        )
+    )
+    short = seeds.where(F.col("length") < tiling.min_match).select("length").distinct().collect()
+    widths = [*(row.length for row in short), tiling.min_match]
+    anchors = (
+        salted_join(seeds, seeds.groupBy("seed").count(), "seed")
+        .groupBy("item", "length")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "seed", "count"))).alias("all"))
+        .withColumn("anchors", keep_anchors("all.seed", "all.count", "length"))
+        .select("item", "anchors.lacking", F.explode("anchors.seeds").alias("seed"))
+    )
+    held = F.array_distinct(words.text_udf(seed_documents, "array<long>")("text"))
+    doc_seeds = texts.select("digest", F.explode(held).alias("seed"))
+    hits = salted_join(doc_seeds, anchors, "seed").groupBy("digest", "item", "lacking").count()
+    enough = F.col("count") * tiling.min_match >= F.col("lacking")
+    return hits.where(enough).select("digest", "item")

@@ -1,4 +1,4 @@
-"""Broadcasts of a checked size, and a join that stays balanced when one key is very common."""
+"""Broadcasts of a checked size, and joins that stay balanced when one key is very common."""
 
 import gc
 from collections.abc import Callable
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StructType
 
 from stockcast.llm.words import release_memory
+from stockcast.storage import materialize_observing
 
 MAX_BROADCAST_BYTES = 32 << 20
 HEAVY_KEYS = 20_000
+ROWS_PER_LANE = 10_000
 
 _BYTES_PER_ENTRY = 32
 
@@ -47,6 +49,26 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     )
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join by a shuffle in which a common, non-null ``key`` of ``rows`` is shared by many tasks.
+
+    Unlike ``lookup``, this takes wide rows and several per key in ``table``, and copies those of a
+    common key into lanes. At most ``HEAVY_KEYS`` keys can be common. ``rows`` is read twice.
+    """
+    counts, seen = materialize_observing(rows.groupBy(key).count(), rows=F.sum("count"))
+    lanes = F.ceil(F.col("count") / max((seen["rows"] or 0) / HEAVY_KEYS, ROWS_PER_LANE))
+    heavy = F.broadcast(counts.select(key, lanes.alias("lanes")).where(F.col("lanes") > 1))
+    count = F.coalesce("lanes", F.lit(1))
+    left, right = (
+        side.join(heavy, key, "left").withColumn("lane", lane).drop("lanes")
+        for side, lane in (
+            (rows, F.spark_partition_id() % count),
+            (table, F.explode(F.sequence(F.lit(0), count - 1))),
+        )
+    )
+    return left.join(right, [key, "lane"], how).drop("lane")
+
+
 def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a dataclass of arrays and plain values; the result fetches it inside a task.
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -39,6 +41,18 @@ class Words:
         stripped = pc.replace_substring_regex(lowered, f"[^{characters}]+", "")
         return Words(stripped, self.codes, self.bounds)
 
+    def cut_at_punctuation(self) -> "Words":
+        """Lower-case in every script, and keep the runs of letters and digits as words.
+
+        In a script that is written without spaces, every character is a word.
+        """
+        lowered = pc.utf8_lower(self.vocabulary)
+        spaced = pc.replace_substring_regex(lowered, rf"[^\pL\pM\pN]+|({_UNSPACED})", r" \1 ")
+        pieces = pc.ascii_split_whitespace(spaced)
+        counts = pieces.value_lengths().to_numpy()[self.codes]
+        codes = ranges(pieces.offsets.to_numpy()[self.codes], counts)
+        return Words(pieces.flatten(), codes, bounds_of(counts)[self.bounds]).without_empty()
+
     def non_empty(self) -> np.ndarray:
         """Which words have any character."""
         return (pc.binary_length(self.vocabulary).to_numpy() > 0)[self.codes]

@@ -1,12 +1,14 @@
 """Greedy string tiling, and the documents that it flags."""
 
+import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockcast.llm import jobs
+from stockcast.llm import decontamination, frames, jobs
 from stockcast.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, find_leaks
 from stockcast.llm.tiling import greedy_tiles
 from tests.compare import by_key, records
@@ -75,6 +77,7 @@ def test_reordered_partial_and_odd_cases(spark, limit):
         **dict.fromkeys([10, 11, 12, 16, None], [(1, 1.0), (2, 1.0)]),
         13: [(1, 0.5), (2, 0.5)],
         17: [(None, 1.0)],
+        **dict.fromkeys([3, 4], [(4, 1.0)]),
     }
     tiles = {k: [tuple(t.values()) for t in found[k]["leaks"][0]["tiles"]] for k in (11, 16)}
     assert tiles == {11: [(0, 61, 10), (10, 40, 20), (30, 0, 10)], 16: [(0, 300_000, 40)]}
@@ -95,6 +98,42 @@ def test_dropping_keeps_clean_rows_as_they_are(spark, limit):
     assert kept(documents(spark, []), (1, item)) == []
 
 
+@BOTH_JOINS
+def test_leaks_equal_tiling_every_pair(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "ROWS_PER_LANE", 5)
+    rng, phrases = random.Random(4), [" ".join(prose(n, 1 + n % 6, 9)) for n in range(14)]
+    items = [" ".join(rng.choices(phrases, k=1 + n % 6)) for n in range(30)]
+    texts = [" ".join(rng.choices(phrases, k=n % 9)) for n in range(40)]
+    items += ["小明有三个苹果，又买了五个，一共有几个？", "return max(a, b, c, d) - min(a, b)", "Name a prime."]
+    texts += ["题目：小明有三个苹果,又买了五个,一共有几个?答", "return max(a,b,c,d)-min(a,b)", "name a PRIME"]
+
+    def plain_leaks(text):
+        for item_id, item in enumerate(items):
+            pattern, tokens = (re.findall(r"[a-z0-9]+|\w", each.lower()) for each in (item, text))
+            tiles = sorted(plain_tiles(pattern, tokens, min(4, len(pattern))))
+            if sum(tile[2] for tile in tiles) >= max(len(pattern) / 2, min(len(pattern), 10)):
+                yield item_id, tiles
+
+    docs, table = documents(spark, list(enumerate(texts))), benchmark(spark, *enumerate(items))
+    for row in records(find_leaks(docs, table, max_broadcast_bytes=limit)):
+        found = {x["item_id"]: [tuple(tile.values()) for tile in x["tiles"]] for x in row["leaks"]}
+        assert found == dict(plain_leaks(row["text"]))
+        assert row["doc_id"] < 40 or list(found) == [row["doc_id"] - 10]
+
+
+def test_a_stem_that_many_questions_share_brings_no_pair_together():
+    stem = "Which of the following is the most likely"
+    items = [f"{stem} {' '.join(prose(n, 9))}" for n in range(10_000)]
+    table = pa.table({"item_id": range(len(items)), "text": items})
+    index = decontamination._SeedIndex.of(table, decontamination.Tiling())
+
+    def hits(text):
+        tokens = decontamination._tokens(pa.array([text]))
+        return len(index.hits(decontamination._doc_seeds(*tokens, index.widths)[0]))
+
+    assert hits(f"Guess {stem} winner of the match") == 0 < hits(items[5])
+
+
 def test_sample_documents_are_flagged_if_and_only_if_they_quote_an_item(spark, medium_dir):
     def flat(row):
         return " ".join(re.findall(r"[^\W_]+", row["text"].lower()))
