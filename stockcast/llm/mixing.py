@@ -6,6 +6,7 @@ queues in order of that time keeps every stretch of the stream close to the weig
 source runs out, the others share its part.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ class Mix:
 
     def allocation(self) -> DataFrame:
         """Per row: ``doc_id, size, source_size, target, taken, source``, all in words."""
-        taken = self.schedule.groupBy("row").agg(F.sum("size").alias("taken"))
+        taken = self.schedule.groupBy("row").agg(F.sum("taken").alias("taken"))
         return self.sized.join(taken, "row", "left").select(
             "doc_id",
             "size",
@@ -39,16 +40,21 @@ class Mix:
         )
 
     def stream(self) -> DataFrame:
-        """The documents once for each use, with its ``epoch`` (from 0) and ``position`` (from 1).
+        """The documents once for each use, with its ``epoch``, ``position`` and words ``taken``.
 
-        Columns with those two names are replaced. Sort by position to read the mix in order.
+        Epochs count from 0 and positions from 1; sort by position to read the mix in order. Texts
+        stay whole, and a reader takes that many words from their start. Where the documents have a
+        column with one of the three names, it stays, and the new one is prefixed with ``mix_``.
         """
-        docs = self.docs.drop("epoch", "position")
-        rows = docs.select(_content_key(docs).alias("content"), F.struct("*").alias("doc"))
-        uses = self.schedule.select("content", "epoch", "position")
-        return rows.dropDuplicates(["content"]).join(uses, "content").select(
-            "doc.*", "epoch", "position"
-        )
+
+        def unused(name: str) -> str:
+            return unused(f"mix_{name}") if name in map(str.lower, self.docs.columns) else name
+
+        content = _content_key(self.docs).alias("content")
+        rows = self.docs.select(content, F.struct("*").alias("doc"))
+        added = [F.col(name).alias(unused(name)) for name in ("epoch", "position", "taken")]
+        uses = rows.dropDuplicates(["content"]).join(self.schedule, "content")
+        return uses.select("doc.*", *added)
 
 
 def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -66,7 +72,7 @@ def plan_mix(
 
     The mix has at most ``budget`` times the words of the corpus, shared by weight. No document is
     used more than ``max_epochs`` times, and what a source cannot supply goes to the others.
-    Documents stay whole, so a source misses its target by less than its longest document.
+    A source's last use takes only the words left to its target, so it is met to within one word.
 
     The null source is a source like any other. One without a positive weight gives nothing, and
     one listed twice has the sum of its weights. Null and blank texts have size 0 and are never
@@ -81,7 +87,7 @@ def plan_mix(
             F.xxhash64("source").alias("queue"),
             word_count(F.col("text")).alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("lot"),
-            _content_key(docs.drop("epoch", "position")).alias("content"),
+            _content_key(docs).alias("content"),
             F.monotonically_increasing_id().alias("row"),
         )
     )
@@ -93,22 +99,26 @@ def plan_mix(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .where(F.col("epoch") * F.col("source_size") < F.col("target"))
         .withColumn("lot", F.xxhash64("lot", "epoch"))
-        .select("queue", "epoch", "lot", "row", "content", "size", "weight", "target")
+        .select("queue", "epoch", "lot", "row", "content", "size", "weight", _whole_words("target"))
     )
     queued = running_totals(uses, ["epoch", "lot", "row"], {"queued": F.col("size")}, ["queue"])
-    # A queue closes at its target, so it cannot fill the room that another's long document leaves.
-    timed = queued.where(F.col("queued") - F.col("size") < F.col("target")).select(
-        (F.col("queued") / F.col("weight")).alias("finish"),
+    sent = F.least("queued", "target")
+    timed = queued.select(
+        (sent / F.col("weight")).alias("finish"),
         "lot",
         "row",
         "content",
         "epoch",
-        "size",
+        (sent - F.col("queued") + F.col("size")).alias("taken"),
     )
-    served = running_totals(
-        timed, ["finish", "lot", "row"], {"served": F.col("size"), "position": F.lit(1)}
-    )
-    return Mix(docs, sized, served.where(F.col("served") <= words))
+    totals = {"served": F.col("taken"), "position": F.lit(1)}
+    served = running_totals(timed.where(F.col("taken") > 0), ["finish", "lot", "row"], totals)
+    return Mix(docs, sized, served.where(F.col("served") <= math.ceil(words)))
+
+
+def _whole_words(target: str) -> Column:
+    """Round down, unless a whole number is missed only by floating-point noise."""
+    return F.floor(F.col(target) + 1e-6).alias(target)
 
 
 def _content_key(docs: DataFrame) -> Column:

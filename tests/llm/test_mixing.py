@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockcast.llm import jobs
 from stockcast.llm.mixing import plan_mix
@@ -41,11 +42,12 @@ def check_allocation(rows, docs):
     for row in rows:
         assert row["source_size"] == sizes[row["source"]]
         assert row["target"] == pytest.approx(targets[row["source"]])
-        assert row["taken"] in (0, row["size"], 2 * row["size"])
+        assert 0 <= row["taken"] <= 2 * row["size"]
         taken[row["source"]] += row["taken"]
-    for source, target in targets.items():
-        assert abs(taken[source] - target) <= max(r["size"] for r in rows if r["source"] == source)
-    assert 0 <= 1.5 * sizes.total() - taken.total() < max(row["size"] for row in rows)
+    in_part = Counter(row["source"] for row in rows if row["taken"] % max(row["size"], 1))
+    assert set(in_part.values()) <= {1}
+    assert all(abs(taken[source] - target) < 1 for source, target in targets.items())
+    assert taken.total() <= 1.5 * sizes.total()
 
 
 def test_sample_documents(spark, medium_dir):
@@ -82,6 +84,22 @@ def test_every_stretch_of_the_stream_keeps_the_weights(spark, spark_settings):
     assert sorted(first) == sorted(second) != first != second
 
 
+def test_a_long_document_is_cut_and_the_schedule_equals_a_plain_fair_queue(spark):
+    rows = [(0, "w " * 20_000, None, "a"), *((n, "w " * 100, None, "a") for n in range(1, 11))]
+    rows += [(n, "w " * (n * 7 % 400), None, "bc"[n % 2]) for n in range(11, 90)]
+    mix = jobs.training_mix(documents(spark, rows).withColumn("Epoch", F.lit("own")))
+    check_allocation(records(mix.allocation()), rows)
+
+    lots = F.array(*(F.xxhash64("lot", F.lit(epoch)) for epoch in (0, 1)))
+    docs, sent, served = mix.sized.withColumn("lots", lots).collect(), Counter(), []
+    for epoch, lot, doc in sorted((e, doc.lots[e], doc) for doc in docs for e in (0, 1)):
+        taken = min(doc["size"], int(doc.target + 1e-6) - sent[doc.source])
+        sent[doc.source] += taken
+        served += [(sent[doc.source] / doc.weight, lot, doc.doc_id, epoch, taken)] * (taken > 0)
+    stream = mix.stream().orderBy("position").select("doc_id", "mix_epoch", "taken", "Epoch")
+    assert stream.collect() == [(*use[2:], "own") for use in sorted(served)]
+
+
 def test_no_documents(spark):
     mix = jobs.training_mix(documents(spark, []))
     assert mix.allocation().collect() == mix.stream().collect() == []
