@@ -14,6 +14,8 @@ _FEATURE_BITS = 17
 _NGRAM_CHARS = 3
 _AFFIX_CHARS = 3
 _EDGE = " "
+# A step of a Python loop takes about as long as this many multiplications in the block scan.
+_STEP_COST = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,8 @@ class Crf:
         forward, backward = forward_backward(potentials, text.bounds, np.exp(self.transitions))
         return _normalised(forward * backward, 1)
 
-    def gradients(self, text: Words, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the log-likelihood of ``labels``, for the three sets of weights."""
+    def gradients(self, text: Words, labels: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each set of weights, the rows that matter and the log-likelihood's gradient there."""
         features, transitions = self._features(text.vocabulary), np.exp(self.transitions)
         potentials = self._potentials(features)[text.codes]
         forward, backward = forward_backward(potentials, text.bounds, transitions)
@@ -68,16 +70,15 @@ class Crf:
         np.add.at(surprise, text.codes, observed - _normalised(forward * backward, 1))
         rows, columns = np.nonzero(features.hashed)
         owners = np.searchsorted(features.bounds, columns, "right") - 1
-        by_feature = [
-            np.bincount(features.hashed[rows, columns], label[owners], len(self.feature_weights))
-            for label in surprise.T
-        ]
+        used, uses = np.unique(features.hashed[rows, columns], return_inverse=True)
+        by_feature = np.stack([np.bincount(uses, label[owners]) for label in surprise.T], 1)
 
         later = np.setdiff1d(np.arange(len(labels)), text.bounds)
         before, after = forward[later - 1], (potentials * backward)[later]
         after /= ((before @ transitions) * after).sum(1, keepdims=True)
         by_transition = observed[later - 1].T @ observed[later] - transitions * (before.T @ after)
-        return [np.stack(by_feature, 1), features.listed.T @ surprise, by_transition]
+        every = np.arange(len(self.labels))
+        return [(used, by_feature), (every, features.listed.T @ surprise), (every, by_transition)]
 
     def _features(self, vocabulary: pa.Array) -> Features:
         """Each word is framed by edge marks, so that an n-gram touching one is an affix."""
@@ -114,9 +115,36 @@ def forward_backward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The forward and backward messages of several chains laid end to end, each up to a factor.
 
-    A loop over the words of a long text would be slow. Instead the words are cut into about as
-    many blocks as a block has words, and all blocks advance together: once to find what each
-    does to a message, and once more after the messages between blocks are known. This is exact.
+    Both ways to get them are exact. The block scan is cubic in the labels, and is chosen only where
+    that costs less than a loop over the longest chain, so a word's cost stays quadratic in them.
+    """
+    count, labels = potentials.shape
+    is_scan_cheaper = count * labels**3 < _STEP_COST * np.diff(bounds).max(initial=0)
+    return (_by_blocks if is_scan_cheaper else _by_chains)(potentials, bounds, transitions)
+
+
+def _by_chains(
+    potentials: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """All chains advance together, word by word, and each drops out when it ends."""
+    lengths = np.diff(bounds)
+    longest_first = np.argsort(-lengths)
+    starts, ends = bounds[:-1][longest_first], bounds[1:][longest_first]
+    running = len(lengths) - np.cumsum(np.bincount(lengths))
+    forward, backward = _normalised(potentials, 1), np.ones_like(potentials)
+    for step in range(1, len(running) - 1):
+        ahead, behind = starts[: running[step]] + step, ends[: running[step]] - step
+        forward[ahead] = _normalised(forward[ahead - 1] @ transitions * potentials[ahead], 1)
+        backward[behind - 1] = _normalised(backward[behind] * potentials[behind] @ transitions.T, 1)
+    return forward, backward
+
+
+def _by_blocks(
+    potentials: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words are cut into about as many blocks as a block has words, and all advance together.
+
+    They do so once to find what each does to a message, and again with the messages between them.
     """
     count, labels = potentials.shape
     width = math.isqrt(count) + 1

@@ -1,26 +1,25 @@
 """The language of every word and of every document, for text that may switch between languages."""
 
-from collections import Counter
 from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm import words
 from stockcast.llm.crf import Crf
 from stockcast.llm.frames import ship
 from stockcast.llm.words import Words
+from stockcast.storage import materialize_table
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 200
 
 _LETTER = r"\p{L}"
 _GRADES_PER_BIT = 16
 _LEXICON_WORDS = 300
-_STEPS_PER_LANGUAGE = 25
+_MIN_STEPS = 100
 _LEARNING_RATE = 0.1
 _TEXTS_PER_STEP = 40
 _STRETCHES_PER_TEXT = 4
@@ -32,13 +31,19 @@ _RESULT = (
 
 
 def fit_language_model(
-    labelled: DataFrame, texts_per_language: int = 500, words_per_text: int = 100
+    labelled: DataFrame,
+    texts_per_language: int = 500,
+    words_per_text: int = 100,
+    sample_texts: int = 10_000,
+    sample_languages: int = 400,
 ) -> Crf:
     """Train a word-level CRF on rows with a ``text`` and the ``lang`` of the whole text.
 
     The sample is bounded: per language at most ``texts_per_language`` distinct texts, chosen by
     hash, and of each up to ``words_per_text`` words, evenly spread from its start to its end.
-    Stretches of these are spliced into code-switched texts, in which every word's label is known.
+    Many languages share ``sample_texts`` equally. If ``lang`` has more than ``sample_languages``
+    values, as a dirty column may, those with the most texts are learned; each adds 0.5 MB.
+    Stretches of the sample are spliced into code-switched texts, where each word's label is known.
 
     Rows with a null label or without a letter teach nothing, and with no other row the model knows
     no language. The model does not depend on row order, repeats or partitioning.
@@ -48,9 +53,6 @@ def fit_language_model(
         .select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
         .withColumn("grade", F.floor(_GRADES_PER_BIT * F.log2(F.col("draw") + 1.0)))
     )
-    cutoffs = _sample_cutoffs(rows, texts_per_language)
-    if not cutoffs:
-        return Crf.untrained([], pa.array([], pa.string()), np.zeros((0, 0), bool))
 
     def spread_words(texts: pa.Array) -> pa.Array:
         split = _letters(texts).without_empty()
@@ -61,9 +63,10 @@ def fit_language_model(
         codes = split.codes[np.repeat(split.bounds[:-1], taken) + places]
         return words.as_lists(words.bounds_of(taken), split.vocabulary.take(codes))
 
-    cutoff = F.create_map(*(F.lit(value) for entry in cutoffs.items() for value in entry))
+    cutoffs = _sample_cutoffs(rows, texts_per_language, sample_texts, sample_languages)
     sample = (
-        rows.where(F.col("grade") <= cutoff[F.col("lang")])
+        rows.join(F.broadcast(cutoffs), "lang")
+        .where(F.col("grade") <= F.col("cutoff"))
         .dropDuplicates(["lang", "draw"])
         .select(
             "lang", "draw", words.text_udf(spread_words, "array<string>")("text").alias("words")
@@ -71,6 +74,8 @@ def fit_language_model(
         .toArrow()
         .sort_by([("lang", "ascending"), ("draw", "ascending")])
     )
+    if not len(sample):
+        return Crf.untrained([], pa.array([], pa.string()), np.zeros((0, 0), bool))
     return _train(sample["lang"].combine_chunks(), sample["words"].combine_chunks())
 
 
@@ -108,21 +113,22 @@ def _letters(texts: pa.Array) -> Words:
     return words.split_words(texts).folded(_LETTER)
 
 
-def _sample_cutoffs(rows: DataFrame, limit: int) -> dict[str, int]:
-    """For each language, the highest grade up to which it has at most ``limit`` distinct texts."""
-    histogram = (
-        rows.groupBy("lang", "grade")
-        .agg(F.count_distinct("draw"))
-        .take(MAX_LANGUAGES * 64 * _GRADES_PER_BIT + 1)
+def _sample_cutoffs(rows: DataFrame, per_language: int, texts: int, languages: int) -> DataFrame:
+    """For each of the commonest ``languages``, the highest grade that keeps it within its share."""
+    histogram = materialize_table(
+        rows.groupBy("lang", "grade").agg(F.count_distinct("draw").alias("texts"))
+    )
+    sizes = histogram.groupBy("lang").agg(F.sum("texts").alias("size"))
+    learned = sizes.orderBy(F.desc("size"), "lang").limit(languages)
+    share = min(per_language, texts // max(learned.count(), 1))
+    so_far = F.sum("texts").over(Window.partitionBy("lang").orderBy("grade"))
+    return (
+        histogram.join(F.broadcast(learned), "lang")
+        .withColumn("so_far", so_far)
+        .where((F.col("so_far") <= share) | (F.col("so_far") == F.col("texts")))
+        .groupBy("lang")
+        .agg(F.max("grade").alias("cutoff"))
     )
-    cutoffs, texts = {}, Counter()
-    for lang, grade, count in sorted(histogram):
-        texts[lang] += count
-        if texts[lang] <= limit:
-            cutoffs[lang] = grade
-    if len(texts) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} different values")
-    return cutoffs
 
 
 def _train(langs: pa.Array, word_lists: pa.Array) -> Crf:
@@ -144,7 +150,8 @@ def _train(langs: pa.Array, word_lists: pa.Array) -> Crf:
     weights = [model.feature_weights, model.lexicon_weights, model.transitions]
     squares = [np.full_like(group, 0.1) for group in weights]
     random = np.random.default_rng(0)
-    for _ in range(_STEPS_PER_LANGUAGE * max(len(labels), 4)):
+    words_per_step = _TEXTS_PER_STEP * _STRETCHES_PER_TEXT * (_LONGEST_STRETCH + 1) // 2
+    for _ in range(max(len(codes) // words_per_step, _MIN_STEPS)):
         spoken = random.choice(
             np.flatnonzero(np.diff(pools)), _TEXTS_PER_STEP * _STRETCHES_PER_TEXT
         )
@@ -157,9 +164,9 @@ def _train(langs: pa.Array, word_lists: pa.Array) -> Crf:
             vocabulary.take(used), spliced, words.bounds_of(lengths)[::_STRETCHES_PER_TEXT]
         )
         gradients = model.gradients(texts, truth[places])
-        for group, square, gradient in zip(weights, squares, gradients, strict=True):
-            square += gradient**2
-            group += _LEARNING_RATE * gradient / np.sqrt(square)
+        for group, square, (rows, gradient) in zip(weights, squares, gradients, strict=True):
+            square[rows] += gradient**2
+            group[rows] += _LEARNING_RATE * gradient / np.sqrt(square[rows])
     return model
 
 

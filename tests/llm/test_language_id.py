@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from stockcast.llm import jobs
-from stockcast.llm.crf import Crf, forward_backward
+from stockcast.llm.crf import Crf, _by_blocks, _by_chains
 from stockcast.llm.language_id import fit_language_model, identify_languages, keep_languages
 from stockcast.llm.words import split_words
 from tests.compare import by_key, records
@@ -34,7 +34,8 @@ def model(spark, lessons):
     return fit_language_model(documents(spark, lessons), texts_per_language=20)
 
 
-def test_marginals_equal_a_sum_over_all_labellings():
+@pytest.mark.parametrize("forward_backward", [_by_blocks, _by_chains])
+def test_marginals_equal_a_sum_over_all_labellings(forward_backward):
     rng = np.random.default_rng(1)
     bounds = np.array([0, 0, 7, 8, 14, 14])
     potentials, transitions = rng.random((14, 3)), rng.random((3, 3))
@@ -64,7 +65,9 @@ def test_gradients_equal_finite_differences():
         }
         return np.log(scores[truth] / sum(scores.values()))
 
-    for group, gradient in zip(weights, crf.gradients(text, np.array(truth)), strict=True):
+    for group, (rows, slopes) in zip(weights, crf.gradients(text, np.array(truth)), strict=True):
+        gradient = np.zeros(group.shape)
+        gradient[rows] = slopes
         place, before = np.unravel_index(np.abs(gradient).argmax(), group.shape), log_likelihood()
         group[place] += 1e-3
         assert (log_likelihood() - before) / 1e-3 == pytest.approx(gradient[place], rel=0.02)
@@ -100,6 +103,25 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_three_hundred_languages_and_a_tail_of_stray_labels(spark):
+    def text(lang, seed):
+        rng, letters = random.Random(seed), [chr(0x4E00 + 2 * lang + n) for n in range(2)]
+        return " ".join("".join(rng.choices(letters, k=2)) for _ in range(4))
+
+    rows = [(n, text(n % 300, n), f"l{n % 300}") for n in range(1500)]
+    rows += [(n, text(n, n), f"stray{n}") for n in range(300, 350)]
+    model = fit_language_model(documents(spark, rows), sample_texts=600, sample_languages=300)
+    unseen = documents(spark, [(n, text(n, -n), f"l{n}") for n in range(300)])
+    right = [row["lang_pred"] == row["lang"] for row in records(identify_languages(unseen, model))]
+    assert len(model.labels) == 300 and np.mean(right) >= 0.98
+
+
+def test_equal_shares_go_to_the_first_language(spark):
+    undecided = Crf.untrained(["aa", "bb"], pa.array([], pa.string()), np.zeros((0, 2), bool))
+    [row] = identify_languages(documents(spark, [(1, "any words")]), undecided).collect()
+    assert (row.lang_pred, row.score) == ("aa", 0.5)
+
+
 def test_filtering(spark, model):
     babel = " ".join(speech(lang, 20) for lang in SYLLABLES)
     docs = documents(spark, list(enumerate([speech("aa", 9), speech("bb", 9), babel, "1", None])))
