@@ -44,11 +44,14 @@ def _settled(stars: DataFrame) -> bool:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point every node of a task's links at the smallest node that those links reach."""
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.hstack(ends).ravel(), return_inverse=True)
+    if ends:
+        yield pa.record_batch(list(to_stars(np.hstack(ends))), ["node", "component"])
+
+
+def to_stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pair each node of some links, given as two rows, with the smallest node that it reaches."""
+    nodes, places = np.unique(links.ravel(), return_inverse=True)
     left, right = places.reshape(2, -1)
     root = np.arange(len(nodes))
     while len(left):
@@ -58,4 +61,4 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
     moved = nodes[root] != nodes
-    yield pa.record_batch({"node": nodes[moved], "component": nodes[root[moved]]})
+    return nodes[moved], nodes[root[moved]]

@@ -6,6 +6,7 @@
 3. A table key made of two crowded halves has a bucket of unbounded size. Its nodes go to
    ``crowds``, which loses no link among them and does not list their pairs.
 4. Candidates are verified on their full sets, unless earlier links connect them already.
+5. Where even that leaves most pairs of a crowd open, ``dense_crowds`` compares it block by block.
 """
 
 import math
@@ -13,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm import crowds
+from stockcast.llm import crowds, dense_crowds
 from stockcast.llm.components import connected_components
 from stockcast.llm.frames import broadcast_if_small, lookup
 from stockcast.llm.minhash import MinHash
@@ -171,8 +172,13 @@ def _link(docs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
 
     ends = _with_component(table_pairs, components, "a").withColumnRenamed("component", "other")
     apart = _with_component(ends, components, "b").where("component != other").select("a", "b")
+    links = components.toDF("a", "b")
+    if left > affordable:
+        dense = dense_crowds.find_dense_crowds(members, visits)
+        links = links.union(dense_crowds.spanning_links(dense, texts, minhash))
+        visits = visits.join(broadcast_if_small(dense), F.expr("visitor.node = node"), "left_anti")
     rest = apart.union(crowds.remaining_pairs(members, visits))
-    return connected_components(components.toDF("a", "b").union(_verify(rest, texts, minhash)))
+    return connected_components(links.union(_verify(rest, texts, minhash)))
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:

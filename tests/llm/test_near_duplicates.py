@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,14 +87,40 @@ def test_crowds_lose_no_link(spark, monkeypatch, crowd_size, broadcast_bytes):
     assert_same_rows(records(groups), brute_force(rows))
 
 
-def test_a_large_family_and_a_common_passage_take_few_comparisons(spark, monkeypatch):
-    compared, verify = [], near_duplicates._verify
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each list that is verified one by one."""
+    counts, verify = [], near_duplicates._verify
 
     def counting(candidates, *arguments):
-        compared.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return verify(candidates, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return counts
+
+
+def test_texts_from_one_template_are_linked_without_listing_their_pairs(spark, compared):
+    choices = np.random.default_rng(1).integers(2, size=(5000, 40))
+    fixed = [prose(slot, 8) for slot in range(40)]
+    rows = numbered(
+        [
+            [word for n, own in enumerate(fixed) for word in (*own[:4], f"s{n}{row[n]}", *own[4:])]
+            for row in choices
+        ]
+    )
+    # Each slot in which two texts differ costs them five of their 356 shingles.
+    common = 356 - 5 * (np.float32(choices) @ (1 - choices.T) + np.float32(1 - choices) @ choices.T)
+    a, b = np.nonzero(100 * common >= 75 * (2 * 356 - common))
+    leaders = np.array([doc_id for doc_id, _ in rows])
+    while (leaders[a] != leaders[b]).any():
+        np.minimum.at(leaders, a, leaders[b])
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert dict(groups.collect()) == dict(zip(dict(rows), leaders.tolist(), strict=True))
+    assert 1 < len(set(leaders)) < 4000 and sum(compared) < 0.1 * len(rows) ** 2 / 2
+
+
+def test_a_large_family_and_a_common_passage_take_few_comparisons(spark, compared):
     rng, original, passage = random.Random(7), prose(7, 150), prose(8, 100)
     texts = [edited(original, rng, n % 6) for n in range(2000)]
     texts += [passage + prose(1000 + n, 60) for n in range(2000)]
