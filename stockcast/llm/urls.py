@@ -3,32 +3,19 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.llm.strings import ascii_lower
+from stockcast.storage import read_text
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of more than one label. Any other host's suffix is its last label.
+# Suffixes for use without the Public Suffix List. ``??`` stands for any country code.
 PUBLIC_SUFFIXES = (
-    "ac.uk",
+    *(f"{kind}.??" for kind in ("ac", "co", "com", "edu", "gov", "net", "org")),
     "blogspot.com",
-    "co.in",
-    "co.jp",
-    "co.kr",
-    "co.nz",
-    "co.uk",
-    "co.za",
-    "com.ar",
-    "com.au",
-    "com.br",
-    "com.cn",
-    "com.mx",
-    "com.tr",
     "github.io",
-    "gov.uk",
-    "org.uk",
 )
 
 
@@ -41,6 +28,17 @@ class Rule:
     path: str = "/"
 
 
+def read_public_suffixes(spark: SparkSession, path: str) -> list[str]:
+    """The rules of a file in the format of the Public Suffix List, each also in its ASCII form."""
+
+    def in_ascii(label: str) -> str:
+        return label if label.isascii() else f"xn--{label.encode('punycode').decode()}"
+
+    lines = (line.split() for line in read_text(spark, path).lower().splitlines())
+    rules = {line[0] for line in lines if line and not line[0].startswith("//")}
+    return sorted(rules | {".".join(map(in_ascii, rule.split("."))) for rule in rules})
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
     return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1))
@@ -55,13 +53,12 @@ def lineage(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
     """The ``suffix``, registered ``domain`` and ``site`` of a host.
 
     The site is the host without user, port and final dot. An IP address is its own domain, and all
-    of them have the empty suffix.
+    of them have the empty suffix. Any other's suffix is the longest of ``suffixes`` that fits, else
+    its last label. As in the Public Suffix List, ``*.ck`` fits any one label before ``ck``, and the
+    exception ``!www.ck`` makes that name a domain all the same.
     """
     site = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*+)?\z", "")
-    labels = F.lit(1)
-    for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        listed = F.substring_index(site, ".", -count).isin(list(suffixes))
-        labels = F.when(listed, count).otherwise(labels)
+    labels = _suffix_labels(site, suffixes)
 
     def last(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
@@ -86,3 +83,18 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     return F.coalesce(*fits, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+
+def _suffix_labels(site: Column, suffixes: Collection[str]) -> Column:
+    """The number of labels in a site's suffix."""
+    exceptions, fits = [], []
+    for count in sorted({rule.count(".") + 1 for rule in suffixes} - {1}, reverse=True):
+        rules = [rule for rule in suffixes if rule.count(".") + 1 == count]
+        tail, parent = (F.substring_index(site, ".", -labels) for labels in (count, count - 1))
+        under_wildcard = parent.isin([rule[2:] for rule in rules if rule.startswith("*.")])
+        any_country = F.regexp_replace(tail, r"\.[a-z]{2}\z", ".??")
+        under_country = any_country.isin([rule for rule in rules if rule.endswith(".??")])
+        fits.append(F.when(tail.isin(rules) | under_wildcard | under_country, count))
+        excepted = tail.isin([rule[1:] for rule in rules if rule.startswith("!")])
+        exceptions.append(F.when(excepted, count - 1))
+    return F.coalesce(*exceptions, *fits, F.lit(1))

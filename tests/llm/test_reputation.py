@@ -1,5 +1,8 @@
 """URL rules and host reputation. All hosts are made up."""
 
+from collections import defaultdict
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +54,7 @@ def test_lineage(spark):
     expected = {
         "u:p@a.b.shop.co.uk.:8080": ("co.uk", "shop.co.uk", "a.b.shop.co.uk"),
         "www.example.com": ("com", "example.com", "www.example.com"),
+        "www.shop.com.pl": ("com.pl", "shop.com.pl", "www.shop.com.pl"),
         "10.0.0.1:80": ("", "10.0.0.1", "10.0.0.1"),
         "[::1]:80": ("", "[::1]", "[::1]"),
         "": ("", "", ""),
@@ -60,6 +64,66 @@ def test_lineage(spark):
     assert {row[0]: row[1:] for row in hosts.withColumns(parts).collect()} == expected
 
 
+def test_a_suffix_list_with_wildcards_and_exceptions(spark, tmp_path):
+    listed = "// comment\n\njp\n*.kobe.jp\n!city.kobe.jp\n*.ck remark\n!www.ck\n公司.cn\n"
+    (tmp_path / "suffixes.dat").write_text(listed, encoding="utf-8")
+    domains = {
+        "a.b.c.kobe.jp": "b.c.kobe.jp",
+        "www.city.kobe.jp": "city.kobe.jp",
+        "a.b.test.ck": "b.test.ck",
+        "a.www.ck": "www.ck",
+        "a.b.公司.cn": "b.公司.cn",
+        "a.b.xn--55qx5d.cn": "b.xn--55qx5d.cn",
+        "a.b.unlisted": "b.unlisted",
+    }
+    suffixes = urls.read_public_suffixes(spark, f"{tmp_path}/suffixes.dat")
+    parts = urls.lineage(F.col("host"), suffixes)
+    hosts = spark.createDataFrame([(host,) for host in domains], "host string")
+    assert dict(hosts.select("host", parts["domain"]).collect()) == domains
+
+
+def plain_rates(tallies):
+    """The posterior mean of each host, level by level, with the moments taken pair by pair."""
+    pages = [(host, n < bad) for host, (bad, good) in tallies.items() for n in range(bad + good)]
+    shapes = {}
+    for labels in (1, 2, 3):
+        groups, priors, covariance, variance = defaultdict(list), {}, 0.0, 0.0
+        for host, is_bad in pages:
+            groups[tuple(host.split(".")[-labels:])].append(is_bad)
+        for name, own in groups.items():
+            if labels == 1:
+                priors[name] = (sum(is_bad for _, is_bad in pages) + 1) / (len(pages) + 2)
+            else:
+                priors[name] = (shapes[name[1:]][0] - sum(own)) / (shapes[name[1:]][1] - len(own))
+            if len(own) > 1:
+                mean, weight = priors[name], (len(own) - 1) / (len(own) + 10)
+                products = [(a - mean) * (b - mean) for a, b in combinations(own, 2)]
+                covariance += weight * np.mean(products)
+                variance += weight * mean * (1 - mean)
+        strength = max(1 / max(covariance / variance, 1 / 201) - 1, 2)
+        shapes |= {n: (strength * priors[n] + sum(g), strength + len(g)) for n, g in groups.items()}
+    return {".".join(name): bad / total for name, (bad, total) in shapes.items() if len(name) == 3}
+
+
+def test_rates_equal_a_plain_calculation(spark):
+    random = np.random.default_rng(7)
+    tallies = {
+        f"h{n}.d{n % 11}.s{n % 11 % 3}": random.integers([0, 1], [1 + n % 11, 6]).tolist()
+        for n in range(40)
+    }
+    rows = judge(spark, [(0, f"http://{host}/") for host in tallies], tallies)
+    assert {row["host"]: row["bad_rate"] for row in rows} == pytest.approx(plain_rates(tallies))
+
+
+def test_the_first_of_equal_rules_decides_and_a_bound_at_the_threshold_allows(spark):
+    rows = [(1, "http://a.b/cd"), (2, "http://c.d/")]
+    pages = spark.createDataFrame(rows, "page_id long, url string").withColumn("bad", F.lit(True))
+    rules = [urls.Rule("allow", "a.b", "/"), urls.Rule("block", "b", "/cd")]
+    bound = judge_urls(pages, pages).first().bad_rate_low
+    verdicts = judge_urls(pages, pages, rules, max_bad_rate=bound).select("rule", "verdict")
+    assert dict(verdicts.collect()) == {"a.b/": "allow", None: "allow"}
+
+
 def test_evidence_flows_from_suffix_to_domain_to_host(spark):
     tallies = {f"h{n}.good{d}.com": (1, 19) for n in range(4) for d in range(60)}
     tallies |= {f"h{n}.spam{d}.com": (19, 1) for n in range(4) for d in range(12)}
