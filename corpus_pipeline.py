@@ -15,24 +15,37 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of exact and near copies."""
+    """Keep one row, that with the smallest id, of each group of exact and near copies.
+
+    A null or blank text is a group by itself, and of a repeated row one stays, with all columns.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold half or more of an item of the folder's ``benchmark`` table.
+
+    Each row is judged by its text alone, and a null or empty one stays. Columns are unchanged.
+    """
     return decontamination.drop_contaminated(
         docs, jobs.read_corpus_table(spark, sf_dir, "benchmark")
     )
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, keeping every row, and correct ``n_chars`` where a text has changed."""
-    return secret_scan.redact_secrets(docs, length_column="n_chars")
+    """Mask credentials, keeping every row, and correct any ``n_chars`` of a changed text.
+
+    Null and empty texts, repeated rows and other columns stay as they are.
+    """
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return secret_scan.redact_secrets(docs, length_column=length_column)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List each document once for every use in the training mix, with its epoch and position."""
+    """List each document once for every use in the mix, with its epoch, position and words taken.
+
+    Null and blank texts are never used, repeated rows are separate documents, and all columns stay.
+    """
     return jobs.training_mix(docs).stream()
 
 
