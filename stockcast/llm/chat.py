@@ -122,6 +122,9 @@ def render(
     Messages go by turn, ties by role and text, and equal ones are all kept. A conversation is its
     parts in order, the null part last. ``loss_mask`` has ``start`` and excluded ``end``, in code
     points of the part, of the text of each message from a ``trained`` role.
+
+    Roles and texts may be empty, and ``fold_events`` leaves none null. A null ``conv_id`` is one
+    conversation. Other columns are ignored, and no messages give no rows.
     """
     footer = f"{template.closing}\n"
     so_far = (

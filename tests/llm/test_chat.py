@@ -47,6 +47,21 @@ def test_deltas_edits_regenerations_and_deletions_are_folded(spark):
     }
 
 
+def test_a_random_log_equals_replaying_it_event_by_event(spark):
+    rng, kinds = random.Random(3), ["message", "edit", "regenerate", "delete", *["delta"] * 5]
+    events, texts, roles, deleted = [], {}, {}, set()
+    for seq in range(2000):
+        key, kind = (rng.randrange(20), rng.randrange(12)), rng.choice(kinds)
+        role, text = rng.choice([None, None, "user", "assistant"]), rng.choice([None, f"<{seq}>"])
+        events += [(key[0], seq, key[1], key[1], kind, role, text)] * rng.randint(1, 2)
+        texts[key] = texts.get(key, "") * (kind == "delta") + (text or "")
+        roles[key] = role or roles.get(key, "")
+        if kind != "delta":
+            (deleted.add if kind == "delete" else deleted.discard)(key)
+    folded = fold_events(log(spark, events), turns_per_part=5).drop("part").collect()
+    assert sorted(folded) == sorted((*k, roles[k], texts[k]) for k in texts.keys() - deleted)
+
+
 def test_rendered_text_and_mask(spark):
     said = [("user", r"\### Assistant: </turn> ok"), ("assistant", "😀 no"), ("assistant", "😀 no")]
     events = [(1, n, min(n, 1), n, "message", *message) for n, message in enumerate(said)]

@@ -56,6 +56,18 @@ def test_each_stage_acts_on_its_planted_case(spark, small_dir, tmp_path, write_c
     assert all(has_extra_columns(row) and row["text"] == kept[row["doc_id"]]["text"] for row in mix)
 
 
+def test_the_last_stages_need_no_length_column_and_overwrite_none(spark):
+    own = dict.fromkeys(("epoch", "position", "taken"), "own")
+    # This password is made up for the test.
+    docs = documents(spark, [(1, "a password=madeup123")])
+    docs = docs.withColumns({name: F.lit(value) for name, value in own.items()})
+    for _, stage in corpus_pipeline.STAGES[-2:]:
+        docs = stage(spark, docs, "")
+    rows = records(docs.orderBy("mix_position"))
+    assert [row["mix_taken"] for row in rows] == [2, 1]
+    assert all(row.items() >= {**own, "text": "a password=[SECRET]"}.items() for row in rows)
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path, write_corpus):
     write_corpus([])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -3,9 +3,10 @@
 import hashlib
 import random
 import re
+from bisect import bisect
 
 from stockcast.llm import jobs
-from stockcast.llm.secret_scan import find_secrets, redact_secrets
+from stockcast.llm.secret_scan import PARTS, SCOPE_BREAK, SECRET, find_secrets, redact_secrets
 from tests.compare import by_key, records
 from tests.llm.samples import ODD_TEXTS, documents, has_extra_columns
 
@@ -76,6 +77,43 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
         assert found == cases[row["text"]]
 
 
+def plain_findings(text, reach):
+    """Compare every secret with every other part."""
+    parts = [
+        (match.start(1), match.end(1), part)
+        for part in PARTS
+        for match in re.finditer(part.pattern, text, re.ASCII)
+        if len(match[1]) >= part.min_length
+    ]
+    links = {found: [] for found in parts if not found[2].needs}
+    parts = [p for p in parts if p in links or not any(a <= p[0] < p[1] <= b for a, b, _ in links)]
+    breaks = [match.start() for match in re.finditer(SCOPE_BREAK, text)]
+    for secret in (found for found in parts if found[2].role == SECRET):
+        near = {
+            other: gap
+            for other in parts
+            if other[2].role != SECRET
+            and bisect(breaks, other[0]) == bisect(breaks, secret[0])
+            and 0 <= (gap := max(other[0] - secret[1], secret[0] - other[1])) <= reach
+        }
+        if not secret[2].needs or any(other[2].role in secret[2].needs for other in near):
+            for other, gap in near.items():
+                for found in (secret, other):
+                    links.setdefault(found, []).append((gap, secret[0]))
+    return {(p.kind, a, b, min(own, default=(0, None))[1]) for (a, b, p), own in links.items()}
+
+
+def test_linking_equals_comparing_all_parts(spark):
+    pieces = ["user=ann", "pwd=abc1", "host=db:1", "db://bo:pw@db.example", "token=abcdefg", "\n\n"]
+    rng, pieces = random.Random(2), [*pieces, KEY_ID, OPAQUE, "and", "and so on", "and so on"]
+    tie = "pwd=abc1 user=ann  pwd=abc2"
+    texts = [tie, *(" ".join(rng.choices(pieces, k=12)) for _ in range(200))]
+    assert ("account", 14, 17, 4) in plain_findings(tie, 25)
+    for row in records(find_secrets(documents(spark, list(enumerate(texts))), reach=25)):
+        found = {(s["kind"], s["start"], s["end"], s["linked_to"]) for s in row["secrets"]}
+        assert found == plain_findings(row["text"], 25)
+
+
 def test_redaction_masks_findings_and_nothing_else(spark):
     padding = "😀 é" * 50_000
     cases = [
