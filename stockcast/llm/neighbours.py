@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.llm.frames import ship
+from stockcast.llm.frames import lookup, ship
 from stockcast.llm.multi_index import Codebooks
 from stockcast.llm.words import as_lists, bounds_of, ranges
 from stockcast.storage import materialize_table
@@ -93,8 +93,9 @@ def search(
     A repeated entry can be listed repeatedly; a repeated query id is searched once, with its
     smallest vector. Either table may be empty.
 
-    A task holds one shard and one block of queries. A cell too large for a shard is split over
-    several, all of which are searched.
+    A task holds one shard and about ``block_queries`` of its visitors, so a shard is sent only
+    as often as its visits need, and not at all without any. A cell too large for a shard is split
+    over several, all of which are searched.
     """
     spark, dimension = queries.sparkSession, index.codebooks.dimension
     fetch_codebooks = ship(spark, index.codebooks)
@@ -118,15 +119,21 @@ def search(
         _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     )
     count = max(asked.count(), 1)
-    blocks = math.ceil(count / block_queries)
     # Going by bytes, Spark would leave these small but expensive rows to a few tasks.
     tasks = min(math.ceil(count / _QUERIES_PER_STEP), spark.sparkContext.defaultParallelism)
-    asked = asked.repartition(max(tasks, blocks), "vec_id").withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    asked = asked.repartition(max(tasks, math.ceil(count / block_queries)), "vec_id")
+    routed = materialize_table(
+        asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard long, cells array<int>")
     )
-    visits = asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard long, cells array<int>")
-    shards = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    demand = materialize_table(
+        routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    )
+    entries = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
+    one_block = F.pmod(F.xxhash64("vec_id"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    visits, shards = (
+        lookup(rows, demand, "shard", "blocks").withColumn("block", block).drop("blocks")
+        for rows, block in ((routed, one_block), (entries, every_block))
     )
     tile = ["shard", "block"]
     hits = shards.groupBy(*tile).cogroup(visits.groupBy(*tile)).applyInArrow(rerank, _HITS)
