@@ -115,6 +115,12 @@ def line_sales(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "product_qty AS units", "1 AS order_count")
 
 
+def stored_line_sales(movements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``line_sales`` with ``weeks_ago`` from one pass over the moves, by storing three columns."""
+    lines = consolidate_order_lines(movements, settings)
+    return line_sales(store_aged(lines.select(*WEEK_KEY, "product_qty")))
+
+
 def aged_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly sales with ``weeks_ago``, for a single reader."""
     return _aged(weekly_sales(consolidate_order_lines(movements, settings)), movements, settings)

@@ -36,6 +36,7 @@ def test_rotation_reads_only_what_it_needs_and_shuffles_moves_once(spark, small_
         (quality.reconcile_movements, 3),
         (stock.rotation_changes, 2),
         (backtests.forecast_vs_actual, 2),
+        (reports.rotation_report, 1),
         (reports.rotation_report_legacy, 1),
         (reports.refresh_reports, 1),
         (demand.demand_panel, 1),
