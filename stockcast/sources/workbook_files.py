@@ -65,7 +65,8 @@ def read_workbooks(
         rows = [(place, *source) for place, source in enumerate(sources)]
         sources = spark.createDataFrame(rows, ddl(MANIFEST))
     manifest = sources.select(*(F.col(name).cast(kind) for name, kind in MANIFEST.items()))
-    files, _ = spread_files(list_files(manifest.fillna(0, "file_id")))
+    cores = spark.sparkContext.defaultParallelism
+    files, _ = spread_files(list_files(manifest.fillna(0, "file_id").repartition(cores)))
     return read_files(files)
 
 
@@ -75,8 +76,6 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     Raises:
         FileNotFoundError: If there is no such folder, which must not pass for an empty one.
     """
-    if not storage.exists(spark, folder):
-        raise FileNotFoundError(folder)
     return _listing_per_row(spark.range(1, numPartitions=1), folder)
 
 
@@ -102,6 +101,8 @@ def place_by_name(path: Column) -> Column:
 
 def _listing_per_row(rows: DataFrame, folder: str) -> DataFrame:
     """An unknown kind is the name itself."""
+    if not storage.exists(rows.sparkSession, folder):
+        raise FileNotFoundError(folder)
     files, path = list_files(rows.select(F.lit(folder).alias("path"))), F.col("file_path")
     named = files.withColumns({"file_id": _number_in(path), "sheet_kind": _kind_in(path)})
     return named.where(F.isnotnull("size"))
