@@ -34,7 +34,7 @@ def closest_companions(
         largest=F.max("size"),
     )
     if (seen["largest"] or 0) <= tile_size:
-        shared = _count(_pairs_within(items))
+        shared = _count_within(items)
     else:
         oversized = sizes.where(F.col("size") > tile_size)
         shared = _count_sparingly(items, oversized, min_shared - 1, tile_size)
@@ -59,18 +59,22 @@ def closest_companions(
     )
 
 
-def _pairs_within(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy(*_BASKET).agg(F.collect_list("product_id").alias("products"))
-    return _against_tile(baskets.withColumn("product_id", F.explode("products")))
-
-
-def _against_tile(rows: DataFrame) -> DataFrame:
-    pairs = rows.select("product_id", F.explode("products").alias("companion_id"))
-    return pairs.where("product_id != companion_id")
+def _count_within(items: DataFrame) -> DataFrame:
+    """The shared baskets of every pair, counted one way round and then listed both ways."""
+    baskets = items.groupBy(*_BASKET).agg(F.sort_array(F.collect_list("product_id")).alias("all"))
+    counts = (
+        baskets.select("all", F.posexplode("all").alias("place", "a"))
+        .select("a", F.explode(F.slice("all", 1, F.col("place"))).alias("b"))
+        .groupBy("a", "b")
+        .count()
+    )
+    return counts.selectExpr("stack(2, a, b, b, a)", "count").toDF(*_PAIR, "shared_baskets")
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared_baskets"))
+def _add(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Raise the counts by one for each row of ``pairs``."""
+    both = F.sum("shared_baskets").alias("shared_baskets")
+    return counts.union(pairs.select(*_PAIR, F.lit(1))).groupBy(*_PAIR).agg(both)
 
 
 def _count_sparingly(
@@ -90,15 +94,14 @@ def _count_sparingly(
     probes = members.where("NOT is_deferred").withColumn(
         "tile", F.explode(F.sequence(F.lit(0), tiles - 1))
     )
-    ordinary = _pairs_within(items.join(oversized, _BASKET, "left_anti"))
-    across_tiles = _against_tile(probes.join(tiled, [*_BASKET, "tile"]))
-    proposed = materialize_table(_count(ordinary.union(across_tiles)))
+    across_tiles = (
+        probes.join(tiled, [*_BASKET, "tile"])
+        .withColumn("companion_id", F.explode("products"))
+        .where("product_id != companion_id")
+    )
+    ordinary = _count_within(items.join(oversized, _BASKET, "left_anti"))
+    proposed = materialize_table(_add(ordinary, across_tiles))
 
     holders = members.select(*_BASKET, F.col("product_id").alias("companion_id"))
-    confirmed = (
-        proposed.join(members.where("is_deferred"), "product_id")
-        .join(holders, holders.columns, "left_semi")
-        .select(*_PAIR, F.lit(1))
-    )
-    both = F.sum("shared_baskets").alias("shared_baskets")
-    return proposed.union(confirmed).groupBy(*_PAIR).agg(both)
+    to_look_up = proposed.join(members.where("is_deferred"), "product_id")
+    return _add(proposed, to_look_up.join(holders, holders.columns, "left_semi"))

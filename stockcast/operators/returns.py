@@ -56,7 +56,7 @@ def match_returns(lines: DataFrame, lines_per_slice: int = 1_000_000) -> DataFra
         settled = materialize_table(pending.mapInArrow(_settle, _SETTLED))
         left = settled.where(F.isnull("sale_so"))
         routes = materialize(_routes(left))
-        # Only an account that spans slices has routes, so there are two per slice at most.
+        # Only an account that spans slices has routes, so there is one per slice at most.
         moved = left.join(F.broadcast(routes), list(_PILE), "left")
         uncovered = moved.where((units < 0) & F.isnull("earlier")).select(settled.columns)
         results += [settled.where(F.isnotnull("sale_so")), uncovered]
