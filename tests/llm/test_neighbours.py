@@ -9,6 +9,7 @@ import pytest
 from stockcast.llm import jobs
 from stockcast.llm.multi_index import Codebooks
 from stockcast.llm.neighbours import build_index, search
+from tests.activity import watch
 from tests.compare import assert_same_rows, records
 from tests.llm.samples import stored
 
@@ -71,6 +72,20 @@ def test_clustered_vectors_of_any_length_with_a_hot_one(spark):
     )
 
 
+def test_a_shard_is_sent_only_as_often_as_its_visits_need(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(25, 32))[random.integers(25, size=10_000)]
+    vectors = dict(enumerate((points + 0.2 * random.normal(size=points.shape)).tolist()))
+    rows = table(spark, vectors.items())
+    index = build_index(rows, k=10, sample_rows=2000)
+    with watch(spark) as activity:
+        found = records(search(index, rows.where("vec_id % 20 = 0"), 10, 250, block_queries=10))
+    copies = max(activity.shuffled_by("shard", "block")) / len(vectors)
+    # Sending every shard to each of the 50 blocks of queries would make 50 copies.
+    assert copies < 10
+    assert recall(found, brute_force(vectors, range(0, 10_000, 20), 10)) >= 0.9
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(1, [1.0, 2.0, 3.0]), (2, [2.0]), (2, [2.0]), (3, [-1.0, 0.0, 0.0]), (4, [0.0, 1.0])]
