@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.llm.frames import balanced_join
 from stockcast.storage import materialize_table
 
 _SCHEMA = "node long, component long"
@@ -29,7 +30,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         parents = stars.groupBy(F.col("node").alias("component")).agg(
             F.min("component").alias("above")
         )
-        raised = stars.join(materialize_table(parents), "component", "left").select(
+        raised = balanced_join(stars, materialize_table(parents), "component", "left").select(
             "node", F.coalesce("above", "component").alias("component")
         )
         stars = materialize_table(raised.repartition(tasks, "node").mapInArrow(_contract, _SCHEMA))

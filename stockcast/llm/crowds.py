@@ -12,7 +12,7 @@ the strays, which are outside the main component of a bucket, need any more comp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.frames import broadcast_if_small, lookup
+from stockcast.llm.frames import balanced_join, broadcast_if_small, lookup
 from stockcast.llm.minhash import MinHash
 from stockcast.storage import materialize_table
 
@@ -140,7 +140,7 @@ def stray_visits(members: DataFrame) -> DataFrame:
     visitor = F.struct("node", "component", "size", "reach", "previous").alias("visitor")
     strays = members.where("stray").select("bucket", visitor)
     return materialize_table(
-        strays.join(broadcast_if_small(materialize_table(slots)), "bucket").where(
+        balanced_join(strays, materialize_table(slots), "bucket").where(
             "size <= visitor.reach AND visitor.size <= farthest"
         )
     )

@@ -29,8 +29,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     """Inner-join ``rows`` to a stored ``table`` that has one fixed-width row per ``key``.
 
     A small table is broadcast. Of a large one only the keys with more than one part in
-    ``HEAVY_KEYS`` of the total ``weight`` are, which bounds their number. Their rows are scattered
-    while the others are shuffled to their keys.
+    ``HEAVY_KEYS`` of the total ``weight`` are, which bounds their number. Their rows are scattered,
+    even identical ones, while the others are shuffled to their keys.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), key)
@@ -38,7 +38,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     share = (table.agg(F.sum(weight)).first()[0] or 0) / HEAVY_KEYS
     heavy = table.where(F.col(weight) > share).select(key, entry.alias("heavy"))
     light = table.select(key, F.xxhash64(key).alias("route"), entry.alias("light"))
-    route = F.when(F.isnull("heavy"), F.xxhash64(key)).otherwise(F.xxhash64(*rows.columns))
+    scattered = F.xxhash64(*rows.columns, F.spark_partition_id())
+    route = F.when(F.isnull("heavy"), F.xxhash64(key)).otherwise(scattered)
     return (
         rows.join(F.broadcast(heavy), key, "left")
         .withColumn("route", route)
@@ -49,6 +50,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     )
 
 
+def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a stored table of fixed-width rows: by broadcast if it fits, else ``salted_join``."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join by a shuffle in which a common, non-null ``key`` of ``rows`` is shared by many tasks.
 

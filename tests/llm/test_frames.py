@@ -1,8 +1,12 @@
-"""The join that stays balanced."""
+"""The joins that stay balanced."""
 
+from functools import partial
+
+import pytest
 from pyspark.sql import functions as F
 
 from stockcast.llm import frames
+from stockcast.storage import materialize_table
 
 
 def test_a_hot_key_is_scattered_when_the_table_is_too_large_to_broadcast(
@@ -18,3 +22,16 @@ def test_a_hot_key_is_scattered_when_the_table_is_too_large_to_broadcast(
     joined = frames.lookup(rows, table, "key", "count")
     assert sorted(joined.collect()) == sorted(rows.join(table, "key")[joined.columns].collect())
     assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1800
+
+
+@pytest.mark.parametrize("join", [partial(frames.lookup, weight="count"), frames.balanced_join])
+def test_identical_rows_do_not_stay_together(spark, spark_settings, monkeypatch, join):
+    spark_settings(
+        {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(frames, "ROWS_PER_LANE", 100)
+    rows = spark.range(6400, numPartitions=32).selectExpr("IF(id % 100 = 0, id, 1) AS key")
+    joined = join(rows, materialize_table(rows.groupBy("key").count()), "key")
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6400 and max(sizes) < 6400 / 3
