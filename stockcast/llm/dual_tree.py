@@ -122,12 +122,13 @@ def _pairs(live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _prune(tree: KdTree, nodes: np.ndarray, entry_tree: KdTree, live: np.ndarray) -> np.ndarray:
     """Drop the pairs whose boxes lie farther apart than some other entry node can at most."""
     rows, entry_nodes = _pairs(live)
-    ahead = entry_tree.low.take(entry_nodes, 0) - tree.high.take(nodes[rows], 0)
-    behind = tree.low.take(nodes[rows], 0) - entry_tree.high.take(entry_nodes, 0)
+    # Corners can lie too far apart for integers, so bounds are doubles, compared with a margin.
+    ahead = (entry_tree.low.take(entry_nodes, 0) - tree.high.take(nodes[rows], 0)).astype(float)
+    behind = (tree.low.take(nodes[rows], 0) - entry_tree.high.take(entry_nodes, 0)).astype(float)
     at_least = squared_lengths(np.maximum(ahead, behind).clip(min=0))
     at_most = np.minimum.reduceat(squared_lengths(np.minimum(ahead, behind)), _run_starts(rows))
     kept = np.zeros_like(live)
-    kept[live] = at_least <= at_most[rows]
+    kept[live] = at_least <= at_most[rows] * (1 + 1e-12)
     return kept
 
 

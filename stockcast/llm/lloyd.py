@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Takes points and centres. Returns, for each centre, the sums of its points and then their count.
 Tally = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_MAX_LENGTH = 1.5e9
+
 
 def is_finite_vector() -> Column:
     """Whether ``embedding`` is there, with no component that is null, NaN or infinite."""
@@ -38,13 +40,13 @@ class Grid:
         """Usable embeddings as the rows of an integer matrix.
 
         Raises:
-            OverflowError: If a component is so large that a squared distance could exceed 64 bits.
+            OverflowError: If a vector is so long that a squared distance could exceed 64 bits.
         """
-        steps = np.floor(self.scale * embeddings.flatten().to_numpy().astype(np.float64))
-        reach = math.isqrt((2**63 - 2) // self.dimensions) // 2
-        if np.abs(steps).max(initial=0) > reach:
-            raise OverflowError(f"A component exceeds {reach / self.scale:g}; lower the scale")
-        return steps.astype(np.int64).reshape(-1, self.dimensions)
+        components = embeddings.flatten().to_numpy().astype(np.float64)
+        points = np.floor(self.scale * components).reshape(-1, self.dimensions)
+        if squared_lengths(points).max(initial=0) > _MAX_LENGTH**2:
+            raise OverflowError(f"A length exceeds {_MAX_LENGTH / self.scale:g}; lower the scale")
+        return points.astype(np.int64)
 
     def first_points(self, vectors: DataFrame, rank: Column, count: int) -> np.ndarray:
         """The ``count`` usable vectors of lowest ``rank``, nulls last and ties by components."""
@@ -87,7 +89,7 @@ def totals_by_centre(
 
 
 def squared_lengths(offsets: np.ndarray) -> np.ndarray:
-    """The sum of squares along the last axis, in integers."""
+    """The sum of squares along the last axis."""
     return np.einsum("...i,...i->...", offsets, offsets)
 
 

@@ -54,7 +54,7 @@ def odd_embeddings():
     """Coarse vectors that often tie, a third of them copies, and every kind of unusable one."""
     rng = np.random.default_rng(3)
     vectors = (rng.integers(-2, 2, (200, 64)) / 256).tolist()
-    vectors += [vectors[7]] * 100 + [[0.0] * 64, [-1e-9] * 64, [3000.5] * 64]
+    vectors += [vectors[7]] * 100 + [[0.0] * 64, [-1e-9] * 64, [1e6, *[3000.5] * 63]]
     vectors += [None, [], [1.0] * 63, [1.0] * 32]
     vectors += [[bad, *vectors[0][1:]] for bad in (None, np.nan, np.inf, -np.inf)]
     ids = (rng.permutation(len(vectors)) - 20).tolist()

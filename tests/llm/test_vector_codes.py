@@ -33,7 +33,7 @@ def plain_codes(rows):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 5), st.integers(1, 400), st.integers(1, 70), st.sampled_from([1, 4, 10**8]))
+@given(st.integers(1, 5), st.integers(1, 400), st.integers(1, 70), st.sampled_from([1, 4, 2**29]))
 def test_the_trees_find_the_nearest_entry_and_its_totals(width, count, entries, reach):
     rng = np.random.default_rng(count)
     points, codebook = (rng.integers(-reach, reach + 1, (n, width)) for n in (count, entries))
