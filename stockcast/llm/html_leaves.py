@@ -120,7 +120,16 @@ def read_leaves(pages: Iterable[str | None]) -> Leaves:
             opens.append(is_first)
             gap = ""
         bounds.append(len(texts))
-    return Leaves(texts, np.array(paths, np.int64), np.array(opens, bool), np.array(bounds))
+    paths, bounds = np.array(paths, np.int64), np.array(bounds)
+    return Leaves(texts, paths & ~_wrappers(paths, bounds), np.array(opens, bool), bounds)
+
+
+def _wrappers(paths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The marks of furniture that encloses a whole page with a landmark, and so is only layout."""
+    sizes = np.diff(bounds)
+    starts = bounds[:-1][sizes > 0]
+    on_all, on_any = np.bitwise_and.reduceat(paths, starts), np.bitwise_or.reduceat(paths, starts)
+    return np.where(on_any & LANDMARKS, on_all & FURNITURE, 0).repeat(sizes[sizes > 0])
 
 
 class _OpenElements:

@@ -101,11 +101,11 @@ def test_sample_pages_give_their_articles(spark, medium_dir):
 
 
 def test_layouts_that_the_sample_lacks(spark, model):
-    assert extracted(spark, model, [BLOG, UNNAMED, f"<p>{FIRST}", FIRST]) == [
+    wrapped = f"<form><nav><a>Home</a></nav><div id=content><p>{FIRST}</div></form>"
+    assert extracted(spark, model, [BLOG, UNNAMED, f"<p>{FIRST}", FIRST, wrapped]) == [
         BLOG_TEXT,
         f"How to choose an anvil\n{FIRST}\nShort one.\n{SECOND}",
-        FIRST,
-        FIRST,
+        *[FIRST] * 3,
     ]
 
 
@@ -150,7 +150,7 @@ def test_tables_with_nothing_much_to_learn_from(spark, tmp_path, rows):
         ("<SCRIPT>x</scripts></SCRIPT >a<script src=x />b", ["a", "b"]),
         ('<svg><title/><path d="1"/><text>no</text></svg>a<template><p>no</template>', ["a"]),
         ("</div></p>a<span style='display: none'>no</span><p title=it's>b", ["a", "b"]),
-        (f"&#{'9' * 5000};", ["�"]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
     ids=range(6),
 )
