@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.sources.batch_tables import KeyedTable, hash_buckets
-from stockcast.sources.workbooks import FILE_STATUS
+from stockcast.sources.workbooks import FILE_STATUS, OK
 
 PENDING = "pending"
 WITHDRAWN = "withdrawn"
@@ -30,8 +30,10 @@ class FileLedger:
         return self._entries.read()
 
     def arrivals(self, listing: DataFrame) -> DataFrame:
-        """The files of a listing whose paths are not on record."""
-        return listing.join(self.read(), "file_path", "left_anti")
+        """The files of a listing that are not on record, or were refused at another size."""
+        known = self.read().selectExpr("file_path AS known_path", "size AS known_size", "status")
+        is_done = F.expr(f"file_path = known_path AND (status = '{OK}' OR size = known_size)")
+        return listing.join(known, is_done, "left_anti")
 
     def differences(self, listing: DataFrame) -> DataFrame:
         """The files that are new, overwritten, still pending or, with a null ``size``, withdrawn.

@@ -37,7 +37,8 @@ class WorkbookLoader:
 
         A file is new if the ledger lacks its path, however old its date. A backlog is worked off
         in batches of about ``files_per_batch``. A name that starts with a dot or an underscore
-        marks an upload in progress, and such a file is picked up once it is renamed.
+        marks an upload in progress, and such a file is picked up once it is renamed. One that was
+        caught half written under its final name is tried again when its size has changed.
         """
 
         def take_in(listing: DataFrame, _: int) -> None:

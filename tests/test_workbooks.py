@@ -307,6 +307,12 @@ def test_stream_keeps_unnumbered_and_empty_files_apart(spark, tmp_path):
         ("Sur", "ok", 2),
     ]
 
+    # Of two files that grow, only the one that was refused is taken again.
+    for region in ("Este", "Norte"):
+        Path(folder, f"{region} movimientos.xlsx").write_bytes(moves(1, 2, 3))
+    loader.follow(folder).awaitTermination()
+    assert [f.row_count for f in loader.summary().orderBy("file_path").collect()] == [3, 1, 0, 2]
+
 
 def test_a_file_dated_a_year_back_loads_once_even_if_the_load_is_cut_off(
     spark, tmp_path, monkeypatch
