@@ -49,12 +49,13 @@ def add_up(rows: DataFrame, key: Sequence[str], digits: str, *counts: str) -> Da
     """
     spread = rows.select(*key, *counts, F.posexplode_outer(digits).alias("position", "entry"))
     is_first = F.coalesce("position", F.lit(0)) == 0
-    by_place = spread.groupBy(*key, "entry.place").agg(
+    by_place = spread.where(is_first | (F.col("entry.digit") != 0)).groupBy(*key, "entry.place")
+    sums = by_place.agg(
         F.sum("entry.digit").alias("digit"),
         *(F.sum(F.when(is_first, F.col(name))).alias(name) for name in counts),
     )
     entries = F.collect_list(F.when(F.col("digit") != 0, F.struct("place", "digit")))
-    return by_place.groupBy(*key).agg(
+    return sums.groupBy(*key).agg(
         F.sort_array(entries, asc=False).alias(digits), *(F.sum(n).alias(n) for n in counts)
     )
 

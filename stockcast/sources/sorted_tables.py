@@ -71,17 +71,24 @@ class SortedTable(UpsertTable):
         share = (seen["count"] + sum(entry.rows for entry in ranges)) // _FILES
         rows_per_file = min(max(share, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
         merged = self._due_for_merging(ranges, rows_per_file)
-        files = math.ceil((seen["count"] + sum(entry.rows for entry in merged)) / rows_per_file)
+        count = seen["count"] + sum(entry.rows for entry in merged)
 
         # Deletions are carried along, since a file that stays may hold the rows that they undo.
         written = rows.unionByName(self._newest(self._open(merged), head), allowMissingColumns=True)
-        in_order = written.repartitionByRange(files or 1, *self._key)
-        in_order.sortWithinPartitions(*self._key).write.mode("overwrite").parquet(folder)
+        self._write_ranges(written, count, rows_per_file, folder)
         bounds = F.count("*"), F.min(self._key[0]), F.max(self._key[0])
         added = self._scan([folder]).groupBy("_metadata.file_name").agg(*bounds).collect()
         kept = sorted(set(ranges) - set(merged))
         return kept + [_Range(count, batch_id, name, low, high) for name, count, low, high in added]
 
+    def _write_ranges(self, rows: DataFrame, count: int, rows_per_file: int, folder: str) -> None:
+        """Write one file per task, or several where the files are small."""
+        files, cores = math.ceil(count / rows_per_file), self._spark.sparkContext.defaultParallelism
+        tasks = min(files, max(cores, math.ceil(count / _MAX_ROWS_PER_FILE)))
+        in_order = rows.repartitionByRange(tasks or 1, *self._key).sortWithinPartitions(*self._key)
+        writer = in_order.write.option("maxRecordsPerFile", rows_per_file if tasks < files else 0)
+        writer.mode("overwrite").parquet(folder)
+
     def _touched(self, ranges: list[_Range], keys: DataFrame) -> list[_Range]:
         """The files whose range holds a key.
 
