@@ -110,7 +110,7 @@ class SortedTable(UpsertTable):
         return [ranges[row.entry] for row in inside.where(F.col("keys") > 0).collect()]
 
     def _due_for_merging(self, ranges: list[_Range], rows_per_file: int) -> list[_Range]:
-        """The files over the most overlapped key, and the undersized ones, the smallest first."""
+        """The files over the most overlapped key, and the undersized ones, neighbours together."""
         wide = [entry for entry in ranges if entry.low < entry.high]
         lows, highs = sorted(entry.low for entry in wide), sorted(entry.high for entry in wide)
         worst = max(lows, key=lambda k: bisect_right(lows, k) - bisect_left(highs, k), default="")
@@ -118,7 +118,8 @@ class SortedTable(UpsertTable):
             [entry for entry in wide if entry.low <= worst <= entry.high],
             [entry for entry in ranges if entry.rows < rows_per_file / 4],
         )
-        due = sorted({entry for pile in piles if len(pile) >= self._max_pile for entry in pile})
+        piled = {entry for pile in piles if len(pile) >= self._max_pile for entry in pile}
+        due = sorted(piled, key=lambda entry: (entry.low, entry))
         sizes = list(accumulate(entry.rows for entry in due))
         return due[: bisect_right(sizes, self._max_pile * rows_per_file)]
 

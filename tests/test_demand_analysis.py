@@ -10,6 +10,7 @@ from pytest import approx
 
 from stockcast.forecasting import hierarchy, tournament
 from stockcast.forecasting.level_shifts import level_shifts
+from stockcast.forecasting.models import CHEAP_MODELS
 from stockcast.operators.baskets import closest_companions
 from stockcast.operators.returns import match_returns
 from stockcast.plans import demand, forecasts, sales
@@ -137,7 +138,7 @@ def test_the_vendor_plan_is_the_nearest_that_adds_up(spark, medium_dir, medium_u
         for row in rows
     ]
     series = tables.series(spark, dict(enumerate(map(sum, members))))
-    for cheap in tournament.forecast_demand(series, hierarchy.CHEAP_MODELS).collect():
+    for cheap in tournament.forecast_demand(series, CHEAP_MODELS).collect():
         row = rows[cheap.product_id]
         assert (row["model"], row["products"]) == (cheap.model, len(members[cheap.product_id]))
         assert row["base_forecast"] == approx(cheap.forecast, abs=0.05 + 1e-9)
@@ -170,7 +171,7 @@ def test_repaired_forecasts_come_from_the_repaired_series(spark, medium_dir, emp
     )
     repairs, key = by_key(weeks, "product_id"), ("product_id", "week_start")
     series = tables.series(spark, {p: repair["units"] for p, repair in repairs.items()})
-    cheap = tournament.forecast_demand(series, hierarchy.CHEAP_MODELS).collect()
+    cheap = tournament.forecast_demand(series, CHEAP_MODELS).collect()
     cheap = {row.product_id: row for row in cheap}
     raw = by_key(records(forecasts.forecast_demand(spark, medium_dir)), *key)
     rows = by_key(records(forecasts.forecast_repaired_demand(spark, medium_dir)), *key)
