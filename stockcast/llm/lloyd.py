@@ -22,7 +22,9 @@ _MAX_LENGTH = 1.5e9
 
 def is_finite_vector() -> Column:
     """Whether ``embedding`` is there, with no component that is null, NaN or infinite."""
-    return F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    # Unlike a lambda, these compile. A search that meets a null gives null, and NaN sorts highest.
+    lowest = F.lit(-math.inf).cast("float")
+    return ~F.array_contains("embedding", lowest) & (F.array_max("embedding") < math.inf)
 
 
 @dataclass(frozen=True)

@@ -44,19 +44,26 @@ class SortedCentroids:
         above += np.arange(0, len(values), self._values.shape[1])
         measured = np.full((len(points), len(self._centroids)), UNMEASURED)
         walking = np.arange(len(points))
+        exact_points, exact_centroids = _narrowed(points, self._centroids)
         for depth in range(len(self._centroids)):
             below, known = above - depth - 1, measured[walking]
-            down, up = points - values[below], values[above] - points
+            down, up = points - values.take(below), values.take(above) - points
             threshold = squared_lengths(np.minimum(down, up))
             goes_on = (threshold <= known.min(1)) & (known.max(1) == UNMEASURED)
             if not goes_on.any():
                 break
             met = np.zeros(known.shape, bool)
-            np.put_along_axis(met, owners[np.where(up < down, above, below)], True, 1)
+            np.put_along_axis(met, owners.take(below + (up < down) * (depth + 1)), True, 1)
             rows, centroids = np.nonzero(met & (known == UNMEASURED) & goes_on[:, None])
-            offsets = points.take(rows, 0)
-            offsets -= self._centroids.take(centroids, 0)
+            offsets = exact_points.take(walking[rows], 0)
+            offsets -= exact_centroids.take(centroids, 0)
             measured[walking[rows], centroids] = squared_lengths(offsets)
             above += up < down
             walking, points, above = walking[goes_on], points[goes_on], above[goes_on]
         return measured
+
+
+def _narrowed(*matrices: np.ndarray) -> list[np.ndarray]:
+    """The same rows in 32 bits, if every squared distance between them fits in those."""
+    fits = all(squared_lengths(rows).max() < 2**29 for rows in matrices)
+    return [rows.astype(np.int32) if fits else rows for rows in matrices]

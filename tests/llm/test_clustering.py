@@ -13,6 +13,9 @@ from stockcast.llm.threshold_walk import UNMEASURED, SortedCentroids
 from tests.compare import assert_same_rows, records
 from tests.llm import samples
 
+# Small ranges give many ties, and the large ones lie on either side of 32-bit distances.
+REACHES = [1, 3, 1000, 20_000, 2**29]
+
 
 def plain_clusters(rows):
     kept, points = samples.on_grid(rows)
@@ -32,7 +35,7 @@ def plain_clusters(rows):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.integers(1, 6), st.integers(1, 30), st.sampled_from([1, 3, 1000]), st.integers(0, 99))
+@given(st.integers(1, 6), st.integers(1, 30), st.sampled_from(REACHES), st.integers(0, 99))
 def test_the_walk_finds_the_nearest_and_the_first_of_equals(dimensions, count, reach, seed):
     rng = np.random.default_rng(seed)
     points, centroids = (rng.integers(-reach, reach + 1, (n, dimensions)) for n in (50, count))
