@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import NOISE
-from stockcast.storage import materialize, materialize_observing, materialize_table
+from stockcast.storage import materialize, materialize_measuring, materialize_table
 
 _BASKET = ["so", "customer_id"]
 _PAIR = ["product_id", "companion_id"]
@@ -28,7 +28,7 @@ def closest_companions(
     """
     is_kept = F.nanvl("product_qty", F.lit(0.0)) > NOISE
     items = materialize_table(lines.where(is_kept).select(*_BASKET, "product_id"))
-    sizes, seen = materialize_observing(
+    sizes, seen = materialize_measuring(
         items.groupBy(*_BASKET).agg(F.count("*").alias("size")),
         baskets=F.count("*"),
         largest=F.max("size"),

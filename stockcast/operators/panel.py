@@ -15,7 +15,7 @@ from stockcast.functions.series import drop_first, drop_last, tail_mean, take_la
 from stockcast.functions.weeks import add_weeks, week_calendar, weeks_between
 from stockcast.operators.rotation import classify_rotation, is_fast_mover
 from stockcast.settings import DEFAULTS, Settings
-from stockcast.storage import materialize
+from stockcast.storage import materialize_observing
 
 SERIES_ID = ("first_week", "product_id")
 UNITS = ("units",)
@@ -128,7 +128,7 @@ def holdout_split(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def _fast_movers(weekly: DataFrame, measures: Sequence[str], settings: Settings) -> DataFrame:
-    """Like ``sales_by_week``, but stored, and with the latest week found in the stored rows.
+    """Like ``sales_by_week``, but stored, and with the latest week noted during the write.
 
     ``weeks_ago`` is not read, which spares the pass over the moves that working it out takes.
     """
@@ -142,7 +142,7 @@ def _fast_movers(weekly: DataFrame, measures: Sequence[str], settings: Settings)
     reach = settings.rotation_lookback + settings.forecast_lookback + 1
     sales = F.sort_array(F.collect_list(F.struct("week_start", *measures)))
     # A product that was no fast mover at its own last sale cannot have become one since.
-    products = materialize(
+    products, seen = materialize_observing(
         weekly.groupBy("product_id")
         .agg(
             F.min("week_start").alias("first_sale_week"),
@@ -150,9 +150,10 @@ def _fast_movers(weekly: DataFrame, measures: Sequence[str], settings: Settings)
             sales.alias("sales"),
         )
         .withColumn("cls", class_in(F.col("last_sale_week")))
-        .withColumn("sales", F.when(is_fast_mover(), take_last(F.col("sales"), reach)))
+        .withColumn("sales", F.when(is_fast_mover(), take_last(F.col("sales"), reach))),
+        latest=F.max("last_sale_week"),
     )
-    latest = F.lit(products.agg(F.max("last_sale_week")).first()[0]).cast("date")
+    latest = F.lit(seen["latest"]).cast("date")
     return products.withColumn("cls", class_in(latest)).where(is_fast_mover())
 
 

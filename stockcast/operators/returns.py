@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import NOISE
-from stockcast.storage import materialize, materialize_observing, materialize_table
+from stockcast.storage import materialize, materialize_measuring, materialize_table
 
 _ACCOUNT = ("product_id", "customer_id")
 _PILE = (*_ACCOUNT, "slice")
@@ -36,7 +36,7 @@ def match_returns(lines: DataFrame, lines_per_slice: int = 1_000_000) -> DataFra
     """
     units = F.col("units")
     quantities = lines.withColumn("units", F.nanvl("product_qty", F.lit(0.0)))
-    entries, seen = materialize_observing(
+    entries, seen = materialize_measuring(
         quantities.where(F.abs(units) > NOISE).select(
             *_ACCOUNT, "move_date", (units < 0).alias("is_return"), "so", "week_start", units
         ),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.numbers import total
 from stockcast.functions.weeks import add_weeks, legacy_week_start, week_start, weeks_between
 from stockcast.settings import DEFAULTS, Settings
-from stockcast.storage import materialize_observing, materialize_table
+from stockcast.storage import materialize_measuring, materialize_table
 
 LINE_KEY = ("so", "product_id")
 WEEK_KEY = ("product_id", "week_start")
@@ -132,8 +132,8 @@ def shared_weekly_sales(movements: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def store_aged(sales: DataFrame) -> DataFrame:
-    """Store sales by week and add ``weeks_ago``. The latest week is noted during the write."""
-    stored, seen = materialize_observing(sales, latest=F.max("week_start"))
+    """Store sales by week and add ``weeks_ago``, finding the latest week once for all readers."""
+    stored, seen = materialize_measuring(sales, latest=F.max("week_start"))
     return with_weeks_ago(stored, F.lit(seen["latest"]).cast("date"))
 
 

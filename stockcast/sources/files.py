@@ -71,7 +71,7 @@ def spread_files(files: DataFrame) -> tuple[DataFrame, int]:
 
     Storing it means that a retried task sees the same files, even if the folder has changed.
     """
-    stored, seen = storage.materialize_observing(files, count=F.count("*"), size=F.sum("size"))
+    stored, seen = storage.materialize_measuring(files, count=F.count("*"), size=F.sum("size"))
     work = max((seen["size"] or 0) / BYTES_PER_TASK, seen["count"] / FILES_PER_TASK)
     cores = files.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(max(math.ceil(work), min(seen["count"], cores), 1)), seen["count"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockcast.operators.ordering import running_totals
 from stockcast.sources.batch_tables import Commit, UpsertTable
 from stockcast.sources.schemas import Schema
-from stockcast.storage import local_table, materialize_observing
+from stockcast.storage import local_table, materialize_measuring
 
 # A table is cut into this many files, as long as that leaves each a sensible number of rows.
 _FILES = 128
@@ -67,7 +67,7 @@ class SortedTable(UpsertTable):
     def _write(self, rows: DataFrame, batch_id: int, head: Commit) -> list[_Range]:
         ranges, folder = [_Range(*entry) for entry in head.contents], self._folder(batch_id)
         # Sorting by range reads its input twice, the first time for a sample.
-        rows, seen = materialize_observing(rows, count=F.count("*"))
+        rows, seen = materialize_measuring(rows, count=F.count("*"))
         share = (seen["count"] + sum(entry.rows for entry in ranges)) // _FILES
         rows_per_file = min(max(share, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
         merged = self._due_for_merging(ranges, rows_per_file)

@@ -1,5 +1,6 @@
 """The cluster's shared folder, where intermediate results outlive any executor."""
 
+import json
 import logging
 import tempfile
 import uuid
@@ -7,7 +8,7 @@ from contextlib import closing
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
@@ -51,11 +52,19 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize_table``, and some aggregates, for which only their own columns are read."""
+    stored = materialize_table(frame)
+    return stored, stored.agg(*_named(aggregates)).first().asDict()
+
+
 def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``materialize_table``, and some aggregates of the rows, taken while they are written."""
-    observation = Observation()
-    watched = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize_table(watched), observation.get
+    """``materialize``, and some aggregates as JSON values, taken while the rows are written."""
+    shared_dir(frame.sparkSession)
+    # In Spark 4.1 an ``Observation`` makes its session unserialisable, which breaks MLlib models.
+    watched = frame.toDF(*frame.columns).observe("seen", *_named(aggregates))
+    stored = watched.checkpoint()
+    return stored, json.loads(watched._jdf.queryExecution().observedMetrics().apply("seen").json())
 
 
 def local_table(spark: SparkSession, **columns: list) -> DataFrame:
@@ -104,6 +113,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def _named(aggregates: dict[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in aggregates.items()]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

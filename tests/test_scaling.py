@@ -91,6 +91,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_aggregates_are_observed_in_the_pass_that_stores_the_rows(spark, small_dir):
+    moves = Inputs(spark, small_dir).table("movements")
+    with watch(spark) as activity:
+        stored, seen = storage.materialize_observing(moves, rows=F.count("*"))
+    assert activity.rows_read(small_dir) == seen["rows"] == stored.count()
+    assert storage.materialize_observing(moves.limit(0), last=F.max("so"))[1] == {"last": None}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
