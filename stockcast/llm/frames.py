@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StructType
 
 from stockcast.llm.words import release_memory
-from stockcast.storage import materialize_observing
+from stockcast.storage import materialize_measuring
 
 MAX_BROADCAST_BYTES = 32 << 20
 HEAVY_KEYS = 20_000
@@ -63,7 +63,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     Unlike ``lookup``, this takes wide rows and several per key in ``table``, and copies those of a
     common key into lanes. At most ``HEAVY_KEYS`` keys can be common. ``rows`` is read twice.
     """
-    counts, seen = materialize_observing(rows.groupBy(key).count(), rows=F.sum("count"))
+    counts, seen = materialize_measuring(rows.groupBy(key).count(), rows=F.sum("count"))
     lanes = F.ceil(F.col("count") / max((seen["rows"] or 0) / HEAVY_KEYS, ROWS_PER_LANE))
     heavy = F.broadcast(counts.select(key, lanes.alias("lanes")).where(F.col("lanes") > 1))
     count = F.coalesce("lanes", F.lit(1))
