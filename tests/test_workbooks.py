@@ -227,14 +227,16 @@ def test_named_paths_are_literal_and_none_goes_unaccounted(spark, tmp_path):
     assert [row.file_path for row in statuses[:6]] == [f"file:{tmp_path}/{name}" for name in good]
 
 
-def test_a_thousand_paths_make_one_scan(spark, tmp_path):
+def test_a_thousand_paths_make_one_scan(spark, tmp_path, capsys):
     paths = [tmp_path / f"{number}.xlsx" for number in range(1000)]
     for path in paths:
         path.write_bytes(STOCK)
     with watch(spark) as activity:
         files = read_workbooks(spark, [("inventory", str(path)) for path in paths])
         assert files.where(files.file_bytes == STOCK).count() == 1000
-    assert len(activity.scans) == 1
+    files.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count(") Scan") == plan.count(") MapInArrow") == 1 and not activity.scans
 
 
 def test_a_missing_folder_does_not_pass_for_an_empty_one(spark, tmp_path):
