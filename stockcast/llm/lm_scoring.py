@@ -1,32 +1,32 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
-A text's tokens are its words, with A to Z lower-cased, and then an end token. A start mark serves
-as context only. N-grams are known by 64-bit hashes, of which the filter uses the highest bytes.
-Only single tokens, whose counts are also kept exactly, are counted under whole hashes, all odd.
+A text's tokens are its words, with A to Z lower-cased, and then an end token. N-grams are known by
+64-bit hashes, of which the filter uses the highest bytes. Only single tokens, whose counts are also
+kept exactly, are counted under whole hashes, all odd.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm import key_packs, shard_probes, words
+from stockcast.llm import key_packs, shard_probes, token_streams, words
 from stockcast.llm.bloom_counts import BloomCounts, build_shard, expected_count, key_mask
 from stockcast.llm.frames import ship
 from stockcast.llm.key_counts import count_keys
+from stockcast.llm.token_streams import NO_NGRAM, START, TokenStream, tokenise
 from stockcast.storage import materialize_table
 
 MAX_BROADCAST_BYTES = 128 << 20
 MAX_BROADCAST_WORDS = 2_000_000
 
-_START, _END = words.mix(np.array([1, 2], np.uint64)) | np.uint64(1)
-_NO_NGRAM = 0
 _SHARD = "shard long, bits binary, tokens array<struct<key: long, count: long>>"
+_SCORES = "score double, n_tokens long, gain double, others array<struct<key: long, uses: long>>"
 # Most words are rarer than this, and joining their few uses costs less than a copy in every worker.
 _COMMON_FROM = 4
 
@@ -63,6 +63,49 @@ class _CommonWords:
     keys: np.ndarray
     counts: np.ndarray
 
+    def counts_of(self, keys: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.keys[:-1], keys)
+        return self.counts[places] * (self.keys[places] == keys)
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """Scores texts inside a task, wherever the filter is."""
+
+    order: int
+    key_mask: np.uint64
+    smoothing: Smoothing
+    total: float
+    common_words: Callable[[], _CommonWords]
+
+    def probes(self, stream: TokenStream) -> np.ndarray:
+        """The keys whose levels ``scores`` needs: the distinct tokens, then the longer n-grams."""
+        return np.append(stream.keys, stream.longer_ngrams(self.order)) & self.key_mask
+
+    def scores(self, stream: TokenStream, levels: np.ndarray) -> pa.Array:
+        """Per text, the ``score``, the common words' ``gain`` over unknown ones, and ``others``."""
+        counts = self.common_words().counts_of(stream.keys.view(np.int64))
+        gains = np.log10(1 + counts / self.smoothing.added)
+        return words.as_structs(
+            score=np.add.reduceat(self._log_probabilities(stream, levels), stream.bounds[:-1]),
+            n_tokens=np.diff(stream.bounds) - 1,
+            gain=np.add.reduceat(gains[stream.codes], stream.bounds[:-1]),
+            others=stream.uses((counts == 0) & (stream.keys != START)),
+        )
+
+    def _log_probabilities(self, stream: TokenStream, levels: np.ndarray) -> np.ndarray:
+        starts, level = stream.bounds[:-1], levels[stream.codes]
+        probability = (expected_count(level) + self.smoothing.added) / self.total
+        for probed in levels[len(stream.keys) :].reshape(self.order - 1, len(level)):
+            context = np.roll(level, 1)
+            context[starts] = 0
+            # An n-gram is no commoner than its parts, which removes most false positives.
+            level = np.minimum(probed, np.minimum(context, level))
+            frequency = expected_count(level) / expected_count(np.maximum(context, 1))
+            probability += (context > 0) * self.smoothing.context_weight * (frequency - probability)
+        probability[starts] = 1
+        return np.log10(np.minimum(probability, 1))
+
 
 def fit_ngram_model(docs: DataFrame, order: int = 2, shard_bytes: int = 16 << 20) -> NgramModel:
     """Count every n-gram of up to ``order`` tokens in all of every text. None is pruned.
@@ -78,9 +121,9 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, shard_bytes: int = 16 << 20
     mask = key_mask(order * size // 2)
 
     def ngrams(chunk: pa.Array) -> np.ndarray:
-        keys, _ = _ngram_keys(chunk, order)
-        keys[:, 1:] &= mask
-        return keys[keys != _NO_NGRAM]
+        stream = tokenise(chunk)
+        longer = stream.longer_ngrams(order)
+        return np.append(stream.keys[stream.codes], longer[longer != NO_NGRAM] & mask)
 
     fill = partial(_fill_shard, mask)
     stored = materialize_table(count_keys(texts, ngrams, shard_count, fill, _SHARD))
@@ -103,66 +146,46 @@ def score_documents(
 
     A filter of up to ``max_broadcast_bytes`` is broadcast. A larger one stays in its shards and the
     n-grams are sent there, with the same result. Likewise only the commonest words are broadcast,
-    and rarer ones are joined.
+    and rarer ones are joined. Either way a text is split into words once, and is never shuffled.
 
     A null or empty text is the end token alone. A model fitted on nothing gives every text 0.
     Repeated rows and null ids pass through, other columns are ignored, and no rows give no rows.
     """
     total = model.tokens + smoothing.added * (model.distinct_tokens + 1)
     filter_bytes = model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0
-    base = _score_common_words(model, smoothing.added, max_broadcast_words)
-    rows = docs.select("doc_id", "text")
-    if filter_bytes <= max_broadcast_bytes:
-        scored = _score_by_broadcast(rows, model, smoothing, total)
-    else:
-        scored = _score_at_shards(rows, model, smoothing, total)
+    common_words = ship(docs.sparkSession, _common_words(model, max_broadcast_words))
+    scorer = _Scorer(model.order, model.key_mask, smoothing, total, common_words)
+    score = _score_by_broadcast if filter_bytes <= max_broadcast_bytes else _score_at_shards
     scored = materialize_table(
-        scored.withColumn("base", base)
-        .select("doc_id", "score", "base.*")
-        .withColumn("row", F.monotonically_increasing_id())
+        score(docs.select("doc_id", "text"), model, scorer).withColumn(
+            "row", F.monotonically_increasing_id()
+        )
     )
-    gain = F.log10(1 + F.col("count") / smoothing.added)
     rare = (
-        scored.select("row", F.explode("others").alias("key"))
-        .groupBy("row", "key")
-        .agg(F.count("*").alias("uses"))
-        .join(model.vocabulary, "key")
+        scored.select("row", F.inline("others"))
+        .join(model.vocabulary, "key", "left")
         .groupBy("row")
-        .agg(F.sum("uses").alias("rare_known"), F.sum(F.col("uses") * gain).alias("rare_gain"))
+        .agg(
+            F.sum(F.when(F.isnull("count"), F.col("uses"))).alias("n_unknown"),
+            F.sum(F.col("uses") * F.log10(1 + F.col("count") / smoothing.added)).alias("rare_gain"),
+        )
     )
     if_unknown = F.col("n_tokens") * math.log10(smoothing.added / total)
     return (
         scored.join(rare, "row", "left")
-        .fillna(0, ["rare_known", "rare_gain"])
+        .fillna(0, ["n_unknown", "rare_gain"])
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - F.size("others") + F.col("rare_known")).alias("n_known"),
+            (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
             (if_unknown + F.col("gain") + F.col("rare_gain")).alias("base_score"),
             "score",
         )
     )
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row per start mark and token with the n-grams that end there, and the texts' bounds."""
-    split = words.split_words(texts)
-    lengths = np.diff(split.bounds)
-    bounds = words.bounds_of(lengths + 2)
-    stream = np.full(bounds[-1], _END)
-    stream[bounds[:-1]] = _START
-    stream[words.ranges(bounds[:-1] + 1, lengths)] = split.hashes() | np.uint64(1)
-    before = words.ranges(np.zeros_like(lengths), lengths + 2)
-    keys = np.empty((len(stream), order), np.uint64)
-    keys[:, 0] = stream
-    for context in range(1, order):
-        keys[context:, context] = words.window_hashes(stream, context + 1)
-        keys[before < context, context] = _NO_NGRAM
-    return keys, bounds
-
-
 def _fill_shard(mask: np.uint64, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    is_token = (keys & np.uint64(1)).astype(bool) & (keys != _START)
+    is_token = (keys & np.uint64(1)).astype(bool) & (keys != START)
     tokens = words.as_structs(key=keys[is_token].view(np.int64), count=counts[is_token])
     return pa.table(
         {
@@ -173,26 +196,7 @@ def _fill_shard(mask: np.uint64, shard: int, keys: np.ndarray, counts: np.ndarra
     )
 
 
-def _log_probabilities(
-    levels: np.ndarray, bounds: np.ndarray, smoothing: Smoothing, total: float
-) -> pa.Array:
-    """Each text's log10 probability, from the levels of the keys of ``_ngram_keys``."""
-    level = levels[:, 0]
-    probability = (expected_count(level) + smoothing.added) / total
-    for probed in levels.T[1:]:
-        context = np.roll(level, 1)
-        # An n-gram is no commoner than its parts, which removes most false positives.
-        level = np.minimum(probed, np.minimum(context, level))
-        frequency = expected_count(level) / expected_count(np.maximum(context, 1))
-        probability += (context > 0) * smoothing.context_weight * (frequency - probability)
-    logs = np.log10(np.minimum(probability, 1))
-    logs[bounds[:-1]] = 0
-    return pa.array(np.add.reduceat(logs, bounds[:-1]))
-
-
-def _score_by_broadcast(
-    rows: DataFrame, model: NgramModel, smoothing: Smoothing, total: float
-) -> DataFrame:
+def _score_by_broadcast(rows: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
     sizes = np.zeros(model.shard_count, np.int64)
     for shard, length in model.shards.select("shard", F.length("bits")).collect():
         sizes[shard] = length // 8
@@ -201,49 +205,49 @@ def _score_by_broadcast(
     for shard, packed in model.shards.toLocalIterator(prefetchPartitions=True):
         bits[bounds[shard] : bounds[shard + 1]] = np.frombuffer(packed, np.uint64)
     fetch_filter = ship(rows.sparkSession, BloomCounts(bits, bounds))
-    order, mask = model.order, model.key_mask
 
     def probe_filter(texts: pa.Array) -> pa.Array:
-        keys, text_bounds = _ngram_keys(texts, order)
-        encoded = pa.array(keys.ravel()).dictionary_encode()
-        levels = fetch_filter().levels(encoded.dictionary.to_numpy() & mask)
-        levels = levels[encoded.indices.to_numpy()].reshape(keys.shape) * (keys != _NO_NGRAM)
-        return _log_probabilities(levels, text_bounds, smoothing, total)
+        stream = tokenise(texts)
+        probes = pa.array(scorer.probes(stream)).dictionary_encode()
+        levels = fetch_filter().levels(probes.dictionary.to_numpy())
+        return scorer.scores(stream, levels[probes.indices.to_numpy()])
 
-    return rows.withColumn("score", words.text_udf(probe_filter, "double")("text"))
+    scores = words.text_udf(probe_filter, _SCORES)("text")
+    return rows.withColumn("scores", scores).select("doc_id", "scores.*")
 
 
-def _score_at_shards(
-    rows: DataFrame, model: NgramModel, smoothing: Smoothing, total: float
-) -> DataFrame:
-    """Cut the rows into blocks that each ask the shards once, and score a block on its answers."""
-    order, mask, shard_count = model.order, model.key_mask, model.shard_count
+def _score_at_shards(rows: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
+    """Cut the rows into blocks that each ask the shards once, and score a block on its answers.
+
+    A block is named after its first row, which carries its questions and its packed tokens.
+    """
+    shard_count = model.shard_count
     spans = key_packs.round_spans(shard_count)
 
     def ask_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.chunks(batch["text"], key_packs.CHUNK_BYTES):
                 block = batch[part]
-                keys, _ = _ngram_keys(block["text"], order)
-                questions = shard_probes.ask(keys & mask, shard_count, spans[0]).to_struct_array()
-                # A block is named after its first row, and that row carries its questions.
-                bounds = np.append(0, np.full(len(block), len(questions)))
+                stream = tokenise(block["text"])
+                questions = shard_probes.ask(scorer.probes(stream), shard_count, spans[0])
                 yield (
-                    block.drop_columns("row")
+                    block.drop_columns("text")
                     .append_column("asker", pa.repeat(block["row"][0], len(block)))
-                    .append_column("questions", words.as_lists(bounds, questions))
+                    .append_column("tokens", _in_first_row(token_streams.pack(stream), block))
+                    .append_column("questions", _in_first_row(questions.to_struct_array(), block))
                 )
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, bounds = _ngram_keys(block["text"].combine_chunks(), order)
-        levels = shard_probes.levels_of(keys & mask, answers) * (keys != _NO_NGRAM)
-        scores = _log_probabilities(levels, bounds, smoothing, total)
-        return block.drop_columns("asker").append_column("score", scores)
+        stream = token_streams.unpack(block["tokens"].combine_chunks().flatten())
+        scores = scorer.scores(stream, shard_probes.levels_of(scorer.probes(stream), answers))
+        doc_ids = block.select(["row", "doc_id"]).sort_by("row")["doc_id"]
+        return pa.Table.from_struct_array(scores).add_column(0, "doc_id", doc_ids)
 
-    columns = rows.schema.toDDL()
+    doc_id = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
+    carried = f"tokens array<binary>, questions array<struct<{shard_probes.QUESTION}>>"
     blocks = materialize_table(
         rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-            ask_by_block, f"{columns}, asker long, questions array<struct<{shard_probes.QUESTION}>>"
+            ask_by_block, f"{doc_id}, row long, asker long, {carried}"
         )
     )
     asked = blocks.select("asker", F.inline("questions"))
@@ -252,12 +256,17 @@ def _score_at_shards(
         blocks.drop("questions")
         .groupBy("asker")
         .cogroup(answered.groupBy("asker"))
-        .applyInArrow(score_block, f"{columns}, score double")
+        .applyInArrow(score_block, f"{doc_id}, {_SCORES}")
     )
 
 
-def _score_common_words(model: NgramModel, added: float, max_words: int) -> Column:
-    """A text's ``n_tokens``, its common words' ``gain`` over unknown ones, and the ``others``."""
+def _in_first_row(values: pa.Array, block: pa.RecordBatch) -> pa.Array:
+    """A column of lists for the block, of which the first holds all the values."""
+    return words.as_lists(np.append(0, np.full(len(block), len(values))), values)
+
+
+def _common_words(model: NgramModel, max_words: int) -> _CommonWords:
+    """Up to ``max_words`` of the commonest tokens, cut off at a count that is a power of two."""
     level = F.floor(F.log2("count")).alias("level")
     histogram = model.vocabulary.groupBy(level).agg(F.count("*")).collect()
     lowest, room = math.inf, max_words
@@ -266,24 +275,4 @@ def _score_common_words(model: NgramModel, added: float, max_words: int) -> Colu
         if room >= 0 and 2**step >= _COMMON_FROM:
             lowest = step
     common = model.vocabulary.where(level >= lowest).toArrow().sort_by("key")
-    table = _CommonWords(*(np.append(common[name].to_numpy(), 0) for name in ("key", "count")))
-    fetch_table = ship(model.vocabulary.sparkSession, table)
-
-    def count_common_words(texts: pa.Array) -> pa.Array:
-        known, counts = fetch_table().keys, fetch_table().counts
-        keys, bounds = _ngram_keys(texts, 1)
-        tokens = np.delete(keys[:, 0], bounds[:-1]).view(np.int64)
-        bounds = bounds - np.arange(len(bounds))
-        encoded = pa.array(tokens).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        places = np.searchsorted(known[:-1], distinct)
-        gains = np.log10(1 + counts[places] * (known[places] == distinct) / added)
-        gains = gains[encoded.indices.to_numpy()]
-        return words.as_structs(
-            n_tokens=np.diff(bounds),
-            gain=np.add.reduceat(gains, bounds[:-1]),
-            others=words.as_lists(words.bounds_of(gains == 0)[bounds], tokens[gains == 0]),
-        )
-
-    returns = "struct<n_tokens: long, gain: double, others: array<long>>"
-    return words.text_udf(count_common_words, returns)("text")
+    return _CommonWords(*(np.append(common[name].to_numpy(), 0) for name in ("key", "count")))

@@ -3,8 +3,8 @@
 An asker, such as a block of texts, sends its distinct keys in sorted packs, so a frequent n-gram
 costs one key per asker. Only levels come back, in the order in which they were asked for.
 
-Where keys travel in rounds, a relay merges the packs that reach it and asks in its turn. The
-answers return the way that the questions came.
+Where keys travel in rounds, a relay merges the packs that reach it and asks in its turn. Of each
+question it keeps only the places of its keys among the merged ones, to hand the answers back by.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,19 +53,30 @@ def answer(
         return materialize_table(dealt.cogroup(copies).applyInArrow(_probe, _ANSWERS))
 
     def relay(packs: pa.Table) -> pa.Table:
-        merged = ask(np.concatenate(key_packs.unpack_keys(packs["keys"])), shard_count, spans[1])
-        return pa.table(merged).add_column(0, "asker", pa.repeat(packs["lane"][0], len(merged)))
-
-    relayed = materialize_table(dealt.applyInArrow(relay, f"asker long, {QUESTION}"))
-    answers = answer(relayed, shards, shard_count, spans[1:]).groupBy("asker")
-    return materialize_table(dealt.cogroup(answers).applyInArrow(_hand_back, _ANSWERS))
+        """The lane's own questions, and with their ``lane`` those that wait for its answers."""
+        received = key_packs.unpack_keys(packs["keys"])
+        merged = _distinct(np.concatenate(received))
+        own = pa.table(ask(merged, shard_count, spans[1]))
+        own = own.add_column(0, "asker", pa.repeat(packs["lane"][0], len(own)))
+        places = [key_packs.pack_keys(merged.searchsorted(k).view(np.uint64)) for k in received]
+        waiting = packs.drop_columns("keys").append_column("keys", pa.array(places))
+        return pa.concat_tables([own, waiting], promote_options="default")
+
+    relayed = materialize_table(dealt.applyInArrow(relay, f"asker long, {QUESTION}, lane long"))
+    onward = relayed.where(F.isnull("lane")).drop("lane")
+    answers = answer(onward, shards, shard_count, spans[1:]).groupBy("asker")
+    waiting = relayed.where(F.isnotnull("lane")).groupBy("lane")
+    return materialize_table(waiting.cogroup(answers).applyInArrow(_hand_back, _ANSWERS))
 
 
 def levels_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The level of each of the keys that one asker gave to ``ask``, from all its answers."""
+    return _in_key_order(answers)[np.unique(keys, return_inverse=True)[1]]
+
+
+def _in_key_order(answers: pa.Table) -> np.ndarray:
     packs = answers.sort_by("shard")["levels"].to_pylist()
-    levels = np.concatenate([key_packs.unpack(packed, np.int8) for packed in packs])
-    return levels[np.unique(keys, return_inverse=True)[1]].reshape(keys.shape)
+    return np.concatenate([key_packs.unpack(packed, np.int8) for packed in packs])
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -78,8 +89,8 @@ def _probe(questions: pa.Table, shard: pa.Table) -> pa.Table:
     return _reply(questions, BloomCounts(bits, np.array([0, len(bits)])).levels)
 
 
-def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
-    return _reply(questions, lambda keys: levels_of(keys, answers))
+def _hand_back(waiting: pa.Table, answers: pa.Table) -> pa.Table:
+    return _reply(waiting, lambda places: _in_key_order(answers)[places])
 
 
 def _reply(questions: pa.Table, look_up: Callable[[np.ndarray], np.ndarray]) -> pa.Table:

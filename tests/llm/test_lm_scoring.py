@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockcast.llm import jobs, key_packs, shard_probes
+from stockcast.llm import jobs, key_packs, shard_probes, token_streams
 from stockcast.llm.bloom_counts import BloomCounts, build_shard, key_mask, shard_of
 from stockcast.llm.lm_scoring import fit_ngram_model, score_documents
 from tests.compare import assert_same_rows, by_key, records
@@ -74,6 +74,14 @@ def test_shortened_keys_keep_their_shards_rarely_collide_and_pack_small():
     assert len(key_packs.pack_keys(short)) < 2.5 * len(keys)
 
 
+def test_token_streams_survive_packing():
+    texts = [*ODD_TEXTS, " ".join(prose(3, 5000, vocabulary=700))]
+    stream = token_streams.tokenise(pa.array(texts))
+    restored = token_streams.unpack(token_streams.pack(stream))
+    assert np.diff(restored.bounds).tolist() == [len(plain_words(text)) + 2 for text in texts]
+    assert np.array_equal(restored.keys[restored.codes], stream.keys[stream.codes])
+
+
 def test_sample_documents(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(small_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
@@ -104,6 +112,18 @@ def test_trigrams_on_odd_rows_with_and_without_broadcasts(spark, monkeypatch):
     assert_same_rows(records(sharded), rows)
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_a_score_does_not_depend_on_the_texts_beside_it(spark, monkeypatch, order):
+    texts = [None, "a", *(" ".join(prose(n % 7, 3 * n, vocabulary=12)) for n in range(30))]
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
+    model = fit_ngram_model(docs, order)
+    together, plain = records(score_documents(docs, model)), PlainModel(texts, order)
+    for row in together:
+        plain.check(row, texts[row["doc_id"]])
+    monkeypatch.setattr(key_packs, "CHUNK_BYTES", 300)
+    assert_same_rows(records(score_documents(docs, model, max_broadcast_bytes=0)), together)
+
+
 def test_several_rounds_give_the_same_filter_and_scores(spark, monkeypatch):
     docs = documents(spark, [(n, " ".join(prose(n % 40, 300, vocabulary=90))) for n in range(60)])
     direct = fit_ngram_model(docs, shard_bytes=12_000)
