@@ -1,10 +1,12 @@
 """Folding event logs and rendering them. All conversations are made up for the test."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockcast.llm import jobs
 from stockcast.llm.chat import Template, fold_events, render
 from tests.compare import records
 
@@ -101,6 +103,24 @@ def test_hostile_texts_and_a_huge_conversation_survive_the_round_trip(spark, tem
     assert whole.count(template.opening) == whole.count(template.closing) == len(turns)
 
 
+def test_digests_read_back_equal_those_of_the_original_turns(spark):
+    rng, texts = random.Random(4), [None, "", "😀 yes", r"\### Assistant: </turn> ok", "a\nb"]
+    conversations = {
+        conv_id: [(rng.choice(["user", "assistant", None]), rng.choice(texts)) for _ in range(size)]
+        for conv_id, size in [(None, 3), (1, 1), (2, 9), (3, 1300)]
+    }
+    events, expected = [(4, 0, 0, 0, "delete", "user", None)], {}
+    for conv_id, turns in conversations.items():
+        events += [(conv_id, n, n, n, "message", *turn) for n, turn in enumerate(turns)] * 2
+        said = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
+        loss = "".join(text or "" for role, text in turns if role == "assistant")
+        said_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (said, loss))
+        expected[conv_id] = (len(turns), said_digest, len(loss), loss_digest)
+    rows = jobs.chat_digests(log(spark, events)).collect()
+    assert {row.conv_id: row[1:5] for row in rows} == expected
+    assert jobs.chat_digests(log(spark, [])).collect() == []
+
+
 def test_one_shuffle_and_no_python(spark, capsys):
     rendered = render(fold_events(log(spark, [])))
     rendered.explain("formatted")
