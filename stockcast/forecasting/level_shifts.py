@@ -3,14 +3,14 @@
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.forecasting.batches import fit_per_series
 from stockcast.functions.numbers import NOISE, without_noise
 from stockcast.functions.series import array_mean
 from stockcast.functions.weeks import add_weeks
-from stockcast.operators.panel import require_history
+from stockcast.operators.panel import require_history, starting_at
 from stockcast.settings import DEFAULTS, Settings
 
 
@@ -24,12 +24,10 @@ def level_shifts(
     equal cuts, that with the longest last period wins, and so on backwards. A series without noise,
     or with an infinite week, is one period.
     """
-    solver = partial(_best_starts, min_weeks=min_weeks, caution=caution)
-    fit = fit_per_series(solver, {"starts": "array<int>"}, F.col("units"))
     start, end = F.col("start"), F.coalesce(F.get("starts", F.col("period") + 1), F.size("units"))
     return (
         require_history(series, settings.min_series_weeks)
-        .withColumn("starts", F.coalesce(fit["starts"], F.lit([0])))
+        .withColumn("starts", _period_starts(min_weeks, caution))
         .select("*", F.posexplode_outer("starts").alias("period", "start"))
         .select(
             "product_id",
@@ -41,6 +39,24 @@ def level_shifts(
     )
 
 
+def since_last_shift(
+    series: DataFrame, min_weeks: int = 4, caution: float = 3.0, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The series in which ``level_shifts`` finds several periods, each cut to the last of them."""
+    shifted = (
+        require_history(series, settings.min_series_weeks)
+        .withColumn("start", F.element_at(_period_starts(min_weeks, caution), -1))
+        .where(F.col("start") > 0)
+    )
+    return starting_at(shifted, add_weeks("first_week", F.col("start"))).drop("start")
+
+
+def _period_starts(min_weeks: int, caution: float) -> Column:
+    solver = partial(_best_starts, min_weeks=min_weeks, caution=caution)
+    fit = fit_per_series(solver, {"starts": "array<int>"}, F.col("units"))
+    return F.coalesce(fit["starts"], F.lit([0]))
+
+
 def _best_starts(units: np.ndarray, min_weeks: int, caution: float) -> dict[str, list]:
     count, weeks = units.shape
     noise = (np.diff(units) ** 2).mean(axis=1) / 2

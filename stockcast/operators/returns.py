@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.numbers import NOISE
+from stockcast.functions.numbers import NOISE, clamp_non_negative, total, without_noise
+from stockcast.operators.sales import WEEK_KEY
 from stockcast.storage import materialize, materialize_measuring, materialize_table
 
 _ACCOUNT = ("product_id", "customer_id")
@@ -76,6 +77,34 @@ def match_returns(lines: DataFrame, lines_per_slice: int = 1_000_000) -> DataFra
     )
 
 
+def net_weekly_sales(lines: DataFrame, matches: DataFrame) -> DataFrame:
+    """Weekly sales with each return of ``matches`` taken out of the week of the sale it undoes.
+
+    ``booked_units`` is the usual figure, in which a return counts in its own week. Of a week's
+    sales, later returns took back ``undone_units`` and customers kept ``net_units``, which is never
+    negative. The week's returns that no sale covers are ``unmatched_units``. Over all weeks of a
+    product, net less unmatched units equal the booked ones.
+    """
+    quantity, units, matched = F.col("product_qty"), F.col("units"), F.isnotnull("sale_so")
+    booked = lines.select(*WEEK_KEY, quantity, clamp_non_negative(quantity).alias("sold"))
+    returned = matches.select(
+        "product_id",
+        F.coalesce("sale_week", "return_week").alias("week_start"),
+        F.when(matched, units).alias("undone"),
+        F.when(~matched, units).alias("unmatched"),
+    )
+    return (
+        booked.unionByName(returned, allowMissingColumns=True)
+        .groupBy(*WEEK_KEY)
+        .agg(
+            total(quantity).alias("booked_units"),
+            total("undone").alias("undone_units"),
+            total("unmatched").alias("unmatched_units"),
+            clamp_non_negative(without_noise(total("sold") - total("undone"))).alias("net_units"),
+        )
+    )
+
+
 def _routes(left: DataFrame) -> DataFrame:
     """For each account and slice, whether it ``owes``, and the ``earlier`` slice to draw on."""
     units, in_order = F.col("units"), Window.partitionBy(*_ACCOUNT).orderBy("slice")

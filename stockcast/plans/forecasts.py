@@ -7,6 +7,7 @@ from stockcast.forecasting import (
     arma_likelihood,
     hierarchy,
     intermittent,
+    last_level,
     models,
     repaired,
     single_models,
@@ -59,6 +60,14 @@ def forecast_repaired_demand(
     return repaired.forecast_both_ways(repaired.repair_series(series, outliers, lost), settings)
 
 
+def forecast_from_last_level(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Forecast from only the weeks since the last level shift, beside that from all history."""
+    series = Inputs(spark, data_dir, settings).series(UNITS_AND_CUSTOMERS)
+    return last_level.forecast_from_last_level(series, settings)
+
+
 def forecast_vendor_hierarchy(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from stockcast.operators import baskets, class_history, returns, rotation, sales
 from stockcast.operators.sales import FIRST_VALUES, LINE_KEY, consolidate_order_lines
 from stockcast.plans.inputs import Inputs
 from stockcast.settings import DEFAULTS, Settings
+from stockcast.storage import materialize_table
 
 
 def order_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,6 +60,15 @@ def match_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return returns.match_returns(consolidate_order_lines(movements, settings))
 
 
+def net_weekly_sales(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What customers kept of each week's sales, once later returns are traced back to them."""
+    movements = Inputs(spark, data_dir).table("movements")
+    lines = materialize_table(consolidate_order_lines(movements, settings).drop("mov_id", "wh_id"))
+    return returns.net_weekly_sales(lines, returns.match_returns(lines))
+
+
 def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten closest companions on sales orders."""
     movements = Inputs(spark, data_dir).table("movements")

@@ -9,6 +9,7 @@ import pytest
 from pytest import approx
 
 from stockcast.forecasting import hierarchy, tournament
+from stockcast.forecasting.last_level import forecast_from_last_level
 from stockcast.forecasting.level_shifts import level_shifts
 from stockcast.forecasting.models import CHEAP_MODELS
 from stockcast.operators.baskets import closest_companions
@@ -58,6 +59,24 @@ def test_returns_reach_back_across_the_slices_of_a_huge_account(spark, tmp_path)
     assert_same_rows(records(matches), plain_matches(data_dir))
 
 
+@pytest.mark.parametrize("folder", ["medium_dir", "messy_dir", "empty_dir"])
+def test_net_sales_are_weekly_sales_with_the_returns_moved(spark, request, folder):
+    data_dir, weeks = request.getfixturevalue(folder), {}
+    for week in query(statement("weekly_sales"), data_dir):
+        key = {name: week[name] for name in ("product_id", "week_start")}
+        figures = {"booked_units": week["units"], "undone_units": 0.0, "unmatched_units": 0.0}
+        weeks[tuple(key.values())] = {**key, **figures, "net_units": week["units"]}
+    for match in plain_matches(data_dir):
+        product_id, units = match["product_id"], match["units"]
+        weeks[product_id, match["return_week"]]["net_units"] += units
+        if match["sale_week"] is None:
+            weeks[product_id, match["return_week"]]["unmatched_units"] += units
+        else:
+            weeks[product_id, match["sale_week"]]["undone_units"] += units
+            weeks[product_id, match["sale_week"]]["net_units"] -= units
+    assert_same_rows(records(sales.net_weekly_sales(spark, data_dir)), list(weeks.values()))
+
+
 def test_oversized_baskets_give_the_same_companions(spark, medium_dir):
     companions = closest_companions(sales.order_lines(spark, medium_dir), tile_size=6)
     assert_same_rows(records(companions), query(statement("products_ordered_together"), medium_dir))
@@ -109,6 +128,36 @@ def test_periods_cover_every_series(spark, medium_dir, medium_units, empty_dir):
     assert demand.demand_level_shifts(spark, empty_dir).collect() == []
 
 
+def test_weeks_before_the_last_shift_do_not_reach_the_forecast(spark):
+    noise = np.random.default_rng(4).integers(3, size=46)
+    levels = {1: [20] * 46, 2: [5] * 20 + [50] * 26, 3: [100] * 40 + [10] * 6}
+    units = {product_id: noise + level for product_id, level in levels.items()}
+    key, outcome = ("product_id", "week_start"), ("forecast", "model", "mse")
+    plain = tournament.forecast_demand(tables.series(spark, units))
+    plain = by_key(records(plain), *key)
+    cut = tournament.forecast_demand(tables.series(spark, {1: units[1], 2: units[2][20:]}))
+    expected = by_key(records(cut), *key)
+    average = {"history_weeks": 6, "model": "MA", "mse": None, "used_fallback": True}
+    average["forecast"] = approx(units[3][-4:].mean(), abs=0.05 + 1e-9)
+
+    rows = by_key(records(forecast_from_last_level(tables.series(spark, units))), *key)
+    assert rows.keys() == plain.keys()
+    for week, row in rows.items():
+        assert row["has_shifted"] == (row["product_id"] != 1)
+        assert all(row[f"whole_{name}"] == plain[week][name] for name in outcome)
+        assert all(row[name] == value for name, value in expected.get(week, average).items())
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "empty_dir"])
+def test_each_forecast_rests_on_the_last_period(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    periods = sorted(demand.demand_level_shifts(spark, data_dir).collect())
+    last_weeks = {period.product_id: period.weeks for period in periods}
+    rows = forecasts.forecast_from_last_level(spark, data_dir).collect()
+    used = Counter((row.product_id, row.history_weeks) for row in rows if row.forecast >= 0)
+    assert used == dict.fromkeys(last_weeks.items(), 4)
+
+
 def assert_nearest_plan(rows):
     """The plan adds up, and no product can move in a direction that brings it nearer."""
     [total] = [row for row in rows if row["grain"] == "total"]
