@@ -14,14 +14,18 @@ from tests.compare import query
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Fixed names, because a session that is already running keeps the folders it started with.
+    shared, events = (tmp_path_factory.getbasetemp() / name for name in ("shared", "events"))
+    for folder in (shared, events):
+        folder.mkdir(exist_ok=True)
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(shared),
             "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.dir": str(events),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
