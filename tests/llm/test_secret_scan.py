@@ -20,7 +20,7 @@ STRONG = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex",
 
 def plain_spans(text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -45,6 +45,13 @@ def test_strong_findings_equal_plain_regular_expressions(spark, tmp_path):
         assert set(spans) <= set(row["spans"].split(","))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    documents(spark, [(1, f'😀 token = "{HEX}"')]).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = records(jobs.secret_findings(spark, str(tmp_path)))
+    assert row["spans"] == "assign:2:43,hex:11:43"
+    assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
+
+
 def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
     cases = {
         f"build {OPAQUE} at https://ci.example": [],
