@@ -1,12 +1,17 @@
 """Which products are ordered together.
 
-Pairs are counted basket by basket, inside the task that holds the basket. An oversized basket, such
-as a placeholder order with much of the catalogue on it, would give far too many. But two products
+A pair is counted in the task that holds its rarer product, which gets the commoner products of each
+of its baskets as one array. So a best-seller draws little work, and the many pairs that share too
+few baskets are dropped without ever being shuffled.
+
+An oversized basket, such as a placeholder order, would still give far too many. But two products
 that share three baskets share one besides any two of them. So each product's largest oversized
 baskets propose no pair, and are only looked up for the pairs that its other baskets propose. Any
 further oversized basket is cut into tiles that different tasks pair up. The counts stay exact.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from stockcast.storage import materialize, materialize_measuring, materialize_ta
 
 _BASKET = ["so", "customer_id"]
 _PAIR = ["product_id", "companion_id"]
+# Few enough for a task to count them in memory.
+_PAIRS_PER_TASK = 1_000_000
 
 
 def closest_companions(
@@ -28,18 +35,22 @@ def closest_companions(
     """
     is_kept = F.nanvl("product_qty", F.lit(0.0)) > NOISE
     items = materialize_table(lines.where(is_kept).select(*_BASKET, "product_id"))
+    size = F.col("size")
     sizes, seen = materialize_measuring(
         items.groupBy(*_BASKET).agg(F.count("*").alias("size")),
         baskets=F.count("*"),
-        largest=F.max("size"),
+        largest=F.max(size),
+        pairs=F.sum(F.when(size <= tile_size, size * (size - 1) / 2)),
     )
+    held = materialize(items.groupBy("product_id").count())
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil((seen["pairs"] or 0) / _PAIRS_PER_TASK), cores)
     if (seen["largest"] or 0) <= tile_size:
-        shared = _count_within(items)
+        shared = _count_within(items, held.withColumn("needed", F.lit(min_shared)), tasks)
     else:
-        oversized = sizes.where(F.col("size") > tile_size)
-        shared = _count_sparingly(items, oversized, min_shared - 1, tile_size)
+        oversized = sizes.where(size > tile_size)
+        shared = _count_sparingly(items, held, oversized, min_shared - 1, tile_size, tasks)
 
-    held = materialize(items.groupBy("product_id").count())
     both, own, other = F.col("shared_baskets"), F.col("own"), F.col("other")
     similarity = both / (own + other - both)
     closest = Window.partitionBy("product_id").orderBy(similarity.desc(), "companion_id")
@@ -59,14 +70,26 @@ def closest_companions(
     )
 
 
-def _count_within(items: DataFrame) -> DataFrame:
-    """The shared baskets of every pair, counted one way round and then listed both ways."""
-    baskets = items.groupBy(*_BASKET).agg(F.sort_array(F.collect_list("product_id")).alias("all"))
+def _count_within(items: DataFrame, products: DataFrame, tasks: int) -> DataFrame:
+    """The shared baskets of pairs, counted one way round and then listed both ways.
+
+    ``products`` gives each one's ``count`` of baskets, and the shared ones ``needed`` by its pairs.
+    """
+    members = items.join(products.where("count >= needed"), "product_id")
+    member = F.struct("count", "product_id", "needed")
+    baskets = members.groupBy(*_BASKET).agg(
+        F.sort_array(F.collect_list(member), asc=False).alias("all")
+    )
+    commoner = F.slice("ids", 1, F.col("place")).alias("commoner")
     counts = (
-        baskets.select("all", F.posexplode("all").alias("place", "a"))
-        .select("a", F.explode(F.slice("all", 1, F.col("place"))).alias("b"))
-        .groupBy("a", "b")
+        baskets.selectExpr("`all`.product_id AS ids", "posexplode(`all`) AS (place, a)")
+        .where(F.col("place") > 0)
+        .select(F.col("a.product_id").alias("a"), "a.needed", commoner)
+        .repartition(tasks, "a")
+        .select("a", "needed", F.explode("commoner").alias("b"))
+        .groupBy("a", "b", "needed")
         .count()
+        .where("count >= needed")
     )
     return counts.selectExpr("stack(2, a, b, b, a)", "count").toDF(*_PAIR, "shared_baskets")
 
@@ -78,7 +101,12 @@ def _add(counts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _count_sparingly(
-    items: DataFrame, oversized: DataFrame, deferred: int, tile_size: int
+    items: DataFrame,
+    held: DataFrame,
+    oversized: DataFrame,
+    deferred: int,
+    tile_size: int,
+    tasks: int,
 ) -> DataFrame:
     """The shared baskets of every pair that has more than ``deferred``, and of some others."""
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), *_BASKET)
@@ -99,7 +127,11 @@ def _count_sparingly(
         .withColumn("companion_id", F.explode("products"))
         .where("product_id != companion_id")
     )
-    ordinary = _count_within(items.join(oversized, _BASKET, "left_anti"))
+    # Each oversized basket of a product can make up for one ordinary basket that a pair lacks.
+    spare = members.groupBy("product_id").agg(F.count("*").alias("spare"))
+    needed = deferred + 1 - F.coalesce("spare", F.lit(0))
+    products = held.join(spare, "product_id", "left").withColumn("needed", needed)
+    ordinary = _count_within(items.join(oversized, _BASKET, "left_anti"), products, tasks)
     proposed = materialize_table(_add(ordinary, across_tiles))
 
     holders = members.select(*_BASKET, F.col("product_id").alias("companion_id"))
