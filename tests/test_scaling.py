@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast import storage
 from stockcast.forecasting import tournament
-from stockcast.operators.panel import UNITS_AND_CUSTOMERS
+from stockcast.operators.panel import UNITS_AND_CUSTOMERS, fitting_tasks
 from stockcast.operators.products import attach_product_labels, product_labels
 from stockcast.plans import backtests, demand, forecasts, quality, reports, sales, stock
 from stockcast.plans.inputs import Inputs
@@ -58,6 +58,11 @@ def test_tournament_is_one_stage_that_runs_each_solver_once_per_fit(spark, small
     assert text.count(") ArrowEvalPython") == 2 and text.count("fit(") == 6
 
 
+@pytest.mark.parametrize("products", [30_000, 300_000, 2_000_000])
+def test_a_fitting_task_does_not_grow_with_the_catalogue(spark, products):
+    assert products / fitting_tasks(spark, products) <= 2_500
+
+
 def test_cheap_forecast_needs_no_python_worker(spark, small_dir, plan):
     assert "Python" not in plan(forecasts.forecast_demand_fast(spark, small_dir))
 
