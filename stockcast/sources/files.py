@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from stockcast import storage
 
-# A minute or so of decoding.
-BYTES_PER_TASK = 32 << 20
+# Spark hands all the files of a task to the decoder as one batch, so this bounds its memory.
+BYTES_PER_TASK = 4 << 20
 FILES_PER_TASK = 2000
 
 _BYTES_PER_BATCH = 8 << 20

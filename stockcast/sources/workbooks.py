@@ -87,9 +87,11 @@ def sheet_rows(decoded: DataFrame, kind: str) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for file in batch.to_pylist() for row in _decode_file(file))
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _DECODED)
+    """Only one file and one batch of its rows are ever held as Python objects."""
+    files = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
+    rows = (row for file in files for row in _decode_file(file))
+    while len(chunk := pa.RecordBatch.from_pylist(list(islice(rows, _ROWS_PER_BATCH)), _DECODED)):
+        yield chunk
 
 
 def _decode_file(file: dict) -> Iterator[dict]:
