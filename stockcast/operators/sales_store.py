@@ -19,7 +19,6 @@ from stockcast.operators.sales import (
 )
 from stockcast.sources.batch_tables import KeyedTable
 from stockcast.sources.sorted_tables import SortedTable
-from stockcast.storage import materialize
 
 WEEKLY_MEASURES = {"units": "double", "customers": "bigint", "order_count": "bigint"}
 STORED_WEEK = {
@@ -81,7 +80,9 @@ class SalesStore:
     def merge(self, movements: DataFrame, batch_id: int) -> None:
         """Apply a batch of moves. Repeating the call finishes a stopped merge and no more."""
         if not self.lines.has_applied(batch_id):
-            self.lines.upsert(self._revised_lines(movements), batch_id)
+            parts = line_parts(movements)
+            [count] = parts.agg(F.approx_count_distinct(F.xxhash64(*LINE_KEY))).first()
+            self.lines.upsert(self._revised_lines(parts), batch_id, expected_rows=count)
         self.update_weeks()
 
     def replace_lines(self, lines: DataFrame, batch_id: int) -> None:
@@ -143,12 +144,10 @@ class SalesStore:
             .where(F.isnotnull("change_type"))
         )
 
-    def _revised_lines(self, movements: DataFrame) -> DataFrame:
+    def _revised_lines(self, parts: DataFrame) -> DataFrame:
         """The new state of each line in the batch, with the sale that it stood for before."""
-        parts = line_parts(movements)
-        if self.lines.last_batch() is not None:
-            parts = materialize(combine_line_parts(parts))
-        stored = self.lines.read(matching=parts).withColumn("old_sale", F.struct(*_SALE))
+        keys = parts.select(*LINE_KEY).distinct()
+        stored = self.lines.read(matching=keys).withColumn("old_sale", F.struct(*_SALE))
         old_sale = F.struct(*(F.max(f"old_sale.{name}") for name in _SALE)).alias("old_sale")
         lines = combine_line_parts(parts.unionByName(stored, allowMissingColumns=True), old_sale)
         return lines.withColumn("week_start", line_week())

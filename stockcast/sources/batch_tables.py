@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from stockcast import storage
 from stockcast.sources.schemas import Schema, ddl
 
+COMPRESSION = "zstd"
+
 _MAX_BROADCAST_KEY_BYTES = 16 << 20
 
 
@@ -111,12 +113,15 @@ class UpsertTable(ABC):
         number, done = F.col(running_number), self.last_batch()
         return number <= batch_id if done is None else (number > done) & (number <= batch_id)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows`` by key. A row whose ``deleted`` is true removes its key."""
+    def upsert(self, rows: DataFrame, batch_id: int, **sizing: int) -> None:
+        """Insert or replace ``rows`` by key. A row whose ``deleted`` is true removes its key.
+
+        ``sizing`` holds any hints that the kind of table takes for laying out its files.
+        """
         if self.has_applied(batch_id):
             return
         head = self._head()
-        contents = self._write(self._stamp(rows, batch_id), batch_id, head)
+        contents = self._write(self._stamp(rows, batch_id), batch_id, head, **sizing)
         commit = Commit(batch_id, head.batch, contents)
         storage.publish_text(self._spark, self._commit_path(batch_id), json.dumps(vars(commit)))
 
@@ -210,9 +215,11 @@ class KeyedTable(UpsertTable):
         layout, written = commit.contents["layout"], commit.contents["parts"]
         if matching is None or not written:
             return self._live(self._open(commit, written if parts is None else parts), commit)
-        keys = matching.select(*self._key).distinct()
-        key_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        keys, key = matching.select(*self._key), F.struct(*self._key)
+        # An estimate is enough to choose the join, and it spares a shuffle of the keys.
+        key_bytes = F.approx_count_distinct(F.xxhash64(key)) * F.max(F.octet_length(F.to_json(key)))
         touched = dict(keys.groupBy(F.expr(layout)).agg(key_bytes).collect())
+        keys = keys.distinct()
         if sum(touched.values()) <= _MAX_BROADCAST_KEY_BYTES:
             keys = F.broadcast(keys)
         return self._live(self._open(commit, touched).join(keys, self._key, "left_semi"), commit)
@@ -226,7 +233,7 @@ class KeyedTable(UpsertTable):
         written = rows.unionByName(gathered, allowMissingColumns=True)
         by_part = written.withColumn("part", F.expr(layout)).hint("rebalance", "part")
         writer = by_part.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("part").parquet(self._folder(batch_id))
+        writer.partitionBy("part").parquet(self._folder(batch_id), compression=COMPRESSION)
 
         parts = {part: batches for part, batches in held.items() if part not in spread}
         for path in storage.list_paths(self._spark, f"{self._folder(batch_id)}/part=*"):

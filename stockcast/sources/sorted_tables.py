@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.operators.ordering import running_totals
-from stockcast.sources.batch_tables import Commit, UpsertTable
+from stockcast.sources.batch_tables import COMPRESSION, Commit, UpsertTable
 from stockcast.sources.schemas import Schema
 from stockcast.storage import local_table, materialize_measuring
 
@@ -40,6 +40,9 @@ class SortedTable(UpsertTable):
     Late keys leave files with wide ranges, and small batches leave small files. Once ``max_pile``
     of either have gathered, the next batch merges them, but never more than ``max_pile`` full
     files' worth, so no batch rewrites the table.
+
+    ``upsert`` stores its rows first, to count them and to read them twice. Where they come straight
+    from a shuffle, which Spark reads again anyway, an estimate in ``expected_rows`` spares that.
     """
 
     def __init__(
@@ -64,14 +67,18 @@ class SortedTable(UpsertTable):
         rows = self._open(self._touched(ranges, keys)).join(keys, keys.columns, "left_semi")
         return self._live(rows, head)
 
-    def _write(self, rows: DataFrame, batch_id: int, head: Commit) -> list[_Range]:
+    def _write(
+        self, rows: DataFrame, batch_id: int, head: Commit, expected_rows: int | None = None
+    ) -> list[_Range]:
         ranges, folder = [_Range(*entry) for entry in head.contents], self._folder(batch_id)
-        # Sorting by range reads its input twice, the first time for a sample.
-        rows, seen = materialize_measuring(rows, count=F.count("*"))
-        share = (seen["count"] + sum(entry.rows for entry in ranges)) // _FILES
+        if expected_rows is None:
+            # Sorting by range reads its input twice, the first time for a sample.
+            rows, seen = materialize_measuring(rows, count=F.count("*"))
+            expected_rows = seen["count"]
+        share = (expected_rows + sum(entry.rows for entry in ranges)) // _FILES
         rows_per_file = min(max(share, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
         merged = self._due_for_merging(ranges, rows_per_file)
-        count = seen["count"] + sum(entry.rows for entry in merged)
+        count = expected_rows + sum(entry.rows for entry in merged)
 
         # Deletions are carried along, since a file that stays may hold the rows that they undo.
         written = rows.unionByName(self._newest(self._open(merged), head), allowMissingColumns=True)
@@ -87,7 +94,7 @@ class SortedTable(UpsertTable):
         tasks = min(files, max(cores, math.ceil(count / _MAX_ROWS_PER_FILE)))
         in_order = rows.repartitionByRange(tasks or 1, *self._key).sortWithinPartitions(*self._key)
         writer = in_order.write.option("maxRecordsPerFile", rows_per_file if tasks < files else 0)
-        writer.mode("overwrite").parquet(folder)
+        writer.mode("overwrite").parquet(folder, compression=COMPRESSION)
 
     def _touched(self, ranges: list[_Range], keys: DataFrame) -> list[_Range]:
         """The files whose range holds a key.

@@ -243,3 +243,13 @@ def test_parameter_history_is_seamless_across_slices(spark, spark_settings, tmp_
     data_dir = tables.write(tmp_path, product_revisions=steady + others)
     history = parameter_history(read_table(spark, data_dir, "product_revisions"))
     assert_same_rows(records(history), query(statement("product_parameter_history"), data_dir))
+
+
+def test_a_merge_stages_no_copy_of_its_lines(spark, tmp_path):
+    moves = tables.sales({product: dict.fromkeys(range(10), 2) for product in range(40)})
+    store = SalesStore(spark, str(tmp_path))
+    store.merge(tables.frame(spark, "movements", moves[:10]), 0)
+    with watch(spark) as activity:
+        store.merge(tables.frame(spark, "movements", moves[10:]), 1)
+    assert activity.rows_read("/staged-") == 0
+    assert tuples(store.weekly_sales().groupBy("units").count()) == [(2.0, 400)]
