@@ -118,12 +118,33 @@ def _routes(left: DataFrame) -> DataFrame:
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match within each pile of a task's sorted rows, and pass on what another slice may need."""
-    if not (batches := list(batches)):
-        return
-    rows = pa.concat_batches(batches)
-    products, customers, slices = (rows[name].to_numpy() for name in _PILE)
-    changes = [keys[1:] != keys[:-1] for keys in (products, customers, slices)]
+    """Settle a task's sorted rows as they come in, holding back only the pile that may go on."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        starts = np.flatnonzero(np.any(_key_changes(batch), axis=0)) + 1
+        if held and _pile_at(held[-1], -1) != _pile_at(batch, 0):
+            starts = np.append(0, starts)
+        if starts.size:
+            whole, batch = pa.concat_batches([*held, batch[: starts[-1]]]), batch[starts[-1] :]
+            yield from _settle_piles(whole, ends_slice=whole["slice"][-1] != batch["slice"][0])
+            held = []
+        held.append(batch)
+    if held:
+        yield from _settle_piles(pa.concat_batches(held), ends_slice=True)
+
+
+def _pile_at(rows: pa.RecordBatch, row: int) -> list[int]:
+    return [rows[name][row].as_py() for name in _PILE]
+
+
+def _key_changes(rows: pa.RecordBatch) -> list[np.ndarray]:
+    """For each column of a pile's key, whether it changes from a row to the next."""
+    return [keys[1:] != keys[:-1] for keys in (rows[name].to_numpy() for name in _PILE)]
+
+
+def _settle_piles(rows: pa.RecordBatch, ends_slice: bool) -> Iterator[pa.RecordBatch]:
+    """Match within each of some whole piles, and pass on what another slice may need."""
+    changes = _key_changes(rows)
     piles, left = np.append(0, np.any(changes, axis=0).cumsum()), rows["units"].to_numpy().copy()
 
     matches, stack = [], []
@@ -138,7 +159,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stack.pop()
 
     # Only the last account of a slice can have later returns elsewhere.
-    runs_on = np.isin(piles, piles[np.append(changes[-1], True)])
+    runs_on = np.isin(piles, piles[np.append(changes[-1], ends_slice)])
     is_open = (left < -NOISE) | ((left > NOISE) & runs_on)
     matches += [(row, left[row], None) for row in np.flatnonzero(is_open)]
     if matches:
