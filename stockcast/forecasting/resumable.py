@@ -1,6 +1,7 @@
 """A forecast run that saves its work as it goes and can be started again after a stop."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from stockcast.forecasting.tournament import forecast_demand
 from stockcast.operators.panel import fitting_tasks, require_history
 from stockcast.settings import DEFAULTS, Settings
 from stockcast.sources.batch_tables import BatchTable
+from stockcast.storage import materialize_table
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +27,8 @@ SAVED_FORECAST = {
 }
 # Batch 20003 is chunk 3 of run 2.
 MAX_CHUNKS = 10_000
+# A minute or two of model fitting for each core, which is all that a stop costs.
+_CHUNK_SERIES_PER_CORE = 10_000
 
 
 def save_forecasts(
@@ -62,15 +66,19 @@ def save_forecasts(
     if count == 0:
         return table.read()
 
-    pending = products.where(is_pending).drop("saved_from")
     run_no = max(saved, default=0) // MAX_CHUNKS + 1
-    waves = fitting_tasks(spark, count) // spark.sparkContext.defaultParallelism
-    chunks = min(max(min_chunks, waves), MAX_CHUNKS)
+    cores = spark.sparkContext.defaultParallelism
+    chunks = min(max(min_chunks, math.ceil(count / (cores * _CHUNK_SERIES_PER_CORE))), MAX_CHUNKS)
+    pending = products.where(is_pending).drop("saved_from").withColumn("slot", slot)
+    if len(range(chunks)[:stop_after]) > 1:
+        # Stored by range, so that a chunk reads its own series and not all of them again.
+        pending = materialize_table(pending.repartitionByRange(chunks * cores, "slot"))
     tasks = fitting_tasks(spark, count // chunks)
     edges = [low + (high + 1 - low) * chunk // chunks for chunk in range(chunks + 1)]
     for chunk in range(chunks)[:stop_after]:
-        share = pending.where(slot.between(edges[chunk], edges[chunk + 1] - 1))
-        rows = forecast_demand(share.repartition(tasks, "product_id"), models, settings)
+        share = pending.where(F.col("slot").between(edges[chunk], edges[chunk + 1] - 1))
+        by_product = share.drop("slot").repartition(tasks, "product_id")
+        rows = forecast_demand(by_product, models, settings)
         table.append(rows.withColumn("run_no", F.lit(run_no)), run_no * MAX_CHUNKS + chunk)
         logger.info("Run %d saved chunk %d of %d", run_no, chunk + 1, chunks)
     return table.read()

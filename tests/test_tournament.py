@@ -16,6 +16,7 @@ from stockcast.plans import backtests, forecasts, reports
 from stockcast.plans.inputs import Inputs
 from stockcast.plans.sql import statement
 from tests import plain_models, tables
+from tests.activity import watch
 from tests.compare import assert_same_rows, by_key, query, records
 
 NAMES = [model.name for model in models.ALL_MODELS]
@@ -232,3 +233,11 @@ def test_two_sittings_share_even_very_few_products(spark, tmp_path, products, ru
     moves = tables.sales({p: dict.fromkeys(range(18), 3) for p in range(products)})
     rows = in_two_sittings(spark, tables.write(tmp_path, movements=moves), tmp_path)
     assert sorted(row.run_no for row in rows.collect()) == sorted(runs * 4)
+
+
+def test_chunks_do_not_each_read_all_series_again(spark, tmp_path):
+    source, path = f"{tmp_path}/series", f"{tmp_path}/forecast"
+    tables.series(spark, dict.fromkeys(range(30), [10] * 18)).write.parquet(source)
+    with watch(spark) as activity:
+        saved = save_forecasts(spark.read.parquet(source), path, 4, models=[fixed("a", 10.0, 1.0)])
+    assert saved.count() == 120 and activity.rows_read(source) <= 3 * 30
