@@ -41,6 +41,7 @@ HEADERS = {"move_date": "date"}
 MISSING_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 _PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_CELLS = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
 _DECODED = pa.schema(
     {
         "file_path": pa.string(),
@@ -51,10 +52,10 @@ _DECODED = pa.schema(
         "missing_headers": pa.string(),
         "uses_1904": pa.bool_(),
         "sheet_row": pa.int32(),
-        **dict.fromkeys(SHEETS, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))),
+        **dict.fromkeys(SHEETS, _CELLS),
     }
 )
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 2_000
 # The first and last second of the years 1 to 9999, counted from 1899-12-30.
 _FIRST_SECOND, _LAST_SECOND = -693_593 * 86_400, 2_958_466 * 86_400 - 1
 _DAYS_TO_1904 = 1462
@@ -87,34 +88,56 @@ def sheet_rows(decoded: DataFrame, kind: str) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only one file and one batch of its rows are ever held as Python objects."""
-    files = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
-    rows = (row for file in files for row in _decode_file(file))
-    while len(chunk := pa.RecordBatch.from_pylist(list(islice(rows, _ROWS_PER_BATCH)), _DECODED)):
-        yield chunk
+    """Only one file's bytes and one batch of its rows are ever held as Python objects."""
+    for batch in batches:
+        for position in range(len(batch)):
+            yield from _decode_file(batch.slice(position, 1).to_pylist()[0])
 
 
-def _decode_file(file: dict) -> Iterator[dict]:
+def _decode_file(file: dict) -> Iterator[pa.RecordBatch]:
     content, kind = file.pop("file_bytes"), file["sheet_kind"]
     if kind not in SHEETS:
-        yield {**file, "status": UNKNOWN_KIND}
+        yield _decoded(1, **file, status=UNKNOWN_KIND)
         return
     if content is None:
-        yield {**file, "status": NOT_FOUND}
+        yield _decoded(1, **file, status=NOT_FOUND)
         return
+    headers = [HEADERS.get(name, name) for name in SHEETS[kind]]
     try:
-        sheet = xlsx.read_first_sheet(content, [HEADERS.get(name, name) for name in SHEETS[kind]])
+        sheet = xlsx.read_first_sheet(content, headers, _pack)
     except xlsx.UnreadableWorkbook:
-        yield {**file, "status": UNREADABLE}
+        yield _decoded(1, **file, status=UNREADABLE)
         return
     if sheet.missing:
         missing = ",".join(sorted(sheet.missing))
-        yield {**file, "status": MISSING_COLUMNS, "missing_headers": missing}
+        yield _decoded(1, **file, status=MISSING_COLUMNS, missing_headers=missing)
         return
-    yield {**file, "status": OK}
+    yield _decoded(1, **file, status=OK)
     origin = {name: file[name] for name in ("file_path", "file_id")}
-    for number, cells in sheet.rows:
-        yield {**origin, "uses_1904": sheet.uses_1904, "sheet_row": number, kind: cells}
+    for numbers, cells in sheet.rows:
+        columns = {"uses_1904": sheet.uses_1904, "sheet_row": numbers, kind: cells}
+        yield _decoded(len(numbers), **origin, **columns)
+
+
+def _pack(rows: Iterator[xlsx.Row]) -> list[tuple[pa.Array, pa.Array]]:
+    """Rows wait until their whole file has proved sound, and take far less room as Arrow arrays."""
+    packed = []
+    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        numbers, cells = zip(*chunk, strict=True)
+        packed.append((pa.array(numbers, pa.int32()), pa.array(cells, _CELLS)))
+    return packed
+
+
+def _decoded(count: int, **columns: object) -> pa.RecordBatch:
+    """Decoded rows from arrays and from values that all rows share. Other columns are null."""
+
+    def column(field: pa.Field) -> pa.Array:
+        if (given := columns.get(field.name)) is None:
+            return pa.nulls(count, field.type)
+        is_whole = isinstance(given, pa.Array)
+        return given if is_whole else pa.repeat(pa.scalar(given, field.type), count)
+
+    return pa.record_batch(list(map(column, _DECODED)), schema=_DECODED)
 
 
 def _text(cell: str) -> str:
