@@ -49,6 +49,8 @@ _WEEKS_PER_PART = 4
 _BY_PERIOD = f"floor(unix_date(week_start) / {7 * _WEEKS_PER_PART})"
 # What a line contributes to the weekly figures.
 _SALE = ("week_start", "customer_id", "product_qty")
+# A line counts as crowded from about this many moves in a batch, which a sample shows this often.
+_CROWDED_MOVES, _SAMPLED_MOVES = 100_000, 20
 
 
 class SalesStore:
@@ -81,8 +83,10 @@ class SalesStore:
         """Apply a batch of moves. Repeating the call finishes a stopped merge and no more."""
         if not self.lines.has_applied(batch_id):
             parts = line_parts(movements)
-            [count] = parts.agg(F.approx_count_distinct(F.xxhash64(*LINE_KEY))).first()
-            self.lines.upsert(self._revised_lines(parts), batch_id, expected_rows=count)
+            count = parts.count()
+            if count > _CROWDED_MOVES:
+                parts, count = _combine_crowded(parts, count)
+            self.lines.upsert(self._revised_lines(parts, count), batch_id, expected_rows=count)
         self.update_weeks()
 
     def replace_lines(self, lines: DataFrame, batch_id: int) -> None:
@@ -144,13 +148,18 @@ class SalesStore:
             .where(F.isnotnull("change_type"))
         )
 
-    def _revised_lines(self, parts: DataFrame) -> DataFrame:
-        """The new state of each line in the batch, with the sale that it stood for before."""
+    def _revised_lines(self, parts: DataFrame, count: int) -> DataFrame:
+        """The new state of each line in the batch, with the sale that it stood for before.
+
+        One shuffle both brings the parts of a line together and takes the line to its file.
+        """
         keys = parts.select(*LINE_KEY).distinct()
-        stored = self.lines.read(matching=keys).withColumn("old_sale", F.struct(*_SALE))
+        # Cutting ranges reads its input twice. The shuffle keeps that from opening the files again.
+        found = self.lines.read(matching=keys).hint("rebalance")
+        stored = found.withColumn("old_sale", F.struct(*_SALE))
         old_sale = F.struct(*(F.max(f"old_sale.{name}") for name in _SALE)).alias("old_sale")
-        lines = combine_line_parts(parts.unionByName(stored, allowMissingColumns=True), old_sale)
-        return lines.withColumn("week_start", line_week())
+        together = self.lines.by_range(parts.unionByName(stored, allowMissingColumns=True), count)
+        return combine_line_parts(together, old_sale).withColumn("week_start", line_week())
 
     def _moved_sales(self, batch_id: int) -> DataFrame:
         """The sales that a batch of lines brings, with ``sign`` 1, and takes away, with -1."""
@@ -184,3 +193,18 @@ class SalesStore:
             exact_sums.from_digits(F.col("exact_units")).alias("units"),
             (F.col("order_count") == 0).alias("deleted"),
         )
+
+
+def _combine_crowded(parts: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """Combine in advance the parts of lines that would fill a task, and count the parts left.
+
+    The sample only decides where a line is added up, never what it adds up to.
+    """
+    line = F.xxhash64(*LINE_KEY)
+    sample = parts.select(line.alias("line")).sample(_SAMPLED_MOVES / _CROWDED_MOVES, seed=0)
+    crowded = sample.groupBy("line").count().where(F.col("count") >= _SAMPLED_MOVES).collect()
+    if not crowded:
+        return parts, count
+    is_crowded = line.isin([row["line"] for row in crowded])
+    left = parts.where(~is_crowded).unionByName(combine_line_parts(parts.where(is_crowded)))
+    return left, left.count()

@@ -19,8 +19,9 @@ from stockcast.sources.schemas import Schema
 from stockcast.storage import local_table, materialize_measuring
 
 # A table is cut into this many files, as long as that leaves each a sensible number of rows.
+# A task combines and sorts the rows of a file in memory, which sets the upper bound.
 _FILES = 128
-_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 256, 8_000_000
+_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 256, 500_000
 
 
 class _Range(NamedTuple):
@@ -41,8 +42,8 @@ class SortedTable(UpsertTable):
     of either have gathered, the next batch merges them, but never more than ``max_pile`` full
     files' worth, so no batch rewrites the table.
 
-    ``upsert`` stores its rows first, to count them and to read them twice. Where they come straight
-    from a shuffle, which Spark reads again anyway, an estimate in ``expected_rows`` spares that.
+    ``upsert`` stores its rows first, to count them, and then shuffles them into ranges. Rows that
+    were computed within the tasks of ``by_range`` need neither; ``expected_rows`` marks them.
     """
 
     def __init__(
@@ -67,33 +68,47 @@ class SortedTable(UpsertTable):
         rows = self._open(self._touched(ranges, keys)).join(keys, keys.columns, "left_semi")
         return self._live(rows, head)
 
+    def by_range(self, rows: DataFrame, expected_rows: int) -> DataFrame:
+        """Deal rows to the tasks that will write their keys. Grouping them by key is then free."""
+        ranges = [_Range(*entry) for entry in self._head().contents]
+        return self._cut(rows, expected_rows, _rows_per_file(ranges, expected_rows))
+
     def _write(
         self, rows: DataFrame, batch_id: int, head: Commit, expected_rows: int | None = None
     ) -> list[_Range]:
         ranges, folder = [_Range(*entry) for entry in head.contents], self._folder(batch_id)
         if expected_rows is None:
             # Sorting by range reads its input twice, the first time for a sample.
-            rows, seen = materialize_measuring(rows, count=F.count("*"))
-            expected_rows = seen["count"]
-        share = (expected_rows + sum(entry.rows for entry in ranges)) // _FILES
-        rows_per_file = min(max(share, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
-        merged = self._due_for_merging(ranges, rows_per_file)
-        count = expected_rows + sum(entry.rows for entry in merged)
-
-        # Deletions are carried along, since a file that stays may hold the rows that they undo.
-        written = rows.unionByName(self._newest(self._open(merged), head), allowMissingColumns=True)
-        self._write_ranges(written, count, rows_per_file, folder)
+            stored, seen = materialize_measuring(rows, count=F.count("*"))
+            rows, expected_rows = self.by_range(stored, seen["count"]), seen["count"]
+        rows_per_file = _rows_per_file(ranges, expected_rows)
+        if merged := self._due_for_merging(ranges, rows_per_file):
+            # Deletions are carried along, since a file that stays may hold the rows that they undo.
+            carried, count = self._newest(self._open(merged), head), sum(e.rows for e in merged)
+            if expected_rows <= self._max_pile * rows_per_file:
+                # A small batch is sorted in with them, so that it does not start the next pile.
+                expected_rows += count
+                rows = self._cut(rows.unionByName(carried, True), expected_rows, rows_per_file)
+            else:
+                rows = rows.unionByName(self._cut(carried, count, rows_per_file), True)
+        self._write_ranges(rows, expected_rows, rows_per_file, folder)
         bounds = F.count("*"), F.min(self._key[0]), F.max(self._key[0])
         added = self._scan([folder]).groupBy("_metadata.file_name").agg(*bounds).collect()
         kept = sorted(set(ranges) - set(merged))
         return kept + [_Range(count, batch_id, name, low, high) for name, count, low, high in added]
 
+    def _tasks(self, count: int, rows_per_file: int) -> int:
+        files, cores = math.ceil(count / rows_per_file), self._spark.sparkContext.defaultParallelism
+        return min(files, max(cores, math.ceil(count / _MAX_ROWS_PER_FILE))) or 1
+
+    def _cut(self, rows: DataFrame, count: int, rows_per_file: int) -> DataFrame:
+        return rows.repartitionByRange(self._tasks(count, rows_per_file), *self._key)
+
     def _write_ranges(self, rows: DataFrame, count: int, rows_per_file: int, folder: str) -> None:
         """Write one file per task, or several where the files are small."""
-        files, cores = math.ceil(count / rows_per_file), self._spark.sparkContext.defaultParallelism
-        tasks = min(files, max(cores, math.ceil(count / _MAX_ROWS_PER_FILE)))
-        in_order = rows.repartitionByRange(tasks or 1, *self._key).sortWithinPartitions(*self._key)
-        writer = in_order.write.option("maxRecordsPerFile", rows_per_file if tasks < files else 0)
+        several = self._tasks(count, rows_per_file) * rows_per_file < count
+        in_order = rows.sortWithinPartitions(*self._key)
+        writer = in_order.write.option("maxRecordsPerFile", rows_per_file if several else 0)
         writer.mode("overwrite").parquet(folder, compression=COMPRESSION)
 
     def _touched(self, ranges: list[_Range], keys: DataFrame) -> list[_Range]:
@@ -132,3 +147,8 @@ class SortedTable(UpsertTable):
 
     def _open(self, ranges: list[_Range]) -> DataFrame:
         return self._scan([f"{self._folder(entry.batch)}/{entry.name}" for entry in ranges])
+
+
+def _rows_per_file(ranges: list[_Range], new_rows: int) -> int:
+    share = (new_rows + sum(entry.rows for entry in ranges)) // _FILES
+    return min(max(share, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
