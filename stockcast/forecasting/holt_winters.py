@@ -34,6 +34,8 @@ OPTIMAL_FIT = {**_PARAMETERS, "level": "double", "trend": "double", "season": "a
 # Points of the optimal fit's grid along alpha, beta and gamma.
 _FINE_GRID = (17, 6, 6)
 _WEIGHTS_PER_PASS = 128
+# A pass holds an error for each of its weights, series and weeks.
+_SERIES_PER_PASS = 50
 
 
 def holt_winters(units: Column, steps: int, period: int) -> Column:
@@ -95,9 +97,13 @@ def _start_directions(period: int) -> np.ndarray:
 def _grid_errors(units: np.ndarray, grid: np.ndarray, period: int) -> np.ndarray:
     """For each row of weights and each series, the squared error from the best start."""
     response, _ = _smooth(np.zeros(units.shape[1]), grid[:, None], _start_directions(period))
-    errors, _ = _smooth(units, grid[:, None], np.zeros(period + 2))
-    removable = errors[:, :, None] @ np.linalg.qr(response.mT).Q[:, None]
-    return (errors**2).sum(axis=2) - (removable**2).sum(axis=(2, 3))
+    basis, squared = np.linalg.qr(response.mT).Q[:, None], np.empty((len(grid), len(units)))
+    for first in range(0, len(units), _SERIES_PER_PASS):
+        some = slice(first, first + _SERIES_PER_PASS)
+        errors, _ = _smooth(units[some], grid[:, None], np.zeros(period + 2))
+        removable = errors[:, :, None] @ basis
+        squared[:, some] = (errors**2).sum(axis=2) - (removable**2).sum(axis=(2, 3))
+    return squared
 
 
 def _fit_start(units: np.ndarray, weights: np.ndarray, period: int) -> dict[str, np.ndarray]:
