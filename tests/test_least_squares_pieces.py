@@ -20,3 +20,16 @@ def test_a_large_search_works_in_pieces_with_the_same_estimates(monkeypatch):
     assert max(sizes) <= SERIES_PER_BLOCK
     for of_all, of_some in zip(together, alone, strict=True):
         np.testing.assert_array_equal(of_all[390:410], of_some)
+
+
+def test_a_refused_step_costs_no_new_derivatives(monkeypatch):
+    values = np.random.default_rng(0).poisson(5, (30, 60)).astype(float)
+    derivatives, visited = arma_least_squares._derivatives, []
+
+    def noted(points, *others):
+        visited.extend(map(tuple, points))
+        return derivatives(points, *others)
+
+    monkeypatch.setattr(arma_least_squares, "_derivatives", noted)
+    _, errors = arma_least_squares.estimate(values, np.tile([2, 2, 1], (30, 1)))
+    assert np.isfinite(errors).all() and len(set(visited)) == len(visited) > 30
