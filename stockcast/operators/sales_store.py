@@ -19,6 +19,7 @@ from stockcast.operators.sales import (
 )
 from stockcast.sources.batch_tables import KeyedTable
 from stockcast.sources.sorted_tables import SortedTable
+from stockcast.task_sizes import small_tasks
 
 WEEKLY_MEASURES = {"units": "double", "customers": "bigint", "order_count": "bigint"}
 STORED_WEEK = {
@@ -65,6 +66,7 @@ class SalesStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         old_sale = "struct<week_start: date, customer_id: bigint, product_qty: double>"
         self.lines = SortedTable(
             spark, f"{path}/order_lines", STORED_LINE, LINE_KEY, notes={"old_sale": old_sale}
@@ -86,7 +88,8 @@ class SalesStore:
             count = parts.count()
             if count > _CROWDED_MOVES:
                 parts, count = _combine_crowded(parts, count)
-            self.lines.upsert(self._revised_lines(parts, count), batch_id, expected_rows=count)
+            with small_tasks(parts.sparkSession, count):
+                self.lines.upsert(self._revised_lines(parts, count), batch_id, expected_rows=count)
         self.update_weeks()
 
     def replace_lines(self, lines: DataFrame, batch_id: int) -> None:
@@ -101,9 +104,10 @@ class SalesStore:
     def update_weeks(self) -> None:
         """Bring the weekly figures up to the last batch of lines."""
         for unfinished in self.lines.batches_after(self.weekly.last_batch()):
-            if not self.customers.has_applied(unfinished):
-                self.customers.upsert(self._revised_customers(unfinished), unfinished)
-            self.weekly.upsert(self._revised_weeks(unfinished), unfinished)
+            with small_tasks(self._spark, self.lines.rows_written(unfinished)):
+                if not self.customers.has_applied(unfinished):
+                    self.customers.upsert(self._revised_customers(unfinished), unfinished)
+                self.weekly.upsert(self._revised_weeks(unfinished), unfinished)
 
     def catch_up(self, movements: DataFrame, last_row: int) -> None:
         """Merge the rows of a growing table that follow the last merge, up to ``last_row``.

@@ -68,6 +68,11 @@ class SortedTable(UpsertTable):
         rows = self._open(self._touched(ranges, keys)).join(keys, keys.columns, "left_semi")
         return self._live(rows, head)
 
+    def rows_written(self, batch_id: int) -> int:
+        """The number of rows in those files of a batch that are still in use. None is opened."""
+        ranges = (_Range(*entry) for entry in self._head().contents)
+        return sum(entry.rows for entry in ranges if entry.batch == batch_id)
+
     def by_range(self, rows: DataFrame, expected_rows: int) -> DataFrame:
         """Deal rows to the tasks that will write their keys. Grouping them by key is then free."""
         ranges = [_Range(*entry) for entry in self._head().contents]
