@@ -11,12 +11,20 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockcast.forecasting.arma_least_squares import MAX_ORDER, estimate, one_step_errors, split
+from stockcast.forecasting.arma_least_squares import (
+    MAX_ORDER,
+    Progress,
+    advance,
+    one_step_errors,
+    split,
+)
 from stockcast.forecasting.batches import SERIES_PER_SEARCH, fit_per_series
 from stockcast.functions.series import array_mean, let, running_totals, sum_of_squares
 
 KPSS_CRITICAL_VALUE = 0.463  # At the 5% level.
 
+# This share of the estimates, the slowest, is finished along with the next candidates.
+_STRAGGLER_SHARE = 0.2
 _RESULT = {
     "p": "int",
     "d": "int",
@@ -115,14 +123,20 @@ def _search_orders(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     aic = np.full((count, len(orders)), np.inf)
     models = np.zeros((*aic.shape, 2 * MAX_ORDER + 1))
-    untried = np.ones(aic.shape, bool)
+    untried, progress = np.ones(aic.shape, bool), Progress.none(*aic.shape)
     pending = untried & [order in openers for order in orders.tolist()]
     while pending.any():
         row, candidate = np.nonzero(pending)
-        models[pending], sse = estimate(values[row], orders[candidate])
+        state = Progress(*(part[pending] for part in progress))
+        stragglers = int(_STRAGGLER_SHARE * len(row))
+        models[pending], sse = advance(values[row], orders[candidate], state, stragglers)
+        for part, advanced in zip(progress, state, strict=True):
+            part[pending] = advanced
         penalty = 2 * orders[candidate].sum(axis=1)
         aic[pending] = weeks * np.log(np.maximum(sse, negligible[row])) + penalty
         untried &= ~pending
-        pending = untried & neighbours[aic.argmin(axis=1)]
+        # A series moves on only once all of its candidates are scored.
+        paused, nearby = progress.steps > 0, untried & neighbours[aic.argmin(axis=1)]
+        pending = np.where(paused.any(axis=1, keepdims=True), paused, nearby)
     best = aic.argmin(axis=1)
     return orders[best], models[np.arange(count), best]
